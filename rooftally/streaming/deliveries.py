@@ -1,0 +1,66 @@
+"""Streams over the supplier's CSV files, which land in ``<inbox>/<table>``.
+
+Files are read as in a batch load. A file whose header does not fit cannot be allowed to block the
+stream, so all its records go to the table's rejects instead.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from rooftally.functions.dates import Day
+from rooftally.functions.parsing import snapshot_day
+from rooftally.functions.text import is_blank
+from rooftally.plans.loading.ingest import load_records
+from rooftally.schemas import FACT_TABLES, LISTINGS, SINGLE_FAMILY
+from rooftally.sources.feeds import feed_records, scan_text
+from rooftally.sources.tables import Marks, Table
+from rooftally.streaming.runner import Pace, start
+
+
+def stream_load(
+    spark: SparkSession,
+    store_dir: str,
+    *,
+    inbox: str,
+    table: str,
+    load_date: Day | None = None,
+    pace: Pace = Pace(),
+) -> StreamingQuery:
+    """Load a table's CSV files as they land: upsert listings or pendings, append solds exactly once.
+
+    If the files carry ``feed_seq``, a key's highest number wins whichever file arrives first.
+    """
+    spec = FACT_TABLES[table]
+
+    def load(lines: DataFrame, marks: Marks) -> None:
+        if not Table(lines.sparkSession, f"{store_dir}/{table}").has_applied(marks):
+            load_records(feed_records(lines, spec), store_dir, spec, load_date, marks)
+
+    lines = scan_text(pace.reader(spark), f"{inbox}/{table}")
+    return start(lines, store_dir, f"load_{table}", load, pace)
+
+
+def stream_snapshot_monitor(
+    spark: SparkSession, store_dir: str, *, inbox: str, pace: Pace = Pace()
+) -> StreamingQuery:
+    """Keep the table ``snapshot_monitor``: size and quality counts per listings file and day."""
+
+    def add_counts(lines: DataFrame, marks: Marks) -> None:
+        counts = snapshot_counts(feed_records(lines, LISTINGS))
+        table = Table.create(lines.sparkSession, f"{store_dir}/snapshot_monitor", counts.schema)
+        if not table.has_applied(marks):
+            totals = table.read().unionByName(counts).groupBy("file_name", "day").sum()
+            table.replace(totals.toDF(*counts.columns), marks=marks)
+
+    lines = scan_text(pace.reader(spark), f"{inbox}/{LISTINGS.name}")
+    return start(lines, store_dir, "snapshot_monitor", add_counts, pace)
+
+
+def snapshot_counts(records: DataFrame) -> DataFrame:
+    """Delivered listings per file and day; those without a readable day count under null."""
+    return records.groupBy("file_name", snapshot_day("date").alias("day")).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.col("type") == SINGLE_FAMILY).alias("single_family_count"),
+        F.count_if(is_blank("parcel_number")).alias("missing_parcel_count"),
+    )

@@ -1,0 +1,138 @@
+"""Live matches between stages, over typed Parquet files that land in ``<inbox>/<table>``.
+
+A partner may arrive months late and can even disprove a result, which a stream-to-stream join can
+neither bound nor take back. So these jobs append the few columns they need to partitioned tables,
+and each batch recomputes just the weeks or months of the result that its rows can affect.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from rooftally.functions.dates import month_label
+from rooftally.operators.filters import where_present
+from rooftally.operators.joins import lookup, stack_tables
+from rooftally.plans.loading.refresh import refresh_week_over_week
+from rooftally.plans.withdrawals.history import withdrawn_in_any_week
+from rooftally.session import run_side_by_side
+from rooftally.sources.tables import Marks, Table
+from rooftally.streaming.runner import Pace, start, watch_parquet
+
+# A sale closes a contract if it follows one of the contract's snapshots within this many days.
+CLOSING_DAYS = 28
+
+
+def stream_withdrawals(
+    spark: SparkSession, store_dir: str, *, inbox: str, pace: Pace = Pace()
+) -> StreamingQuery:
+    """Keep the table ``withdrawals``, the withdrawn single-family listings of every week, current.
+
+    A late listing or pending row that shows a home was still on the market removes its withdrawal.
+    """
+    columns = ["date", "property_id", "type"]
+    inputs = {
+        "listings": watch_parquet(spark, inbox, "listings", pace).select(*columns, "listing_id", "state", "price"),
+        "pendings": watch_parquet(spark, inbox, "pendings", pace).select(columns),
+    }
+
+    def withdrawals(listings: DataFrame, pendings: DataFrame) -> DataFrame:
+        withdrawn = withdrawn_in_any_week(listings, pendings)
+        return withdrawn.select("date", "listing_id", "property_id", "state", "price")
+
+    def refresh(path: str, listings: Table, pendings: Table) -> None:
+        refresh_week_over_week(path, listings, pendings, withdrawals)
+
+    return _accumulate(inputs, "date", store_dir, "withdrawals", refresh, pace)
+
+
+def stream_contract_closings(
+    spark: SparkSession, store_dir: str, *, inbox: str, pace: Pace = Pace()
+) -> StreamingQuery:
+    """Keep the table ``contract_closings``, which pairs contracts with their sales, current."""
+    pendings = watch_parquet(spark, inbox, "pendings", pace)
+    solds = watch_parquet(spark, inbox, "solds", pace)
+    inputs = {
+        "pendings": contracts_by_closing_month(pendings),
+        "solds": sales_by_closing_month(solds),
+    }
+    return _accumulate(inputs, "sold_month", store_dir, "contract_closings", _refresh_closings, pace)
+
+
+def contracts_by_closing_month(pendings: DataFrame) -> DataFrame:
+    """Each identified pending row once for each ``sold_month`` in which a sale could close it."""
+    reach = [month_label(F.date_add("date", days)) for days in (0, CLOSING_DAYS)]
+    return where_present(pendings, "property_id").select(
+        *["property_id", "pending_id", "date", "price"],
+        F.explode(F.array_distinct(F.array(*reach))).alias("sold_month"),
+    )
+
+
+def sales_by_closing_month(solds: DataFrame) -> DataFrame:
+    """Each identified sale report with its ``sold_month``."""
+    return where_present(solds, "property_id", "sold_date").select(
+        *["property_id", "sold_date", "date", "sold_price"], month_label("sold_date").alias("sold_month")
+    )
+
+
+def closings(contracts: DataFrame, reports: DataFrame) -> DataFrame:
+    """One row per contract and sale that closes it, with the last matching snapshot and its price.
+
+    Repeated reports are merged before the join, so a pending row meets at most a month's days.
+    """
+    sales = reports.groupBy("property_id", "sold_month", "sold_date").agg(
+        F.min("date").alias("first_reported"), F.max("sold_price").alias("sold_price")
+    )
+    return (
+        lookup(contracts, sales, ["property_id", "sold_month"], "inner")
+        .where(F.datediff("sold_date", "date").between(0, CLOSING_DAYS))
+        .groupBy("pending_id", "property_id", "sold_date")
+        .agg(
+            F.max("date").alias("last_pending"),
+            F.max_by("price", "date").alias("pending_price"),
+            F.min("first_reported").alias("first_reported"),
+            F.max("sold_price").alias("sold_price"),
+        )
+        .withColumn("sold_month", month_label("sold_date"))
+    )
+
+
+def _refresh_closings(path: str, contracts: Table, reports: Table) -> None:
+    schema = closings(contracts.read([]), reports.read([])).schema
+    table = Table.create(contracts.spark, path, schema, "sold_month")
+    changed = contracts.changed_since(table.version.marks.get("contracts", 0))
+    changed |= reports.changed_since(table.version.marks.get("reports", 0))
+    months = changed & contracts.partitions & reports.partitions
+    if months:
+        current = {"contracts": contracts.version.number, "reports": reports.version.number}
+        table.replace(closings(contracts.read(months), reports.read(months)), months, current)
+
+
+def _accumulate(
+    inputs: dict[str, DataFrame],
+    partition_by: str,
+    store_dir: str,
+    name: str,
+    refresh: Callable[..., None],
+    pace: Pace,
+) -> StreamingQuery:
+    """Append each batch's rows to one table per input, then call ``refresh`` with those tables."""
+    rows = stack_tables(inputs, "input")
+    spark, result = rows.sparkSession, f"{store_dir}/{name}"
+
+    def seen(source: str) -> Table:
+        path = f"{store_dir}/_streams/{name}_{source}"
+        return Table.create(spark, path, inputs[source].schema, partition_by)
+
+    def apply_batch(batch: DataFrame, marks: Marks) -> None:
+        def append(source: str) -> Table:
+            table = seen(source)
+            if not table.has_applied(marks):
+                table.append(batch.where(F.col("input") == source), marks)
+            return table
+
+        refresh(result, *run_side_by_side(spark, append, inputs))
+
+    refresh(result, *map(seen, inputs))
+    return start(rows, store_dir, name, apply_batch, pace)
