@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, IntegralType, StructField
 
-from rooftally.functions.text import WHITE_SPACE, as_column, empty_to_null, repair_code
+from rooftally.functions.text import SPACE_PATTERN, as_column, empty_to_null, repair_code
 
 LOCATION_CODES = ("zip", "county_fips_code")
 
@@ -21,7 +21,7 @@ _DECIMAL = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 def _matching(text: Column | str, form: str, ignored_ending: str = "") -> Column:
     """The part of ``text`` that has ``form``, provided that the whole text fits; else null."""
-    padding = f"[{WHITE_SPACE}]*+"
+    padding = f"{SPACE_PATTERN}*+"
     whole = rf"(?s)^{padding}({form})(?:{ignored_ending})?{padding}\z"
     return empty_to_null(F.regexp_extract(text, whole, 1))
 

@@ -1,6 +1,6 @@
 """Cleaning and matching text."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ _WHITE_SPACE_CODES = (
     *(0x2028, 0x2029, 0x202F, 0x205F, 0x3000),
 )
 WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
+SPACE_PATTERN = r"\p{IsWhite_Space}"
 
 
 def as_column(value: Column | str) -> Column:
@@ -42,14 +43,20 @@ def blank_to_null(text: Column | str) -> Column:
 
 def fold_text(text: Column | str) -> Column:
     """A form to compare by: lower case, trimmed, single spaces; null if blank."""
-    return empty_to_null(F.trim(F.regexp_replace(F.lower(text), f"[{WHITE_SPACE}]+", " ")))
+    return empty_to_null(F.trim(F.regexp_replace(F.lower(text), f"{SPACE_PATTERN}+", " ")))
+
+
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array of one-line texts, sent to Spark in one piece, not element by element."""
+    texts = list(texts)
+    return F.slice(F.split(F.lit("\n".join(texts)), "\n"), 1, len(texts))
 
 
 def translate_words(text: Column, replacements: Mapping[str, str]) -> Column:
     """The replacement for the whole text if there is one, else the text."""
     if not replacements:
         return text
-    table = F.map_from_arrays(F.lit(list(replacements)), F.lit(list(replacements.values())))
+    table = F.map_from_arrays(text_array(replacements), text_array(replacements.values()))
     return F.coalesce(F.try_element_at(table, text), text)
 
 

@@ -1,8 +1,7 @@
 """Joins and unions, shaped so that Spark can split a hot key over many tasks.
 
 Adaptive execution splits a skewed join only if both inputs come straight from a shuffle, and never
-on a side that the join pads with nulls. The helpers here keep to those shapes. None forces a
-broadcast: Spark broadcasts a side only while its size is under the session's threshold.
+on a side that the join pads with nulls. The joins here keep to those shapes.
 """
 
 import functools
@@ -12,6 +11,10 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rooftally.session import materialize
+
+BROADCAST_LIMIT_BYTES = 64 * 2**20
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, lined up by column name; a column that one lacks is null there."""
@@ -23,6 +26,19 @@ def stack_tables(frames: Mapping[str, DataFrame], label: str = "table_name") ->
     return stack(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute a join side, measure it, and mark it for broadcast only if it is within the limit.
+
+    Spark would find out the size of a computed side too, but only after it has started to shuffle
+    the large one. A side beyond the limit is left to an ordinary shuffled join.
+    """
+    rows = materialize(rows)
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    if size is None:
+        return rows.limit(0)
+    return F.broadcast(rows) if size <= BROADCAST_LIMIT_BYTES else rows
+
+
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

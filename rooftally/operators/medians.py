@@ -1,9 +1,8 @@
 """Exact medians of groups of any size.
 
 Spark's ``median`` gathers all distinct values of a group in one task's memory. Here values are
-counted in narrow bands, the band counts show which bands hold the middle ranks, and only those
-one or two bands are ever sorted. A task sees a group's band totals or its middle bands, never the
-group itself.
+counted in narrow bands, the band counts show which bands hold the middle ranks, and each band is
+sorted by itself. A task sees a group's band totals or single bands, never the group as a whole.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftally.functions.text import as_column
-from rooftally.operators.joins import null_safe_join
+from rooftally.operators.joins import stack
 
 # Bands per factor of e. All 64-bit prices fit in 180,000 bands, and the band around a price of
 # one million holds at most 250 different prices.
@@ -24,53 +23,54 @@ def value_band(value: Column) -> Column:
     return F.floor(F.signum(value) * F.log1p(F.abs(value)) * BANDS_PER_E)
 
 
-def median_by(
+def summarize(
     rows: DataFrame,
     keys: Sequence[str],
+    aggregates: Sequence[Column],
     medians: Mapping[str, Column | str],
     weight: str | None = None,
 ) -> DataFrame:
-    """One row per group that has any value, with a column for each entry of ``medians``.
+    """``rows.groupBy(keys).agg(aggregates)`` followed by a column for each entry of ``medians``.
 
-    Nulls are skipped and the two middle values are averaged. Null keys form a group. A row counts
-    ``weight`` times if a column of positive whole numbers is named.
+    A median skips nulls, averages the two middle values, and is null without values. For the
+    medians a row counts ``weight`` times, if a column of positive whole numbers is named.
     """
+    totals = rows.groupBy(*keys).agg(*aggregates)
+    middles = _middle_values(rows, keys, list(medians.values()), weight)
+    carried = [F.max(name).alias(name) for name in totals.columns if name not in keys]
+    averaged = [
+        F.avg(F.when(F.col("_measure") == position, F.col("_value"))).alias(name)
+        for position, name in enumerate(medians)
+    ]
+    return stack([totals, middles]).groupBy(*keys).agg(*carried, *averaged)
+
+
+def _middle_values(
+    rows: DataFrame, keys: Sequence[str], measures: list[Column | str], weight: str | None
+) -> DataFrame:
+    """The one or two distinct middle values of each group and measure."""
     series = [*keys, "_measure"]
-    values = F.array(*[as_column(value).cast("double") for value in medians.values()])
+    values = F.posexplode(F.array(*[as_column(measure).cast("double") for measure in measures]))
     copies = F.col(weight) if weight else F.lit(1)
     histogram = (
-        rows.select(*keys, copies.alias("_copies"), F.posexplode(values).alias("_measure", "_value"))
+        rows.select(*keys, copies.alias("_copies"), values.alias("_measure", "_value"))
         .where(F.col("_value").isNotNull())
         .groupBy(*series, "_value")
         .agg(F.sum("_copies").alias("_count"))
         .withColumn("_band", value_band(F.col("_value")))
     )
-    near_middle = null_safe_join(histogram, _middle_bands(histogram, series), [*series, "_band"])
-
+    # A middle band's own row has no value, so it sorts first and hands its ranks down the band.
     in_band = Window.partitionBy(*series, "_band").orderBy("_value")
-    middle_values = (
-        near_middle.repartition(*keys)
-        .withColumn("_through", F.col("_before") + F.sum("_count").over(in_band))
+    ranks = {
+        "_through": F.sum(F.coalesce("_before", "_count")).over(in_band),
+        "_total": F.max("_total").over(in_band),
+    }
+    return (
+        stack([histogram, _middle_bands(histogram, series)])
+        .withColumns(ranks)
         .where(_holds_a_middle_rank())
+        .select(*series, "_value")
     )
-    return middle_values.groupBy(*keys).agg(
-        *[
-            F.avg(F.when(F.col("_measure") == position, F.col("_value"))).alias(name)
-            for position, name in enumerate(medians)
-        ]
-    )
-
-
-def summarize(
-    rows: DataFrame,
-    keys: Sequence[str],
-    aggregates: Sequence[Column],
-    medians: Mapping[str, Column | str],
-    weight: str | None = None,
-) -> DataFrame:
-    """``rows.groupBy(keys).agg(aggregates)`` followed by exact medians, null without values."""
-    totals = rows.groupBy(*keys).agg(*aggregates)
-    return null_safe_join(totals, median_by(rows, keys, medians, weight), keys, "left")
 
 
 def _middle_bands(histogram: DataFrame, series: list[str]) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.operators.filters import where_present
-from rooftally.operators.joins import stack_tables
+from rooftally.operators.joins import broadcast_if_small, stack_tables
 from rooftally.plans.feeds import audits
 from rooftally.schemas import FACT_TABLES, TableSpec
-from rooftally.session import materialize, run_side_by_side
+from rooftally.session import run_side_by_side
 from rooftally.sources import csv_lines
 from rooftally.sources.exports import export_report, output_folder, write_reports
 from rooftally.sources.feeds import split_rejects, with_reject_reason
@@ -20,7 +20,8 @@ from rooftally.sources.store import read_table, read_tables
 
 def csv_header_check(spark: SparkSession, data_dir: str, *, table: str = "pendings") -> DataFrame:
     """Compare each waiting file's header with its table, to catch format changes before a load."""
-    return csv_lines.check_headers(_lines(spark, data_dir, table), FACT_TABLES[table]).select(
+    files = csv_lines.list_files(_lines(spark, data_dir, table))
+    return csv_lines.check_headers(files, FACT_TABLES[table]).select(
         F.col("file").alias("file_name"),
         "record_count",
         F.array_join("unknown", ",").alias("unknown_columns"),
@@ -37,7 +38,7 @@ def read_weekly_csv(
     Refused files and skipped records are exported with their reasons and do not stop the rest.
     """
     spec, lines = FACT_TABLES[table], _lines(spark, data_dir, table)
-    headers = materialize(csv_lines.check_headers(lines, spec))
+    headers = broadcast_if_small(csv_lines.check_headers(csv_lines.list_files(lines), spec))
     records = csv_lines.bind_fields(lines, headers, spec.delivered_columns)
     readable, skipped = split_rejects(records.withColumnRenamed("file", "file_name"))
     refused = where_present(headers, "problem").select(

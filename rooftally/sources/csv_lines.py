@@ -15,8 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rooftally.functions.text import empty_to_null, translate_words
-from rooftally.operators.joins import lookup
+from rooftally.functions.text import empty_to_null, text_array, translate_words
+from rooftally.operators.joins import broadcast_if_small
 from rooftally.schemas import TableSpec
 from rooftally.session import materialize
 
@@ -30,7 +30,7 @@ _CLOSES_OPEN_QUOTE = rf'^{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?\z'
 def number_lines(scanned: DataFrame) -> DataFrame:
     """Add ``line_no`` to a text scan that has ``file``, ``block_start`` and ``line_text``.
 
-    A line with an odd number of quotes also gets ``odd_before``, the number of such lines in the
+    ``odd`` flags a line with an odd number of quotes, and ``odd_before`` counts such lines in the
     file's earlier blocks. The scan must not have been shuffled. It is stored first, because places
     within a partition are only stable as long as the files are not split anew.
     """
@@ -44,13 +44,8 @@ def number_lines(scanned: DataFrame) -> DataFrame:
         (F.sum(F.count("*")).over(so_far) - F.max("place")).alias("line_shift"),
         (F.sum(F.count_if("odd")).over(so_far) - F.count_if("odd")).alias("odd_before"),
     )
-    # There is one offset per input split, a list that Spark already holds to plan the scan.
-    return lines.join(F.broadcast(materialize(offsets)), block).select(
-        *block,
-        (F.col("place") + F.col("line_shift")).alias("line_no"),
-        "line_text",
-        F.when(F.col("odd"), F.col("odd_before")).alias("odd_before"),
-    )
+    shifted = lines.join(broadcast_if_small(offsets), block)
+    return shifted.withColumn("line_no", F.col("place") + F.col("line_shift"))
 
 
 def join_broken_records(lines: DataFrame) -> DataFrame:
@@ -59,33 +54,21 @@ def join_broken_records(lines: DataFrame) -> DataFrame:
     A record spans lines from one that leaves a quote open to the next line with an odd number of
     quotes, if that closes it. A stray quote thus spoils only its own line.
     """
-    in_block = Window.partitionBy("file", "block_start").orderBy("line_no")
-    can_open = F.col("line_text").rlike(_LEAVES_QUOTE_OPEN)
-    can_close = F.col("line_text").rlike(_CLOSES_OPEN_QUOTE)
-    ends = (
-        lines.where(F.col("odd_before").isNotNull())
-        .withColumn("odd_no", F.col("odd_before") + F.row_number().over(in_block))
-        .where(can_open | can_close)
-        .withColumn("opens", can_open & (~can_close | (F.col("odd_no") % 2 == 1)))
-    )
-    opening_no = F.when(F.col("opens"), F.col("odd_no")).otherwise(F.col("odd_no") - 1)
-    spanned = materialize(
-        ends.groupBy("file", opening_no)
-        .agg(F.min("line_no").alias("start"), F.max("line_no").alias("end"))
-        .where(F.col("start") < F.col("end"))
-        .select("file", "start", F.explode(F.sequence("start", "end")).alias("line_no"))
-    )
     records = lines.select("file", "line_no", "line_text")
-    if not spanned.isEmpty():
-        pieces = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
-        joined = (
-            records.join(spanned, ["file", "line_no"])
-            .groupBy("file", "start")
-            .agg(F.array_join(pieces["line_text"], "\n").alias("line_text"))
-            .withColumnRenamed("start", "line_no")
-        )
-        records = records.join(spanned, ["file", "line_no"], "left_anti").unionByName(joined)
-    return without_carriage_return(records)
+    odd_lines = lines.where("odd")
+    if odd_lines.isEmpty():
+        return without_carriage_return(records)
+
+    spanned = broadcast_if_small(_spanned_lines(odd_lines))
+    pieces = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
+    joined = (
+        records.join(spanned, ["file", "line_no"])
+        .groupBy("file", "start")
+        .agg(F.array_join(pieces["line_text"], "\n").alias("line_text"))
+        .withColumnRenamed("start", "line_no")
+    )
+    single = records.join(spanned, ["file", "line_no"], "left_anti")
+    return without_carriage_return(single.unionByName(joined))
 
 
 def without_carriage_return(lines: DataFrame) -> DataFrame:
@@ -95,37 +78,41 @@ def without_carriage_return(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line_text", shortened)
 
 
-def check_headers(lines: DataFrame, spec: TableSpec, optional: Sequence[str] = ()) -> DataFrame:
-    """One row per file: its ``names``, ``record_count``, ``unknown`` and ``omitted`` columns.
-
-    ``problem`` says why the file must be refused, or is null. Names compare exactly, after the
-    table's aliases are applied; ``optional`` names are known besides the table's columns.
-    """
+def list_files(lines: DataFrame) -> DataFrame:
+    """One row per file with its ``header``, null if there is none, and its ``record_count``."""
     is_header, text = F.col("line_no") == 1, F.col("line_text")
-    files = (
+    return (
         lines.groupBy("file", F.when(is_header, text).alias("header"))
         .agg(F.count_if(~is_header & (text != "")).alias("records"))
         .groupBy("file")
-        .agg(empty_to_null(F.max("header")).alias("header"), F.sum("records").alias("record_count"))
+        .agg(F.max("header").alias("header"), F.sum("records").alias("record_count"))
     )
-    readable = F.col("header").rlike(_WHOLE_RECORD)
-    names = F.transform(_fields("header"), lambda name: translate_words(_unquote(name), spec.aliases))
+
+
+def check_headers(files: DataFrame, spec: TableSpec, optional: Sequence[str] = ()) -> DataFrame:
+    """Add each ``header``'s ``names``, its ``unknown`` and ``omitted`` columns, and its ``problem``.
+
+    The problem says why the file must be refused, or is null. Names compare exactly, after the
+    table's aliases are applied; ``optional`` names are known besides the table's columns.
+    """
+    readable = (F.col("header") != "") & F.col("header").rlike(_WHOLE_RECORD)
+    names = F.transform(_fields("header"), lambda name: translate_words(name, spec.aliases))
+    differences = {
+        "unknown": F.array_sort(F.array_except("names", text_array([*spec.columns, *optional]))),
+        "omitted": F.array_sort(F.array_except(text_array(spec.delivered_columns), "names")),
+    }
     problem = (
-        F.when(F.col("header").isNull(), "missing_header")
+        F.when(empty_to_null("header").isNull(), "missing_header")
         .when(~readable, "badly_quoted_header")
         .when(F.size(F.array_distinct("names")) < F.size("names"), "repeated_column")
         .when(F.size("unknown") > 0, "unknown_column")
-        .when(F.arrays_overlap("omitted", F.lit(list(spec.required))), "missing_column")
+        .when(F.arrays_overlap("omitted", text_array(spec.required)), "missing_column")
     )
     return (
-        files.withColumn("names", F.when(readable, names).otherwise(F.array().cast("array<string>")))
-        .withColumns(
-            {
-                "unknown": F.array_sort(F.array_except("names", F.lit([*spec.columns, *optional]))),
-                "omitted": F.array_sort(F.array_except(F.lit(spec.delivered_columns), "names")),
-            }
-        )
-        .select("file", "names", "record_count", "unknown", "omitted", problem.alias("problem"))
+        files.withColumn("names", F.when(readable, names).otherwise(text_array([])))
+        .withColumns(differences)
+        .withColumn("problem", problem)
+        .drop("header")
     )
 
 
@@ -135,7 +122,7 @@ def bind_fields(records: DataFrame, headers: DataFrame, columns: Sequence[str])
     Empty, omitted and missing trailing fields are null. ``reason`` says why a record cannot be
     read, its file's problem included; such a record has no fields but keeps its ``line_text``.
     """
-    places = F.transform(F.lit(list(columns)), lambda name: F.array_position("names", name) - 1)
+    places = F.transform(text_array(columns), lambda name: F.array_position("names", name) - 1)
     layouts = headers.select(
         "file", "problem", F.size("names").alias("width"), places.cast("array<int>").alias("places")
     )
@@ -145,29 +132,42 @@ def bind_fields(records: DataFrame, headers: DataFrame, columns: Sequence[str])
         F.when(text.contains('"') & ~text.rlike(_WHOLE_RECORD), "badly_quoted"),
         F.when(F.size("fields") > F.col("width"), "too_many_fields"),
     )
-    split = (
-        lookup(records.where((F.col("line_no") != 1) & (text != "")), layouts, ["file"], "inner")
+    named = [
+        f"if(reason IS NULL, nullif(get(fields, places[{position}]), ''), NULL) AS {name}"
+        for position, name in enumerate(columns)
+    ]
+    return (
+        records.where((F.col("line_no") != 1) & (text != ""))
+        .join(layouts, "file")
         .withColumn("fields", _fields("line_text"))
         .withColumn("reason", reason)
+        .withColumn("line_text", F.when(F.col("reason").isNotNull(), text))
+        .selectExpr("file", "line_no", *named, "reason", "line_text")
     )
-    readable = F.col("reason").isNull()
-    raw = {
-        name: F.when(readable, F.get("fields", F.col("places")[position]))
-        for position, name in enumerate(columns)
-    }
-    return split.withColumns(raw).select(
-        "file",
-        "line_no",
-        *[empty_to_null(_unquote(F.col(name))).alias(name) for name in columns],
-        "reason",
-        F.when(~readable, text).alias("line_text"),
+
+
+def _spanned_lines(odd_lines: DataFrame) -> DataFrame:
+    """Every line of a record that spans several, with the number of the line at its ``start``."""
+    in_block = Window.partitionBy("file", "block_start").orderBy("line_no")
+    can_open = F.col("line_text").rlike(_LEAVES_QUOTE_OPEN)
+    can_close = F.col("line_text").rlike(_CLOSES_OPEN_QUOTE)
+    # A line that could do either opens if the quotes before it are balanced.
+    opens = can_open & (~can_close | (F.col("odd_no") % 2 == 1))
+    return (
+        odd_lines.withColumn("odd_no", F.col("odd_before") + F.row_number().over(in_block))
+        .where(can_open | can_close)
+        .groupBy("file", F.when(opens, F.col("odd_no")).otherwise(F.col("odd_no") - 1))
+        .agg(F.min("line_no").alias("start"), F.max("line_no").alias("end"))
+        .where(F.col("start") < F.col("end"))
+        .select("file", "start", F.explode(F.sequence("start", "end")).alias("line_no"))
     )
 
 
 def _fields(text: str) -> Column:
-    """The fields of a well-quoted record, still with their quotes."""
-    quoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(F.col(text).contains('"'), quoted).otherwise(F.split(text, ","))
+    """The unquoted fields of a well-quoted record."""
+    with_quotes = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    unquoted = F.transform(with_quotes, _unquote)
+    return F.when(F.col(text).contains('"'), unquoted).otherwise(F.split(text, ","))
 
 
 def _unquote(field: Column) -> Column:

@@ -10,9 +10,8 @@ from pyspark.sql.streaming import DataStreamReader
 from rooftally.functions.parsing import parse_date, parse_field, parse_integer
 from rooftally.functions.text import is_blank
 from rooftally.operators.filters import where_present
-from rooftally.operators.joins import stack
+from rooftally.operators.joins import broadcast_if_small, stack
 from rooftally.schemas import PROVENANCE, TableSpec
-from rooftally.session import materialize
 from rooftally.sources import csv_lines
 from rooftally.sources.files import literal_path
 
@@ -56,8 +55,9 @@ def feed_records(scanned: DataFrame, spec: TableSpec, refuse_loudly: bool = Fals
     that cannot be read have a ``reason`` and keep their ``line_text``.
     """
     lines = csv_lines.number_lines(scanned)
-    plain_lines = csv_lines.without_carriage_return(lines)
-    headers = materialize(csv_lines.check_headers(plain_lines, spec, PROVENANCE))
+    first_lines = csv_lines.without_carriage_return(lines.where(F.col("line_no") == 1))
+    files = first_lines.select("file", F.col("line_text").alias("header"))
+    headers = broadcast_if_small(csv_lines.check_headers(files, spec, PROVENANCE))
     if refuse_loudly:
         _require_accepted(headers, spec)
     records = csv_lines.bind_fields(

@@ -35,11 +35,11 @@ def monthly_sales(solds: DataFrame, zip_map: DataFrame) -> DataFrame:
 
     Reports that agree in property, closing day, repaired ZIP and both prices count once.
     """
+    sale = ["property_id", "sold_date", "sold_price", "list_price_final"]
     sales = (
         where_present(solds, "property_id", "sold_date")
-        .withColumn("zip", repair_code("zip"))
-        .select("property_id", "sold_date", "zip", "sold_price", "list_price_final")
-        .dropDuplicates()
+        .select(*sale, "zip", repair_code("zip").alias("repaired_zip"))
+        .dropDuplicates([*sale, "repaired_zip"])
     )
     return (
         attach_metro(sales, zip_map)
