@@ -8,7 +8,7 @@ import functools
 import operator
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.session import materialize
@@ -40,12 +40,15 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def null_safe_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", *also: Column
 ) -> DataFrame:
-    """An inner or left-sided join in which null equals null, as it does in ``groupBy``."""
+    """An inner or left-sided join in which null equals null, as it does in ``groupBy``.
+
+    Name the most selective key first: Spark's sorts are fast only as far as the first key decides.
+    """
     right_keys = {key: f"_right_{key}" for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in right_keys.items()]
-    condition = functools.reduce(operator.and_, equal)
+    condition = functools.reduce(operator.and_, [*equal, *also])
     joined = left.join(right.withColumnsRenamed(right_keys), condition, how)
     return joined.drop(*right_keys.values())
 
@@ -56,9 +59,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     With plain equality Spark would fuse the table's aggregation into the join stage, and then it
     cannot split a hot key of ``rows``. The null-safe form has a shuffle of its own.
     """
-    for key in keys:
-        table = table.where(F.col(key).isNotNull())
-    return null_safe_join(rows, table, keys, how)
+    return null_safe_join(rows, table, keys, how, *[F.col(key).isNotNull() for key in keys])
 
 
 def without_partner(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,8 +1,9 @@
 """Exact medians of groups of any size.
 
-Spark's ``median`` gathers all distinct values of a group in one task's memory. Here values are
-counted in narrow bands, the band counts show which bands hold the middle ranks, and each band is
-sorted by itself. A task sees a group's band totals or single bands, never the group as a whole.
+Spark's ``median`` gathers a whole group in one task's memory. Here groups are counted first, and
+only those proven small are gathered. A large group is counted in narrow bands of values, the band
+counts show which bands hold the middle ranks, and only the distinct values of those one or two
+bands are sorted. Both steps aggregate before they shuffle, so a large group is never moved.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,7 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftally.functions.text import as_column
-from rooftally.operators.joins import stack
+from rooftally.operators.joins import broadcast_if_small, null_safe_join
+from rooftally.session import materialize
+
+# The most rows of one group that a task may hold at once.
+GATHER_LIMIT = 50_000
 
 # Bands per factor of e. All 64-bit prices fit in 180,000 bands, and the band around a price of
 # one million holds at most 250 different prices.
@@ -23,70 +28,78 @@ def value_band(value: Column) -> Column:
     return F.floor(F.signum(value) * F.log1p(F.abs(value)) * BANDS_PER_E)
 
 
+def middle_of(values: Column | str) -> Column:
+    """The median of a sorted array; null if it is empty."""
+    count = F.size(values)
+    lower, upper = (F.get(values, F.shiftright(rank, 1)) for rank in (count - 1, count))
+    return (lower + upper) / 2
+
+
 def summarize(
     rows: DataFrame,
     keys: Sequence[str],
     aggregates: Sequence[Column],
     medians: Mapping[str, Column | str],
-    weight: str | None = None,
 ) -> DataFrame:
     """``rows.groupBy(keys).agg(aggregates)`` followed by a column for each entry of ``medians``.
 
-    A median skips nulls, averages the two middle values, and is null without values. For the
-    medians a row counts ``weight`` times, if a column of positive whole numbers is named.
+    A median skips nulls, averages the two middle values, and is null without values. ``rows`` is
+    read up to four times, so store it first if it is expensive to compute.
     """
-    totals = rows.groupBy(*keys).agg(*aggregates)
-    middles = _middle_values(rows, keys, list(medians.values()), weight)
-    carried = [F.max(name).alias(name) for name in totals.columns if name not in keys]
-    averaged = [
-        F.avg(F.when(F.col("_measure") == position, F.col("_value"))).alias(name)
-        for position, name in enumerate(medians)
-    ]
-    return stack([totals, middles]).groupBy(*keys).agg(*carried, *averaged)
+    totals = materialize(rows.groupBy(*keys).agg(*aggregates, F.count("*").alias("_rows")))
+    measures = [as_column(value).cast("double").alias(name) for name, value in medians.items()]
+    values, names = rows.select(*keys, *measures), list(medians)
+
+    large = totals.where(F.col("_rows") > GATHER_LIMIT).select(*keys)
+    if large.isEmpty():
+        found = _gathered_medians(values, keys, names)
+    else:
+        large = broadcast_if_small(large)
+        few, many = (null_safe_join(values, large, keys, how) for how in ("left_anti", "left_semi"))
+        found = _gathered_medians(few, keys, names).unionByName(_banded_medians(many, keys, names))
+    return null_safe_join(totals.drop("_rows"), found, keys, "left")
+
+
+def _gathered_medians(values: DataFrame, keys: Sequence[str], names: list[str]) -> DataFrame:
+    # Spark sorts by the grouping key to gather; a leading hash spares it comparing texts.
+    gathered = values.groupBy(F.xxhash64(*keys), *keys).agg(
+        *[F.sort_array(F.collect_list(name)).alias(name) for name in names]
+    )
+    return gathered.select(*keys, *[middle_of(name).alias(name) for name in names])
 
 
-def _middle_values(
-    rows: DataFrame, keys: Sequence[str], measures: list[Column | str], weight: str | None
-) -> DataFrame:
-    """The one or two distinct middle values of each group and measure."""
+def _banded_medians(values: DataFrame, keys: Sequence[str], names: list[str]) -> DataFrame:
     series = [*keys, "_measure"]
-    values = F.posexplode(F.array(*[as_column(measure).cast("double") for measure in measures]))
-    copies = F.col(weight) if weight else F.lit(1)
-    histogram = (
-        rows.select(*keys, copies.alias("_copies"), values.alias("_measure", "_value"))
+    banded = (
+        values.select(*keys, F.posexplode(F.array(*names)).alias("_measure", "_value"))
         .where(F.col("_value").isNotNull())
-        .groupBy(*series, "_value")
-        .agg(F.sum("_copies").alias("_count"))
         .withColumn("_band", value_band(F.col("_value")))
     )
-    # A middle band's own row has no value, so it sorts first and hands its ranks down the band.
-    in_band = Window.partitionBy(*series, "_band").orderBy("_value")
-    ranks = {
-        "_through": F.sum(F.coalesce("_before", "_count")).over(in_band),
-        "_total": F.max("_total").over(in_band),
-    }
-    return (
-        stack([histogram, _middle_bands(histogram, series)])
-        .withColumns(ranks)
+    whole = Window.partitionBy(*series)
+    middle_bands = (
+        banded.groupBy(*series, "_band")
+        .count()
+        .withColumn("_before", F.sum("count").over(whole.orderBy("_band")) - F.col("count"))
+        .withColumn("_total", F.sum("count").over(whole))
         .where(_holds_a_middle_rank())
-        .select(*series, "_value")
+        .drop("count")
     )
-
-
-def _middle_bands(histogram: DataFrame, series: list[str]) -> DataFrame:
-    """The bands that hold a middle rank, with the count before each and the series' total."""
-    whole = Window.partitionBy(*series)
-    return (
-        histogram.groupBy(*series, "_band")
-        .agg(F.sum("_count").alias("_count"))
-        .withColumn("_through", F.sum("_count").over(whole.orderBy("_band")))
-        .withColumn("_total", F.sum("_count").over(whole))
+    in_band = Window.partitionBy(*series, "_band").orderBy("_value")
+    middle_values = (
+        null_safe_join(banded, broadcast_if_small(middle_bands), ["_band", *series])
+        .groupBy(*middle_bands.columns, "_value")
+        .count()
+        .withColumn("_before", F.col("_before") + F.sum("count").over(in_band) - F.col("count"))
         .where(_holds_a_middle_rank())
-        .select(*series, "_band", "_total", (F.col("_through") - F.col("_count")).alias("_before"))
     )
+    averages = [
+        F.avg(F.when(F.col("_measure") == position, F.col("_value"))).alias(name)
+        for position, name in enumerate(names)
+    ]
+    return middle_values.groupBy(*keys).agg(*averages)
 
 
 def _holds_a_middle_rank() -> Column:
-    """Whether at most half of the values lie before this run and at most half after it."""
-    before, after = F.col("_through") - F.col("_count"), F.col("_total") - F.col("_through")
-    return (2 * before <= F.col("_total")) & (2 * after <= F.col("_total"))
+    """Whether at most half of the values lie before this run of values and at most half after it."""
+    before, total = F.col("_before"), F.col("_total")
+    return (2 * before <= total) & (2 * (total - before - F.col("count")) <= total)

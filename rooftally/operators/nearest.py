@@ -26,7 +26,7 @@ from rooftally.operators.ranking import top_per_group
 from rooftally.session import materialize
 
 _AXES = "xyz"
-_CUBE = ["_level", "_cube_x", "_cube_y", "_cube_z"]
+_CUBE = ["_cube_x", "_cube_y", "_cube_z", "_level"]
 
 # Distances are ranked in whole metres, so a candidate up to a metre further away may still tie.
 _TIE_MARGIN_M = 1.01
@@ -68,7 +68,7 @@ class NeighbourSearch:
         straight = _length([F.col(f"_from_{a}") - F.col(f"_at_{a}") for a in _AXES])
         distance = F.round(great_circle_m("_lat", "_long", "geo_lat", "geo_long")).cast("int")
         pairs = (
-            visits.join(placed.hint("merge"), [self.same, *_CUBE])
+            visits.join(placed.hint("merge"), [*_CUBE, self.same])
             .where(straight <= F.col("_reach"))
             .where(~F.col(self.subject_owner).eqNullSafe(F.col(self.candidate_owner)))
             .select(self.subject_id, *candidates.columns, distance.alias("distance_m"))
@@ -95,7 +95,7 @@ class NeighbourSearch:
         At one position only the tie order counts. No owner needs more than ``count`` candidates
         there, and as a subject rules out just one owner, twice ``count`` in all are enough.
         """
-        position = [self.same, "geo_lat", "geo_long"]
+        position = ["geo_lat", "geo_long", self.same]
         owner = [*position, self.candidate_owner]
         best = top_per_group(candidates, owner, self.tie_order, self.count, "_rank")
         return top_per_group(best, position, self.tie_order, 2 * self.count, "_rank").drop("_rank")
@@ -118,7 +118,7 @@ class NeighbourSearch:
         owners = sum(
             F.bit_count(F.bit_or(F.when(word == n, bit).otherwise(0))) for n in range(words)
         )
-        return placed.groupBy(self.same, *_CUBE).agg(
+        return placed.groupBy(*_CUBE, self.same).agg(
             F.count("*").alias("_size"),
             (owners > self.count).alias("_enough"),
             *[F.min(f"_at_{a}").alias(f"_low_{a}") for a in _AXES],
@@ -129,7 +129,7 @@ class NeighbourSearch:
         """Add ``_reach``: a straight distance within which all of the subject's results lie."""
         proven = (
             self._in_every_level(subjects, "_from")
-            .join(cubes.where("_enough").hint("merge"), [self.same, *_CUBE])
+            .join(cubes.where("_enough").hint("merge"), [*_CUBE, self.same])
             .groupBy(self.subject_id)
             .agg(F.min(_to_far_corner() + _TIE_MARGIN_M).alias("_reach"))
         )
@@ -148,7 +148,7 @@ class NeighbourSearch:
         crowded = (F.col("_size") > self.crowd) & (F.col("_level") < self._deepest_level)
         visits = []
         while True:
-            found = lookup(wanted, cubes.hint("merge"), [self.same, *_CUBE], "inner")
+            found = lookup(wanted, cubes.hint("merge"), [*_CUBE, self.same], "inner")
             if visits:
                 found = self._with_closer_reach(found)
             found = found.where(_to_near_corner() <= F.col("_reach"))

@@ -59,5 +59,10 @@ def number_in_group(
 
 
 def sample_rows(rows: DataFrame, order: Sequence[str], count: int = 5) -> DataFrame:
-    """The first rows in a given order, so that a look at the data is repeatable."""
-    return rows.orderBy(*order).limit(count)
+    """The first rows by some columns that are never null, so that a look at the data is repeatable.
+
+    The leading column is read first by itself, so that whole rows are read only up to its cutoff.
+    """
+    leading = order[0]
+    cutoff = rows.select(leading).orderBy(leading).limit(count).agg(F.max(leading)).first()[0]
+    return rows.where(F.col(leading) <= F.lit(cutoff)).orderBy(*order).limit(count)

@@ -73,7 +73,8 @@ def listing_changes(feed: DataFrame, listings: DataFrame) -> DataFrame:
         .otherwise("update")
     )
     return delivered.join(stored, LISTINGS.key, "left").select(
-        *LISTINGS.key,
+        "date",
+        "listing_id",
         action.alias("action"),
         "feed_rows",
         F.col("old.price").alias("old_price"),

@@ -21,8 +21,9 @@ from rooftally.functions.addresses import bare_parcel
 from rooftally.functions.geo import has_position
 from rooftally.functions.measures import positive
 from rooftally.functions.text import repair_code
+from rooftally.operators.components import links_through
 from rooftally.operators.filters import where_present
-from rooftally.operators.joins import lookup, stack_tables
+from rooftally.operators.joins import stack_tables
 from rooftally.plans.identity.postal import standardize
 from rooftally.schemas import SNAPSHOT_TABLES
 from rooftally.session import materialize
@@ -101,11 +102,10 @@ def _records(facts: Mapping[str, DataFrame]) -> DataFrame:
     door = F.when(F.col("house_number") != "0", F.concat_ws(" # ", "house_number", "unit"))
     road = F.concat_ws(" ", "direction", "street", "suffix", "post_direction")
     position = F.xxhash64(F.round("geo_lat", 5), F.round("geo_long", 5))
-    # Identified records sort first, so that they become the representatives of their blocks.
-    record = F.struct(
-        F.col("property_id").isNull().alias("unidentified"),
-        F.unhex(F.md5(F.to_json(F.struct(*distinct.columns)))).alias("digest"),
-    )
+    # Identified records get negative numbers, which makes them their blocks' representatives. Two
+    # records with one number would merely be compared with each other's partners as well.
+    number = F.shiftrightunsigned(F.xxhash64(*distinct.columns), 1)
+    record = F.when(F.col("property_id").isNull(), number).otherwise(-number)
     return (
         standardize(distinct)
         .withColumns({"record": record, "zip": repair_code("zip"), "door": door, "road": road})
@@ -127,13 +127,12 @@ def _hash_if_complete(columns: list[str]) -> Column:
 
 
 def _candidate_pairs(records: DataFrame) -> DataFrame:
-    blocks = F.array_compact(F.array(*map(_hash_if_complete, BLOCKING_KEYS)))
-    members = records.select(F.col("record").alias("record_b"), F.explode(blocks).alias("block"))
-    representatives = members.groupBy("block").agg(F.min("record_b").alias("record_a"))
+    blocks = F.explode(F.array(*map(_hash_if_complete, BLOCKING_KEYS)))
+    members = where_present(records.select("record", blocks.alias("block")), "block")
     return (
-        lookup(members, representatives, ["block"], "inner")
+        links_through(members, "record", "block")
+        .toDF("record_b", "record_a")
         .where(F.col("record_a") != F.col("record_b"))
-        .select("record_a", "record_b")
         .distinct()
     )
 

@@ -1,6 +1,6 @@
 """Splitting street addresses into their parts, in the spelling of the US Postal Service."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.functions.text import empty_to_null, fold_text, translate_words
@@ -53,9 +53,16 @@ SUFFIXES = {
 }
 UNIT_WORDS = "APARTMENT APT BLDG BUILDING FLOOR FL LOTS LOT ROOM RM SPACE SPC SUITE STE UNITS UNIT"
 
-PARTS = ["house_number", "direction", "street", "suffix", "post_direction", "unit"]
+_STREET_PARTS = {
+    "house_number": {},
+    "direction": DIRECTIONS,
+    "street": {},
+    "suffix": SUFFIXES,
+    "post_direction": DIRECTIONS,
+}
 
 _ACCENTED, _PLAIN = "ÀÁÂÃÄÅÇÈÉÊËÌÍÎÏÑÒÓÔÕÖØÙÚÛÜÝ", "AAAAAACEEEEIIIINOOOOOOUUUUY"
+_DROPPED = ".'’\""
 
 
 def _abbreviations(spellings: dict[str, str]) -> dict[str, str]:
@@ -79,35 +86,34 @@ _LINE = (
 
 
 def standardize(rows: DataFrame) -> DataFrame:
-    """Add the ``PARTS`` of ``street_address``, a ``remark`` and the ``standard_address``.
+    """Add the parts of ``street_address`` and their joint spelling, ``standard_address``.
 
-    Parts are upper case, without accents or punctuation, abbreviated, and null where absent. Text
-    after a spaced dash, such as a legal description, is the remark. Whatever fits no other part
+    The parts are ``house_number``, ``direction``, ``street``, ``suffix``, ``post_direction`` and
+    ``unit``: upper case, without accents or punctuation, abbreviated, and null where absent. Text
+    after a spaced dash, such as a legal description, is the ``remark``. Whatever fits no other part
     stays in ``street``, so no word is lost.
     """
-
-    def part(text: str, pattern: str, group: int) -> Column:
-        return empty_to_null(F.regexp_extract(text, pattern, group))
-
-    unpunctuated = F.translate(F.substring_index("_text", " - ", 1), f"{_ACCENTED},.'’\"", f"{_PLAIN} ")
+    before_remark = F.substring_index("_text", " - ", 1)
+    unpunctuated = F.translate(before_remark, f"{_ACCENTED},{_DROPPED}", f"{_PLAIN} ")
     spaced = F.replace(unpunctuated, F.lit("#"), F.lit(" # "))
-    unit_names = F.regexp_replace(part("_line", _UNIT, 1), rf"(?<![^ ])(?:{_UNIT_MARK}|& )", "")
-    written = [*PARTS[:-1], F.concat(F.lit("# "), "unit")]
+    without_unit = F.left("_line", F.length("_line") - F.length("_unit"))
+    unit_names = F.regexp_replace(F.trim("_unit"), rf"(?<![^ ])(?:{_UNIT_MARK}|& )", "")
+    remark = F.substr("_text", F.length(before_remark) + len(" - ") + 1)
+    street_parts = [
+        translate_words(empty_to_null(F.get("_parts", position)), _abbreviations(spellings)).alias(name)
+        for position, (name, spellings) in enumerate(_STREET_PARTS.items())
+    ]
+    written = F.concat_ws(" ", *_STREET_PARTS, F.concat(F.lit("# "), "unit"))
     return (
         rows.withColumn("_text", F.upper(fold_text("street_address")))
-        .withColumn("_line", F.trim(F.regexp_replace(spaced, " +", " ")))
-        .withColumn("_street", F.regexp_replace("_line", _UNIT, ""))
+        .withColumn("_line", F.trim(F.regexp_replace(spaced, " {2,}", " ")))
+        .withColumn("_unit", F.regexp_extract("_line", _UNIT, 0))
+        .withColumn("_parts", F.split(F.regexp_replace(without_unit, _LINE, "$1,$2,$3,$4,$5"), ","))
         .select(
             *rows.columns,
-            part("_street", _LINE, 1).alias("house_number"),
-            translate_words(part("_street", _LINE, 2), _abbreviations(DIRECTIONS)).alias("direction"),
-            part("_street", _LINE, 3).alias("street"),
-            translate_words(part("_street", _LINE, 4), _abbreviations(SUFFIXES)).alias("suffix"),
-            translate_words(part("_street", _LINE, 5), _abbreviations(DIRECTIONS)).alias(
-                "post_direction"
-            ),
-            unit_names.alias("unit"),
-            part("_text", " - (.*)", 1).alias("remark"),
+            *street_parts,
+            empty_to_null(unit_names).alias("unit"),
+            empty_to_null(remark).alias("remark"),
         )
-        .withColumn("standard_address", empty_to_null(F.concat_ws(" ", *written)))
+        .withColumn("standard_address", empty_to_null(written))
     )

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftally.functions.dates import WEEK_DAYS
+from rooftally.functions.measures import positive
 from rooftally.operators.calendars import snapshot_dates
 from rooftally.operators.filters import where_present
 from rooftally.operators.medians import summarize
+from rooftally.session import materialize
 
 
 def price_history(listings: DataFrame) -> DataFrame:
@@ -44,17 +46,18 @@ def price_reductions(listings: DataFrame) -> DataFrame:
     )
     priced = listings.where(F.col("price") > 0)
     pairs = where_present(priced.withColumn("earlier", F.max("price").over(week_before)), "earlier")
-    cut = F.col("earlier") - F.col("price")
+    cut = (F.col("earlier") - F.col("price")) / F.col("earlier")
+    was_cut = F.col("cut") > 0
     return summarize(
-        pairs,
+        materialize(pairs.select("date", "state", cut.alias("cut"))),
         ["date", "state"],
         [
             F.count("*").alias("compared_count"),
-            F.count_if(cut > 0).alias("cut_count"),
-            F.count_if(cut < 0).alias("raised_count"),
-            (F.count_if(cut > 0) / F.count("*")).alias("cut_share"),
+            F.count_if(was_cut).alias("cut_count"),
+            F.count_if(F.col("cut") < 0).alias("raised_count"),
+            (F.count_if(was_cut) / F.count("*")).alias("cut_share"),
         ],
-        {"median_cut_fraction": F.when(cut > 0, cut / F.col("earlier"))},
+        {"median_cut_fraction": positive("cut")},
     )
 
 

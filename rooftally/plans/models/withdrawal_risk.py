@@ -69,7 +69,7 @@ def _with_outcome(rows: DataFrame, listings: DataFrame, pendings: DataFrame) ->
     staying = stack(table.select(week_before, "property_id") for table in (listings, pendings))
     followed = snapshot_dates(listings).select(week_before, F.lit(True).alias("followed"))
     return (
-        lookup(rows, staying.distinct().withColumn("stays", F.lit(True)), ["date", "property_id"])
+        lookup(rows, staying.distinct().withColumn("stays", F.lit(True)), ["property_id", "date"])
         .join(F.broadcast(followed), "date", "left")
         .withColumn("withdrawn", F.when(F.col("followed"), F.col("stays").isNull()))
         .drop("followed", "stays", "property_id")

@@ -8,6 +8,7 @@ from rooftally.operators.calendars import earliest_date, latest_date, property_c
 from rooftally.operators.filters import where_present
 from rooftally.operators.joins import lookup, stack
 from rooftally.operators.medians import summarize
+from rooftally.session import materialize
 
 
 def lifecycle(listings: DataFrame, pendings: DataFrame, solds: DataFrame) -> DataFrame:
@@ -50,29 +51,20 @@ def cohort_funnel(listings: DataFrame, pendings: DataFrame, solds: DataFrame) ->
     properties = property_calendar(listings, pendings, solds).withColumn(
         "cohort_date", F.array_min("listed_days")
     )
-    waits = (
-        where_present(properties, "cohort_date")
-        .groupBy(
-            "cohort_date",
-            days_until("pending_days").alias("to_pending"),
-            days_until("sold_days").alias("to_sale"),
-        )
-        .count()
+    waits = where_present(properties, "cohort_date").select(
+        "cohort_date",
+        days_until("pending_days").alias("to_pending"),
+        days_until("sold_days").alias("to_sale"),
     )
-
-    def reached(wait: str) -> Column:
-        return F.sum(F.when(F.col(wait).isNotNull(), F.col("count")).otherwise(0))
-
     return summarize(
-        waits,
+        materialize(waits),
         ["cohort_date"],
         [
-            F.sum("count").alias("property_count"),
-            reached("to_pending").alias("pending_count"),
-            reached("to_sale").alias("sold_count"),
+            F.count("*").alias("property_count"),
+            F.count("to_pending").alias("pending_count"),
+            F.count("to_sale").alias("sold_count"),
         ],
         {"median_days_to_pending": "to_pending", "median_days_to_sale": "to_sale"},
-        weight="count",
     )
 
 

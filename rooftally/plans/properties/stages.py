@@ -20,7 +20,7 @@ def match_stages(listings: DataFrame, pendings: DataFrame, both_only: bool = Fal
     Null equals null, and ZIP and county codes are compared, and returned, after repair. Rows
     without a partner stay, with nulls for the other side, unless ``both_only`` is set.
     """
-    keys = ["date", "property_id", *_ADDRESS]
+    keys = ["property_id", "date", *_ADDRESS]
     repaired = {code: repair_code(code) for code in LOCATION_CODES}
     listed = listings.withColumns(repaired).select(
         *keys, "listing_id", F.col("price").alias("listing_price")

@@ -69,7 +69,7 @@ def sample_export(
 ) -> DataFrame:
     """Export the first few listings and pendings by week and id, for a look at the data."""
     samples = {
-        name: sample_rows(read_table(spark, data_dir, name), spec.key, count)
+        name: sample_rows(read_table(spark, data_dir, name), ["date", spec.row_id], count)
         for name, spec in SNAPSHOT_TABLES.items()
     }
     return _export_per_table(spark, samples, "source", "sample", output_dir)

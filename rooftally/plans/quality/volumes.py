@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rooftally.functions.dates import WEEK_DAYS
 from rooftally.operators.filters import where_present
 from rooftally.operators.joins import stack_tables
+from rooftally.operators.medians import middle_of
 from rooftally.schemas import SINGLE_FAMILY
 
 
@@ -55,13 +56,12 @@ def volume_alerts(
         .select("table_name", F.explode("calendar").alias("date"), "state")
     )
     before = Window.partitionBy("table_name", "state").orderBy("date").rowsBetween(-baseline_weeks, -1)
-    middle = [F.get("earlier", rank) for rank in ((baseline_weeks - 1) // 2, baseline_weeks // 2)]
     is_low = F.col("row_count") < alert_below * F.col("baseline")
     return (
         expected.join(counts, expected.columns, "left")
         .fillna({"row_count": 0})
         .withColumn("earlier", F.sort_array(F.collect_list("row_count").over(before)))
-        .withColumn("baseline", F.when(F.size("earlier") == baseline_weeks, sum(middle) / 2))
+        .withColumn("baseline", F.when(F.size("earlier") == baseline_weeks, middle_of("earlier")))
         .withColumn("alert", F.coalesce(is_low, F.lit(False)))
         .drop("earlier")
     )

@@ -34,7 +34,7 @@ def withdrawn_in_any_week(
     listings: DataFrame, pendings: DataFrame, single_family: bool = True
 ) -> DataFrame:
     """Every withdrawn listing row, with ``date`` moved on to the week of its withdrawal."""
-    keys = ["date", "property_id"]
+    keys = ["property_id", "date"]
     active = stack(of_type(rows, single_family).select(keys) for rows in (listings, pendings))
     expected = where_present(of_type(listings, single_family), "property_id").withColumn(
         "date", F.date_add("date", WEEK_DAYS)

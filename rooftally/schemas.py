@@ -62,7 +62,7 @@ class TableSpec:
 
     @property
     def key(self) -> list[str]:
-        return ["date", self.row_id] if self.row_id else []
+        return [self.row_id, "date"] if self.row_id else []
 
     @property
     def delivered_columns(self) -> list[str]:

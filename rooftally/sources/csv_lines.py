@@ -132,16 +132,15 @@ def bind_fields(records: DataFrame, headers: DataFrame, columns: Sequence[str])
         F.when(text.contains('"') & ~text.rlike(_WHOLE_RECORD), "badly_quoted"),
         F.when(F.size("fields") > F.col("width"), "too_many_fields"),
     )
-    named = [
-        f"if(reason IS NULL, nullif(get(fields, places[{position}]), ''), NULL) AS {name}"
-        for position, name in enumerate(columns)
-    ]
+    readable = F.col("reason").isNull()
+    ordered = F.transform("places", lambda place: empty_to_null(F.get("fields", place)))
+    named = [f"get(ordered, {position}) AS {name}" for position, name in enumerate(columns)]
     return (
         records.where((F.col("line_no") != 1) & (text != ""))
         .join(layouts, "file")
         .withColumn("fields", _fields("line_text"))
         .withColumn("reason", reason)
-        .withColumn("line_text", F.when(F.col("reason").isNotNull(), text))
+        .withColumns({"ordered": F.when(readable, ordered), "line_text": F.when(~readable, text)})
         .selectExpr("file", "line_no", *named, "reason", "line_text")
     )
 
