@@ -81,6 +81,13 @@ class TableSpec:
         return StructType([*typed_schema(PROVENANCE), *text_schema(self.supplier_header)])
 
 
+def choose_table(name: str, allowed: Mapping[str, TableSpec]) -> TableSpec:
+    """Check a table name given as an argument."""
+    if name not in allowed:
+        raise ValueError(f"Expected one of the tables {', '.join(allowed)}, not {name!r}")
+    return allowed[name]
+
+
 LISTINGS = TableSpec(
     name="listings",
     columns="""

@@ -1,26 +1,18 @@
-"""Live aggregates over typed Parquet files that land in ``<inbox>/<table>``.
-
-Spark's state store holds the running values, one entry per property or sale, and each batch's
-changed rows are upserted into the stored table.
-"""
+"""Aggregates that can be kept up to date from new rows alone. They work on batches as well."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from rooftally.functions.dates import month_label
 from rooftally.functions.measures import bounded_ratio
-from rooftally.functions.text import repair_code
+from rooftally.functions.parsing import snapshot_day
+from rooftally.functions.text import is_blank, repair_code
 from rooftally.operators.filters import where_present
 from rooftally.operators.joins import stack
 from rooftally.operators.markets import attach_metro
-from rooftally.schemas import FACT_TABLES
-from rooftally.session import materialize
-from rooftally.sources.store import read_table
-from rooftally.sources.tables import Marks, Table
-from rooftally.streaming.runner import Pace, start, watch_parquet
+from rooftally.schemas import SINGLE_FAMILY
 
 # Each table's status and price column, from the earliest stage to the latest.
 _STAGES = [
@@ -30,10 +22,20 @@ _STAGES = [
 ]
 
 
+def snapshot_counts(records: DataFrame) -> DataFrame:
+    """Delivered listings per file and day; those without a readable day count under null."""
+    return records.groupBy("file_name", snapshot_day("date").alias("day")).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.col("type") == SINGLE_FAMILY).alias("single_family_count"),
+        F.count_if(is_blank("parcel_number")).alias("missing_parcel_count"),
+    )
+
+
 def monthly_sales(solds: DataFrame, zip_map: DataFrame) -> DataFrame:
     """Count, mean price and mean credible sale-to-list ratio per month and metro.
 
-    Reports that agree in property, closing day, repaired ZIP and both prices count once.
+    Reports that agree in property, closing day, repaired ZIP and both prices count once, which
+    takes one entry of state per sale.
     """
     sale = ["property_id", "sold_date", "sold_price", "list_price_final"]
     sales = (
@@ -41,13 +43,14 @@ def monthly_sales(solds: DataFrame, zip_map: DataFrame) -> DataFrame:
         .select(*sale, "zip", repair_code("zip").alias("repaired_zip"))
         .dropDuplicates([*sale, "repaired_zip"])
     )
+    ratio = bounded_ratio("sold_price", "list_price_final")
     return (
         attach_metro(sales, zip_map)
         .groupBy(month_label("sold_date").alias("sold_month"), "metro")
         .agg(
             F.count("*").alias("sold_count"),
             F.avg("sold_price").alias("average_sold_price"),
-            F.avg(bounded_ratio("sold_price", "list_price_final")).alias("average_sale_to_list_ratio"),
+            F.avg(ratio).alias("average_sale_to_list_ratio"),
         )
     )
 
@@ -72,31 +75,3 @@ def property_status(facts: Mapping[str, DataFrame]) -> DataFrame:
         F.min("date").alias("first_seen"),
         F.count("*").alias("sighting_count"),
     )
-
-
-def stream_monthly_sales(
-    spark: SparkSession, store_dir: str, *, inbox: str, pace: Pace = Pace()
-) -> StreamingQuery:
-    """Keep the table ``monthly_sales`` current from arriving solds and the store's ZIP map."""
-    zip_map = read_table(spark, store_dir, "zip_to_metro")
-    report = monthly_sales(watch_parquet(spark, inbox, "solds", pace), zip_map)
-    return _keep_current(report, store_dir, "monthly_sales", ["sold_month", "metro"], pace)
-
-
-def stream_property_status(
-    spark: SparkSession, store_dir: str, *, inbox: str, pace: Pace = Pace()
-) -> StreamingQuery:
-    """Keep the table ``property_status``, each home's last stage and price, current from all stages."""
-    report = property_status({name: watch_parquet(spark, inbox, name, pace) for name in FACT_TABLES})
-    return _keep_current(report, store_dir, "property_status", ["property_id"], pace)
-
-
-def _keep_current(
-    report: DataFrame, store_dir: str, name: str, keys: list[str], pace: Pace
-) -> StreamingQuery:
-    def upsert(changed: DataFrame, _: Marks) -> None:
-        table = Table.create(changed.sparkSession, f"{store_dir}/{name}", changed.schema)
-        table.upsert(materialize(changed), keys)
-
-    Table.create(report.sparkSession, f"{store_dir}/{name}", report.schema)
-    return start(report, store_dir, name, upsert, pace)

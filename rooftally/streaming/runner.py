@@ -1,14 +1,18 @@
-"""Watching folders and running a function on each batch of new files."""
+"""Watching folders, and the ways in which a stream's batches reach stored tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from rooftally.operators.joins import stack_tables
 from rooftally.schemas import SCHEMAS
+from rooftally.session import materialize, run_side_by_side
+from rooftally.sources.feeds import scan_text
 from rooftally.sources.files import literal_path
-from rooftally.sources.tables import Marks
+from rooftally.sources.tables import Marks, Table
 
 
 @dataclass(frozen=True)
@@ -22,34 +26,77 @@ class Pace:
     interval: str | None = None
     files_per_batch: int | None = None
 
-    def reader(self, spark: SparkSession) -> DataStreamReader:
-        reader = spark.readStream
-        return reader.option("maxFilesPerTrigger", self.files_per_batch) if self.files_per_batch else reader
 
+@dataclass(frozen=True)
+class Stream:
+    """A named stream from ``<inbox>/<table>`` folders into a store, which holds its checkpoint."""
 
-def watch_parquet(spark: SparkSession, inbox: str, table: str, pace: Pace) -> DataFrame:
-    """A stream of the Parquet files, with a table's declared columns, that land in ``<inbox>/<table>``."""
-    reader = pace.reader(spark).schema(SCHEMAS[table])
-    return reader.parquet(literal_path(f"{inbox}/{table}"), recursiveFileLookup=True)
+    spark: SparkSession
+    store_dir: str
+    inbox: str
+    name: str
+    pace: Pace
 
+    @property
+    def result_path(self) -> str:
+        return f"{self.store_dir}/{self.name}"
 
-def start(
-    rows: DataFrame,
-    store_dir: str,
-    name: str,
-    apply_batch: Callable[[DataFrame, Marks], None],
-    pace: Pace,
-) -> StreamingQuery:
-    """Run ``apply_batch`` on the new or updated rows of each batch.
+    def csv_lines(self, table: str) -> DataFrame:
+        """The lines of a table's arriving CSV files, for ``feed_records``."""
+        return scan_text(self._reader(), f"{self.inbox}/{table}")
 
-    After a stop, Spark repeats the unfinished batch. Its marks are the same again, so a write that
-    is not idempotent can tell whether it has already been published.
-    """
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    return (
-        rows.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{store_dir}/_streams/{name}")
-        .trigger(**trigger)
-        .foreachBatch(lambda batch, number: apply_batch(batch, {f"stream {name}": number}))
-        .start()
-    )
+    def parquet_rows(self, table: str) -> DataFrame:
+        """The rows of a table's arriving Parquet files, with its declared columns."""
+        reader = self._reader().schema(SCHEMAS[table])
+        return reader.parquet(literal_path(f"{self.inbox}/{table}"), recursiveFileLookup=True)
+
+    def for_each_batch(
+        self, rows: DataFrame, action: Callable[[DataFrame, Marks], None]
+    ) -> StreamingQuery:
+        """Run ``action`` on the new or updated rows of each batch.
+
+        After a stop, Spark repeats the unfinished batch. Its marks are the same again, so a write
+        that is not idempotent can tell whether it has already been published.
+        """
+        interval = self.pace.interval
+        return (
+            rows.writeStream.outputMode("update")
+            .option("checkpointLocation", f"{self.store_dir}/_streams/{self.name}")
+            .trigger(**{"processingTime": interval} if interval else {"availableNow": True})
+            .foreachBatch(lambda batch, number: action(batch, {f"stream {self.name}": number}))
+            .start()
+        )
+
+    def upsert(self, aggregate: DataFrame, keys: list[str]) -> StreamingQuery:
+        """Keep the result table equal to a streaming aggregate by upserting its changed rows."""
+        Table.create(self.spark, self.result_path, aggregate.schema)
+
+        def store(changed: DataFrame, _: Marks) -> None:
+            Table(self.spark, self.result_path).upsert(materialize(changed), keys)
+
+        return self.for_each_batch(aggregate, store)
+
+    def accumulate(
+        self, inputs: Mapping[str, DataFrame], partition_by: str, refresh: Callable[..., object]
+    ) -> StreamingQuery:
+        """Append each input to a table of its own, then call ``refresh(result_path, *tables)``."""
+
+        def seen(name: str) -> Table:
+            path = f"{self.store_dir}/_streams/{self.name}_{name}"
+            return Table.create(self.spark, path, inputs[name].schema, partition_by)
+
+        def store(batch: DataFrame, marks: Marks) -> None:
+            def append(name: str) -> Table:
+                table = seen(name)
+                if not table.has_applied(marks):
+                    table.append(batch.where(F.col("input") == name), marks)
+                return table
+
+            refresh(self.result_path, *run_side_by_side(self.spark, append, inputs))
+
+        refresh(self.result_path, *map(seen, inputs))
+        return self.for_each_batch(stack_tables(inputs, "input"), store)
+
+    def _reader(self) -> DataStreamReader:
+        reader, limit = self.spark.readStream, self.pace.files_per_batch
+        return reader.option("maxFilesPerTrigger", limit) if limit else reader

@@ -59,3 +59,8 @@ def _close(ours, theirs) -> bool:
         both_undefined = math.isnan(ours) and math.isnan(theirs)
         return both_undefined or math.isclose(ours, theirs, rel_tol=1e-10, abs_tol=1e-12)
     return ours == theirs
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text; after an action on the frame, the plan that really ran."""
+    return frame._jdf.queryExecution().executedPlan().toString()

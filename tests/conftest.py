@@ -4,7 +4,9 @@ from pathlib import Path
 
 import pytest
 
+from rooftally.schemas import STORED_TABLES
 from rooftally.session import build_session
+from rooftally.sources.store import create_tables, read_table, write_table
 from tests.awkward_data import awkward_tables
 from tests.tables import write_tables
 
@@ -19,6 +21,21 @@ def spark():
     return session
 
 
+@pytest.fixture
+def settings(spark):
+    """Changes session settings until the test ends."""
+    previous = {}
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            previous.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in previous.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A few tens of thousands of realistic rows."""
@@ -35,6 +52,20 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def store(spark, data, tmp_path):
+    """Makes a store from hand-built rows, given by table name."""
+
+    def make(**tables) -> str:
+        folder, source = str(tmp_path / "store"), data(**tables)
+        create_tables(spark, folder)
+        for name in tables:
+            write_table(read_table(spark, source, name), folder, STORED_TABLES[name])
+        return folder
+
+    return make
+
+
 @pytest.fixture
 def data(tmp_path):
     """Makes a data folder from hand-built rows, given by table name."""

@@ -5,7 +5,9 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from rooftally.schemas import SCHEMAS
 
@@ -14,20 +16,25 @@ def day(text: str) -> dt.date:
     return dt.date.fromisoformat(text)
 
 
+def frame(spark: SparkSession, rows: list, columns: str) -> DataFrame:
+    """A DataFrame of hand-built rows; ``columns`` is a DDL column list."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
+
+
 def write_tables(folder: Path, **tables: list[dict]) -> str:
-    """Write every declared table; unnamed tables are empty, omitted columns null, days may be text."""
+    """Write all tables. Unnamed ones are empty, omitted columns are null, and days may be text."""
+    assert tables.keys() <= SCHEMAS.keys()
     folder.mkdir(parents=True, exist_ok=True)
     for name, declared in SCHEMAS.items():
         schema = to_arrow_schema(declared)
+        days = [column.name for column in schema if column.type == pa.date32()]
         rows = [
-            {
-                column: day(value) if schema.field(column).type == pa.date32() and isinstance(value, str) else value
-                for column, value in row.items()
-            }
-            for row in tables.pop(name, [])
+            row | {column: day(str(row[column])) for column in days if row.get(column)}
+            for row in tables.get(name, [])
         ]
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
-    assert not tables, f"Unknown tables: {list(tables)}"
     return str(folder)
 
 
@@ -37,6 +44,13 @@ def write_file(path: Path, *lines: str, ending: str = "\n") -> str:
     return str(path)
 
 
+def exported_lines(folder: Path) -> list[str]:
+    """The header and then all records of an exported report, in the order of its part files."""
+    parts = [part.read_text().splitlines() for part in sorted(folder.glob("part-*.csv"))]
+    assert len({lines[0] for lines in parts}) == 1
+    return [parts[0][0], *[line for lines in parts for line in lines[1:]]]
+
+
 def listing(date: str, listing_id: int, property_id: int | None, **others) -> dict:
     row = {"date": date, "listing_id": listing_id, "property_id": property_id}
     return {**row, "type": "single_family", **others}
