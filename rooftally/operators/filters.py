@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.functions.dates import Day, day_literal
@@ -50,3 +50,12 @@ def where_matches(rows: DataFrame, column: str, pattern: str) -> DataFrame:
 def in_state(rows: DataFrame, code: str) -> DataFrame:
     """Rows of one state, ignoring case."""
     return rows.where(F.upper("state") == code.upper())
+
+
+def computed_once(value: Column) -> Column:
+    """An expensive value for ``withColumn`` that later filters will not compute again.
+
+    Spark pushes a filter below a projection by copying the projection's expressions into it, once
+    per use. It does not push filters through a generator, so the value passes through one.
+    """
+    return F.explode(F.array(value))

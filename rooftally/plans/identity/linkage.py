@@ -110,7 +110,7 @@ def _records(facts: Mapping[str, DataFrame]) -> DataFrame:
         standardize(distinct)
         .withColumns({"record": record, "zip": repair_code("zip"), "door": door, "road": road})
         .select(
-            *["record", *_SHOWN, "zip", "door", "road"],
+            *["record", *_SHOWN, "zip", "house_number", "unit", "door", "road"],
             bare_parcel("parcel_number").alias("parcel"),
             _hash_if_complete(["zip", "door", "road"]).alias("address"),
             F.when(has_position(), position).alias("position"),
@@ -150,7 +150,10 @@ def _compare(records: DataFrame, pairs: DataFrame) -> DataFrame:
     same_address = same("door") & similar_road & F.coalesce(same("zip"), F.lit(True))
     agreement = {field: same(field) for field in FIELDS}
     agreement["address"] = F.when(same("door").isNotNull(), same_address)
-    return pairs.select(
+    # Flats of one building agree in position, lot and age all at once, which is no evidence at all.
+    other_flat = same("house_number") & similar_road & ~same("unit")
+    vouched_for = F.coalesce(same("property_id") | same("parcel"), F.lit(False))
+    return pairs.where(vouched_for | ~F.coalesce(other_flat, F.lit(False))).select(
         *[f"{column}_{side}" for side in "ab" for column in _SHOWN],
         *[agrees.alias(field) for field, agrees in agreement.items()],
     )

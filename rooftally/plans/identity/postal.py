@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.functions.text import empty_to_null, fold_text, translate_words
+from rooftally.operators.filters import computed_once
 
 # Postal abbreviations, each with the other spellings that are written for it.
 DIRECTIONS = {
@@ -99,16 +100,17 @@ def standardize(rows: DataFrame) -> DataFrame:
     without_unit = F.left("_line", F.length("_line") - F.length("_unit"))
     unit_names = F.regexp_replace(F.trim("_unit"), rf"(?<![^ ])(?:{_UNIT_MARK}|& )", "")
     remark = F.substr("_text", F.length(before_remark) + len(" - ") + 1)
+    parts = F.split(F.regexp_replace(without_unit, _LINE, "$1,$2,$3,$4,$5"), ",")
     street_parts = [
-        translate_words(empty_to_null(F.get("_parts", position)), _abbreviations(spellings)).alias(name)
-        for position, (name, spellings) in enumerate(_STREET_PARTS.items())
+        translate_words(empty_to_null(F.get("_parts", n)), _abbreviations(spellings)).alias(name)
+        for n, (name, spellings) in enumerate(_STREET_PARTS.items())
     ]
     written = F.concat_ws(" ", *_STREET_PARTS, F.concat(F.lit("# "), "unit"))
     return (
-        rows.withColumn("_text", F.upper(fold_text("street_address")))
+        rows.withColumn("_text", computed_once(F.upper(fold_text("street_address"))))
         .withColumn("_line", F.trim(F.regexp_replace(spaced, " {2,}", " ")))
         .withColumn("_unit", F.regexp_extract("_line", _UNIT, 0))
-        .withColumn("_parts", F.split(F.regexp_replace(without_unit, _LINE, "$1,$2,$3,$4,$5"), ","))
+        .withColumn("_parts", computed_once(parts))
         .select(
             *rows.columns,
             *street_parts,

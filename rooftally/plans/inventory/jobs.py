@@ -29,9 +29,16 @@ def weekly_market_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.market_inventory(*read_tables(spark, data_dir, "listings", "zip_to_metro"))
 
 
+def weekly_market_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Homes under contract per week and market, which shows demand weeks before sales do."""
+    tables = read_tables(spark, data_dir, "pendings", "listings", "zip_to_metro")
+    return stock.market_contracts(*tables)
+
+
 def months_of_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each metro's single-family inventory would last at each month's rate of sales."""
-    return stock.months_of_supply(*read_tables(spark, data_dir, "listings", "solds", "zip_to_metro"))
+    tables = read_tables(spark, data_dir, "listings", "solds", "zip_to_metro")
+    return stock.months_of_supply(*tables)
 
 
 def listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,6 +35,19 @@ MARKET_INVENTORY = f"""
     FROM {in_metros("listings")} WHERE type IS NOT NULL GROUP BY 1, 2, 3
 """
 
+MARKET_CONTRACTS = f"""
+    SELECT date, market_name, count(*) AS pending_count,
+           count(*) FILTER (days_in_contract BETWEEN 0 AND 6) AS new_count,
+           median(price::DOUBLE) FILTER (price > 0) AS median_price,
+           median(days_on_market::DOUBLE) FILTER (days_on_market >= 0) AS median_days_on_market,
+           count(*) / any_value(listed) AS pendings_per_listing
+    FROM {in_metros("pendings")}
+    LEFT JOIN (
+        SELECT date, market_name, count(*) AS listed FROM {in_metros("listings")} GROUP BY 1, 2
+    ) USING (date, market_name)
+    GROUP BY 1, 2
+"""
+
 MONTHS_OF_SUPPLY = f"""
     WITH listed AS (
         SELECT {month("date")} AS month, metro, count(*) AS listed FROM {in_metros("listings")}

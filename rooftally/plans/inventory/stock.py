@@ -100,24 +100,52 @@ def market_inventory(listings: DataFrame, zip_map: DataFrame) -> DataFrame:
     )
 
 
+def market_contracts(pendings: DataFrame, listings: DataFrame, zip_map: DataFrame) -> DataFrame:
+    """Contracts per week and market: how many, how many are new, their price and time to contract.
+
+    A contract is new in its first seven days. ``pendings_per_listing`` sets demand against supply
+    and is null in a week without listings. Placeholder prices and negative days feed no median.
+    """
+    keys = ["date", "market_name"]
+    is_new = F.col("days_in_contract").between(0, WEEK_DAYS - 1)
+    contracts = summarize(
+        attach_metro(pendings, zip_map).withColumn("market_name", market_name()),
+        keys,
+        [F.count("*").alias("pending_count"), F.count_if(is_new).alias("new_count")],
+        {
+            "median_price": positive("price"),
+            "median_days_on_market": F.when(F.col("days_on_market") >= 0, F.col("days_on_market")),
+        },
+    )
+    supply = (
+        attach_metro(listings.groupBy("date", "zip").count(), zip_map)
+        .groupBy("date", market_name().alias("market_name"))
+        .agg(F.sum("count").alias("listed"))
+    )
+    demand = (F.col("pending_count") / F.col("listed")).alias("pendings_per_listing")
+    return contracts.join(supply, keys, "left").select(*contracts.columns, demand)
+
+
 def months_of_supply(listings: DataFrame, solds: DataFrame, zip_map: DataFrame) -> DataFrame:
     """A metro's average single-family inventory in a month, divided by that month's sales.
 
-    The average is over the snapshots that the table really has, so a missing week does not lower it.
+    The average is over the snapshots that the table has, so a missing week does not lower it.
     """
     snapshots = (
         snapshot_dates(listings)
         .groupBy(month_label("date").alias("month"))
         .agg(F.count("*").alias("snapshots"))
     )
-    events = stack(
-        of_type(rows).select(month_label(day).alias("month"), "zip", F.lit(is_sale).alias("is_sale"))
-        for rows, day, is_sale in ((listings, "date", False), (solds, "sold_date", True))
+    by_zip = stack(
+        of_type(rows)
+        .groupBy(F.trunc(day, "month").alias("month"), "zip")
+        .agg(F.count("*").alias(name))
+        for rows, day, name in ((listings, "date", "listed"), (solds, "sold_date", "sold"))
     )
     counts = (
-        attach_metro(events, zip_map)
-        .groupBy("month", "metro")
-        .agg(F.count_if(~F.col("is_sale")).alias("listed"), F.count_if("is_sale").alias("sold_count"))
+        attach_metro(by_zip.fillna(0), zip_map)
+        .groupBy(month_label("month").alias("month"), "metro")
+        .agg(F.sum("listed").alias("listed"), F.sum("sold").alias("sold_count"))
         .where(F.col("listed") > 0)
     )
     average = F.col("listed") / F.col("snapshots")

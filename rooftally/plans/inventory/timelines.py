@@ -95,6 +95,7 @@ def _listing_runs(listings: DataFrame) -> DataFrame:
 
     ``seen_before`` is where the listing's previous run ended, 0 for its first.
     """
+    # One row per snapshot is few enough to number in a single task and to broadcast.
     calendar = Window.orderBy("date")
     snapshots = snapshot_dates(listings).withColumns(
         {"no": F.row_number().over(calendar), "is_latest": F.lead("date").over(calendar).isNull()}

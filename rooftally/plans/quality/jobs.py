@@ -44,6 +44,11 @@ def missing_parcel_counts(
     return export_report(report, output_dir, "missing_parcel_counts", ["date", "metro"])
 
 
+def simultaneous_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Homes listed under several ids in one week, which inventory and withdrawals count twice."""
+    return values.simultaneous_listings(read_table(spark, data_dir, "listings"))
+
+
 def unmapped_zips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ZIP codes that the map lacks, with the rows that each sends to the metro ``UNKNOWN``."""
     zip_map = read_table(spark, data_dir, "zip_to_metro")

@@ -53,6 +53,13 @@ MISSING_PARCEL_COUNTS = f"""
     WHERE {trimmed("parcel_number")} IS NULL GROUP BY 1, 2
 """
 
+SIMULTANEOUS_LISTINGS = """
+    SELECT date, property_id, count(*) AS listing_count,
+           min(price) FILTER (price > 0) AS lowest_price,
+           max(price) FILTER (price > 0) AS highest_price
+    FROM listings WHERE property_id IS NOT NULL GROUP BY 1, 2 HAVING count(*) > 1
+"""
+
 UNMAPPED_ZIPS = f"""
     SELECT zip, count(*) FILTER (table_name = 'listings') AS listing_rows,
            count(*) FILTER (table_name = 'pendings') AS pending_rows,

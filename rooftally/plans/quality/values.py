@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rooftally.functions.measures import positive
 from rooftally.functions.text import repair_code
 from rooftally.operators.filters import where_blank, where_present
 from rooftally.operators.joins import stack_tables
@@ -42,10 +43,22 @@ def describe_columns(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 def missing_parcel_counts(listings: DataFrame, zip_map: DataFrame) -> DataFrame:
     """Listings with a blank parcel number per week and metro; groups without any have no row."""
+    by_zip = where_blank(listings, "parcel_number").groupBy("date", "zip").count()
+    by_metro = attach_metro(by_zip, zip_map).groupBy("date", "metro")
+    return by_metro.agg(F.sum("count").alias("missing_parcel_count"))
+
+
+def simultaneous_listings(listings: DataFrame) -> DataFrame:
+    """Each week and property with several listings, with their number and range of real prices."""
     return (
-        attach_metro(where_blank(listings, "parcel_number"), zip_map)
-        .groupBy("date", "metro")
-        .agg(F.count("*").alias("missing_parcel_count"))
+        where_present(listings, "property_id")
+        .groupBy("date", "property_id")
+        .agg(
+            F.count("*").alias("listing_count"),
+            F.min(positive("price")).alias("lowest_price"),
+            F.max(positive("price")).alias("highest_price"),
+        )
+        .where(F.col("listing_count") > 1)
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rooftally.plans.sales import prices, timing
 from rooftally.plans.sales.prices import SUMMARY_KEYS
-from rooftally.session import materialize
+from rooftally.session import materialize, run_side_by_side
 from rooftally.sources.exports import export_report, write_reports
 from rooftally.sources.store import read_table, read_tables
 
@@ -22,9 +22,11 @@ def solds_summary(
 
     Sales in no metro form the market ``UNKNOWN``. The sale counts per month go to a second report.
     """
-    sales = prices.market_sales(*_sales_and_map(spark, data_dir), top50)
-    summary = materialize(prices.monthly_summary(sales, with_ratio).orderBy(SUMMARY_KEYS))
-    counts = prices.monthly_counts(sales).orderBy("sold_month")
+    solds, zip_map = _sales_and_map(spark, data_dir)
+    summary = prices.monthly_summary(prices.market_sales(solds, zip_map, top50), with_ratio)
+    counts = prices.monthly_counts(solds, zip_map, top50)
+    ordered = [summary.orderBy(SUMMARY_KEYS), counts.orderBy("sold_month")]
+    summary, counts = run_side_by_side(spark, materialize, ordered)
     write_reports(spark, output_dir, {"solds_summary": summary, "sold_counts_by_month": counts})
     return summary
 
@@ -51,7 +53,7 @@ def sold_counts_by_month(
     spark: SparkSession, data_dir: str, *, top50: bool = False, output_dir: str | None = None
 ) -> DataFrame:
     """Export the number of sales closed per month; a sale counts once in each of its metros."""
-    report = prices.monthly_counts(prices.market_sales(*_sales_and_map(spark, data_dir), top50))
+    report = prices.monthly_counts(*_sales_and_map(spark, data_dir), top50)
     return export_report(report, output_dir, "sold_counts_by_month", ["sold_month"])
 
 
@@ -102,6 +104,11 @@ def approx_sold_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     return prices.approximate_percentiles(*_sales_and_map(spark, data_dir))
 
 
+def valuation_accuracy(spark: SparkSession, data_dir: str, *, tolerance: float = 0.1) -> DataFrame:
+    """How well the supplier's estimates match closing prices, and so can stand in for them."""
+    return prices.valuation_accuracy(read_table(spark, data_dir, "solds"), tolerance)
+
+
 def top_offices_by_metro(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
     """The brokerage offices that close the most sales in each metro, with their market share."""
     return prices.top_offices(*_sales_and_map(spark, data_dir), count)

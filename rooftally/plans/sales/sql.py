@@ -72,6 +72,16 @@ SALES_ROLLUP = f"""
     GROUP BY CUBE (sold_month, state, type) HAVING count(*) > 0
 """
 
+VALUATION_ACCURACY = f"""
+    SELECT {_SOLD_MONTH}, state, count(*) AS sold_count,
+           count(*) FILTER (abs(error) <= 0.1) / count(*) AS share_within_tolerance,
+           median(error) AS median_error, median(abs(error)) AS median_absolute_error
+    FROM (SELECT *, (estimated_value - sold_price) / sold_price AS error FROM solds)
+    WHERE sold_date IS NOT NULL AND sold_price > 0
+      AND estimated_value > 0 AND isfinite(estimated_value)
+    GROUP BY 1, 2
+"""
+
 TOP_OFFICES = f"""
     WITH offices AS (
         SELECT metro, {folded("agent_office")} AS office, count(*) AS sold_count,

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftally.functions.text import empty_to_null, text_array, translate_words
+from rooftally.operators.filters import computed_once
 from rooftally.operators.joins import broadcast_if_small
 from rooftally.schemas import TableSpec
 from rooftally.session import materialize
@@ -26,6 +27,10 @@ _WHOLE_RECORD = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 _LEAVES_QUOTE_OPEN = rf'^(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
 _CLOSES_OPEN_QUOTE = rf'^{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?\z'
 
+# Quotes further apart than this are two strays: both their lines are rejected, and the records
+# between them are read as usual instead of vanishing into one enormous field.
+_MOST_LINE_BREAKS = 100_000
+
 
 def number_lines(scanned: DataFrame) -> DataFrame:
     """Add ``line_no`` to a text scan that has ``file``, ``block_start`` and ``line_text``.
@@ -138,7 +143,7 @@ def bind_fields(records: DataFrame, headers: DataFrame, columns: Sequence[str])
     return (
         records.where((F.col("line_no") != 1) & (text != ""))
         .join(layouts, "file")
-        .withColumn("fields", _fields("line_text"))
+        .withColumn("fields", computed_once(_fields("line_text")))
         .withColumn("reason", reason)
         .withColumns({"ordered": F.when(readable, ordered), "line_text": F.when(~readable, text)})
         .selectExpr("file", "line_no", *named, "reason", "line_text")
@@ -157,7 +162,7 @@ def _spanned_lines(odd_lines: DataFrame) -> DataFrame:
         .where(can_open | can_close)
         .groupBy("file", F.when(opens, F.col("odd_no")).otherwise(F.col("odd_no") - 1))
         .agg(F.min("line_no").alias("start"), F.max("line_no").alias("end"))
-        .where(F.col("start") < F.col("end"))
+        .where((F.col("end") - F.col("start")).between(1, _MOST_LINE_BREAKS))
         .select("file", "start", F.explode(F.sequence("start", "end")).alias("line_no"))
     )
 

@@ -108,9 +108,19 @@ def stream_monthly_sales(
 
 
 def stream_property_status(
-    spark: SparkSession, store_dir: str, *, inbox: str, pace: Pace = Pace()
+    spark: SparkSession,
+    store_dir: str,
+    *,
+    inbox: str,
+    condense_every: int = 20,
+    pace: Pace = Pace(),
 ) -> StreamingQuery:
-    """Keep the table ``property_status``: each property's last known stage and price."""
-    stream = Stream(spark, store_dir, inbox, "property_status", pace)
+    """Keep each property's last known stage and price current, for ``property_status`` to read."""
+    stream = Stream(spark, store_dir, inbox, "property_status_changes", pace)
     report = aggregates.property_status({name: stream.parquet_rows(name) for name in FACT_TABLES})
-    return stream.upsert(report, ["property_id"])
+    return stream.log_changes(report, aggregates.newest_statuses, condense_every)
+
+
+def property_status(spark: SparkSession, store_dir: str) -> DataFrame:
+    """One row per property with its stage and price, as of the status stream's last batch."""
+    return aggregates.newest_statuses(read_table(spark, store_dir, "property_status_changes"))

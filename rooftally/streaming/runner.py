@@ -68,7 +68,7 @@ class Stream:
         )
 
     def upsert(self, aggregate: DataFrame, keys: list[str]) -> StreamingQuery:
-        """Keep the result table equal to a streaming aggregate by upserting its changed rows."""
+        """Keep the result table equal to a small aggregate by rewriting it with each batch."""
         Table.create(self.spark, self.result_path, aggregate.schema)
 
         def store(changed: DataFrame, _: Marks) -> None:
@@ -76,6 +76,27 @@ class Stream:
 
         return self.for_each_batch(aggregate, store)
 
+    def log_changes(
+        self, aggregate: DataFrame, condense: Callable[[DataFrame], DataFrame], condense_every: int
+    ) -> StreamingQuery:
+        """Append the changed rows of a large aggregate, so a batch costs only what it changes.
+
+        ``condense`` turns the log into current rows; every so many batches they replace the log.
+        """
+        Table.create(self.spark, self.result_path, aggregate.schema)
+
+        def store(changed: DataFrame, marks: Marks) -> None:
+            # A repeated batch must be computed too, or Spark would not save its state.
+            table, changed = Table(self.spark, self.result_path), materialize(changed)
+            if table.has_applied(marks):
+                return
+            if (table.version.number + 1) % condense_every:
+                table.append(changed, marks)
+            else:
+                table.replace(condense(table.read().unionByName(changed)), marks=marks)
+
+        return self.for_each_batch(aggregate, store)
+
     def accumulate(
         self, inputs: Mapping[str, DataFrame], partition_by: str, refresh: Callable[..., object]
     ) -> StreamingQuery:
@@ -98,5 +119,7 @@ class Stream:
         return self.for_each_batch(stack_tables(inputs, "input"), store)
 
     def _reader(self) -> DataStreamReader:
-        reader, limit = self.spark.readStream, self.pace.files_per_batch
+        # By default Spark ignores a file whose timestamp is a week older than the newest one seen.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
+        limit = self.pace.files_per_batch
         return reader.option("maxFilesPerTrigger", limit) if limit else reader

@@ -25,13 +25,13 @@ def test_from_an_empty_store_to_a_report(spark, tmp_path, capsys):
     cli.main(["withdrawal-history", store, "--no-single-family", "--save", f"{tmp_path}/out"])
     assert exported_lines(tmp_path / "out")[1:] == ["2026-02-27,VE,1,1,100.0"]
 
-    capsys.readouterr()
-    cli.main(["delete-week", store, "--table", "listings", "--week", "2026-02-27"])
+    cli.main(["delete-weeks", store, "--table", "listings", "--weeks", "2026-02-27"])
+    assert "|2026-02-27|1|1|0|" in capsys.readouterr().out.replace(" ", "")
     cli.main(["unused-folders", store, "--table", "listings"])
-    count, folder = capsys.readouterr().out.splitlines()
-    assert count == "1" and folder.endswith("date=2026-02-27")
+    [folder] = capsys.readouterr().out.splitlines()
+    assert folder.endswith("date=2026-02-27")
 
 
 def test_a_bad_argument_ends_with_a_message(spark, store):
     with pytest.raises(SystemExit, match="YYYY-MM-DD"):
-        cli.main(["delete-week", store(), "--table", "listings", "--week", "Friday"])
+        cli.main(["delete-weeks", store(), "--table", "listings", "--weeks", "Friday"])

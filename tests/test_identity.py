@@ -1,12 +1,13 @@
 """Address standardisation and record linkage. All addresses are made up."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from rooftally.plans.identity import jobs
 from rooftally.plans.identity.linkage import link_records
 from rooftally.plans.identity.postal import standardize
-from rooftally.plans.identity.sql import IDENTITY_CLUSTERS
 from rooftally.sources.store import read_facts
 from tests.comparison import query, rows_of
 from tests.tables import frame, listing, pending, sale
@@ -79,28 +80,53 @@ def test_linkage_sees_through_slips_but_keeps_neighbours_apart(spark, data):
     assert set(rows_of(contracts, "row_id_b", "property_id_a")) == {(1, 1), (2, 2)}
 
 
-def test_linkage_finds_the_homes_when_all_ids_are_hidden(spark, sample_dir):
+def test_linkage_is_precise_and_complete_where_the_true_homes_are_known(spark, data):
+    chance = random.Random(1)
+
+    def building(n: int) -> dict:
+        return {
+            "street_address": f"{n // 3 + 1} {['Oak St', 'Mill Rd', 'Quarry Ln'][n % 3]}",
+            "geo_lat": 40 + n / 5000,
+            "geo_long": -100.0,
+            "floor_size": chance.choice([900, 1400, chance.randrange(800, 4000)]),
+            "lot_size": chance.choice([5000, chance.randrange(3000, 20_000)]),
+            "built_in": chance.choice([1998, chance.randrange(1900, 2020)]),
+        }
+
+    homes = [building(n) for n in range(900)]
+    for block in map(building, range(900, 925)):
+        homes += [block | {"street_address": f"{block['street_address']} #{n}"} for n in range(4)]
+
+    def described(n: int) -> dict:
+        home = homes[n] | {"zip": "00501", "parcel_number": f"P{n}"}
+        if chance.random() < 0.1:
+            home["street_address"] = home["street_address"].replace("a", "", 1).replace("l", "", 1)
+        if chance.random() < 0.1:
+            home["floor_size"] += 10
+        return {name: value for name, value in home.items() if chance.random() > 0.05}
+
+    folder = data(
+        listings=[listing(WEEK, n, None, **described(n)) for n in range(len(homes))],
+        pendings=[pending(WEEK, n, None, **described(n)) for n in range(len(homes))],
+    )
+    links = rows_of(jobs.probabilistic_property_linkage(spark, folder), "row_id_a", "row_id_b")
+    right = sum(a == b for a, b in links)
+    assert right >= 0.99 * len(links)
+    assert right >= 0.98 * len(homes)
+
+
+def test_linkage_recovers_hidden_ids_of_realistic_records(spark, sample_dir):
     blind = {
         name: rows.withColumn("property_id", F.lit(None).cast("bigint"))
         for name, rows in read_facts(spark, sample_dir).items()
     }
-    blind["solds"] = blind["solds"].limit(0)
-    links = rows_of(link_records(blind), "table_name_a", "row_id_a", "table_name_b", "row_id_b")
-    true_homes = f"""
-        SELECT DISTINCT table_name, row_id, cluster_id FROM (
-            SELECT 'listings' AS table_name, listing_id AS row_id, property_id FROM listings
-            UNION SELECT 'pendings', pending_id, property_id FROM pendings
-        ) JOIN ({IDENTITY_CLUSTERS}) USING (property_id)
-    """
-    homes = {row[:2]: row[2] for row in query(sample_dir, true_homes)}
-
-    judged = [(a, b) for a, b in ((link[:2], link[2:]) for link in links) if {a, b} <= homes.keys()]
-    right = [(a, b) for a, b in judged if homes[a] == homes[b]]
-    assert len(right) >= 0.99 * len(judged)
-
-    listed, contracted = ({h for (t, _), h in homes.items() if t == name} for name in ("listings", "pendings"))
-    found = {homes[a] for a, b in right if a[0] != b[0]}
-    assert len(found) >= 0.98 * len(listed & contracted) > 0
+    links = link_records(blind | {"solds": blind["solds"].limit(0)})
+    contract = "if(table_name_a = 'pendings', row_id_a, row_id_b)"
+    linked = set(rows_of(links.where("table_name_a != table_name_b").selectExpr(contract)))
+    once_listed = "SELECT property_id, pending_id FROM pendings JOIN listings USING (property_id)"
+    contracts = query(sample_dir, once_listed)
+    found = {home for home, pending_id in contracts if (pending_id,) in linked}
+    assert len(found) >= 0.98 * len({home for home, _ in contracts}) > 0
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])

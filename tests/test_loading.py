@@ -94,15 +94,16 @@ def test_a_restart_finishes_a_stopped_load_without_doubling_anything(spark, stor
 
 def test_a_deleted_week_stays_gone(spark, store):
     folder = store(pendings=[pending(WEEK_1, 1, 1), pending(WEEK_1, 2, 2), pending(WEEK_2, 1, 1)])
-    counts = [jobs.delete_week(spark, folder, table="pendings", week=WEEK_1) for _ in range(2)]
-    assert counts == [2, 0]
+    for count in (2, 0):
+        report = jobs.delete_weeks(spark, folder, table="pendings", weeks=[WEEK_1])
+        assert rows_of(report) == [(day(WEEK_1), count, count, 0), (day(WEEK_2), 1, 0, 1)]
     assert stored(spark, folder, "pendings", "date") == [(day(WEEK_2),)]
 
 
 @pytest.mark.parametrize("table, week", [("solds", WEEK_1), ("listings", "2026-02-30")])
 def test_deletion_refuses_other_tables_and_unreal_days(spark, store, table, week):
     with pytest.raises(ValueError):
-        jobs.delete_week(spark, store(), table=table, week=week)
+        jobs.delete_weeks(spark, store(), table=table, weeks=[week])
 
 
 @pytest.mark.parametrize("deleted_first", [False, True])
@@ -110,7 +111,7 @@ def test_a_reloaded_week_holds_only_the_resent_rows(spark, store, tmp_path, dele
     folder = store(listings=[listing(WEEK_1, 1, 1), listing(WEEK_2, 1, 1), listing(WEEK_2, 2, 2)])
     file = write_file(tmp_path / "a.csv", "date,listing_id,price", f"{WEEK_1},1,9", f"{WEEK_2},2,9")
     if deleted_first:
-        jobs.delete_week(spark, folder, table="listings", week=WEEK_2)
+        jobs.delete_weeks(spark, folder, table="listings", weeks=[WEEK_2])
     jobs.reload_week(spark, folder, table="listings", week=WEEK_2, files=file)
     assert stored(spark, folder, "listings", "date", "listing_id", "price") == [
         (day(WEEK_1), 1, None),
@@ -138,7 +139,7 @@ def test_the_weekly_close_catches_up_after_a_stop_and_rewrites_few_weeks(spark,
     after = open_table(spark, folder, "withdrawal_history")
     assert after.changed_since(before.version.number) == {WEEK_2, WEEK_3}
 
-    jobs.delete_week(spark, folder, table="listings", week=WEEK_2)
+    jobs.delete_weeks(spark, folder, table="listings", weeks=[WEEK_2])
     remaining = refresh.refresh_withdrawal_history(spark, folder).read()
     assert rows_of(remaining, "date") == [(day(WEEK_4),)]
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rooftally import session
 from rooftally.operators.joins import lookup, outer_join
 from rooftally.operators.ranking import top_per_group
-from rooftally.plans.sales.prices import market_sales, monthly_counts
+from rooftally.plans.sales.prices import market_sales
 from rooftally.plans.withdrawals.history import rates_by_week_and_state
 from rooftally.plans.withdrawals.single_week import withdrawn_listings
 from rooftally.sources.store import read_tables
@@ -37,7 +37,7 @@ def lopsided(spark, settings):
 @pytest.mark.parametrize("never_null", [False, True])
 def test_lookup_splits_a_hot_key(lopsided, how, never_null):
     rows = lopsided.fillna({"key": 1}) if never_null else lopsided
-    joined = lookup(rows, rows.groupBy("key").count(), ["key"], how).agg(F.max("x"))
+    joined = lookup(rows, rows.groupBy("key").count(), ["key"], how).agg(F.max(F.hash("*")))
     joined.collect()
     assert "skew=true" in plan_of(joined)
 
@@ -73,7 +73,7 @@ def test_withdrawal_history_shuffles_no_join_and_reads_narrow_columns(spark, sam
 def test_the_zip_map_is_broadcast_only_within_the_threshold(spark, sample_dir, settings):
     def plan() -> str:
         tables = read_tables(spark, sample_dir, "solds", "zip_to_metro")
-        return plan_of(monthly_counts(market_sales(*tables)))
+        return plan_of(market_sales(*tables))
 
     assert "BroadcastHashJoin" in plan()
     settings({"spark.sql.autoBroadcastJoinThreshold": "100"})

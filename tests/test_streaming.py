@@ -24,14 +24,13 @@ def inbox(tmp_path) -> Path:
 
 @pytest.fixture
 def deliver(data, inbox):
-    """Lands hand-built rows in the inbox as Parquet files."""
+    """Lands hand-built rows in the inbox as Parquet files, which appear whole."""
     numbers = itertools.count()
 
     def land(**tables) -> None:
         source = Path(data(**tables))
         for name in tables:
-            target = inbox / name / f"{next(numbers)}.parquet"
-            target.write_bytes((source / f"{name}.parquet").read_bytes())
+            (inbox / name / f"{next(numbers)}.parquet").hardlink_to(source / f"{name}.parquet")
 
     return land
 
@@ -69,7 +68,7 @@ def test_a_repeated_batch_appends_its_sales_and_rejects_once(run, inbox, after_p
 
 
 def test_the_monitor_adds_up_a_file_that_arrives_in_parts(run, inbox):
-    header = "file_name,date,type,parcel_number"
+    header = "file_name,date,type,parcel_number,listing_id"
     write_file(inbox / "listings" / "1.csv", header, f"a,{WEEK_1} 09:30,single_family,P", "a,?,,P")
     write_file(inbox / "listings" / "2.csv", header, f"a,{WEEK_1},land_lot, ")
     one_by_one = Pace(files_per_batch=1)
@@ -119,15 +118,22 @@ def test_a_sale_reported_again_after_a_restart_counts_once(run, deliver):
     assert run(jobs.stream_monthly_sales, "monthly_sales") == [("2026-01", "Tarn", 2, 200.0, 1.0)]
 
 
-def test_an_old_sighting_does_not_undo_a_newer_status(spark, store, inbox, deliver):
+@pytest.mark.parametrize("condense_every, logged", [(20, 2), (2, 1)])
+def test_an_old_sighting_does_not_undo_a_status(
+    spark, store, inbox, deliver, condense_every, logged
+):
     folder = store()
-    stream = jobs.stream_property_status(spark, folder, inbox=str(inbox), pace=Pace("1 second"))
+    stream = jobs.stream_property_status(
+        spark, folder, inbox=str(inbox), condense_every=condense_every, pace=Pace("1 second")
+    )
     try:
-        deliver(pendings=[pending(WEEK_2, 1, 1, price=9)], solds=[sale(None, 1, None, date=WEEK_2)])
+        deliver(solds=[sale(None, 1, None, date=WEEK_2)])
         stream.processAllAvailable()
-        deliver(listings=[listing(WEEK_1, 1, 1, price=10), listing(WEEK_1, 2, None)])
+        sightings = [listing(week, 1, 1, price=10) for week in (WEEK_1, WEEK_2)]
+        deliver(listings=[*sightings, listing(WEEK_1, 2, None)])
         stream.processAllAvailable()
     finally:
         stream.stop()
-    status = rows_of(read_table(spark, folder, "property_status"))
+    status = rows_of(jobs.property_status(spark, folder))
     assert status == [(1, "sold", day(WEEK_2), None, day(WEEK_1), 3)]
+    assert read_table(spark, folder, "property_status_changes").count() == logged
