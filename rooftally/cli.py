@@ -29,8 +29,18 @@ from rooftally.streaming import jobs as streams
 from rooftally.streaming.runner import Pace
 
 _JOB_MODULES = [
-    *[loading, markets, feeds, withdrawals, sales, inventory],
-    *[properties, quality, repairs, identity, models, streams],
+    loading,
+    markets,
+    feeds,
+    withdrawals,
+    sales,
+    inventory,
+    properties,
+    quality,
+    repairs,
+    identity,
+    models,
+    streams,
 ]
 
 JOBS: dict[str, Callable] = {
@@ -45,11 +55,12 @@ _ALWAYS_REQUIRED = "week text markets first_day last_day train_before train_thro
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("rooftally", description="Weekly housing-market jobs on Spark.")
+    parser = argparse.ArgumentParser("rooftally", description="Housing-market jobs on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         _, folder, *options = inspect.signature(job).parameters.values()
         command.add_argument("folder", metavar=folder.name.upper())
         for option in options:

@@ -2,8 +2,9 @@
 
 import datetime as dt
 import re
+from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rooftally.functions.text import as_column
@@ -46,6 +47,12 @@ def month_label(day: Column | str) -> Column:
     return F.substring_index(as_column(day).cast("string"), "-", 2)
 
 
+def week_away(keys: Sequence[Column | str], weeks: int) -> WindowSpec:
+    """A window of the rows with the same keys whose ``date`` is exactly ``weeks`` weeks later."""
+    days = weeks * WEEK_DAYS
+    return Window.partitionBy(*keys).orderBy(F.unix_date("date")).rangeBetween(days, days)
+
+
 def first_day_from(days: Column | str, start: Column | str) -> Column:
     """The earliest of an array of days that is on or after ``start``; null without one."""
     return F.array_min(F.filter(days, lambda day: day >= as_column(start)))

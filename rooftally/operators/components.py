@@ -29,11 +29,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     larger, smaller = F.greatest(*links.columns), F.least(*links.columns)
     edges = materialize(
-        links.where(larger != smaller).select(larger.alias("node"), smaller.alias("root")).distinct()
+        links.select(larger.alias("node"), smaller.alias("root")).where("node > root").distinct()
     )
     while True:
         stepped = _small_star(_large_star(edges))
-        stepped = materialize(stepped.groupBy("node", "root").agg(F.bool_or("moved").alias("moved")))
+        merged = stepped.groupBy("node", "root").agg(F.bool_or("moved").alias("moved"))
+        stepped = materialize(merged)
         edges = stepped.drop("moved")
         if stepped.where("moved").isEmpty():
             return edges

@@ -19,13 +19,20 @@ from rooftally.sources.feeds import parse_records
 SALE_DATES = ["date", "sold_date", "listed_on", "pending_on"]
 
 AUDITED_NUMBERS = [
-    *["floor_size", "lot_size", "baths", "geo_lat", "geo_long"],
-    *["price", "sold_price", "listed_price", "pending_price"],
+    "floor_size",
+    "lot_size",
+    "baths",
+    "geo_lat",
+    "geo_long",
+    "price",
+    "sold_price",
+    "listed_price",
+    "pending_price",
 ]
 
 
 def duplicate_listings(rows: DataFrame) -> DataFrame:
-    """All rows that share their week, property id and listing id with another, numbered in ``dupe``.
+    """All rows that share their week, property id and listing id, numbered in ``dupe``.
 
     Keys compare, and come out, as trimmed text, so ``7`` and ``7.0`` differ and null equals null.
     Delivered rows are numbered by ``feed_seq`` and stored rows by their other columns.
@@ -54,7 +61,7 @@ def number_audit(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def listing_changes(feed: DataFrame, listings: DataFrame) -> DataFrame:
-    """For each delivered key, whether loading would ``insert``, ``update`` or leave it ``unchanged``.
+    """Whether loading would ``insert`` or ``update`` each delivered key, or leave it ``unchanged``.
 
     The record with the highest ``feed_seq`` is compared in property id, price and type. Only the
     stored weeks that the feed names are read.

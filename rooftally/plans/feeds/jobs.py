@@ -49,7 +49,9 @@ def read_weekly_csv(
     return readable.drop("reason", "line_text")
 
 
-def ingest_rejects(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def ingest_rejects(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Export the waiting records that lack a readable week or row id, whole, for correction.
 
     Returns each one's reason and the two fields as delivered.
@@ -61,7 +63,11 @@ def ingest_rejects(spark: SparkSession, data_dir: str, *, output_dir: str | None
         _, rejects = split_rejects(with_reject_reason(feed, spec))
         row_id = F.col(spec.row_id) if spec.row_id else F.lit(None).cast("string")
         return export_report(rejects, folder, f"{spec.name}_rejects").select(
-            "feed_seq", "file_name", "reason", F.col("date").alias("raw_date"), row_id.alias("raw_id")
+            "feed_seq",
+            "file_name",
+            "reason",
+            F.col("date").alias("raw_date"),
+            row_id.alias("raw_id"),
         )
 
     quarantined = run_side_by_side(spark, quarantine, FACT_TABLES.values())
@@ -69,7 +75,11 @@ def ingest_rejects(spark: SparkSession, data_dir: str, *, output_dir: str | None
 
 
 def listing_duplicates(
-    spark: SparkSession, data_dir: str, *, table: str = "listings_feed", output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    table: str = "listings_feed",
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Export the listing rows that repeat a week, property and listing id, numbered per group.
 
@@ -85,7 +95,7 @@ def parse_sale_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_number_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many waiting prices, sizes and coordinates a load would lose, and the range of the rest."""
+    """How many waiting prices, sizes and coordinates a load would lose, and the others' range."""
     feeds = {name: read_table(spark, data_dir, f"{name}_feed") for name in FACT_TABLES}
     return audits.number_audit(feeds)
 

@@ -68,7 +68,7 @@ def _rejects(table: str, row_id: str | None) -> str:
 
 
 REJECTS = " UNION ALL ".join(
-    [_rejects("listings", "listing_id"), _rejects("pendings", "pending_id"), _rejects("solds", None)]
+    map(_rejects, ["listings", "pendings", "solds"], ["listing_id", "pending_id", None])
 )
 
 LISTING_DUPLICATES = f"""
@@ -86,7 +86,8 @@ LISTING_DUPLICATES = f"""
 
 def _supplier_day(column: str) -> str:
     text = trimmed(f"f.{column}")
-    without_time = rf"regexp_replace({text}, '^(....-..-..)[ T]([01]\d|2[0-3])(:[0-5]\d){{2}}$', '\1')"
+    time_of_day = r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+    without_time = rf"regexp_replace({text}, '^(....-..-..)[ T]{time_of_day}$', '\1')"
     return day(rf"regexp_replace({without_time}, '^(\d\d)/(\d\d)/(\d{{4}})$', '\3-\1-\2')")
 
 
@@ -116,7 +117,8 @@ NUMBER_AUDIT = " UNION ALL ".join(
            count(text) - count(value) AS unreadable_count,
            min(value)::DOUBLE AS min_value, max(value)::DOUBLE AS max_value
     FROM (
-        SELECT {trimmed(name)} AS text, {double(name) if name in _DOUBLES else integer(name)} AS value
+        SELECT {trimmed(name)} AS text,
+               {double(name) if name in _DOUBLES else integer(name)} AS value
         FROM {table}_feed
     )
     """

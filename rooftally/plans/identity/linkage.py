@@ -44,8 +44,15 @@ BLOCKING_KEYS = [
 
 _SHOWN = ["table_name", "row_id", "sold_date", "property_id", "street_address"]
 _DESCRIPTION = [
-    *["property_id", "parcel_number", "street_address", "zip", "geo_lat", "geo_long"],
-    *["floor_size", "lot_size", "built_in"],
+    "property_id",
+    "parcel_number",
+    "street_address",
+    "zip",
+    "geo_lat",
+    "geo_long",
+    "floor_size",
+    "lot_size",
+    "built_in",
 ]
 _STREET_TYPOS = 2
 
@@ -61,7 +68,7 @@ class MatchModel:
     def weight(self) -> Column:
         """The log2 odds that a compared pair is one home; an unknown field adds nothing."""
         evidence = [
-            F.when(F.col(field), float(agreeing)).when(~F.col(field), float(differing)).otherwise(0.0)
+            F.when(F.col(field), agreeing).when(~F.col(field), differing).otherwise(0.0)
             for field, agreeing, differing in zip(FIELDS, self.agreeing, self.differing)
         ]
         return self.prior + sum(evidence)
@@ -110,7 +117,13 @@ def _records(facts: Mapping[str, DataFrame]) -> DataFrame:
         standardize(distinct)
         .withColumns({"record": record, "zip": repair_code("zip"), "door": door, "road": road})
         .select(
-            *["record", *_SHOWN, "zip", "house_number", "unit", "door", "road"],
+            "record",
+            *_SHOWN,
+            "zip",
+            "house_number",
+            "unit",
+            "door",
+            "road",
             bare_parcel("parcel_number").alias("parcel"),
             _hash_if_complete(["zip", "door", "road"]).alias("address"),
             F.when(has_position(), position).alias("position"),

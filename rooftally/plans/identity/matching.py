@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.functions.addresses import address_key
@@ -17,7 +17,7 @@ from rooftally.session import materialize
 
 
 def address_dictionary(facts: Mapping[str, DataFrame]) -> DataFrame:
-    """Each stored spelling of a street address once, with its rows per stage and its postal parts."""
+    """Each stored spelling of an address once, with its rows per stage and its postal parts."""
     spellings = stack_tables({name: rows.select("street_address") for name, rows in facts.items()})
     counted = where_present(spellings, "street_address").groupBy("street_address")
     return standardize(counted.agg(*rows_per_stage()))
@@ -26,7 +26,8 @@ def address_dictionary(facts: Mapping[str, DataFrame]) -> DataFrame:
 def near_duplicate_addresses(facts: Mapping[str, DataFrame]) -> DataFrame:
     """Pairs of folded addresses with the same ZIP and house number that are one edit apart."""
     spellings = stack(rows.select("zip", "street_address") for rows in facts.values()).distinct()
-    addresses = materialize(spellings.withColumns(address_key()).select("zip", "address").distinct())
+    keyed = spellings.withColumns(address_key()).select("zip", "address")
+    addresses = materialize(keyed.distinct())
     numbered = where_present(addresses, "zip", "address").withColumn(
         "house_number", F.substring_index("address", " ", 1)
     )
@@ -59,11 +60,13 @@ def _home_keys(facts: Mapping[str, DataFrame]) -> DataFrame:
         stack(where_present(rows, "property_id").select(columns) for rows in facts.values())
         .distinct()
         .withColumns(address_key())
-        .withColumns({"county": repair_code("county_fips_code"), "parcel": clean_text("parcel_number")})
+        .withColumn("county", repair_code("county_fips_code"))
+        .withColumn("parcel", clean_text("parcel_number"))
     )
 
-    def key(area: str, name: str):
-        value = F.struct(F.lit(name).alias("kind"), F.col(area).alias("area"), F.col(name).alias("name"))
+    def key(area: str, name: str) -> Column:
+        # The length keeps the two halves apart, and the label the two kinds of key.
+        value = F.concat_ws(" ", F.length(name), name, area, F.lit(name))
         return F.when(F.col(area).isNotNull() & F.col(name).isNotNull(), value)
 
     numbered = ~F.col("address").startswith("0 ")

@@ -6,7 +6,7 @@ A listing has at most one row per week, so a window over one listing is as short
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rooftally.functions.dates import WEEK_DAYS
+from rooftally.functions.dates import week_away
 from rooftally.functions.measures import positive
 from rooftally.operators.calendars import snapshot_dates
 from rooftally.operators.filters import where_present
@@ -39,11 +39,7 @@ def price_reductions(listings: DataFrame) -> DataFrame:
 
     Only positive prices are compared. The depth of a cut is relative to the earlier price.
     """
-    week_before = (
-        Window.partitionBy("listing_id")
-        .orderBy(F.unix_date("date"))
-        .rangeBetween(-WEEK_DAYS, -WEEK_DAYS)
-    )
+    week_before = week_away(["listing_id"], -1)
     priced = listings.where(F.col("price") > 0)
     pairs = where_present(priced.withColumn("earlier", F.max("price").over(week_before)), "earlier")
     cut = (F.col("earlier") - F.col("price")) / F.col("earlier")
@@ -70,16 +66,12 @@ def spells(listings: DataFrame) -> DataFrame:
     """
     in_order = Window.partitionBy("property_id").orderBy("first_no", "last_no", "seen_before")
     reach = F.max("last_no").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    merged = (
-        _listing_runs(listings)
-        .withColumn("starts_spell", reach.isNull() | (F.col("first_no") > reach + 1))
-        .withColumns(
-            {
-                "spell_no": F.count_if("starts_spell").over(in_order).cast("int"),
-                "spell_start": F.max(F.when(F.col("starts_spell"), F.col("first_no"))).over(in_order),
-            }
-        )
-    )
+    spell = {
+        "spell_no": F.count("opens_at").over(in_order).cast("int"),
+        "spell_start": F.max("opens_at").over(in_order),
+    }
+    opens_at = F.when(reach.isNull() | (F.col("first_no") > reach + 1), F.col("first_no"))
+    merged = _listing_runs(listings).withColumn("opens_at", opens_at).withColumns(spell)
     new_to_spell = F.col("seen_before") < F.col("spell_start")
     return merged.groupBy("property_id", "spell_no").agg(
         F.min("first_date").alias("first_date"),

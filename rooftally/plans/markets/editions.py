@@ -17,7 +17,7 @@ _ANCHOR_LENGTH = 3
 
 
 def clean_map(records: DataFrame) -> DataFrame:
-    """The map file's complete rows, trimmed and with repaired ZIPs, as yet without display names."""
+    """The map file's complete rows, trimmed and with repaired ZIPs, without display names."""
     cleaned = records.select(
         clean_text("metro").alias("metro"),
         repair_code("zipcode").alias("zipcode"),
@@ -56,7 +56,8 @@ def sales_per_market(solds: DataFrame, before: DataFrame, after: DataFrame) -> D
     """The sales of each market under two editions of the map; a blank display name is none."""
     by_zip = solds.groupBy("zip").count()
     editions = {"sales_before": before, "sales_after": after}
-    placed = stack_tables({name: attach_metro(by_zip, m) for name, m in editions.items()}, "edition")
+    under_each = {name: attach_metro(by_zip, zip_map) for name, zip_map in editions.items()}
+    placed = stack_tables(under_each, "edition")
     sums = [
         F.sum(F.when(F.col("edition") == name, F.col("count")).otherwise(0)).alias(name)
         for name in editions

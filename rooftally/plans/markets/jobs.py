@@ -31,7 +31,7 @@ def update_metro_display(spark: SparkSession, store_dir: str, *, rules_file: str
 def market_map_refresh(
     spark: SparkSession, store_dir: str, *, map_file: str, rules_file: str
 ) -> DataFrame:
-    """Switch to a new map and its display names in one step; returns sales per market under both."""
+    """Switch to a new map and its display names at once; returns sales per market under both."""
     solds, old_map = read_tables(spark, store_dir, "solds", ZIP_TO_METRO.name)
     unnamed = editions.clean_map(read_feed(spark, map_file, ZIP_TO_METRO))
     named = editions.apply_display_names(unnamed, _read_rules(spark, rules_file))

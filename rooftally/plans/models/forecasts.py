@@ -1,9 +1,9 @@
-"""Looking ahead: listings in the coming weeks, and sales that have closed but are not yet reported."""
+"""Looking ahead: listings in the coming weeks, and closed sales that are not yet reported."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rooftally.functions.dates import WEEK_DAYS, Day, day_literal, month_label
+from rooftally.functions.dates import WEEK_DAYS, Day, day_literal, month_label, week_away
 from rooftally.operators.calendars import latest_date
 from rooftally.operators.filters import where_present
 from rooftally.plans.sales.timing import first_reports
@@ -46,7 +46,8 @@ def forecast_inventory(listings: DataFrame, train_through: Day, weeks_ahead: int
     )
     # The trend is damped by half and never followed for more than a quarter of a year.
     trend_weeks = F.least(F.col("weeks_old") + F.col("ahead"), F.lit(13.0)) / 2
-    forecasts = levels.withColumn("ahead", F.explode(F.lit(list(range(1, weeks_ahead + 1))))).select(
+    each_week = F.explode(F.sequence(F.lit(1), F.lit(weeks_ahead)))
+    forecasts = levels.withColumn("ahead", each_week).select(
         "state",
         F.date_add(origin, WEEK_DAYS * F.col("ahead")).alias("date"),
         (F.col("level") * F.pow("growth", trend_weeks)).alias("forecast_count"),
@@ -79,7 +80,8 @@ def nowcast_sales(solds: DataFrame) -> DataFrame:
         .agg(F.count_if(is_mature).alias("mature"), F.count_if(~is_mature).alias("recent"))
     )
     weekday = Window.partitionBy("weekday")
-    weight = F.try_divide(F.sum("mature").over(weekday), F.sum("mature").over(weekday.orderBy("days")))
+    reported_by_then = F.sum("mature").over(weekday.orderBy("days"))
+    weight = F.try_divide(F.sum("mature").over(weekday), reported_by_then)
     weighted = counts.withColumn("expected", F.col("recent") * F.coalesce(weight, F.lit(1.0)))
     return (
         where_present(weighted, "sold_month")
@@ -89,7 +91,7 @@ def nowcast_sales(solds: DataFrame) -> DataFrame:
 
 
 def _sound_recent_counts(counts: DataFrame) -> DataFrame:
-    """Each state's counts on the latest dates, zeros included, without its half-loaded snapshots."""
+    """Each state's counts on the latest dates, zeros included, without half-loaded snapshots."""
     latest = F.slice(F.sort_array(F.collect_set("date"), asc=False), 1, _RECENT_SNAPSHOTS)
     grid = (
         counts.select("state")
@@ -108,9 +110,7 @@ def _sound_recent_counts(counts: DataFrame) -> DataFrame:
 
 def _weekly_growth(sound: DataFrame) -> DataFrame:
     """One value: the median, over the recent dates, of the states' joint growth in that week."""
-    week_before = (
-        Window.partitionBy("state").orderBy(F.unix_date("date")).rangeBetween(-WEEK_DAYS, -WEEK_DAYS)
-    )
+    week_before = week_away(["state"], -1)
     paired = where_present(sound.withColumn("earlier", F.max("count").over(week_before)), "earlier")
     growth = F.try_divide(F.sum("count"), F.sum("earlier")).alias("growth")
     return paired.groupBy("date").agg(growth).agg(F.median("growth"))

@@ -8,13 +8,19 @@ from rooftally.plans.models.segments import segment_zips, zip_profiles
 from rooftally.sources.store import read_table, read_tables
 
 
-def sale_price_outlier_bounds(spark: SparkSession, data_dir: str, *, sigmas: float = 3.0) -> DataFrame:
+def sale_price_outlier_bounds(
+    spark: SparkSession, data_dir: str, *, sigmas: float = 3.0
+) -> DataFrame:
     """The range of credible sale prices per state and type, after all outliers are clipped."""
     return outliers.credible_price_ranges(read_table(spark, data_dir, "solds"), sigmas)
 
 
 def repeat_sales_index(
-    spark: SparkSession, data_dir: str, *, first_day: Day = "2024-03-01", last_day: Day = "2026-02-28"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_day: Day = "2024-03-01",
+    last_day: Day = "2026-02-28",
 ) -> DataFrame:
     """A monthly price index from homes that sold twice, which the mix of homes sold cannot move."""
     return price_index.repeat_sales_index(read_table(spark, data_dir, "solds"), first_day, last_day)

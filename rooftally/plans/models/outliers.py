@@ -46,7 +46,7 @@ def credible_price_ranges(solds: DataFrame, sigmas: float = 3.0) -> DataFrame:
 
 
 def _band_sums(prices: DataFrame) -> DataFrame:
-    """Count, extremes and moments per band. Moments are taken about a nearby anchor for precision."""
+    """Count, extremes and moments per band; moments about a nearby anchor stay precise."""
     value, weight = F.log("sold_price"), F.col("count")
     offset = value - F.col("anchor")
     return (
@@ -70,7 +70,8 @@ def _clipper(sigmas: float):
     def clip(bands: pd.DataFrame) -> pd.DataFrame:
         progress = bands[[*GROUP, "sold_count", "round_count"]].head(1)
         weight, anchor, offsets, squares, low, high = (
-            bands[name].to_numpy() for name in ("weight", "anchor", "offsets", "squares", "low", "high")
+            bands[name].to_numpy()
+            for name in ("weight", "anchor", "offsets", "squares", "low", "high")
         )
         kept, iterations = np.ones(len(bands), dtype=bool), 0
         floor, ceiling = low.min(), high.max()

@@ -29,7 +29,10 @@ def repeat_sales_index(solds: DataFrame, first_day: Day, last_day: Day) -> DataF
     sums = (
         repeat_sale_pairs(solds.where(in_period))
         .where(F.col("price_ratio").between(LOWEST_RATIO, HIGHEST_RATIO))
-        .groupBy(month_number("previous_sold_date").alias("earlier"), month_number("sold_date").alias("later"))
+        .groupBy(
+            month_number("previous_sold_date").alias("earlier"),
+            month_number("sold_date").alias("later"),
+        )
         .agg(F.count("*"), F.sum(F.log("price_ratio")))
         .where(F.col("earlier") < F.col("later"))
         .collect()
@@ -42,7 +45,8 @@ def repeat_sales_index(solds: DataFrame, first_day: Day, last_day: Day) -> DataF
     for _, later, count, _ in sums:
         pair_counts[later] += count
     rows = list(zip(map(str, months), (100 * np.exp(log_index)).tolist(), pair_counts))
-    return few_rows(solds.sparkSession, rows, "sold_month string, price_index double, pair_count bigint")
+    columns = "sold_month string, price_index double, pair_count bigint"
+    return few_rows(solds.sparkSession, rows, columns)
 
 
 def _least_squares(sums: list[tuple[int, int, int, float]], size: int) -> np.ndarray:

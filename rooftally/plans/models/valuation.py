@@ -17,7 +17,7 @@ from rooftally.functions.dates import Day, day_literal
 from rooftally.functions.measures import clamp
 from rooftally.functions.text import fold_text, repair_code
 from rooftally.operators.filters import where_present
-from rooftally.operators.joins import null_safe_join
+from rooftally.operators.joins import broadcast_if_small, null_safe_join
 from rooftally.session import materialize
 
 _AREAS = ["state", "city", "zip"]
@@ -60,12 +60,14 @@ def value_recent_sales(solds: DataFrame, train_before: Day) -> DataFrame:
     shown = ["date", "property_id", "sold_date", "sold_price"]
     features = _features(train_before)
     is_recent = F.col("sold_date") >= day_literal(train_before)
-    training = materialize(sales.where(~is_recent).select(*features, F.log("sold_price").alias("actual")))
+    actual = F.log("sold_price").alias("actual")
+    training = materialize(sales.where(~is_recent).select(*features, actual))
     recent = sales.where(is_recent).select(*shown, *features)
     if training.isEmpty():
         return recent.select(*shown, F.lit(None).cast("double").alias("predicted_price"))
     log_price = clamp(F.col("build") + F.col("location"), 0.0, 44.0)
-    return fit(training).apply(recent).select(*shown, F.rint(F.exp(log_price)).alias("predicted_price"))
+    valued = fit(training).apply(recent)
+    return valued.select(*shown, F.rint(F.exp(log_price)).alias("predicted_price"))
 
 
 def fit(training: DataFrame) -> PriceModel:
@@ -95,12 +97,13 @@ def _features(origin: Day) -> list[Column]:
 
 def _vectorize(features: DataFrame) -> DataFrame:
     """Hashing gives the open set of property types a fixed width without a pass over the data."""
-    hasher = FeatureHasher(numFeatures=512, inputCols=["type", *_NUMERIC_FEATURES], outputCol="features")
+    inputs = ["type", *_NUMERIC_FEATURES]
+    hasher = FeatureHasher(numFeatures=512, inputCols=inputs, outputCol="features")
     return hasher.transform(features)
 
 
 def _fit_once(training: DataFrame) -> PriceModel:
-    """Fit the regression net of the given ``location``, then new area effects net of the regression."""
+    """Fit the regression net of the given ``location``, then new area effects to its errors."""
     vectors = _vectorize(training).withColumn("label", F.col("actual") - F.col("location"))
     build = LinearRegression(solver="normal", regParam=1e-5, predictionCol="build").fit(vectors)
     error = clamp(F.col("actual") - F.col("build"), -_LARGEST_ERROR, _LARGEST_ERROR)
@@ -113,7 +116,8 @@ def _fit_once(training: DataFrame) -> PriceModel:
     for depth in range(1, len(_AREAS) + 1):
         unexplained = F.sum(F.col("errors") - F.col("sales") * F.col("location"))
         effect = (unexplained / (F.sum("sales") + _SHRINKAGE)).alias("effect")
-        effects.append(materialize(_with_location(areas, effects).groupBy(*_AREAS[:depth]).agg(effect)))
+        level = _with_location(areas, effects).groupBy(*_AREAS[:depth]).agg(effect)
+        effects.append(broadcast_if_small(level))
     return PriceModel(build, effects)
 
 
@@ -121,5 +125,6 @@ def _with_location(rows: DataFrame, effects: list[DataFrame]) -> DataFrame:
     rows = rows.withColumn("location", F.lit(0.0))
     for depth, table in enumerate(effects, start=1):
         total = F.col("location") + F.coalesce("effect", F.lit(0.0))
-        rows = null_safe_join(rows, table, _AREAS[:depth], "left").withColumn("location", total).drop("effect")
+        placed = null_safe_join(rows, table, _AREAS[:depth], "left")
+        rows = placed.withColumn("location", total).drop("effect")
     return rows

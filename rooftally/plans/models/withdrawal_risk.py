@@ -2,7 +2,7 @@
 
 A row is described only by what was known on its own date: its type, its weeks on the market and
 whether its price has been cut. Year-end expiries and half-loaded snapshots lift all withdrawals of
-a week at once, so training controls for each week's overall rate, and scoring assumes a typical week.
+a week at once, so training controls for each week's overall rate, and scoring assumes a usual week.
 """
 
 import math
@@ -25,12 +25,12 @@ _TRAITS = ["type", "weeks_listed", "start_unknown", "price_cut"]
 
 
 def score_recent_listings(listings: DataFrame, pendings: DataFrame, train_before: Day) -> DataFrame:
-    """Each identified listing row from ``train_before`` on, with its outcome and a ``risk`` in 0..1."""
+    """Each identified listing row from ``train_before`` on, with its outcome and its ``risk``."""
     described = materialize(_with_outcome(_with_traits(listings), listings, pendings))
     is_recent = F.col("date") >= day_literal(train_before)
     recent, shown = described.where(is_recent), ["date", "listing_id", "withdrawn"]
 
-    # Rows with equal traits become one weighted example, so the optimiser iterates over little data.
+    # Rows with equal traits become one weighted example, so the optimiser's passes are cheap.
     examples = materialize(
         where_present(described.where(~is_recent), "withdrawn")
         .groupBy("date", *_TRAITS, F.col("withdrawn").cast("double").alias("label"))
@@ -55,7 +55,10 @@ def _with_traits(listings: DataFrame) -> DataFrame:
         where_present(listings, "property_id")
         .withColumns({"start": start, "highest_price": F.max("price").over(so_far)})
         .select(
-            *["date", "listing_id", "property_id", "type"],
+            "date",
+            "listing_id",
+            "property_id",
+            "type",
             F.floor(F.datediff("date", "start") / WEEK_DAYS).alias("weeks_listed"),
             (F.col("start") == earliest_date(listings)).alias("start_unknown"),
             F.coalesce(F.col("price") < F.col("highest_price"), F.lit(False)).alias("price_cut"),

@@ -45,5 +45,8 @@ def comparable_sales(
     return search.run(subjects.select("listing_id", *place), candidates).select(
         "listing_id",
         F.col("rank").alias("comp_rank"),
-        *["comp_property_id", "sold_date", "sold_price", "distance_m"],
+        "comp_property_id",
+        "sold_date",
+        "sold_price",
+        "distance_m",
     )

@@ -124,7 +124,10 @@ def time_to_contract_curve(listings: DataFrame, pendings: DataFrame) -> DataFram
     return endings.withColumn(
         "at_risk", F.sum("ended").over(of_one_type.orderBy(F.desc("days")))
     ).select(
-        *["type", "days", "at_risk", "contract_count"],
+        "type",
+        "days",
+        "at_risk",
+        "contract_count",
         (F.col("ended") - F.col("contract_count")).alias("censored_count"),
         F.product(staying).over(of_one_type.orderBy("days")).alias("survival"),
     )

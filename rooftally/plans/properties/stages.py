@@ -73,7 +73,11 @@ def attach_last_list_price(solds: DataFrame, listings: DataFrame) -> DataFrame:
         lookup(solds, asking_prices, ["property_id"])
         .withColumn("ask", last_ask)
         .select(
-            *["date", "property_id", "sold_date", "sold_price", "list_price_final"],
+            "date",
+            "property_id",
+            "sold_date",
+            "sold_price",
+            "list_price_final",
             F.col("ask.date").alias("last_listed"),
             F.col("ask.id").alias("listing_id"),
             F.col("ask.price").alias("last_list_price"),

@@ -31,7 +31,7 @@ def table_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_volume_alerts(
     spark: SparkSession, data_dir: str, *, baseline_weeks: int = 4, alert_below: float = 0.5
 ) -> DataFrame:
-    """Flag weeks in which a state has far fewer rows than usual, before they pass for withdrawals."""
+    """Flag weeks in which a state has far too few rows, before they pass for withdrawals."""
     tables = {name: read_table(spark, data_dir, name) for name in SNAPSHOT_TABLES}
     return volumes.volume_alerts(tables, baseline_weeks, alert_below)
 
@@ -60,7 +60,9 @@ def stage_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.attribute_conflicts(read_facts(spark, data_dir))
 
 
-def schema_report(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def schema_report(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Export the declared columns of listings and of pendings with the nulls found in each."""
     described = {
         name: values.describe_columns(read_table(spark, data_dir, name), spec)

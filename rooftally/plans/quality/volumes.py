@@ -55,7 +55,8 @@ def volume_alerts(
         .join(calendars, "table_name")
         .select("table_name", F.explode("calendar").alias("date"), "state")
     )
-    before = Window.partitionBy("table_name", "state").orderBy("date").rowsBetween(-baseline_weeks, -1)
+    in_order = Window.partitionBy("table_name", "state").orderBy("date")
+    before = in_order.rowsBetween(-baseline_weeks, -1)
     is_low = F.col("row_count") < alert_below * F.col("baseline")
     return (
         expected.join(counts, expected.columns, "left")

@@ -20,7 +20,8 @@ def fill_parcel_numbers(facts: Mapping[str, DataFrame]) -> DataFrame:
         rows.select("property_id", clean_text("parcel_number").alias("value"))
         for rows in facts.values()
     )
-    gaps = where_blank(facts["listings"], "parcel_number").select("date", "listing_id", "property_id")
+    blank = where_blank(facts["listings"], "parcel_number")
+    gaps = blank.select("date", "listing_id", "property_id")
     return _fill_if_unambiguous(gaps, known, ["property_id"], "filled_parcel")
 
 
@@ -48,7 +49,7 @@ def fill_sale_milestones(
     """Each sale's listing and contract day, with where it comes from.
 
     The earliest day in the sale's reports is ``reported``. Failing that, the property's first
-    ``snapshot`` in the ``days_back`` days up to closing stands in. Otherwise the day is ``missing``.
+    ``snapshot`` in the ``days_back`` days up to closing stands in. Otherwise it is ``missing``.
     """
     sales = (
         where_present(solds, "property_id", "sold_date")
@@ -74,8 +75,10 @@ def fill_sale_milestones(
     )
 
 
-def _fill_if_unambiguous(gaps: DataFrame, known: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Add ``candidate_count``, the distinct known values of a gap's key, and the only one of them."""
+def _fill_if_unambiguous(
+    gaps: DataFrame, known: DataFrame, keys: list[str], name: str
+) -> DataFrame:
+    """Add ``candidate_count``, the number of values known for a gap's key, and the only one."""
     candidates = (
         known.distinct()
         .groupBy(*keys)

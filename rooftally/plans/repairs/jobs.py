@@ -42,7 +42,9 @@ def backfill_parcel_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfills.fill_parcel_numbers(read_facts(spark, data_dir))
 
 
-def backfill_sale_milestones(spark: SparkSession, data_dir: str, *, days_back: int = 365) -> DataFrame:
+def backfill_sale_milestones(
+    spark: SparkSession, data_dir: str, *, days_back: int = 365
+) -> DataFrame:
     """Listing and contract days for every sale, taken from the snapshots where none is reported."""
     return backfills.fill_sale_milestones(**read_facts(spark, data_dir), days_back=days_back)
 

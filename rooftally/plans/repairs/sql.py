@@ -54,7 +54,8 @@ FILLED_MILESTONES = """
            CASE WHEN listed IS NOT NULL THEN 'reported' WHEN seen_listed IS NOT NULL THEN 'snapshot'
                 ELSE 'missing' END AS listed_on_source,
            coalesce(pending, seen_pending) AS pending_on,
-           CASE WHEN pending IS NOT NULL THEN 'reported' WHEN seen_pending IS NOT NULL THEN 'snapshot'
+           CASE WHEN pending IS NOT NULL THEN 'reported'
+                WHEN seen_pending IS NOT NULL THEN 'snapshot'
                 ELSE 'missing' END AS pending_on_source
     FROM seen
 """

@@ -50,7 +50,7 @@ def ratio(sold: str = "sold_price", listed: str = "list_price_final") -> str:
 
 
 def in_metros(table: str, zip_map: str = "zip_to_metro") -> str:
-    """A subquery of the table's rows with ``metro``, ``display_name``, ``market_name``, ``mapped``."""
+    """A subquery that adds ``metro``, ``display_name``, ``market_name`` and ``mapped``."""
     return f"""(
         SELECT t.*, coalesce(m.metro, 'UNKNOWN') AS metro, m.display_name,
                coalesce(nullif(m.display_name, ''), m.metro, 'UNKNOWN') AS market_name,

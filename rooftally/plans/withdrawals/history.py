@@ -4,10 +4,16 @@ The target weeks are the dates of the listings table, of any type. So a missing
 withdrawals, and neither does the week after it or the week after the newest snapshot.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftally.functions.dates import WEEK_DAYS, earliest_event, first_day_after, first_day_from
+from rooftally.functions.dates import (
+    WEEK_DAYS,
+    earliest_event,
+    first_day_after,
+    first_day_from,
+    week_away,
+)
 from rooftally.operators.calendars import on_snapshot_dates, property_calendar
 from rooftally.operators.filters import of_type, where_present
 from rooftally.operators.joins import lookup, stack
@@ -90,11 +96,7 @@ def _weekly_counts(
         .agg(F.count("listed").alias("listed"))
     )
     unidentified = F.col("property_id").isNull()
-    next_week = (
-        Window.partitionBy("property_id", F.when(unidentified, F.col(place)))
-        .orderBy(F.unix_date("date"))
-        .rangeBetween(WEEK_DAYS, WEEK_DAYS)
-    )
+    next_week = week_away(["property_id", F.when(unidentified, F.col(place))], 1)
     counts = (
         sightings.withColumn("gone", ~unidentified & (F.count("*").over(next_week) == 0))
         .where(F.col("listed") > 0)

@@ -95,7 +95,7 @@ def list_files(lines: DataFrame) -> DataFrame:
 
 
 def check_headers(files: DataFrame, spec: TableSpec, optional: Sequence[str] = ()) -> DataFrame:
-    """Add each ``header``'s ``names``, its ``unknown`` and ``omitted`` columns, and its ``problem``.
+    """Add each ``header``'s ``names``, ``unknown`` and ``omitted`` columns, and ``problem``.
 
     The problem says why the file must be refused, or is null. Names compare exactly, after the
     table's aliases are applied; ``optional`` names are known besides the table's columns.

@@ -104,7 +104,8 @@ class _Maker:
                 "pending_on": self.chance.choice([None, closed - self._days(-5, 40)]),
             }
             row["date"] -= dt.timedelta(days=row["date"].toordinal() % 28)
-            again = row | {"sold_price": self.chance.choice(PRICES), "date": self.chance.choice(WEEKS)}
+            price, week = self.chance.choice(PRICES), self.chance.choice(WEEKS)
+            again = row | {"sold_price": price, "date": week}
             rows += self.chance.choice([[row], [row], [row, row], [row, again]])
         return rows
 
@@ -114,7 +115,8 @@ class _Maker:
             week = self.chance.choice([row["date"], dt.date(2026, 2, 27), dt.date(2026, 3, 6)])
             row = row | {"date": week, "price": self.chance.choice([row.get("price"), 5])}
             fields = [self._as_text(row[column]) for column in spec.delivered_columns]
-            source = {"feed_seq": 3**30 * (number - 20), "file_name": self.chance.choice(_FILE_NAMES)}
+            file_name = self.chance.choice(_FILE_NAMES)
+            source = {"feed_seq": 3**30 * (number - 20), "file_name": file_name}
             rows.append(source | dict(zip(spec.supplier_header, fields)))
         return self.chance.sample(rows, len(rows))
 
@@ -145,11 +147,13 @@ class _Maker:
         unusable = [(None, None), (0.0, 0.0), (float("nan"), 1.0)]
         latitude, longitude = self.chance.choice([*[position] * 20, *unusable])
         parcel, number = self.chance.randrange(150), self.chance.randrange(4, 300)
+        parcels = [None, "", NO_BREAK, f"R{parcel}", f" R{parcel}\t"]
+        addresses = [self.chance.choice(ADDRESSES), f"{number} Elm St"]
         return {column: self.chance.choice(values) for column, values in _VALUES.items()} | {
             "geo_lat": latitude,
             "geo_long": longitude,
-            "parcel_number": self.chance.choice([None, "", NO_BREAK, f"R{parcel}", f" R{parcel}\t"]),
-            "street_address": self.chance.choice([self.chance.choice(ADDRESSES), f"{number} Elm St"]),
+            "parcel_number": self.chance.choice(parcels),
+            "street_address": self.chance.choice(addresses),
         }
 
     def _row(self, table: str) -> dict:

@@ -98,7 +98,8 @@ def test_an_export_never_replaces_an_existing_folder(spark, tmp_path):
 def test_an_empty_duplicate_report_of_the_stored_table_has_a_header(spark, data, tmp_path):
     folder = data(listings=[listing("2026-02-27", 1, 1), listing("2026-02-27", 2, 1)])
     feed_jobs.listing_duplicates(spark, folder, table="listings", output_dir=str(tmp_path))
-    assert exported_lines(tmp_path / "listing_duplicates") == [",".join([*LISTINGS.columns, "dupe"])]
+    header = ",".join([*LISTINGS.columns, "dupe"])
+    assert exported_lines(tmp_path / "listing_duplicates") == [header]
 
 
 def test_samples_are_exported_per_table_with_its_own_columns(spark, sample_dir, tmp_path):
@@ -115,7 +116,8 @@ def test_refused_files_and_skipped_records_are_reported(spark, data, tmp_path):
         for name, texts in files.items()
         for number, text in enumerate(texts, start=1)
     ]
-    read = feed_jobs.read_weekly_csv(spark, data(pendings_csv_lines=lines), output_dir=str(tmp_path))
+    folder = data(pendings_csv_lines=lines)
+    read = feed_jobs.read_weekly_csv(spark, folder, output_dir=str(tmp_path))
     assert rows_of(read, "file_name", "line_no", "pending_id", "date") == [("a.csv", 2, "1", "x")]
     assert exported_lines(tmp_path / "refused_files")[1:] == ["b.csv,1,missing_column"]
     assert sorted(exported_lines(tmp_path / "skipped_records")[1:]) == [

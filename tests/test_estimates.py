@@ -58,7 +58,7 @@ def test_outlier_bounds_when_limits_fall_between_nearly_equal_prices(spark, data
         kept, iterations = prices, 0
         while True:
             logs = np.log(kept)
-            inside = [p for p, far in zip(kept, abs(logs - logs.mean())) if far <= 3 * logs.std() + 1e-9]
+            inside = np.array(kept)[abs(logs - logs.mean()) <= 3 * logs.std() + 1e-9].tolist()
             if inside == kept:
                 break
             kept, iterations = inside, iterations + 1
@@ -86,14 +86,17 @@ def test_the_price_index_equals_plain_least_squares(spark, sample_dir):
 
 
 def test_the_price_model_beats_the_median_and_never_sees_the_prices_it_predicts(spark, sample_dir):
-    earlier = "SELECT median(sold_price) FROM solds WHERE sold_price > 0 AND sold_date < '2025-12-01'"
+    earlier = """
+        SELECT median(sold_price) FROM solds WHERE sold_price > 0 AND sold_date < '2025-12-01'
+    """
     [(median,)] = query(sample_dir, earlier)
     valued = rows_of(jobs.sale_price_model(spark, sample_dir), "predicted_price", "sold_price")
     error = statistics.median(abs(math.log(guess / price)) for guess, price in valued)
     assert error <= 0.5 * statistics.median(abs(math.log(median / price)) for _, price in valued)
 
     hidden = F.when(F.col("sold_date") >= "2025-12-01", F.signum("sold_price").cast("bigint"))
-    solds = read_table(spark, sample_dir, "solds").withColumn("sold_price", F.coalesce(hidden, "sold_price"))
+    solds = read_table(spark, sample_dir, "solds")
+    solds = solds.withColumn("sold_price", F.coalesce(hidden, "sold_price"))
     blind = solds.drop("estimated_value", "list_price_initial", "list_price_final")
     again = rows_of(valuation.value_recent_sales(blind, "2025-12-01"), "predicted_price")
     assert [guess for (guess,) in again] == sorted(guess for guess, _ in valued)
@@ -108,7 +111,8 @@ def test_the_price_model_with_next_to_no_history(spark, data, history, predictio
 def test_withdrawal_risk_ranks_unseen_weeks_without_looking_ahead(spark, sample_dir):
     scored = jobs.withdrawal_risk_model(spark, sample_dir)
     labels = """
-        SELECT date, listing_id, if(date + 7 IN (SELECT date FROM listings), (date + 7, property_id) NOT IN (
+        SELECT date, listing_id,
+               if(date + 7 IN (SELECT date FROM listings), (date + 7, property_id) NOT IN (
             SELECT (date, property_id) FROM listings WHERE property_id IS NOT NULL
             UNION SELECT (date, property_id) FROM pendings WHERE property_id IS NOT NULL
         ), NULL)
@@ -116,7 +120,8 @@ def test_withdrawal_risk_ranks_unseen_weeks_without_looking_ahead(spark, sample_
     """
     rows = rows_of(scored)
     assert_same_rows([row[:3] for row in rows], query(sample_dir, labels))
-    gone, stayed = (np.array([row[3] for row in rows if row[2] is label]) for label in (True, False))
+    gone = np.array([risk for *_, withdrawn, risk in rows if withdrawn])
+    stayed = np.array([risk for *_, withdrawn, risk in rows if withdrawn is False])
     assert (np.sign(gone[:, None] - stayed).mean() + 1) / 2 >= 0.55
 
     tables = read_tables(spark, sample_dir, "listings", "pendings")
@@ -156,7 +161,10 @@ def test_market_segments_are_tight_clusters_of_exact_profiles(spark, sample_dir)
 
 
 def test_the_forecast_is_no_worse_than_a_four_week_mean(spark, sample_dir):
-    means = "SELECT upper(state), count(*) / 4 FROM listings WHERE date BETWEEN '2026-01-09' AND '2026-01-30' GROUP BY 1"
+    means = """
+        SELECT upper(state), count(*) / 4 FROM listings
+        WHERE date BETWEEN '2026-01-09' AND '2026-01-30' GROUP BY 1
+    """
     baseline = collections.defaultdict(float, query(sample_dir, means))
     rows = rows_of(jobs.inventory_forecast(spark, sample_dir))
     error = sum(abs(forecast - actual) for _, _, actual, forecast in rows)
@@ -184,6 +192,6 @@ def test_the_forecast_ignores_a_half_loaded_last_week(spark, data):
         (jobs.repeat_sales_index, "price_index"),
     ],
 )
-def test_estimates_are_finite_on_awkward_and_empty_tables(spark, awkward_dir, empty_dir, job, estimate):
-    values = [row for folder in (awkward_dir, empty_dir) for row in rows_of(job(spark, folder), estimate)]
+def test_estimates_are_finite_on_odd_tables(spark, awkward_dir, empty_dir, job, estimate):
+    values = rows_of(job(spark, awkward_dir), estimate) + rows_of(job(spark, empty_dir), estimate)
     assert values and all(0 <= value < math.inf for (value,) in values)

@@ -62,7 +62,8 @@ def test_linkage_sees_through_slips_but_keeps_neighbours_apart(spark, data):
     def home(n: int, **changes) -> dict:
         sizes = {"floor_size": 1000 + n, "lot_size": 5000 + 7 * n, "built_in": 1950 + n % 60}
         place = {"zip": "501", "geo_lat": 40 + n / 1000, "geo_long": -100.0}
-        return {"street_address": f"{n} Oak St", "parcel_number": f"0-{n}"} | sizes | place | changes
+        names = {"street_address": f"{n} Oak St", "parcel_number": f"0-{n}"}
+        return names | sizes | place | changes
 
     other_flat = {"street_address": "3 Oak St #2", "parcel_number": "X", "floor_size": 600}
     folder = data(

@@ -158,7 +158,8 @@ def test_the_sales_summary_follows_new_sales_and_a_new_map(spark, store, tmp_pat
         ]
     assert open_table(spark, folder, "solds_summary").changed_since(before) == {"2026-01"}
 
-    import_zip_map(spark, folder, map_file=write_file(tmp_path / "m.csv", "metro,zipcode", "Mill,501"))
+    new_map = write_file(tmp_path / "map.csv", "metro,zipcode", "Mill,501")
+    import_zip_map(spark, folder, map_file=new_map)
     assert rows_of(jobs.solds_summary_refresh(spark, folder), "market_name") == [("Mill",)] * 2
 
 

@@ -22,7 +22,7 @@ def test_an_imported_map_replaces_the_old_one_and_keeps_repeats(spark, store, tm
 def test_the_last_matching_rule_names_or_clears_a_metro(spark, store, tmp_path):
     metros = ["New Velmouth", "Velmouth", "St. Ombry", "Tarn\\Harbor", "Untouched"]
     folder = store(zip_to_metro=[place("1", metro, "Before") for metro in metros])
-    rules = ["velmouth,Greater", "NEW VELMOUTH,New", "st_ o%y,Saint", "Ombry, ", "n\\h,Tarn", " ,All"]
+    rules = ["velmouth,Greater", "NEW VELMOUTH,New", "st_ o%y,Saint", "Ombry, ", "n\\h,Tarn", " ,X"]
     file = write_file(tmp_path / "rules.csv", RULES_HEADER, *rules)
     for _ in range(2):
         named = jobs.update_metro_display(spark, folder, rules_file=file)

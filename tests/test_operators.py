@@ -73,7 +73,7 @@ def test_lookup_never_matches_a_null_key(spark):
 
 
 @pytest.mark.parametrize("limit, is_broadcast", [(10**6, True), (100, False)])
-def test_only_a_side_within_the_limit_is_broadcast(spark, settings, monkeypatch, limit, is_broadcast):
+def test_only_a_small_side_is_broadcast(spark, settings, monkeypatch, limit, is_broadcast):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
     joined = spark.range(500).join(joins.broadcast_if_small(spark.range(100)), "id")
@@ -133,8 +133,9 @@ def test_nearest_neighbours_in_dense_and_sparse_places(spark, crowd):
         return round(2 * 6_371_000 * math.asin(math.dist(point(*a), point(*b)) / 2))
 
     owners = [*[0] * 100, *range(200)]
-    candidates = [(n, chance.choice(owners), chance.choice("aab"), *somewhere()) for n in range(900)]
-    subjects = [(n, chance.choice([None, 0, n]), chance.choice("abc"), *somewhere()) for n in range(150)]
+    pick = chance.choice
+    candidates = [(n, pick(owners), pick("aab"), *somewhere()) for n in range(900)]
+    subjects = [(n, pick([None, 0, n]), pick("abc"), *somewhere()) for n in range(150)]
     expected = []
     for subject, owner, kind, *position in subjects:
         fitting = [c for c in candidates if c[2] == kind and c[1] != owner]

@@ -30,7 +30,7 @@ def lopsided(spark, settings):
         }
     )
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") > 1, F.col("id"))
-    return spark.range(90_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("x"))
+    return spark.range(90_000, numPartitions=8).select(key, F.xxhash64("id")).toDF("key", "x")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti", "left_semi"])
@@ -59,7 +59,8 @@ def test_one_weeks_withdrawals_read_only_two_weeks(spark, store):
         listings=[listing(week, 1, 1) for week in weeks],
         pendings=[pending(week, 1, 1) for week in weeks],
     )
-    plan = plan_of(withdrawn_listings(*read_tables(spark, folder, "listings", "pendings"), weeks[2]))
+    listings, pendings = read_tables(spark, folder, "listings", "pendings")
+    plan = plan_of(withdrawn_listings(listings, pendings, weeks[2]))
     pruned_to = re.findall(r"PartitionFilters: \[[^\]]*= ([\d-]+)\)", plan)
     assert sorted(pruned_to) == [weeks[1], weeks[2], weeks[2]]
 

@@ -31,7 +31,7 @@ def seven_homes(data) -> str:
 def three_metros(data) -> str:
     """A named metro in two states, a ZIP that lies in two metros, and an unmapped ZIP."""
     homes = [("VE", "1"), ("VE", "1"), ("KO", "1"), ("KO", "2"), ("BR", "9")]
-    earlier = [listing(BEFORE, n, n, state=state, zip=code) for n, (state, code) in enumerate(homes)]
+    earlier = [listing(BEFORE, n, n, state=home[0], zip=home[1]) for n, home in enumerate(homes)]
     return data(
         listings=[*earlier, listing(WEEK, 1, 1), listing(WEEK, 2, 2)],
         zip_to_metro=[place("1", "Tarn", "Big Tarn"), place("2", "Mill A"), place("2", "Mill B")],
@@ -40,7 +40,9 @@ def three_metros(data) -> str:
 
 @pytest.mark.parametrize("single_family, withdrawn", [(True, [4, 5, 6]), (False, [4, 5])])
 def test_which_listings_are_withdrawn(spark, seven_homes, single_family, withdrawn):
-    rows = withdrawals.withdrawn_listings(spark, seven_homes, week=WEEK, single_family=single_family)
+    rows = withdrawals.withdrawn_listings(
+        spark, seven_homes, week=WEEK, single_family=single_family
+    )
     expected = [(n, day(BEFORE), "UNKNOWN") for n in withdrawn]
     assert rows_of(rows, "listing_id", "date", "metro") == expected
 
@@ -73,7 +75,8 @@ def test_state_rates_under_each_selector(spark, three_metros, tmp_path):
 
 
 def test_metro_rates_under_each_selector(spark, three_metros):
-    report = withdrawals.withdrawals_by_metro(spark, three_metros, week=WEEK, markets=["ko", "^mill"])
+    markets = ["ko", "^mill"]
+    report = withdrawals.withdrawals_by_metro(spark, three_metros, week=WEEK, markets=markets)
     assert rows_of(report, "market", "metro", "prior_week_listings", "withdrawn_count") == [
         ("^mill", "Mill A", 1, 1),
         ("^mill", "Mill B", 1, 1),
@@ -158,6 +161,6 @@ def test_an_empty_search_finds_every_known_address(spark, data):
     [(sales.sales_rollup, SALES_ROLLUP), (inventory.weekly_market_inventory, MARKET_INVENTORY)],
     ids=["sales_rollup", "weekly_market_inventory"],
 )
-def test_reports_stay_exact_when_groups_are_too_large_to_gather(spark, sample_dir, monkeypatch, job, sql):
+def test_reports_stay_exact_with_large_groups(spark, sample_dir, monkeypatch, job, sql):
     monkeypatch.setattr(medians, "GATHER_LIMIT", 20)
     assert_matches_sql(job(spark, sample_dir), sample_dir, sql)

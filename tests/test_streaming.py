@@ -88,7 +88,8 @@ def test_late_rows_take_withdrawals_back(run, deliver):
     assert withdrawn() == []
     deliver(listings=[listing(WEEK_2, 9, 9, type="land_lot")])
     assert withdrawn() == [(day(WEEK_2), n) for n in (1, 2, 3)]
-    deliver(listings=[listing(WEEK_2, 1, 1), listing(WEEK_1, 4, 4)], pendings=[pending(WEEK_2, 2, 2)])
+    late = [listing(WEEK_2, 1, 1), listing(WEEK_1, 4, 4)]
+    deliver(listings=late, pendings=[pending(WEEK_2, 2, 2)])
     with crash_when_publishing("withdrawals"):
         withdrawn()
     assert withdrawn() == [(day(WEEK_2), 3), (day(WEEK_2), 4)]
