@@ -81,10 +81,12 @@ def test_the_zip_map_is_broadcast_only_within_the_threshold(spark, sample_dir, s
     assert "BroadcastHashJoin" not in plan()
 
 
-def test_intermediate_results_go_to_the_configured_folder():
-    cluster = mock.Mock(**{"conf.get.return_value": "hdfs://shared/checkpoints/"})
-    assert session.fresh_folder(cluster, "x").startswith("hdfs://shared/checkpoints/rooftally/x-")
-    cluster.sparkContext.setCheckpointDir.assert_not_called()
+@pytest.mark.parametrize("current, changes", [(None, 1), ("file:/tmp/1", 1), ("hdfs://a/b/1", 0)])
+def test_intermediate_results_go_to_the_configured_folder(current, changes):
+    cluster = mock.Mock(**{"conf.get.return_value": "hdfs://a/b/"})
+    cluster.sparkContext.getCheckpointDir.return_value = current
+    assert session.fresh_folder(cluster, "x").startswith("hdfs://a/b/rooftally/x-")
+    assert cluster.sparkContext.setCheckpointDir.mock_calls == [mock.call("hdfs://a/b/")] * changes
 
 
 def test_a_cluster_gets_no_local_temporary_folder():
