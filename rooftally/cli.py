@@ -9,6 +9,7 @@ import logging
 import typing
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -83,7 +84,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     try:
         result = job(build_session(), folder, **options)
-    except (ValueError, FileNotFoundError) as error:
+    except (ValueError, OSError, AnalysisException) as error:
         raise SystemExit(f"rooftally: {error}") from error
 
     if isinstance(result, StreamingQuery):

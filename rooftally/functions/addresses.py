@@ -14,4 +14,4 @@ def address_key() -> dict[str, Column]:
 def bare_parcel(parcel: Column | str) -> Column:
     """A parcel number without the punctuation and leading zeros that suppliers tend to lose."""
     letters_and_digits = F.regexp_replace(F.upper(parcel), r"[^\p{L}\p{N}]", "")
-    return empty_to_null(F.ltrim(letters_and_digits, F.lit("0")))
+    return empty_to_null(F.regexp_replace(letters_and_digits, "^0+", ""))

@@ -73,7 +73,7 @@ def plain_number(number: Column | str) -> Column:
     """A double as text that reads back exactly and has no exponent: 1.25E7 is ``12500000.0``."""
     text = as_column(number).cast("string")
     sign = F.when(text.startswith("-"), "-").otherwise("")
-    digits = F.rtrim(F.translate(F.substring_index(text, "E", 1), "-.", ""), F.lit("0"))
+    digits = F.btrim(F.translate(F.substring_index(text, "E", 1), "-.", ""), F.lit("0"))
     whole_digits = F.substring_index(text, "E", -1).try_cast("int") + 1
     fraction = F.coalesce(empty_to_null(F.substr(digits, whole_digits + 1)), F.lit("0"))
     large = F.concat(sign, F.rpad(digits, whole_digits, F.lit("0")), F.lit("."), fraction)

@@ -33,7 +33,7 @@ def clean_text(value: Column | str) -> Column:
 
 def is_blank(text: Column | str) -> Column:
     """Whether the text is null, empty or only white space. Never null."""
-    return F.coalesce(F.ltrim(text, F.lit(WHITE_SPACE)) == "", F.lit(True))
+    return F.coalesce(F.btrim(text, F.lit(WHITE_SPACE)) == "", F.lit(True))
 
 
 def blank_to_null(text: Column | str) -> Column:

@@ -1 +1 @@
-"""Checks of deliveries that wait to be loaded. None of them changes a stored table."""
+"""Checks of deliveries that wait to be loaded. None of them changes a fact table."""

@@ -1,27 +1,50 @@
 """Delivery checks over a data folder.
 
-They read ``<table>_feed``, the waiting records with their fields as text, or ``<table>_csv_lines``,
-the waiting files as unparsed lines.
+They read ``<table>_csv_lines``, the waiting files as unparsed records, or ``<table>_feed``, the
+waiting records with their fields as text. ``receive_delivery`` fills both from CSV files.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.operators.filters import where_present
-from rooftally.operators.joins import broadcast_if_small, stack_tables
+from rooftally.operators.joins import stack_tables
+from rooftally.operators.ranking import number_in_group
 from rooftally.plans.feeds import audits
-from rooftally.schemas import FACT_TABLES, TableSpec
-from rooftally.session import run_side_by_side
+from rooftally.schemas import FACT_TABLES, SCHEMAS, TableSpec, choose_table
+from rooftally.session import materialize, run_side_by_side
 from rooftally.sources import csv_lines
 from rooftally.sources.exports import export_report, output_folder, write_reports
-from rooftally.sources.feeds import split_rejects, with_reject_reason
+from rooftally.sources.feeds import scan_text, split_rejects, with_reject_reason
 from rooftally.sources.store import read_table, read_tables
+from rooftally.sources.tables import Table
+
+
+def receive_delivery(spark: SparkSession, store_dir: str, *, table: str, path: str) -> DataFrame:
+    """Make a CSV file or folder a table's waiting delivery, and check its headers.
+
+    It replaces the previous delivery. Records are numbered by file name and line.
+    """
+    spec = choose_table(table, FACT_TABLES)
+
+    def waiting(name: str) -> Table:
+        return Table.create(spark, f"{store_dir}/{name}", SCHEMAS[name])
+
+    lines = csv_lines.join_broken_records(csv_lines.number_lines(scan_text(spark.read, path)))
+    waiting(f"{table}_csv_lines").replace(lines.withColumn("file_name", F.col("file.path")))
+
+    _, records = _named_records(spark, store_dir, spec)
+    readable, _ = split_rejects(records)
+    numbered = number_in_group(readable, [], ["file_name", "line_no"], "feed_seq")
+    supplier_names = dict(zip(spec.delivered_columns, spec.supplier_header))
+    feeds = {name: waiting(f"{name}_feed") for name in FACT_TABLES}
+    feeds[table].replace(numbered.withColumnsRenamed(supplier_names))
+    return csv_header_check(spark, store_dir, table=table)
 
 
 def csv_header_check(spark: SparkSession, data_dir: str, *, table: str = "pendings") -> DataFrame:
     """Compare each waiting file's header with its table, to catch format changes before a load."""
-    files = csv_lines.list_files(_lines(spark, data_dir, table))
-    return csv_lines.check_headers(files, FACT_TABLES[table]).select(
+    return _headers(spark, data_dir, choose_table(table, FACT_TABLES)).select(
         F.col("file").alias("file_name"),
         "record_count",
         F.array_join("unknown", ",").alias("unknown_columns"),
@@ -37,10 +60,8 @@ def read_weekly_csv(
 
     Refused files and skipped records are exported with their reasons and do not stop the rest.
     """
-    spec, lines = FACT_TABLES[table], _lines(spark, data_dir, table)
-    headers = broadcast_if_small(csv_lines.check_headers(csv_lines.list_files(lines), spec))
-    records = csv_lines.bind_fields(lines, headers, spec.delivered_columns)
-    readable, skipped = split_rejects(records.withColumnRenamed("file", "file_name"))
+    headers, records = _named_records(spark, data_dir, choose_table(table, FACT_TABLES))
+    readable, skipped = split_rejects(records)
     refused = where_present(headers, "problem").select(
         F.col("file").alias("file_name"), "record_count", F.col("problem").alias("reason")
     )
@@ -105,5 +126,19 @@ def feed_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.listing_changes(*read_tables(spark, data_dir, "listings_feed", "listings"))
 
 
-def _lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return read_table(spark, data_dir, f"{table}_csv_lines").withColumnRenamed("file_name", "file")
+def _lines(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    lines = read_table(spark, data_dir, f"{spec.name}_csv_lines")
+    return lines.withColumnRenamed("file_name", "file")
+
+
+def _headers(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    return csv_lines.check_headers(csv_lines.list_files(_lines(spark, data_dir, spec)), spec)
+
+
+def _named_records(
+    spark: SparkSession, data_dir: str, spec: TableSpec
+) -> tuple[DataFrame, DataFrame]:
+    """The waiting files' checked headers, and their records bound to those headers."""
+    headers = materialize(_headers(spark, data_dir, spec))
+    records = csv_lines.bind_fields(_lines(spark, data_dir, spec), headers, spec.delivered_columns)
+    return headers, records.withColumnRenamed("file", "file_name")

@@ -87,10 +87,13 @@ def _listing_runs(listings: DataFrame) -> DataFrame:
 
     ``seen_before`` is where the listing's previous run ended, 0 for its first.
     """
-    # One row per snapshot is few enough to number in a single task and to broadcast.
-    calendar = Window.orderBy("date")
-    snapshots = snapshot_dates(listings).withColumns(
-        {"no": F.row_number().over(calendar), "is_latest": F.lead("date").over(calendar).isNull()}
+    # One row per snapshot date is few enough to sort in an array and to broadcast.
+    snapshots = (
+        snapshot_dates(listings)
+        .agg(F.sort_array(F.collect_list("date")).alias("dates"))
+        .select(F.size("dates").alias("total"), F.posexplode("dates").alias("position", "date"))
+        .withColumn("no", F.col("position") + 1)
+        .select("date", "no", (F.col("no") == F.col("total")).alias("is_latest"))
     )
     listing = Window.partitionBy("property_id", "listing_id")
     runs = (

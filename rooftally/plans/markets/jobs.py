@@ -5,6 +5,7 @@ A map file has the columns ``market_area`` (or ``metro``) and ``zipcode``. A rul
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rooftally.operators.ranking import number_in_group
 from rooftally.plans.markets import editions
@@ -46,16 +47,16 @@ def display_rule_matches(
     The rules come from a rule file, or else from the folder's table ``metro_display_rules``.
     """
     if rules_file:
-        rules = _read_rules(spark, rules_file)
+        in_order = _read_rules(spark, rules_file).withColumnRenamed("rule_no", "arrival")
+        rules = number_in_group(in_order, [], ["arrival"], "rule_no")
     else:
         rules = read_table(spark, data_dir, DISPLAY_RULES.name)
     return editions.rule_matches(read_table(spark, data_dir, ZIP_TO_METRO.name), rules)
 
 
 def _read_rules(spark: SparkSession, rules_file: str) -> DataFrame:
-    records = read_feed(spark, rules_file, DISPLAY_RULES)
-    rules = records.select("arrival", "msa_name", "display_name")
-    return number_in_group(rules, [], ["arrival"], "rule_no")
+    """The rules, each with its place in the file as ``rule_no``, which only has to sort."""
+    return read_feed(spark, rules_file, DISPLAY_RULES).withColumn("rule_no", F.col("arrival"))
 
 
 def _store(zip_map: DataFrame, store_dir: str) -> DataFrame:

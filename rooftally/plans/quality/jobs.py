@@ -1,12 +1,14 @@
 """Quality reports and exports over a data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.operators.joins import stack_tables
 from rooftally.operators.ranking import sample_rows
 from rooftally.plans.quality import values, volumes
-from rooftally.schemas import SNAPSHOT_TABLES
+from rooftally.schemas import SNAPSHOT_TABLES, STORED_TABLES, TableSpec, choose_table
 from rooftally.session import materialize
 from rooftally.sources.exports import (
     export_report,
@@ -61,24 +63,36 @@ def stage_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_report(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tables: Sequence[str] = tuple(SNAPSHOT_TABLES),
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Export the declared columns of listings and of pendings with the nulls found in each."""
+    """Export each table's declared columns with the number of nulls found in them."""
+    specs = [choose_table(name, STORED_TABLES) for name in tables]
     described = {
-        name: values.describe_columns(read_table(spark, data_dir, name), spec)
-        for name, spec in SNAPSHOT_TABLES.items()
+        spec.name: values.describe_columns(read_table(spark, data_dir, spec.name), spec)
+        for spec in specs
     }
     return _export_per_table(spark, described, "table_name", "schema", output_dir)
 
 
 def sample_export(
-    spark: SparkSession, data_dir: str, *, count: int = 5, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tables: Sequence[str] = tuple(SNAPSHOT_TABLES),
+    count: int = 5,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Export the first few listings and pendings by week and id, for a look at the data."""
-    samples = {
-        name: sample_rows(read_table(spark, data_dir, name), ["date", spec.row_id], count)
-        for name, spec in SNAPSHOT_TABLES.items()
-    }
+    """Export each table's first few rows, by week and id where it has them, for a quick look."""
+
+    def sample(spec: TableSpec) -> DataFrame:
+        order = spec.required if spec.row_id else spec.columns
+        return sample_rows(read_table(spark, data_dir, spec.name), order, count)
+
+    samples = {name: sample(choose_table(name, STORED_TABLES)) for name in tables}
     return _export_per_table(spark, samples, "source", "sample", output_dir)
 
 

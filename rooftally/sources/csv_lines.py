@@ -142,7 +142,7 @@ def bind_fields(records: DataFrame, headers: DataFrame, columns: Sequence[str])
     named = [f"get(ordered, {position}) AS {name}" for position, name in enumerate(columns)]
     return (
         records.where((F.col("line_no") != 1) & (text != ""))
-        .join(layouts, "file")
+        .join(broadcast_if_small(layouts), "file")
         .withColumn("fields", computed_once(_fields("line_text")))
         .withColumn("reason", reason)
         .withColumns({"ordered": F.when(readable, ordered), "line_text": F.when(~readable, text)})

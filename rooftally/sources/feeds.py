@@ -10,10 +10,11 @@ from pyspark.sql.streaming import DataStreamReader
 from rooftally.functions.parsing import parse_date, parse_field, parse_integer
 from rooftally.functions.text import is_blank
 from rooftally.operators.filters import where_present
-from rooftally.operators.joins import broadcast_if_small, stack
+from rooftally.operators.joins import stack
 from rooftally.schemas import PROVENANCE, TableSpec
+from rooftally.session import materialize
 from rooftally.sources import csv_lines
-from rooftally.sources.files import literal_path
+from rooftally.sources.files import Location, literal_path
 
 # A file, a folder of files, or several of either in their order of arrival.
 Paths = str | Sequence[str]
@@ -43,6 +44,9 @@ def scan_text(reader: DataFrameReader | DataStreamReader, path: str, rank: int =
 
 def read_feed(spark: SparkSession, paths: Paths, spec: TableSpec) -> DataFrame:
     """The records of CSV files, as ``feed_records`` gives them; a bad header raises an error."""
+    for path in as_paths(paths):
+        if not Location(spark, path).exists():
+            raise FileNotFoundError(f"There is no delivery at {path}")
     scans = [scan_text(spark.read, path, rank) for rank, path in enumerate(as_paths(paths))]
     return feed_records(stack(scans), spec, refuse_loudly=True)
 
@@ -57,7 +61,7 @@ def feed_records(scanned: DataFrame, spec: TableSpec, refuse_loudly: bool = Fals
     lines = csv_lines.number_lines(scanned)
     first_lines = csv_lines.without_carriage_return(lines.where(F.col("line_no") == 1))
     files = first_lines.select("file", F.col("line_text").alias("header"))
-    headers = broadcast_if_small(csv_lines.check_headers(files, spec, PROVENANCE))
+    headers = materialize(csv_lines.check_headers(files, spec, PROVENANCE))
     if refuse_loudly:
         _require_accepted(headers, spec)
     records = csv_lines.bind_fields(

@@ -1,25 +1,21 @@
 """Tiny DataFrames made of constants, which need no Python process on the executors."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.range(1).select(_constants([None] * len(schema), schema)).limit(0)
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
-def few_rows(spark: SparkSession, rows: Sequence[Sequence], columns: str) -> DataFrame:
+def few_rows(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """A handful of rows, such as a job's own counts; ``columns`` is a DDL column list."""
     schema = StructType.fromDDL(columns)
-    if not rows:
-        return no_rows(spark, schema)
-    structs = [F.struct(*_constants(row, schema)) for row in rows]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
-
-
-def _constants(row: Sequence, schema: StructType) -> list[Column]:
-    return [F.lit(v).cast(c.dataType).alias(c.name) for v, c in zip(row, schema, strict=True)]
+    records = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows])
+    constants = F.from_json(F.lit(records), ArrayType(schema), {"mode": "FAILFAST"})
+    return spark.range(1, numPartitions=1).select(F.inline(constants))

@@ -8,12 +8,12 @@ import pytest
 
 from rooftally.plans.feeds import jobs as feed_jobs
 from rooftally.plans.quality import jobs as quality_jobs
-from rooftally.schemas import LISTINGS, PENDINGS, SOLDS
+from rooftally.schemas import LISTINGS, PENDINGS, SOLDS, STORED_TABLES
 from rooftally.sources.exports import write_csv
 from rooftally.sources.feeds import RefusedFileError, read_feed
 from rooftally.sources.literals import few_rows
 from tests.comparison import rows_of
-from tests.tables import exported_lines, listing, write_file
+from tests.tables import exported_lines, listing, sale, write_file
 
 
 def in_arrival_order(records, *columns):
@@ -88,6 +88,17 @@ def test_export_format(spark, tmp_path):
     ]
 
 
+def test_any_text_survives_an_export(spark, data):
+    chance = random.Random(1)
+    pieces = [*'a ,"\\\n\r\0\t#\x85', chr(0xFEFF), chr(0x2028), "null"]
+    texts = ["".join(chance.choices(pieces, k=chance.randint(1, 4))) for _ in range(2000)]
+    texts.append("long " * 200_000)
+    solds = [sale(None, n, 1, city=text, agent_office=text) for n, text in enumerate(texts)]
+    exported = quality_jobs.export_table(spark, data(solds=solds))
+    expected = [(n, text, text) for n, text in enumerate(texts)]
+    assert rows_of(exported, "property_id", "city", "agent_office") == expected
+
+
 def test_an_export_never_replaces_an_existing_folder(spark, tmp_path):
     write_file(tmp_path / "keep.txt", "precious")
     with pytest.raises(Exception, match="already exists"):
@@ -103,8 +114,9 @@ def test_an_empty_duplicate_report_of_the_stored_table_has_a_header(spark, data,
 
 
 def test_samples_are_exported_per_table_with_its_own_columns(spark, sample_dir, tmp_path):
-    quality_jobs.sample_export(spark, sample_dir, count=2, output_dir=str(tmp_path))
-    for spec in (LISTINGS, PENDINGS):
+    tables = list(STORED_TABLES)
+    quality_jobs.sample_export(spark, sample_dir, tables=tables, count=2, output_dir=str(tmp_path))
+    for spec in STORED_TABLES.values():
         header, *records = csv.reader(exported_lines(tmp_path / f"{spec.name}_sample"))
         assert (header, len(records)) == (spec.columns, 2)
 
@@ -124,3 +136,19 @@ def test_refused_files_and_skipped_records_are_reported(spark, data, tmp_path):
         'a.csv,3,too_many_fields,"1,x,y"',
         "b.csv,2,missing_column,x",
     ]
+
+
+def test_a_received_delivery_can_be_checked_before_it_is_loaded(spark, store, tmp_path):
+    folder = store()
+    lines = ["date,city,list_price_final", '2026-03-06,"Two', 'Lines",7', "03/06/2026,,$8"]
+    good = write_file(tmp_path / "week" / "a.csv", *lines)
+    bad = write_file(tmp_path / "week" / "b.csv", "date,hoa_fee", "2026-03-06,1")
+    headers = feed_jobs.receive_delivery(spark, folder, table="solds", path=f"{tmp_path}/week")
+    assert rows_of(headers, "file_name", "record_count", "accepted") == [
+        (f"file:{good}", 2, True),
+        (f"file:{bad}", 1, False),
+    ]
+    rejects = feed_jobs.ingest_rejects(spark, folder)
+    assert rows_of(rejects, "table_name", "feed_seq", "reason") == [("solds", 2, "bad_date")]
+    audit = feed_jobs.feed_number_audit(spark, folder).where("readable_count > 0")
+    assert rows_of(audit) == [("solds", "pending_price", 0, 1, 1, 7.0, 7.0)]
