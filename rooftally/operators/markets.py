@@ -13,16 +13,18 @@ from rooftally.operators.filters import where_like
 UNKNOWN_METRO = "UNKNOWN"
 
 
-def attach_metro(rows: DataFrame, zip_map: DataFrame, keep_unmapped: bool = True) -> DataFrame:
+def attach_metro(
+    rows: DataFrame, zip_map: DataFrame, keep_unmapped: bool = True, repaired: bool = False
+) -> DataFrame:
     """Add ``metro`` and ``display_name``, one row per matching map row.
 
-    Codes are compared after repair, while ``zip`` stays as stored. A row without a match gets the
-    metro ``UNKNOWN``, or is dropped. Spark broadcasts the map while its size is under the session's
-    threshold; beyond that it shuffles both sides and splits the busiest ZIPs.
+    Codes are compared after repair, unless ``zip`` is already ``repaired``; it stays as it is. A
+    row without a match gets the metro ``UNKNOWN``, or is dropped. Spark broadcasts the map while
+    it is under the session's size threshold; beyond that it shuffles and splits the busiest ZIPs.
     """
     places = zip_map.select(repair_code("zipcode").alias("_zipcode"), "metro", "display_name")
-    how = "left" if keep_unmapped else "inner"
-    joined = rows.withColumn("_zipcode", repair_code("zip")).join(places, "_zipcode", how)
+    coded = rows.withColumn("_zipcode", F.col("zip") if repaired else repair_code("zip"))
+    joined = coded.join(places, "_zipcode", "left" if keep_unmapped else "inner")
     metro = F.coalesce("metro", F.lit(UNKNOWN_METRO))
     return joined.select(*rows.columns, metro.alias("metro"), "display_name")
 

@@ -1,4 +1,4 @@
-"""Exact nearest neighbours on the globe, with work per subject that does not grow with density.
+"""Exact nearest neighbours on the globe, looking less far where candidates are denser.
 
 Candidates are counted in cubes of ever smaller size. A fixed grid would compare everything within
 a city with everything else there; instead each subject takes three steps:

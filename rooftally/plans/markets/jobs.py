@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from rooftally.operators.ranking import number_in_group
 from rooftally.plans.markets import editions
-from rooftally.schemas import DISPLAY_RULES, ZIP_TO_METRO
-from rooftally.sources.feeds import read_feed
+from rooftally.schemas import DISPLAY_RULES, ZIP_TO_METRO, TableSpec
+from rooftally.session import materialize
+from rooftally.sources.feeds import RefusedFileError, read_feed, split_rejects
 from rooftally.sources.store import read_table, read_tables, write_table
 
 
 def import_zip_map(spark: SparkSession, store_dir: str, *, map_file: str) -> DataFrame:
     """Replace the stored map with a map file and return it. Display names must be applied anew."""
-    new_map = editions.clean_map(read_feed(spark, map_file, ZIP_TO_METRO))
+    new_map = editions.clean_map(_read_intact(spark, map_file, ZIP_TO_METRO))
     return _store(new_map, store_dir)
 
 
@@ -34,7 +35,7 @@ def market_map_refresh(
 ) -> DataFrame:
     """Switch to a new map and its display names at once; returns sales per market under both."""
     solds, old_map = read_tables(spark, store_dir, "solds", ZIP_TO_METRO.name)
-    unnamed = editions.clean_map(read_feed(spark, map_file, ZIP_TO_METRO))
+    unnamed = editions.clean_map(_read_intact(spark, map_file, ZIP_TO_METRO))
     named = editions.apply_display_names(unnamed, _read_rules(spark, rules_file))
     return editions.sales_per_market(solds, old_map, _store(named, store_dir))
 
@@ -47,16 +48,25 @@ def display_rule_matches(
     The rules come from a rule file, or else from the folder's table ``metro_display_rules``.
     """
     if rules_file:
-        in_order = _read_rules(spark, rules_file).withColumnRenamed("rule_no", "arrival")
-        rules = number_in_group(in_order, [], ["arrival"], "rule_no")
+        records = _read_rules(spark, rules_file).drop("rule_no")
+        rules = number_in_group(records, [], ["arrival"], "rule_no")
     else:
         rules = read_table(spark, data_dir, DISPLAY_RULES.name)
     return editions.rule_matches(read_table(spark, data_dir, ZIP_TO_METRO.name), rules)
 
 
+def _read_intact(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    """A file's records. An unreadable line refuses the file, as skipping it would move a market."""
+    records, unreadable = split_rejects(materialize(read_feed(spark, path, spec)))
+    fault = unreadable.first()
+    if fault:
+        raise RefusedFileError(f"{fault.file_name}, line {fault.line_no}: {fault.reason}")
+    return records
+
+
 def _read_rules(spark: SparkSession, rules_file: str) -> DataFrame:
     """The rules, each with its place in the file as ``rule_no``, which only has to sort."""
-    return read_feed(spark, rules_file, DISPLAY_RULES).withColumn("rule_no", F.col("arrival"))
+    return _read_intact(spark, rules_file, DISPLAY_RULES).withColumn("rule_no", F.col("arrival"))
 
 
 def _store(zip_map: DataFrame, store_dir: str) -> DataFrame:

@@ -21,8 +21,6 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from rooftally.operators.calendars import distinct_days
-from rooftally.operators.joins import null_safe_join
 from rooftally.sources.files import Location, literal_path
 from rooftally.sources.literals import no_rows
 
@@ -106,13 +104,6 @@ class Table:
         kept = {} if partitions is None else self._folders_outside(partitions)
         self._publish(folders=kept | written, marks={**self.version.marks, **(marks or {})})
 
-    def upsert(self, rows: DataFrame, keys: list[str]) -> None:
-        """Replace or add one row per key, rewriting only the partitions that ``rows`` touch."""
-        column = self.version.partition_by
-        touched = distinct_days(rows, column) if column else None
-        kept = null_safe_join(self.read(touched), rows.select(keys), keys, "left_anti")
-        self.replace(kept.unionByName(rows), touched)
-
     def drop(self, partitions: Collection[str]) -> None:
         """Take whole partitions out of the table."""
         self._publish(folders=self._folders_outside(partitions))

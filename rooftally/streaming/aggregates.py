@@ -1,8 +1,8 @@
-"""Aggregates that can be kept up to date from new rows alone. They work on batches as well."""
+"""Aggregates that can be kept up to date from new rows alone."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.functions.dates import month_label
@@ -32,30 +32,46 @@ def snapshot_counts(records: DataFrame) -> DataFrame:
     )
 
 
-def monthly_sales(solds: DataFrame, zip_map: DataFrame) -> DataFrame:
-    """Count, mean price and mean credible sale-to-list ratio per month and metro.
+def new_sales(solds: DataFrame) -> DataFrame:
+    """Each sale once, in the batch that first reports it. It takes one entry of state per sale.
 
-    Reports that agree in property, closing day, repaired ZIP and both prices count once, which
-    takes one entry of state per sale.
+    Reports that agree in property, closing day, repaired ZIP and both prices are one sale. Unlike
+    ``dropDuplicates``, an aggregation merges copies before the shuffle, however many there are.
     """
-    sale = ["property_id", "sold_date", "sold_price", "list_price_final"]
-    sales = (
+    # A batch emits the sales that it reports; they are new if no other batch's time is on them.
+    return (
         where_present(solds, "property_id", "sold_date")
-        .select(*sale, "zip", repair_code("zip").alias("repaired_zip"))
-        .dropDuplicates([*sale, "repaired_zip"])
+        .withColumns({"zip": repair_code("zip"), "batch_time": F.current_timestamp()})
+        .groupBy("property_id", "sold_date", "zip", "sold_price", "list_price_final")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
     )
+
+
+def monthly_sums(sales: DataFrame, zip_map: DataFrame) -> DataFrame:
+    """Per month and metro, the counts and sums of ``new_sales`` that ``monthly_means`` need."""
     ratio = bounded_ratio("sold_price", "list_price_final")
     return (
-        attach_metro(sales, zip_map)
+        attach_metro(sales, zip_map, repaired=True)
         .groupBy(month_label("sold_date").alias("sold_month"), "metro")
         .agg(
             F.count("*").alias("sold_count"),
-            F.avg("sold_price").alias("average_sold_price"),
-            F.avg(ratio).alias("average_sale_to_list_ratio"),
+            F.count("sold_price").alias("price_count"),
+            F.sum(F.col("sold_price").cast("double")).alias("price_sum"),
+            F.count(ratio).alias("ratio_count"),
+            F.sum(ratio).alias("ratio_sum"),
         )
     )
 
 
+def monthly_means() -> dict[str, Column]:
+    """The mean price and the mean credible sale-to-list ratio; null without values."""
+    return {
+        "average_sold_price": F.try_divide("price_sum", "price_count"),
+        "average_sale_to_list_ratio": F.try_divide("ratio_sum", "ratio_count"),
+    }
+
+
 def property_status(facts: Mapping[str, DataFrame]) -> DataFrame:
     """Each property's latest sighting; on one date the later stage wins, then the higher price."""
     sightings = stack(

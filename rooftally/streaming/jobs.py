@@ -16,7 +16,7 @@ from rooftally.plans.withdrawals.history import withdrawn_in_any_week
 from rooftally.schemas import FACT_TABLES, LISTINGS, choose_table
 from rooftally.sources.feeds import feed_records
 from rooftally.sources.store import open_table, read_table
-from rooftally.sources.tables import Marks, Table
+from rooftally.sources.tables import Marks
 from rooftally.streaming import aggregates, closings
 from rooftally.streaming.runner import Pace, Stream
 
@@ -50,14 +50,10 @@ def stream_snapshot_monitor(
     """Keep the table ``snapshot_monitor``: size and quality counts per listings file and day."""
     stream = Stream(spark, store_dir, inbox, "snapshot_monitor", pace)
 
-    def add_counts(lines: DataFrame, marks: Marks) -> None:
-        counts = aggregates.snapshot_counts(feed_records(lines, LISTINGS))
-        table = Table.create(spark, stream.result_path, counts.schema)
-        if not table.has_applied(marks):
-            totals = table.read().unionByName(counts).groupBy("file_name", "day").sum()
-            table.replace(totals.toDF(*counts.columns), marks=marks)
+    def counts(lines: DataFrame) -> DataFrame:
+        return aggregates.snapshot_counts(feed_records(lines, LISTINGS))
 
-    return stream.for_each_batch(stream.csv_lines(LISTINGS.name), add_counts)
+    return stream.add_up(stream.csv_lines(LISTINGS.name), counts, ["file_name", "day"])
 
 
 def stream_withdrawals(
@@ -103,8 +99,9 @@ def stream_monthly_sales(
     """
     stream = Stream(spark, store_dir, inbox, "monthly_sales", pace)
     zip_map = read_table(spark, store_dir, "zip_to_metro")
-    report = aggregates.monthly_sales(stream.parquet_rows("solds"), zip_map)
-    return stream.upsert(report, ["sold_month", "metro"])
+    sales = aggregates.new_sales(stream.parquet_rows("solds"))
+    sums = functools.partial(aggregates.monthly_sums, zip_map=zip_map)
+    return stream.add_up(sales, sums, ["sold_month", "metro"], **aggregates.monthly_means())
 
 
 def stream_property_status(

@@ -3,11 +3,11 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from rooftally.operators.joins import stack_tables
+from rooftally.operators.joins import stack, stack_tables
 from rooftally.schemas import SCHEMAS
 from rooftally.session import materialize, run_side_by_side
 from rooftally.sources.feeds import scan_text
@@ -56,7 +56,8 @@ class Stream:
         """Run ``action`` on the new or updated rows of each batch.
 
         After a stop, Spark repeats the unfinished batch. Its marks are the same again, so a write
-        that is not idempotent can tell whether it has already been published.
+        that is not idempotent can tell whether it has already been published. If the stream has
+        state, even a repeated batch must be computed, or Spark would not save that state.
         """
         interval = self.pace.interval
         return (
@@ -67,14 +68,24 @@ class Stream:
             .start()
         )
 
-    def upsert(self, aggregate: DataFrame, keys: list[str]) -> StreamingQuery:
-        """Keep the result table equal to a small aggregate by rewriting it with each batch."""
-        Table.create(self.spark, self.result_path, aggregate.schema)
+    def add_up(
+        self,
+        rows: DataFrame,
+        tally: Callable[[DataFrame], DataFrame],
+        keys: list[str],
+        **derived: Column,
+    ) -> StreamingQuery:
+        """Add each batch's ``tally`` to a small table of sums, and renew its derived columns."""
 
-        def store(changed: DataFrame, _: Marks) -> None:
-            Table(self.spark, self.result_path).upsert(materialize(changed), keys)
+        def store(batch: DataFrame, marks: Marks) -> None:
+            added = materialize(tally(batch))
+            table = Table.create(self.spark, self.result_path, added.withColumns(derived).schema)
+            if not table.has_applied(marks):
+                sums = [F.sum(name).alias(name) for name in added.columns if name not in keys]
+                totals = stack([table.read(), added]).groupBy(keys).agg(*sums)
+                table.replace(totals.withColumns(derived), marks=marks)
 
-        return self.for_each_batch(aggregate, store)
+        return self.for_each_batch(rows, store)
 
     def log_changes(
         self, aggregate: DataFrame, condense: Callable[[DataFrame], DataFrame], condense_every: int
@@ -86,7 +97,6 @@ class Stream:
         Table.create(self.spark, self.result_path, aggregate.schema)
 
         def store(changed: DataFrame, marks: Marks) -> None:
-            # A repeated batch must be computed too, or Spark would not save its state.
             table, changed = Table(self.spark, self.result_path), materialize(changed)
             if table.has_applied(marks):
                 return

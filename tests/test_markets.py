@@ -1,4 +1,7 @@
+import pytest
+
 from rooftally.plans.markets import jobs
+from rooftally.sources.feeds import RefusedFileError
 from rooftally.sources.literals import few_rows
 from rooftally.sources.store import read_table
 from rooftally.sources.tables import Table
@@ -19,6 +22,12 @@ def test_an_imported_map_replaces_the_old_one_and_keeps_repeats(spark, store, tm
     ]
 
 
+def test_a_map_with_an_unreadable_line_is_refused(spark, store, tmp_path):
+    file = write_file(tmp_path / "map.csv", "metro,zipcode", "Mill,1", "Tarn, VE,501")
+    with pytest.raises(RefusedFileError, match="line 3: too_many_fields"):
+        jobs.import_zip_map(spark, store(), map_file=file)
+
+
 def test_the_last_matching_rule_names_or_clears_a_metro(spark, store, tmp_path):
     metros = ["New Velmouth", "Velmouth", "St. Ombry", "Tarn\\Harbor", "Untouched"]
     folder = store(zip_to_metro=[place("1", metro, "Before") for metro in metros])

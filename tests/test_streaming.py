@@ -109,14 +109,20 @@ def test_contracts_and_closings_match_in_either_order(run, deliver):
     ]
 
 
-def test_a_sale_reported_again_after_a_restart_counts_once(run, deliver):
+@pytest.mark.parametrize("after_publishing", [False, True])
+def test_a_sale_reported_again_after_a_restart_counts_once(run, deliver, after_publishing):
+    def summary() -> list[tuple]:
+        means = ["average_sold_price", "average_sale_to_list_ratio"]
+        columns = ["sold_month", "metro", "sold_count", *means]
+        return run(jobs.stream_monthly_sales, "monthly_sales", *columns)
+
     report = sale(WEEK_1, 1, 100, zip="501", list_price_final=100)
     deliver(solds=[report])
-    assert run(jobs.stream_monthly_sales, "monthly_sales") == [("2026-01", "Tarn", 1, 100.0, 1.0)]
+    assert summary() == [("2026-01", "Tarn", 1, 100.0, 1.0)]
     deliver(solds=[report | {"zip": "00501.0"}, report | {"sold_price": 300}])
-    with crash_when_publishing("monthly_sales", after=True):
-        run(jobs.stream_monthly_sales, "monthly_sales")
-    assert run(jobs.stream_monthly_sales, "monthly_sales") == [("2026-01", "Tarn", 2, 200.0, 1.0)]
+    with crash_when_publishing("monthly_sales", after=after_publishing):
+        summary()
+    assert summary() == [("2026-01", "Tarn", 2, 200.0, 1.0)]
 
 
 @pytest.mark.parametrize("condense_every, logged", [(20, 2), (2, 1)])

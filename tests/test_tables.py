@@ -43,9 +43,11 @@ def test_rows_outside_the_replaced_partitions_are_refused(spark, table):
     assert stored(table) == [("2026-01", 1), ("2026-02", 2)]
 
 
-def test_upsert_replaces_and_adds_by_key(spark, table):
-    table.upsert(rows(spark, ("2026-02", 20), ("2026-03", 30)), ["month"])
-    assert stored(table) == [("2026-01", 1), ("2026-02", 20), ("2026-03", 30)]
+def test_appended_rows_can_be_read_apart_from_the_older_ones(spark, table):
+    version = table.version.number
+    table.append(rows(spark, ("2026-02", 20)))
+    assert stored(table) == [("2026-01", 1), ("2026-02", 2), ("2026-02", 20)]
+    assert rows_of(table.appended_since(version)) == [("2026-02", 20)]
 
 
 def test_a_stopped_write_is_invisible(spark, table):
