@@ -10,7 +10,7 @@ from rooftally.plans.repairs import backfills, rewrites
 from rooftally.schemas import FACT_TABLES, SOLDS, TableSpec
 from rooftally.session import materialize, run_side_by_side
 from rooftally.sources.exports import output_folder
-from rooftally.sources.store import read_as_stored, read_facts, read_table, write_table
+from rooftally.sources.store import is_stored, read_as_stored, read_facts, read_table, write_table
 
 
 def repair_location_codes(
@@ -21,7 +21,8 @@ def repair_location_codes(
     damaged = {name: read_as_stored(spark, data_dir, name) for name in FACT_TABLES}
 
     def repair(spec: TableSpec) -> None:
-        write_table(rewrites.repair_location_codes(damaged[spec.name]), store_dir, spec)
+        repaired = rewrites.repair_location_codes(damaged[spec.name])
+        write_table(repaired, store_dir, spec, rebalance=not is_stored(spark, data_dir, spec.name))
 
     run_side_by_side(spark, repair, FACT_TABLES.values())
     return rewrites.code_changes(damaged)

@@ -11,6 +11,11 @@ from rooftally.sources.files import literal_path
 from rooftally.sources.tables import Table
 
 
+def is_stored(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder is a store that has this table."""
+    return Table.exists(spark, f"{data_dir}/{name}")
+
+
 def open_table(spark: SparkSession, store_dir: str, name: str) -> Table:
     """An existing table of the store."""
     return Table(spark, f"{store_dir}/{name}")
@@ -30,17 +35,17 @@ def create_tables(spark: SparkSession, store_dir: str, *, reset: bool = False) -
             table.reset()
 
 
-def write_table(rows: DataFrame, store_dir: str, spec: TableSpec) -> None:
+def write_table(rows: DataFrame, store_dir: str, spec: TableSpec, rebalance: bool = True) -> None:
     """Make ``rows``, with all their columns, the whole content of a declared table in one step."""
     table = create_table(rows.sparkSession, store_dir, spec)
     for column in rows.schema.toNullable():
         table.add_column_if_missing(column)
-    table.replace(rows)
+    table.replace(rows, rebalance=rebalance)
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with every column that is stored, including the bookkeeping of loads."""
-    if Table.exists(spark, f"{data_dir}/{name}"):
+    if is_stored(spark, data_dir, name):
         return open_table(spark, data_dir, name).read()
     return spark.read.schema(SCHEMAS[name]).parquet(literal_path(f"{data_dir}/{name}.parquet"))
 

@@ -86,7 +86,7 @@ class Table:
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add rows beside the stored ones."""
         folders = dict(self.version.folders)
-        for value, written in self._write(rows).items():
+        for value, written in self._write(rows, rebalance=True).items():
             folders[value] = [*folders.get(value, []), *written]
         self._publish(folders=folders, marks={**self.version.marks, **(marks or {})})
 
@@ -95,9 +95,13 @@ class Table:
         rows: DataFrame,
         partitions: Collection[str] | None = None,
         marks: Marks | None = None,
+        rebalance: bool = True,
     ) -> None:
-        """Make ``rows`` the content of the given partitions, or of the whole table."""
-        written = self._write(rows)
+        """Make ``rows`` the content of the given partitions, or of the whole table.
+
+        Turn ``rebalance`` off to save a shuffle where each task holds rows of only few partitions.
+        """
+        written = self._write(rows, rebalance)
         if partitions is not None and not set(written) <= set(partitions):
             strays = sorted(set(written) - set(partitions))
             raise ValueError(f"Rows lie outside the partitions to replace: {strays}")
@@ -146,16 +150,17 @@ class Table:
         reader = self.spark.read.schema(self.schema).option("basePath", self.location.path)
         return reader.parquet(*paths).select(self.schema.names)
 
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
+    def _write(self, rows: DataFrame, rebalance: bool) -> dict[str, list[str]]:
         """Write rows to a new folder that no reader knows yet; omitted columns become null."""
         folder = f"write=v{self.version.number + 1}-{uuid.uuid4().hex}"
-        path, column = f"{self.location.path}/{folder}", self.version.partition_by
+        columns = [self.version.partition_by] if self.version.partition_by else []
         rows = rows.to(self.schema)
-        if not column:
-            rows.hint("rebalance").write.parquet(path)
+        if rebalance:
+            # This splits a large week over many tasks and keeps a small one in a single file.
+            rows = rows.hint("rebalance", *columns)
+        rows.write.partitionBy(columns).parquet(f"{self.location.path}/{folder}")
+        if not columns:
             return {_WHOLE_TABLE: [folder]}
-        # Rebalancing splits a large week over many tasks and keeps a small one in a single file.
-        rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
         return {value: [part] for value, part in self._partition_folders(folder).items()}
 
     def _partition_folders(self, folder: str) -> dict[str, str]:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from rooftally.plans.loading import jobs, refresh
+from rooftally.plans.loading import ingest, jobs, refresh
 from rooftally.plans.markets.jobs import import_zip_map
 from rooftally.plans.repairs import jobs as repairs
 from rooftally.sources.feeds import RefusedFileError
@@ -19,7 +19,11 @@ def stored(spark, folder, table, *columns):
     return rows_of(read_table(spark.newSession(), folder, table), *columns)
 
 
-def test_the_last_record_replaces_the_whole_row_and_bad_ones_are_set_aside(spark, store, tmp_path):
+@pytest.mark.parametrize("few_corrections", [0, 10])
+def test_the_last_record_replaces_the_whole_row_and_bad_ones_are_set_aside(
+    spark, store, tmp_path, monkeypatch, few_corrections
+):
+    monkeypatch.setattr(ingest, "FEW_CORRECTIONS", few_corrections)
     old = [listing(week, n, 5, price=100, zip="3811") for week in (WEEK_1, WEEK_2) for n in (1, 2)]
     folder = store(listings=old)
     untouched = open_table(spark, folder, "listings").version.folders[WEEK_1]
