@@ -71,6 +71,7 @@ def outer_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str)
     """A null-safe ``left`` or ``full`` join in which either side may have a hot key.
 
     It runs as an inner join plus the rows without a partner, as only those parts can be split.
+    Each side is read more than once, so store one that is expensive to compute.
     """
     if how not in ("left", "full"):
         raise ValueError(f"Expected a 'left' or 'full' join, not {how!r}")

@@ -72,10 +72,10 @@ class NeighbourSearch:
             .where(straight <= F.col("_reach"))
             .where(~F.col(self.subject_owner).eqNullSafe(F.col(self.candidate_owner)))
             .select(self.subject_id, *candidates.columns, distance.alias("distance_m"))
-            .where(F.col("distance_m") <= self.radius_m)
         )
         order = ["distance_m", *self.tie_order]
-        return top_per_group(pairs, [self.subject_id], order, self.count, "rank")
+        nearest = top_per_group(pairs, [self.subject_id], order, self.count, "rank")
+        return nearest.where(F.col("distance_m") <= self.radius_m)
 
     @property
     def _widest_reach(self) -> float:

@@ -10,6 +10,7 @@ from rooftally.functions.parsing import LOCATION_CODES
 from rooftally.functions.text import repair_code
 from rooftally.operators.filters import where_like, where_present
 from rooftally.operators.joins import lookup, null_safe_join, outer_join, stack_tables
+from rooftally.session import materialize
 
 _ADDRESS = ["county_fips_code", "street_address", "city", "state", "zip"]
 
@@ -45,7 +46,7 @@ def attach_sales(rows: DataFrame, solds: DataFrame, sold_only: bool = False) ->
     sales = where_present(solds, "property_id").select("property_id", "sold_date", "sold_price")
     if sold_only:
         return lookup(rows, sales, ["property_id"], "inner")
-    return outer_join(rows, sales, ["property_id"], "left")
+    return outer_join(materialize(rows), sales, ["property_id"], "left")
 
 
 def search_addresses(tables: Mapping[str, DataFrame], text: str) -> DataFrame:

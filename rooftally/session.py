@@ -26,6 +26,8 @@ _SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The JVM only interprets longer methods, such as one that parses every field of a record.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # These cut the fixed cost of each step, which adds up in iterative jobs and in streams.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
