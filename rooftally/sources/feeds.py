@@ -23,17 +23,22 @@ _REFUSALS_SHOWN = 10
 
 
 class RefusedFileError(ValueError):
-    """A delivered file's header does not fit its table."""
+    """A delivered file cannot be loaded as it is."""
 
 
-def as_paths(paths: Paths) -> list[str]:
-    """One path or several, as a list."""
-    return [str(paths)] if isinstance(paths, str | os.PathLike) else [str(p) for p in paths]
+def existing_paths(spark: SparkSession, paths: Paths) -> list[str]:
+    """One path or several as a list, after checking that each exists."""
+    listed = [str(paths)] if isinstance(paths, str | os.PathLike) else [str(p) for p in paths]
+    for path in listed:
+        if not Location(spark, path).exists():
+            raise FileNotFoundError(f"There is no delivery at {path}")
+    return listed
 
 
-def scan_text(reader: DataFrameReader | DataStreamReader, path: str, rank: int = 0) -> DataFrame:
-    """The lines of all files at or below ``path``. Files sort by ``rank``, then by their path."""
-    lines = reader.text(literal_path(path), lineSep="\n", recursiveFileLookup=True)
+def scan_text(reader: DataFrameReader | DataStreamReader, paths: Paths, rank: int = 0) -> DataFrame:
+    """The lines of all files at or below the paths. Files sort by ``rank``, then by path."""
+    literal = literal_path(paths) if isinstance(paths, str) else list(map(literal_path, paths))
+    lines = reader.text(literal, lineSep="\n", recursiveFileLookup=True)
     file = F.struct(F.lit(rank).alias("rank"), F.col("_metadata.file_path").alias("path"))
     return lines.select(
         file.alias("file"),
@@ -44,10 +49,8 @@ def scan_text(reader: DataFrameReader | DataStreamReader, path: str, rank: int =
 
 def read_feed(spark: SparkSession, paths: Paths, spec: TableSpec) -> DataFrame:
     """The records of CSV files, as ``feed_records`` gives them; a bad header raises an error."""
-    for path in as_paths(paths):
-        if not Location(spark, path).exists():
-            raise FileNotFoundError(f"There is no delivery at {path}")
-    scans = [scan_text(spark.read, path, rank) for rank, path in enumerate(as_paths(paths))]
+    in_order = enumerate(existing_paths(spark, paths))
+    scans = [scan_text(spark.read, path, rank) for rank, path in in_order]
     return feed_records(stack(scans), spec, refuse_loudly=True)
 
 

@@ -5,6 +5,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Spark skips names that start with a dot or an underscore, other than partition folders.
+_HIDDEN = re.compile(r"/(\.|_[^/=]*(/|$))")
+
 
 def literal_path(path: str) -> str:
     """The path as Spark's readers need it, so that they do not take it for a glob pattern."""
@@ -26,13 +29,16 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def uri(self) -> str:
-        """The absolute form of the path."""
-        return self._system.makeQualified(self._path).toString()
-
-    def size(self) -> int:
-        """Bytes in the file, or in all files below the folder."""
-        return self._system.getContentSummary(self._path).getLength()
+    def data_files(self) -> dict[str, int]:
+        """The absolute path and size of each file that Spark would read at or below this path."""
+        root = self._system.makeQualified(self._path).toString()
+        entries, sizes = self._system.listFiles(self._path, True), {}
+        while entries.hasNext():
+            entry = entries.next()
+            path = entry.getPath().toString()
+            if not _HIDDEN.search(path.removeprefix(root)):
+                sizes[path] = entry.getLen()
+        return sizes
 
     def names(self) -> list[str]:
         """The folder's entries in order; none if there is no such folder."""

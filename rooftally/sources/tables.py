@@ -12,6 +12,7 @@ A stopped job leaves the previous version whole, readers never see half a load,
 is ever removed. A table takes one writer at a time.
 """
 
+import bisect
 import dataclasses
 import json
 import uuid
@@ -50,10 +51,10 @@ class Table:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.location = Location(spark, path)
-        numbers = _version_numbers(self.location)
-        if not numbers:
+        count = _count_versions(self.location)
+        if not count:
             raise FileNotFoundError(f"There is no table at {path}")
-        self.version = self._read_version(max(numbers))
+        self.version = self._read_version(count - 1)
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
@@ -188,9 +189,16 @@ def _version_file(table: Location, number: int) -> Location:
     return table / f"_versions/{number:010d}.json"
 
 
-def _version_numbers(table: Location) -> list[int]:
-    names = (table / "_versions").names()
-    return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+def _count_versions(table: Location) -> int:
+    """Versions are numbered without gaps, so a few probes replace listing them all."""
+
+    def is_missing(number: int) -> bool:
+        return not _version_file(table, number).exists()
+
+    bound = 4
+    while not is_missing(bound):
+        bound *= 4
+    return bisect.bisect(range(bound), False, key=is_missing)
 
 
 def _write_version(table: Location, version: Version) -> None:

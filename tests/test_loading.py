@@ -96,6 +96,19 @@ def test_a_restart_finishes_a_stopped_load_without_doubling_anything(spark, stor
         assert stored(spark, folder, "solds_rejects", "sold_price") == [("1",), ("2",)]
 
 
+def test_only_the_new_files_of_a_growing_folder_are_loaded(spark, store, tmp_path):
+    folder, inbox = store(), tmp_path / "in box [1]"
+    write_file(inbox / "_temporary" / "half.csv", "date,sold_price", f"{WEEK_1},0")
+    for price in (1, 2):
+        write_file(inbox / f"{price}%.csv", "date,sold_price", f"{WEEK_1},{price}")
+        jobs.load_new_files(spark, folder, table="solds", files=str(inbox))
+    assert stored(spark, folder, "solds", "sold_price") == [(1,), (2,)]
+
+    write_file(inbox / "1%.csv", "date,sold_price", f"{WEEK_1},1", f"{WEEK_1},3")
+    with pytest.raises(RefusedFileError, match="changed"):
+        jobs.load_new_files(spark, folder, table="solds", files=str(inbox))
+
+
 def test_a_deleted_week_stays_gone(spark, store):
     folder = store(pendings=[pending(WEEK_1, 1, 1), pending(WEEK_1, 2, 2), pending(WEEK_2, 1, 1)])
     for count in (2, 0):

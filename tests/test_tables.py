@@ -66,6 +66,12 @@ def test_a_second_writer_cannot_overwrite_the_first(spark, table):
     assert stored(table) == [("2026-02", 2)]
 
 
+def test_the_newest_of_many_versions_is_opened(spark, table):
+    for _ in range(20):
+        table.drop([])
+        assert Table(spark, table.location.path).version == table.version
+
+
 def test_no_change_removes_a_file(spark, table):
     files = set(Path(table.location.path).rglob("*"))
     table.replace(rows(spark, ("2026-02", 20)))
@@ -90,6 +96,12 @@ def test_a_new_session_finds_exactly_the_initial_values(spark, awkward_dir, tmp_
         assert_matches_sql(later.table(name), awkward_dir, f"SELECT * FROM {name}")
 
 
+def test_an_export_can_become_a_store_in_place(spark, data):
+    folder = data(listings=[listing("2026-02-27", 1, 1)])
+    contents = jobs.initialize_tables(spark, folder, store_dir=folder)
+    assert rows_of(contents, "table_name", "row_count")[0] == ("listings", 1)
+
+
 def test_only_a_reset_empties_the_tables(spark, store):
     folder = store(listings=[listing("2026-02-27", 1, 1)])
     jobs.create_store(spark, folder)
