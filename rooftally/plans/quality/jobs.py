@@ -112,10 +112,10 @@ def export_table(
 def _export_per_table(
     spark: SparkSession, parts: dict[str, DataFrame], label: str, kind: str, output_dir: str | None
 ) -> DataFrame:
-    """Write each table's part, with only its own columns, and return all parts stacked."""
+    """Write each table's few rows, with only its own columns, to one file; return them all."""
     rows = materialize(stack_tables(parts, label))
     reports = {
-        f"{name}_{kind}": rows.where(F.col(label) == name).select(part.columns)
+        f"{name}_{kind}": rows.where(F.col(label) == name).select(part.columns).coalesce(1)
         for name, part in parts.items()
     }
     write_reports(spark, output_dir, reports)

@@ -1,7 +1,7 @@
 """Small tables packed with awkward values. All of it is made up, and much is corrupted on purpose.
 
-One property holds about a third of the rows, some snapshots lie off the weekly calendar, and the
-feeds' files interleave in ``feed_seq``.
+One property id covers several homes and about a third of the rows, some snapshots lie off the
+weekly calendar, and the feeds' files interleave in ``feed_seq``.
 """
 
 import csv
@@ -79,7 +79,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
 class _Maker:
     def __init__(self, chance: random.Random):
         self.chance = chance
-        self.homes = {home: self._description() for home in [None, HOT_PROPERTY, *PROPERTY_IDS]}
+        self.homes = {home: self._description() for home in [None, *PROPERTY_IDS]}
 
     def snapshots(self, table: str, count: int) -> list[dict]:
         rows = []
@@ -159,7 +159,8 @@ class _Maker:
     def _row(self, table: str) -> dict:
         home = self.chance.choice([None, *[HOT_PROPERTY] * 5, *self.chance.sample(PROPERTY_IDS, 9)])
         slips = {k: v for k, v in self._description().items() if self.chance.random() < 0.06}
-        row = self.homes[home] | slips | {"property_id": home}
+        described_as = self.chance.choice(PROPERTY_IDS[:8]) if home == HOT_PROPERTY else home
+        row = self.homes[described_as] | slips | {"property_id": home}
         row |= {name: self.chance.choice(PRICES) for name in ("price", "sold_price")}
         return {column: row.get(column) for column in FACT_TABLES[table].columns}
 

@@ -119,6 +119,7 @@ def test_samples_are_exported_per_table_with_its_own_columns(spark, sample_dir,
     for spec in STORED_TABLES.values():
         header, *records = csv.reader(exported_lines(tmp_path / f"{spec.name}_sample"))
         assert (header, len(records)) == (spec.columns, 2)
+        assert len(list(tmp_path.glob(f"{spec.name}_sample/part-*"))) == 1
 
 
 def test_refused_files_and_skipped_records_are_reported(spark, data, tmp_path):
