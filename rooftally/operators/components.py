@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.operators.joins import lookup
-from rooftally.session import materialize
+from rooftally.session import materialize_as_table
 
 
 def links_through(memberships: DataFrame, node: str, key: str) -> DataFrame:
@@ -28,13 +28,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     The roots themselves have no row.
     """
     larger, smaller = F.greatest(*links.columns), F.least(*links.columns)
-    edges = materialize(
+    edges = materialize_as_table(
         links.select(larger.alias("node"), smaller.alias("root")).where("node > root").distinct()
     )
     while True:
         stepped = _small_star(_large_star(edges))
         merged = stepped.groupBy("node", "root").agg(F.bool_or("moved").alias("moved"))
-        stepped = materialize(merged)
+        stepped = materialize_as_table(merged)
         edges = stepped.drop("moved")
         if stepped.where("moved").isEmpty():
             return edges

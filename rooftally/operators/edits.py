@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rooftally.operators.joins import lookup
 from rooftally.session import materialize
 
+_SPAN = ["_length", "_start", "_end"]
 _NARROWEST_SPAN = 8
 
 
@@ -25,28 +26,32 @@ def one_edit_pairs(rows: DataFrame, keys: Sequence[str], text: str) -> DataFrame
     # A text takes part as the longer one of a pair and as the one that lacks a character.
     pair_lengths = F.array_remove(F.array(F.length(text), F.length(text) + 1), 0)
     width = F.greatest(F.lit(_NARROWEST_SPAN), F.sqrt("_length").cast("int"))
+    fingerprint = F.xxhash64(*keys, *_SPAN, _outside_span(text))
     spans = (
         rows.select(*keys, text, F.explode(pair_lengths).alias("_length"))
         .withColumn("_start", F.explode(F.sequence(F.lit(0), F.col("_length") - 1, width)))
         .withColumn("_end", F.least(F.col("_start") + width, F.col("_length")))
-        .withColumn("_rest", _hash_outside(keys, text, F.col("_start"), F.col("_end")))
+        .withColumn("_rest", fingerprint)
     )
     shared = spans.groupBy("_rest").count().where(F.col("count") > 1)
     suspects = materialize(lookup(spans, shared, ["_rest"], "left_semi"))
 
-    gaps = suspects.withColumn("_gap", F.explode(F.sequence("_start", F.col("_end") - 1))).select(
-        *keys, text, _hash_outside(keys, text, F.col("_gap"), F.col("_gap") + 1).alias("_rest")
+    characters = (
+        suspects.withColumn("_start", F.explode(F.sequence("_start", F.col("_end") - 1)))
+        .withColumn("_end", F.col("_start") + 1)
+        .withColumn("_rest", fingerprint)
     )
     first, second = f"{text}_a", f"{text}_b"
     return (
-        gaps.withColumnRenamed(text, first)
-        .join(gaps.withColumnRenamed(text, second).hint("merge"), ["_rest", *keys])
-        .where((F.col(first) < F.col(second)) & (F.levenshtein(first, second, 1) == 1))
+        characters.withColumnRenamed(text, first)
+        .join(characters.withColumnRenamed(text, second).hint("merge"), ["_rest", *keys, *_SPAN])
+        .where((F.col(first) < F.col(second)) & (_outside_span(first) == _outside_span(second)))
         .select(*keys, first, second)
         .distinct()
     )
 
 
-def _hash_outside(keys: Sequence[str], text: str, start: Column, end: Column) -> Column:
-    after = F.col("_length") - end
-    return F.xxhash64(*keys, start, F.left(text, start), after, F.right(text, after), "_length")
+def _outside_span(text: str) -> Column:
+    """The text before and after the span, which is placed as if the text had ``_length``."""
+    before, after = F.left(text, "_start"), F.right(text, F.col("_length") - F.col("_end"))
+    return F.struct(before.alias("before"), after.alias("after"))

@@ -159,7 +159,7 @@ def _compare(records: DataFrame, pairs: DataFrame) -> DataFrame:
     def same(column: str) -> Column:
         return F.col(f"{column}_a") == F.col(f"{column}_b")
 
-    similar_road = F.levenshtein("road_a", "road_b", _STREET_TYPOS) >= 0
+    similar_road = same("road") | (F.levenshtein("road_a", "road_b", _STREET_TYPOS) >= 0)
     same_address = same("door") & similar_road & F.coalesce(same("zip"), F.lit(True))
     agreement = {field: same(field) for field in FIELDS}
     agreement["address"] = F.when(same("door").isNotNull(), same_address)

@@ -11,6 +11,8 @@ from urllib.parse import urlsplit
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from rooftally.sources.files import literal_path
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -73,6 +75,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet, so that later plans start from the true size.
+
+    A checkpoint inherits its plan's size estimate. In a loop that joins a result with itself, the
+    estimate's digits multiply with every pass, until planning never ends.
+    """
+    path = fresh_folder(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+
+
 def run_side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -95,6 +95,11 @@ def test_components_of_long_chains_stars_and_random_links(spark):
     assert rows_of(connected_components(frame(spark, links, "a long, b long"))) == expected
 
 
+def test_components_of_a_chain_that_takes_many_passes(spark):
+    roots = connected_components(spark.range(10_000).select("id", F.col("id") + 1).toDF("a", "b"))
+    assert rows_of(roots.groupBy("root").count()) == [(0, 10_000)]
+
+
 def test_one_edit_pairs_of_short_repetitive_and_very_long_texts(spark):
     chance = random.Random(1)
     alphabet = f"ab{HOUSE_SIGN}"
@@ -115,6 +120,12 @@ def test_one_edit_pairs_of_short_repetitive_and_very_long_texts(spark):
     assert rows_of(one_edit_pairs(rows, ["key"], "text")) == expected
 
 
+def test_one_edit_pairs_of_enormous_texts(spark):
+    base = "".join(random.Random(1).choices("abcé ", k=100_000))
+    texts = [[base], [base + "x"], [f"{base[:9]}x{base[10:]}"]]
+    assert one_edit_pairs(frame(spark, texts, "text string"), [], "text").count() == 2
+
+
 @pytest.mark.parametrize("crowd", [12, 512])
 def test_nearest_neighbours_in_dense_and_sparse_places(spark, crowd):
     chance = random.Random(1)
