@@ -41,6 +41,7 @@ SUFFIXES = {
     "PT": "POINT",
     "RD": "ROAD",
     "ROW": "",
+    "RTE": "ROUTE RT",
     "RUN": "",
     "SQ": "SQUARE",
     "ST": "STREET STR",
@@ -53,6 +54,11 @@ SUFFIXES = {
     "XING": "CROSSING",
 }
 UNIT_WORDS = "APARTMENT APT BLDG BUILDING FLOOR FL LOTS LOT ROOM RM SPACE SPC SUITE STE UNITS UNIT"
+# Words that name a unit by themselves.
+UNIT_PLACES = "BASEMENT BSMT FRONT FRNT LOWER LOWR PENTHOUSE PH REAR UPPER UPPR"
+
+# The house number of a lot that has none yet, whether written as zeros, TBD or TBA.
+NO_NUMBER = "0"
 
 _STREET_PARTS = {
     "house_number": {},
@@ -72,43 +78,67 @@ def _abbreviations(spellings: dict[str, str]) -> dict[str, str]:
 
 _DIRECTION = "|".join(_abbreviations(DIRECTIONS))
 _SUFFIX = "|".join(_abbreviations(SUFFIXES))
-_UNIT_MARK = rf"(?:(?:{'|'.join(UNIT_WORDS.split())}|#) )"
-_UNIT_NAME = r"(?:[A-Z]{0,2}-?[0-9][A-Z0-9/-]*+|[A-Z]\b)"
+_UNIT_WORD = "|".join(UNIT_WORDS.split())
+_UNIT_MARK = rf"(?:(?:{_UNIT_WORD}|#) )"
+_UNIT_PLACE = "|".join(UNIT_PLACES.split())
+_UNIT_NAME = rf"(?:[A-Z]{{0,2}}-?[0-9][A-Z0-9/-]*+|(?:{_UNIT_PLACE}|[A-Z])\b)"
+_UNIT_HINT = rf"(?:#|\b(?:{_UNIT_WORD}|{_UNIT_PLACE})\b| - {_UNIT_NAME}(?= - |\z))"
 
 # A unit needs a mark and a name like 12, 4B or A, so that "7 LOT RD" remains a street.
 _UNIT = rf" ({_UNIT_MARK}++{_UNIT_NAME}(?: (?:& )?{_UNIT_MARK}*+{_UNIT_NAME})*+|# .+)\z"
 
+# A remark follows a spaced dash, after a street's suffix and after every hint of a unit. It has
+# several words, as a single one may well tell two flats apart.
+_BEFORE_REMARK = rf"^(?>.+? (?:{_SUFFIX})\b)(?:.*{_UNIT_HINT})?+.*?(?= - [^ ]++ [^ ])"
+
+# Patterns with their replacements, which in turn bring a line into one shape.
+_TIDYING = [
+    (" {2,}", " "),
+    (r"^ | \z", ""),
+    (r"^(?:0++|TBD|TBA)(?= |\z)", NO_NUMBER),
+    (r"^([0-9]++[A-Z]?) ?- ?([0-9]++)(?= |\z)", "$1-$2"),
+    (rf" - (?={_UNIT_NAME}\z)", " # "),
+    (" -(?= )", ""),
+]
+
 # A direction is one only if a street name follows it: "12 NORTH ST" is on North Street.
 _LINE = (
     r"^(?:([0-9]++[A-Z]?(?:-[0-9]++)?(?: [0-9]/[0-9])?)(?: |\z))?"
     rf"(?:({_DIRECTION}) (?!(?:{_SUFFIX})(?: (?:{_DIRECTION}))?\z))?"
-    rf"(.*?)(?: ({_SUFFIX})(?: ({_DIRECTION}))?)?\z"
+    rf"(.*?)(?:(?: ({_SUFFIX})|(?<=[0-9]))(?: ({_DIRECTION}))?)?\z"
 )
 
+# The suffix in a street such as "COUNTY ROAD 89".
+_ROUTE = rf"(?<![^ ])(?:{_SUFFIX})(?= (?:[0-9]++[A-Z]?|[A-Z])\z)"
+
 
 def standardize(rows: DataFrame) -> DataFrame:
     """Add the parts of ``street_address`` and their joint spelling, ``standard_address``.
 
     The parts are ``house_number``, ``direction``, ``street``, ``suffix``, ``post_direction`` and
-    ``unit``: upper case, without accents or punctuation, abbreviated, and null where absent. Text
-    after a spaced dash, such as a legal description, is the ``remark``. Whatever fits no other part
-    stays in ``street``, so no word is lost.
+    ``unit``: upper case, without accents or punctuation, abbreviated, and null where absent. Free
+    text that follows a whole street line and a spaced dash, and names no unit, is the ``remark``.
+    Whatever fits no other part stays in ``street``, so no word is lost.
     """
-    before_remark = F.substring_index("_text", " - ", 1)
-    unpunctuated = F.translate(before_remark, f"{_ACCENTED},{_DROPPED}", f"{_PLAIN} ")
-    spaced = F.replace(unpunctuated, F.lit("#"), F.lit(" # "))
+    before_remark = F.coalesce(empty_to_null(F.regexp_extract("_text", _BEFORE_REMARK, 0)), "_text")
+    line = F.translate("_head", f"{_ACCENTED},{_DROPPED}", f"{_PLAIN} ")
+    line = F.replace(line, F.lit("#"), F.lit(" # "))
+    for pattern, replacement in _TIDYING:
+        line = F.regexp_replace(line, pattern, replacement)
     without_unit = F.left("_line", F.length("_line") - F.length("_unit"))
     unit_names = F.regexp_replace(F.trim("_unit"), rf"(?<![^ ])(?:{_UNIT_MARK}|& )", "")
-    remark = F.substr("_text", F.length(before_remark) + len(" - ") + 1)
+    remark = F.substr("_text", F.length("_head") + len(" - ") + 1)
     parts = F.split(F.regexp_replace(without_unit, _LINE, "$1,$2,$3,$4,$5"), ",")
     street_parts = [
         translate_words(empty_to_null(F.get("_parts", n)), _abbreviations(spellings)).alias(name)
         for n, (name, spellings) in enumerate(_STREET_PARTS.items())
     ]
+    route = translate_words(F.regexp_extract("street", _ROUTE, 0), _abbreviations(SUFFIXES))
     written = F.concat_ws(" ", *_STREET_PARTS, F.concat(F.lit("# "), "unit"))
     return (
         rows.withColumn("_text", computed_once(F.upper(fold_text("street_address"))))
-        .withColumn("_line", F.trim(F.regexp_replace(spaced, " {2,}", " ")))
+        .withColumn("_head", before_remark)
+        .withColumn("_line", line)
         .withColumn("_unit", F.regexp_extract("_line", _UNIT, 0))
         .withColumn("_parts", computed_once(parts))
         .select(
@@ -117,5 +147,6 @@ def standardize(rows: DataFrame) -> DataFrame:
             empty_to_null(unit_names).alias("unit"),
             empty_to_null(remark).alias("remark"),
         )
+        .withColumn("street", F.regexp_replace("street", F.lit(_ROUTE), route))
         .withColumn("standard_address", empty_to_null(written))
     )
