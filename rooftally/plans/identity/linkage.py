@@ -1,16 +1,16 @@
 """Probabilistic linkage of listings, contracts and sales, after Fellegi and Sunter (1969).
 
-Two records are compared field by field. Agreement counts for as much as it is rare by chance, and
-disagreement for as much as it is rare between records of one home. Chance agreement follows from
-how often each value occurs; agreement within a home is learnt without labels, by expectation
-maximisation over the counts of agreement patterns.
-
-Records meet through several blocking keys, each so specific that a block is nearly always one
-home. A record is compared with the representative of each of its blocks, so the work is linear
-even where a placeholder value fills a block, and one intact key is enough to find a partner.
+Two records are compared field by field. Agreement counts for as much as the shared value is rare,
+and disagreement for as much as it is rare between records of one home. The latter is learnt without
+labels, by expectation maximisation over the counts of agreement patterns. Homes of one tract share
+their sizes and year all at once, so those traits count by how rare their combination is.
+
+Records with the same description are merged first. Then all pairs of descriptions that share one
+of several blocking keys are scored, so one intact key is enough to find a partner.
 """
 
-from collections.abc import Mapping
+import itertools
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,14 +21,16 @@ from rooftally.functions.addresses import bare_parcel
 from rooftally.functions.geo import has_position
 from rooftally.functions.measures import positive
 from rooftally.functions.text import repair_code
-from rooftally.operators.components import links_through
 from rooftally.operators.filters import where_present
-from rooftally.operators.joins import stack_tables
-from rooftally.plans.identity.postal import standardize
+from rooftally.operators.joins import lookup, stack_tables
+from rooftally.operators.pairs import pairs_within
+from rooftally.plans.identity.postal import NO_NUMBER, standardize
 from rooftally.schemas import SNAPSHOT_TABLES
 from rooftally.session import materialize
 
-FIELDS = ["property_id", "parcel", "address", "position", "floor_size", "lot_size", "built_in"]
+IDENTIFIERS = ["property_id", "parcel", "address", "position"]
+TRAITS = ["floor_size", "lot_size", "built_in"]
+FIELDS = [*IDENTIFIERS, *TRAITS]
 
 BLOCKING_KEYS = [
     ["property_id"],
@@ -42,20 +44,18 @@ BLOCKING_KEYS = [
     ["zip", "floor_size", "lot_size", "built_in"],
 ]
 
-_SHOWN = ["table_name", "row_id", "sold_date", "property_id", "street_address"]
-_DESCRIPTION = [
-    "property_id",
-    "parcel_number",
-    "street_address",
-    "zip",
-    "geo_lat",
-    "geo_long",
-    "floor_size",
-    "lot_size",
-    "built_in",
+# What is counted: each identifier, then each combination of traits from the fullest down.
+_COUNTED = [
+    *[(field,) for field in IDENTIFIERS],
+    *[some for size in (3, 2, 1) for some in itertools.combinations(TRAITS, size)],
 ]
+_SHOWN = ["table_name", "row_id", "sold_date", "property_id", "street_address"]
+_STORED = ["property_id", "parcel_number", "street_address", "zip", "geo_lat", "geo_long", *TRAITS]
 _STREET_TYPOS = 2
 
+# How many other holders a value is taken to have if none has been seen.
+_UNSEEN_HOLDERS = 0.1
+
 
 @dataclass(frozen=True)
 class MatchModel:
@@ -71,59 +71,60 @@ class MatchModel:
             F.when(F.col(field), agreeing).when(~F.col(field), differing).otherwise(0.0)
             for field, agreeing, differing in zip(FIELDS, self.agreeing, self.differing)
         ]
-        return self.prior + sum(evidence)
+        return self.prior + F.col("rarity") + sum(evidence)
 
 
 def link_records(facts: Mapping[str, DataFrame], min_probability: float = 0.5) -> DataFrame:
     """Links between records that probably describe one home.
 
-    A record is one description of a listing, a contract or a sale. It is named by ``table_name``
-    with ``row_id`` or ``sold_date``, in columns ending in ``_a`` and ``_b``. The records of one
-    home are connected through its links, though not each with every other.
+    A record is one version of a listing, a contract or a sale. It is named by ``table_name`` with
+    ``row_id`` or ``sold_date``, in columns ending in ``_a`` and ``_b``. Of records that agree in
+    everything compared, one stands for all in the links to others, and the rest link to that one.
     """
     records = materialize(_records(facts))
-    compared = materialize(_compare(records, _candidate_pairs(records)))
-    model = _fit(compared, records)
-    agreed = F.concat_ws(",", *[F.when(F.col(field), field) for field in FIELDS])
-    return (
-        compared.withColumn("match_weight", model.weight())
-        .select(
-            *[f"{column}_{side}" for side in "ab" for column in _SHOWN],
-            agreed.alias("agreeing_fields"),
-            "match_weight",
-            (1 / (1 + F.pow(2, -F.col("match_weight")))).alias("match_probability"),
+    descriptions = materialize(
+        records.groupBy(records.drop("record").columns).agg(
+            F.min("record").alias("record"), F.count("*").alias("records")
         )
+    )
+    blocks = F.explode(F.array_compact(F.array(*map(_hash_if_complete, BLOCKING_KEYS))))
+    members = descriptions.select("description", blocks.alias("block"))
+    pairs = pairs_within(members, "description", "block")
+    compared = materialize(_compare(materialize(_with_rarities(descriptions)), pairs))
+
+    agreed = F.concat_ws(",", *[F.when(F.col(field), field) for field in FIELDS])
+    likely = (
+        compared.withColumn("match_weight", _fit(compared, descriptions.count()).weight())
+        .withColumn("match_probability", 1 / (1 + F.pow(2, -F.col("match_weight"))))
         .where(F.col("match_probability") >= min_probability)
     )
+    copies = records.select("description", "record").toDF("b", "record_b")
+    alike = likely.where("a = b").drop("record_b").join(copies, "b").where("record_a != record_b")
+    return alike.unionByName(likely.where("a != b")).select(
+        *[F.col(f"record_{side}.{c}").alias(f"{c}_{side}") for side in "ab" for c in _SHOWN],
+        agreed.alias("agreeing_fields"),
+        "match_weight",
+        "match_probability",
+    )
 
 
 def _records(facts: Mapping[str, DataFrame]) -> DataFrame:
     """The distinct records with their comparable fields; placeholders become null."""
     described = {
-        name: facts[name].select(F.col(spec.row_id).alias("row_id"), *_DESCRIPTION)
+        name: facts[name].select(F.col(spec.row_id).alias("row_id"), *_STORED)
         for name, spec in SNAPSHOT_TABLES.items()
     }
-    described["solds"] = facts["solds"].select("sold_date", *_DESCRIPTION)
-    distinct = stack_tables(described).distinct()
+    described["solds"] = facts["solds"].select("sold_date", *_STORED)
 
-    door = F.when(F.col("house_number") != "0", F.concat_ws(" # ", "house_number", "unit"))
+    door = F.when(F.col("house_number") != NO_NUMBER, F.concat_ws(" # ", "house_number", "unit"))
     road = F.concat_ws(" ", "direction", "street", "suffix", "post_direction")
     position = F.xxhash64(F.round("geo_lat", 5), F.round("geo_long", 5))
-    # Identified records get negative numbers, which makes them their blocks' representatives. Two
-    # records with one number would merely be compared with each other's partners as well.
-    number = F.shiftrightunsigned(F.xxhash64(*distinct.columns), 1)
-    record = F.when(F.col("property_id").isNull(), number).otherwise(-number)
-    return (
-        standardize(distinct)
-        .withColumns({"record": record, "zip": repair_code("zip"), "door": door, "road": road})
+    records = (
+        standardize(stack_tables(described).distinct())
+        .withColumns({"zip": repair_code("zip"), "door": door, "road": road})
         .select(
-            "record",
-            *_SHOWN,
-            "zip",
-            "house_number",
-            "unit",
-            "door",
-            "road",
+            F.struct(*_SHOWN).alias("record"),
+            *["property_id", "zip", "house_number", "unit", "door", "road"],
             bare_parcel("parcel_number").alias("parcel"),
             _hash_if_complete(["zip", "door", "road"]).alias("address"),
             F.when(has_position(), position).alias("position"),
@@ -132,78 +133,93 @@ def _records(facts: Mapping[str, DataFrame]) -> DataFrame:
             F.when(F.col("built_in").between(1, 9998), F.col("built_in")).alias("built_in"),
         )
     )
+    # The leading flag makes an identified description the first of any pair.
+    digest = F.md5(F.to_json(F.struct(*records.drop("record").columns)))
+    return records.withColumn("description", F.concat(F.isnull("property_id").cast("int"), digest))
 
 
-def _hash_if_complete(columns: list[str]) -> Column:
+def _hash_if_complete(columns: Sequence[str]) -> Column:
     complete = ~F.greatest(F.lit(False), *[F.col(column).isNull() for column in columns])
     return F.when(complete, F.xxhash64(F.lit(" ".join(columns)), *columns))
 
 
-def _candidate_pairs(records: DataFrame) -> DataFrame:
-    blocks = F.explode(F.array(*map(_hash_if_complete, BLOCKING_KEYS)))
-    members = where_present(records.select("record", blocks.alias("block")), "block")
-    return (
-        links_through(members, "record", "block")
-        .toDF("record_b", "record_a")
-        .where(F.col("record_a") != F.col("record_b"))
-        .distinct()
+def _with_rarities(descriptions: DataFrame) -> DataFrame:
+    """Add ``bits``: by place in ``_COUNTED``, how surprising it is to meet this value by chance.
+
+    Traits are counted in records. Identifiers are counted in descriptions, so that a home's own
+    many records do not make its identifiers common.
+    """
+    values = F.posexplode(F.array(*map(_hash_if_complete, _COUNTED))).alias("kind", "value")
+    held = where_present(descriptions.select("description", "records", values), "value")
+    holders = F.sum(F.when(F.col("kind") < len(IDENTIFIERS), 1).otherwise(F.col("records")))
+    known = dict(held.groupBy("kind").agg(holders).collect())
+    total = F.lit([float(known.get(kind, 1)) for kind in range(len(_COUNTED))])[F.col("kind")]
+    others = F.greatest(F.col("holders") - 1, F.lit(_UNSEEN_HOLDERS))
+    bits = F.struct("kind", F.log2(total / others))
+    rarities = (
+        lookup(held, held.groupBy("value").agg(holders.alias("holders")), ["value"], "inner")
+        .groupBy("description")
+        .agg(F.map_from_entries(F.collect_list(bits)).alias("bits"))
     )
+    return descriptions.join(rarities, "description")
 
 
-def _compare(records: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Each pair with one boolean per field: agree, differ, or null where a side is unknown."""
+def _compare(descriptions: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per pair, whether each field agrees, null where unknown, and the agreements' ``rarity``."""
     for side in "ab":
-        suffixed = records.toDF(*[f"{column}_{side}" for column in records.columns])
-        pairs = pairs.join(suffixed, f"record_{side}")
+        suffixed = descriptions.toDF(*[f"{column}_{side}" for column in descriptions.columns])
+        pairs = pairs.join(suffixed.withColumnRenamed(f"description_{side}", side), side)
 
     def same(column: str) -> Column:
         return F.col(f"{column}_a") == F.col(f"{column}_b")
 
-    similar_road = same("road") | (F.levenshtein("road_a", "road_b", _STREET_TYPOS) >= 0)
+    # "14th St" is no slip for "15th St".
+    digits_a, digits_b = (F.regexp_replace(f"road_{side}", "[^0-9]+", "") for side in "ab")
+    mistyped = (F.levenshtein("road_a", "road_b", _STREET_TYPOS) >= 0) & (digits_a == digits_b)
+    similar_road = same("road") | mistyped
     same_address = same("door") & similar_road & F.coalesce(same("zip"), F.lit(True))
     agreement = {field: same(field) for field in FIELDS}
     agreement["address"] = F.when(same("door").isNotNull(), same_address)
     # Flats of one building agree in position, lot and age all at once, which is no evidence at all.
     other_flat = same("house_number") & similar_road & ~same("unit")
     vouched_for = F.coalesce(same("property_id") | same("parcel"), F.lit(False))
-    return pairs.where(vouched_for | ~F.coalesce(other_flat, F.lit(False))).select(
-        *[f"{column}_{side}" for side in "ab" for column in _SHOWN],
-        *[agrees.alias(field) for field, agrees in agreement.items()],
+    return (
+        pairs.where("a != b OR records_a > 1")
+        .where(vouched_for | ~F.coalesce(other_flat, F.lit(False)))
+        .withColumns(agreement)
+        .select("a", "b", "record_a", "record_b", *FIELDS, _rarity().alias("rarity"))
     )
 
 
-def _chance_agreement(records: DataFrame) -> np.ndarray:
-    """Per field, the chance that two records drawn at random have the same known value."""
-    values = F.posexplode(F.array(*[_hash_if_complete([field]) for field in FIELDS]))
-    count = F.col("count").cast("double")
-    chances = (
-        where_present(records.select(values.alias("field", "value")), "value")
-        .groupBy("field", "value")
-        .count()
-        .groupBy("field")
-        .agg(((F.sum(count * (count - 1)) + 1) / (F.sum(count) ** 2 + 1)).alias("chance"))
-    )
-    known = dict(chances.collect())
-    return np.array([known.get(position, 0.5) for position in range(len(FIELDS))])
+def _rarity() -> Column:
+    """The bits of each agreeing identifier, and of the fullest agreeing combination of traits."""
+    bits = []
+    for kind, fields in enumerate(_COUNTED):
+        commoner = F.least(*[F.try_element_at(f"bits_{side}", F.lit(kind)) for side in "ab"])
+        bits.append(F.when(F.expr(" AND ".join(fields)), commoner))
+    identifiers, traits = bits[: len(IDENTIFIERS)], F.coalesce(*bits[len(IDENTIFIERS) :])
+    return sum(map(F.zeroifnull, [*identifiers, traits]))
+
 
+def _fit(compared: DataFrame, descriptions: int, iterations: int = 50) -> MatchModel:
+    """Learn from the counts of agreement patterns: 3 ** len(FIELDS) for each whole bit of rarity.
 
-def _fit(compared: DataFrame, records: DataFrame, iterations: int = 50) -> MatchModel:
-    """Learn from the counts of agreement patterns, of which there are at most 3 ** len(FIELDS)."""
-    patterns = compared.groupBy(*FIELDS).count().orderBy(*FIELDS).collect()
-    counts = np.array([row["count"] for row in patterns], dtype=float)
-    outcomes = np.array([row[:-1] for row in patterns], dtype=float).reshape(-1, len(FIELDS))
+    Only pairs that share an identifier teach the model, or a large tract would teach it that one
+    home commonly has several addresses.
+    """
+    telling = compared.where(" OR ".join(IDENTIFIERS))
+    patterns = telling.groupBy(*FIELDS, F.round("rarity").alias("rarity")).count()
+    table = np.array(patterns.orderBy(*FIELDS, "rarity").collect(), dtype=float)
+    table = table.reshape(-1, len(FIELDS) + 2)
+    outcomes, rarity, counts = table[:, :-2], table[:, -2], table[:, -1]
     agree, differ = outcomes == 1, outcomes == 0
-    by_chance = _chance_agreement(records)
-    all_pairs = records.count() ** 2 / 2 + 1
+    all_pairs = descriptions * (descriptions + 1) / 2 + 1
 
     within_home, matches = np.full(len(FIELDS), 0.9), counts.sum() / 2
     for _ in range(iterations):
-        model = MatchModel(
-            prior=float(np.log2((matches + 1) / all_pairs)),
-            agreeing=np.log2(within_home / by_chance),
-            differing=np.log2((1 - within_home) / (1 - by_chance)),
-        )
-        weights = model.prior + agree @ model.agreeing + differ @ model.differing
+        prior = float(np.log2((matches + 1) / all_pairs))
+        model = MatchModel(prior, np.log2(within_home), np.log2(1 - within_home))
+        weights = prior + rarity + agree @ model.agreeing + differ @ model.differing
         matching = counts / (1 + np.exp2(-weights))
         matches = matching.sum()
         within_home = (matching @ agree + 1) / (matching @ (agree | differ) + 2)

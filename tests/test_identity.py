@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from rooftally.operators import pairs
 from rooftally.plans.identity import jobs
 from rooftally.plans.identity.linkage import link_records
 from rooftally.plans.identity.postal import standardize
@@ -27,6 +28,17 @@ SPELLINGS = {
     "2nd Ave": (None, None, "2ND", "AVE", None, None),
     "685 Ruskisholt L": ("685", None, "RUSKISHOLT L", None, None, None),
     "22 Larch Dr - tract 4, east of the mill": ("22", None, "LARCH", "DR", None, None),
+    "12 Oak St - Apt 4": ("12", None, "OAK", "ST", None, "4"),
+    "12 Oak St - 5": ("12", None, "OAK", "ST", None, "5"),
+    "12 Oak St - Rear": ("12", None, "OAK", "ST", None, "REAR"),
+    "12 - 14 Oak St": ("12-14", None, "OAK", "ST", None, None),
+    "8 Mill - Creek Road": ("8", None, "MILL CREEK", "RD", None, None),
+    "4410 County Road 12": ("4410", None, "COUNTY RD 12", None, None, None),
+    "4410 County Rd. 12": ("4410", None, "COUNTY RD 12", None, None, None),
+    "77 Highway 9 North": ("77", None, "HWY 9", None, "N", None),
+    "Hwy 9": (None, None, "HWY 9", None, None, None),
+    "Tbd S Ninth Avenue": ("0", "S", "NINTH", "AVE", None, None),
+    "0000 S Ninth Ave": ("0", "S", "NINTH", "AVE", None, None),
     " ": (None,) * 6,
 }
 
@@ -40,6 +52,14 @@ def test_addresses_are_split_into_postal_parts(spark):
     assert [row.remark for row in rows.values() if row.remark] == ["TRACT 4, EAST OF THE MILL"]
 
 
+def test_different_units_never_share_a_standard_address(spark):
+    forms = ["- Apt {}", "- {}", "- Apt {} - near the mill", "- near the mill - {}", "Apt - {}"]
+    forms += ["- unit {} of the annex", "- Wing{}", "- {} - near the mill"]
+    texts = [[form, f"12 Oak St {form.format(unit)}"] for form in forms for unit in ("4", "5", "B")]
+    split = standardize(frame(spark, texts, "form string, street_address string"))
+    assert len(set(rows_of(split, "form", "standard_address"))) == len(texts)
+
+
 def test_standard_addresses_are_stable(spark, sample_dir, awkward_dir):
     for folder in (sample_dir, awkward_dir):
         once = jobs.standardize_addresses(spark, folder).select("standard_address")
@@ -54,8 +74,8 @@ def test_standard_addresses_match_more_sales_to_their_listings(spark, sample_dir
         SELECT DISTINCT l.street_address, s.street_address
         FROM listings l JOIN solds s USING (property_id) WHERE l.street_address <> s.street_address
     """
-    pairs = query(sample_dir, differing)
-    assert sum(standard[a] == standard[b] for a, b in pairs) >= 0.7 * len(pairs) > 0
+    spellings = query(sample_dir, differing)
+    assert sum(standard[a] == standard[b] for a, b in spellings) >= 0.7 * len(spellings) > 0
 
 
 def test_linkage_sees_through_slips_but_keeps_neighbours_apart(spark, data):
@@ -116,6 +136,38 @@ def test_linkage_is_precise_and_complete_where_the_true_homes_are_known(spark, d
     assert right >= 0.98 * len(homes)
 
 
+@pytest.mark.parametrize("other_homes", [0, 500])
+def test_look_alike_homes_are_all_compared_and_kept_apart(spark, data, monkeypatch, other_homes):
+    monkeypatch.setattr(pairs, "SLICE_MEMBERS", 7)
+    chance = random.Random(1)
+    streets = ["".join(chance.choices("abcdefghiklmnoprstu", k=8)) for _ in range(20)]
+    tract = {"zip": "501", "floor_size": 1500, "lot_size": 6000, "built_in": 2004}
+    listings, pendings = [], []
+    for n, name in enumerate(streets):
+        listings.append(listing(WEEK, n, None, street_address=f"5 {name} St", **tract))
+        pendings.append(pending(WEEK, n, None, street_address=f"5 {name[1:]} St", **tract))
+    for n in range(100, 100 + other_homes):
+        home = {"street_address": f"{n} Oak St", "zip": "502", "floor_size": n, "lot_size": n}
+        listings.append(listing(WEEK, n, n, built_in=n, **home))
+        pendings.append(pending(WEEK, n, n, built_in=n, **home))
+
+    folder = data(listings=listings, pendings=pendings)
+    scored = jobs.probabilistic_property_linkage(spark, folder, min_probability=0)
+    scored = rows_of(scored, "row_id_a", "row_id_b", "match_probability")
+    assert len(scored) == 40 * 39 // 2 + other_homes
+    assert [(a, b) for a, b, odds in scored if odds >= 0.5] == [
+        (home["listing_id"],) * 2 for home in listings
+    ]
+
+
+def test_tiles_give_every_pair_of_a_hot_block(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "SLICE_MEMBERS", 10)
+    members = [(n, "hot") for n in range(90)] + [(n, str(n // 3)) for n in range(80, 120)]
+    found = pairs.pairs_within(frame(spark, members, "node long, block string"), "node", "block")
+    expected = {(a, b) for a, ours in members for b, theirs in members if ours == theirs and a <= b}
+    assert rows_of(found) == sorted(expected)
+
+
 def test_linkage_recovers_hidden_ids_of_realistic_records(spark, sample_dir):
     blind = {
         name: rows.withColumn("property_id", F.lit(None).cast("bigint"))
