@@ -1,9 +1,9 @@
 """Exact medians of groups of any size.
 
 Spark's ``median`` gathers a whole group in one task's memory. Here groups are counted first, and
-only those proven small are gathered. A large group is counted in narrow bands of values, the band
-counts show which bands hold the middle ranks, and only the distinct values of those one or two
-bands are sorted. Both steps aggregate before they shuffle, so a large group is never moved.
+gathered only if all are proven small. Otherwise each group's distinct values are counted once.
+Their counts in narrow bands show which bands hold the middle ranks, and only the values of those
+one or two bands are sorted. Every step aggregates before it shuffles, so no large group is moved.
 """
 
 from collections.abc import Mapping, Sequence
@@ -44,59 +44,59 @@ def summarize(
     """``rows.groupBy(keys).agg(aggregates)`` followed by a column for each entry of ``medians``.
 
     A median skips nulls, averages the two middle values, and is null without values. ``rows`` is
-    read up to four times, so store it first if it is expensive to compute.
+    read twice.
     """
     totals = materialize(rows.groupBy(*keys).agg(*aggregates, F.count("*").alias("_rows")))
     measures = [as_column(value).cast("double").alias(name) for name, value in medians.items()]
-    values, names = rows.select(*keys, *measures), list(medians)
-
-    large = totals.where(F.col("_rows") > GATHER_LIMIT).select(*keys)
-    if large.isEmpty():
-        found = _gathered_medians(values, keys, names)
-    else:
-        large = broadcast_if_small(large)
-        few, many = (null_safe_join(values, large, keys, how) for how in ("left_anti", "left_semi"))
-        found = _gathered_medians(few, keys, names).unionByName(_banded_medians(many, keys, names))
+    all_small = totals.where(F.col("_rows") > GATHER_LIMIT).isEmpty()
+    find = _gathered_medians if all_small else _counted_medians
+    found = find(rows.select(*keys, *measures), keys, list(medians))
     return null_safe_join(totals.drop("_rows"), found, keys, "left")
 
 
-def _gathered_medians(values: DataFrame, keys: Sequence[str], names: list[str]) -> DataFrame:
-    # Spark sorts by the grouping key to gather; a leading hash spares it comparing texts.
-    gathered = values.groupBy(F.xxhash64(*keys), *keys).agg(
-        *[F.sort_array(F.collect_list(name)).alias(name) for name in names]
+def weighted_median(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each group's ``median`` of a value that a row holds ``count`` times, from two reads."""
+    number = F.col(value).cast("double")
+    banded = counts.where(number.isNotNull()).select(
+        *keys, value_band(number).alias("_band"), number.alias("_value"), "count"
     )
-    return gathered.select(*keys, *[middle_of(name).alias(name) for name in names])
-
-
-def _banded_medians(values: DataFrame, keys: Sequence[str], names: list[str]) -> DataFrame:
-    series = [*keys, "_measure"]
-    banded = (
-        values.select(*keys, F.posexplode(F.array(*names)).alias("_measure", "_value"))
-        .where(F.col("_value").isNotNull())
-        .withColumn("_band", value_band(F.col("_value")))
-    )
-    whole = Window.partitionBy(*series)
+    whole, total = Window.partitionBy(*keys), F.sum("count").alias("count")
     middle_bands = (
-        banded.groupBy(*series, "_band")
-        .count()
+        banded.groupBy(*keys, "_band")
+        .agg(total)
         .withColumn("_before", F.sum("count").over(whole.orderBy("_band")) - F.col("count"))
         .withColumn("_total", F.sum("count").over(whole))
         .where(_holds_a_middle_rank())
         .drop("count")
     )
-    in_band = Window.partitionBy(*series, "_band").orderBy("_value")
-    middle_values = (
-        null_safe_join(banded, broadcast_if_small(middle_bands), ["_band", *series])
+    in_band = Window.partitionBy(*keys, "_band").orderBy("_value")
+    return (
+        null_safe_join(banded, broadcast_if_small(middle_bands), ["_band", *keys])
         .groupBy(*middle_bands.columns, "_value")
-        .count()
+        .agg(total)
         .withColumn("_before", F.col("_before") + F.sum("count").over(in_band) - F.col("count"))
         .where(_holds_a_middle_rank())
+        .groupBy(*keys)
+        .agg(F.avg("_value").alias("median"))
+    )
+
+
+def _gathered_medians(values: DataFrame, keys: Sequence[str], names: list[str]) -> DataFrame:
+    # Spark sorts by the grouping key to gather; a leading hash spares it comparing texts.
+    gathered = values.groupBy(F.xxhash64(*keys), *keys).agg(
+        *[F.sort_array(F.collect_list(name)).alias(name) for name in names]
     )
-    averages = [
-        F.avg(F.when(F.col("_measure") == position, F.col("_value"))).alias(name)
+    return gathered.select(*keys, *[middle_of(name).alias(name) for name in names])
+
+
+def _counted_medians(values: DataFrame, keys: Sequence[str], names: list[str]) -> DataFrame:
+    measured = values.select(*keys, F.posexplode(F.array(*names)).alias("_measure", "_value"))
+    counts = materialize(measured.where("_value IS NOT NULL").groupBy(measured.columns).count())
+    by_measure = [
+        F.max(F.when(F.col("_measure") == position, F.col("median"))).alias(name)
         for position, name in enumerate(names)
     ]
-    return middle_values.groupBy(*keys).agg(*averages)
+    return weighted_median(counts, [*keys, "_measure"], "_value").groupBy(*keys).agg(*by_measure)
 
 
 def _holds_a_middle_rank() -> Column:
