@@ -7,8 +7,8 @@ a city with everything else there; instead each subject takes three steps:
 2. It lists the cubes of about that size which reach into that distance.
 3. A listed cube that is still crowded is replaced by those of its parts that are in reach.
 
-Only the candidates of the remaining cubes are measured. Cubes are three-dimensional, so the poles
-and the date line need no special case.
+Only the candidates of the remaining cubes are measured, and they are placed only in cubes of the
+sizes that are visited. Cubes are three-dimensional, so poles and date line need no special case.
 """
 
 import functools
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftally.functions.geo import cartesian_m, great_circle_m
-from rooftally.operators.joins import lookup, stack
+from rooftally.operators.joins import broadcast_if_small, stack
 from rooftally.operators.ranking import top_per_group
 from rooftally.session import materialize
 
@@ -53,8 +53,6 @@ class NeighbourSearch:
     def run(self, subjects: DataFrame, candidates: DataFrame) -> DataFrame:
         """The subject's id, the candidate's columns, ``distance_m`` and ``rank`` from 1."""
         contenders = materialize(self._contenders(candidates).withColumns(_position("_at")))
-        placed = self._in_every_level(contenders, "_at")
-        cubes = materialize(self._describe_cubes(placed))
         subjects = subjects.select(
             self.subject_id,
             self.subject_owner,
@@ -63,13 +61,12 @@ class NeighbourSearch:
             F.col("geo_long").alias("_long"),
             *[value.alias(name) for name, value in _position("_from").items()],
         )
-        visits = self._cubes_to_visit(self._with_reach(subjects, cubes), cubes)
+        visited = self._visit(self._with_reach(materialize(subjects), contenders), contenders)
 
         straight = _length([F.col(f"_from_{a}") - F.col(f"_at_{a}") for a in _AXES])
         distance = F.round(great_circle_m("_lat", "_long", "geo_lat", "geo_long")).cast("int")
         pairs = (
-            visits.join(placed.hint("merge"), [*_CUBE, self.same])
-            .where(straight <= F.col("_reach"))
+            visited.where(straight <= F.col("_reach"))
             .where(~F.col(self.subject_owner).eqNullSafe(F.col(self.candidate_owner)))
             .select(self.subject_id, *candidates.columns, distance.alias("distance_m"))
         )
@@ -100,10 +97,11 @@ class NeighbourSearch:
         best = top_per_group(candidates, owner, self.tie_order, self.count, "_rank")
         return top_per_group(best, position, self.tie_order, 2 * self.count, "_rank").drop("_rank")
 
-    def _in_every_level(self, rows: DataFrame, prefix: str) -> DataFrame:
-        levels = F.explode(F.lit(list(range(self._deepest_level + 1))))
+    def _placed(self, rows: DataFrame, prefix: str, levels: Sequence[int]) -> DataFrame:
+        """Each row once for each level, with its cube there."""
         cube = {f"_cube_{a}": F.floor(F.col(f"{prefix}_{a}") / self._side()) for a in _AXES}
-        return rows.withColumn("_level", levels).withColumns(cube)
+        each_level = F.explode(F.lit(list(levels)).cast("array<int>"))
+        return rows.withColumn("_level", each_level).withColumns(cube)
 
     def _describe_cubes(self, placed: DataFrame) -> DataFrame:
         """Each cube's size, the box around its candidates, and whether it can satisfy a subject.
@@ -125,39 +123,47 @@ class NeighbourSearch:
             *[F.max(f"_at_{a}").alias(f"_high_{a}") for a in _AXES],
         )
 
-    def _with_reach(self, subjects: DataFrame, cubes: DataFrame) -> DataFrame:
-        """Add ``_reach``: a straight distance within which all of the subject's results lie."""
+    def _with_reach(self, subjects: DataFrame, candidates: DataFrame) -> DataFrame:
+        """Add ``_reach``: a straight distance within which all of the subject's results lie.
+
+        Any cube with enough candidates is a proof. Only the wider levels are tried here; where
+        candidates lie denser still, the search of crowded cubes shortens the reach.
+        """
+        levels = range(self._deepest_level // 2 + 1)
+        cubes = self._describe_cubes(self._placed(candidates, "_at", levels)).where("_enough")
         proven = (
-            self._in_every_level(subjects, "_from")
-            .join(cubes.where("_enough").hint("merge"), [*_CUBE, self.same])
+            self._placed(subjects, "_from", levels)
+            .join(broadcast_if_small(cubes), [*_CUBE, self.same])
             .groupBy(self.subject_id)
             .agg(F.min(_to_far_corner() + _TIE_MARGIN_M).alias("_reach"))
         )
         reach = F.least("_reach", F.lit(self._widest_reach))
-        return subjects.join(proven, self.subject_id, "left").withColumn("_reach", reach)
+        subjects = subjects.join(proven, self.subject_id, "left")
+        return materialize(subjects.withColumn("_reach", reach))
 
-    def _cubes_to_visit(self, subjects: DataFrame, cubes: DataFrame) -> DataFrame:
-        """One row per subject and cube whose candidates it has to measure."""
+    def _visit(self, subjects: DataFrame, candidates: DataFrame) -> DataFrame:
+        """Each subject with the candidates of all the cubes that it has to measure."""
         fitting_level = F.floor(F.log2(2 * self._widest_reach / F.col("_reach")) - 0.5).cast("int")
         wanted = subjects.withColumn("_level", F.least(fitting_level, F.lit(self._deepest_level)))
+        levels = _levels(wanted)
         for axis in _AXES:
             centre, reach = F.col(f"_from_{axis}"), F.col("_reach")
             first, last = (F.floor(end / self._side()) for end in (centre - reach, centre + reach))
             wanted = wanted.withColumn(f"_cube_{axis}", F.explode(F.sequence(first, last)))
 
         crowded = (F.col("_size") > self.crowd) & (F.col("_level") < self._deepest_level)
-        visits = []
-        while True:
-            found = lookup(wanted, cubes.hint("merge"), [*_CUBE, self.same], "inner")
+        cube, visits = [*_CUBE, self.same], []
+        while levels or not visits:
+            placed = self._placed(candidates, "_at", levels)
+            found = wanted.join(broadcast_if_small(self._describe_cubes(placed)), cube)
             if visits:
                 found = self._with_closer_reach(found)
             found = found.where(_to_near_corner() <= F.col("_reach"))
             found = materialize(found.select(*subjects.columns, *_CUBE, "_size"))
-            visits.append(found.where(~crowded))
-            wanted = found.where(crowded).drop("_size")
-            if wanted.isEmpty():
-                return stack(visits)
-            wanted = _parts(wanted)
+            visits.append(found.where(~crowded).join(placed, cube))
+            wanted = _parts(found.where(crowded).drop("_size"))
+            levels = _levels(wanted)
+        return stack(visits)
 
     def _with_closer_reach(self, found: DataFrame) -> DataFrame:
         """Shorten the reach where a part of a crowded cube satisfies the subject by itself."""
@@ -170,6 +176,10 @@ def _position(prefix: str) -> dict[str, Column]:
     return dict(zip((f"{prefix}_{a}" for a in _AXES), cartesian_m("geo_lat", "geo_long")))
 
 
+def _levels(rows: DataFrame) -> list[int]:
+    return sorted(level for (level,) in rows.select("_level").distinct().collect())
+
+
 def _parts(rows: DataFrame) -> DataFrame:
     """Each row once for each of the eight cubes that make up its cube."""
     for axis in _AXES:

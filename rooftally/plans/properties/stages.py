@@ -10,7 +10,7 @@ from rooftally.functions.parsing import LOCATION_CODES
 from rooftally.functions.text import repair_code
 from rooftally.operators.filters import where_like, where_present
 from rooftally.operators.joins import lookup, null_safe_join, outer_join, stack_tables
-from rooftally.session import materialize
+from rooftally.session import materialize, run_side_by_side
 
 _ADDRESS = ["county_fips_code", "street_address", "city", "state", "zip"]
 
@@ -32,7 +32,8 @@ def match_stages(listings: DataFrame, pendings: DataFrame, both_only: bool = Fal
     if both_only:
         pairs = null_safe_join(listed, pending, keys)
     else:
-        pairs = outer_join(listed, pending, keys, "full")
+        sides = run_side_by_side(listed.sparkSession, materialize, [listed, pending])
+        pairs = outer_join(*sides, keys, "full")
     terms = ["listing_price", "pending_price", "days_in_contract"]
     return pairs.select("date", "property_id", "listing_id", "pending_id", *_ADDRESS, *terms)
 
@@ -46,7 +47,9 @@ def attach_sales(rows: DataFrame, solds: DataFrame, sold_only: bool = False) ->
     sales = where_present(solds, "property_id").select("property_id", "sold_date", "sold_price")
     if sold_only:
         return lookup(rows, sales, ["property_id"], "inner")
-    return outer_join(materialize(rows), sales, ["property_id"], "left")
+    rows = materialize(rows)
+    wanted = lookup(sales, rows.select("property_id").distinct(), ["property_id"], "left_semi")
+    return outer_join(rows, materialize(wanted), ["property_id"], "left")
 
 
 def search_addresses(tables: Mapping[str, DataFrame], text: str) -> DataFrame:
