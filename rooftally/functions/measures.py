@@ -9,6 +9,9 @@ from rooftally.functions.text import as_column
 LOWEST_RATIO = 0.5
 HIGHEST_RATIO = 2.0
 
+# The supplier writes these, or 0, for an asking price that it does not know.
+LOW_PLACEHOLDER, HIGH_PLACEHOLDER = 1, 9_999_999_999
+
 
 def sale_to_list_ratio(sold: Column | str, listed: Column | str) -> Column:
     """1 plus the premium paid over the list price; null without both prices or with a list of 0."""
@@ -34,6 +37,12 @@ def positive(value: Column | str) -> Column:
     return F.when(as_column(value) > 0, as_column(value))
 
 
+def real_price(price: Column | str) -> Column:
+    """The asking price if it lies strictly between the placeholders, else null."""
+    price = as_column(price)
+    return F.when((price > LOW_PLACEHOLDER) & (price < HIGH_PLACEHOLDER), price)
+
+
 def clamp(value: Column, low: float, high: float) -> Column:
     """The value, moved to the nearer bound if it lies outside them; null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)

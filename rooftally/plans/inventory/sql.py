@@ -38,7 +38,7 @@ MARKET_INVENTORY = f"""
 MARKET_CONTRACTS = f"""
     SELECT date, market_name, count(*) AS pending_count,
            count(*) FILTER (days_in_contract BETWEEN 0 AND 6) AS new_count,
-           median(price::DOUBLE) FILTER (price > 0) AS median_price,
+           median(price::DOUBLE) FILTER (price > 1 AND price < 9999999999) AS median_price,
            median(days_on_market::DOUBLE) FILTER (days_on_market >= 0) AS median_days_on_market,
            count(*) / any_value(listed) AS pendings_per_listing
     FROM {in_metros("pendings")}

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftally.functions.dates import WEEK_DAYS, month_label
-from rooftally.functions.measures import positive
+from rooftally.functions.measures import positive, real_price
 from rooftally.operators.calendars import on_snapshot_dates, snapshot_dates
 from rooftally.operators.filters import of_type, where_present
 from rooftally.operators.joins import stack, stack_tables
@@ -113,7 +113,7 @@ def market_contracts(pendings: DataFrame, listings: DataFrame, zip_map: DataFram
         keys,
         [F.count("*").alias("pending_count"), F.count_if(is_new).alias("new_count")],
         {
-            "median_price": positive("price"),
+            "median_price": real_price("price"),
             "median_days_on_market": F.when(F.col("days_on_market") >= 0, F.col("days_on_market")),
         },
     )

@@ -10,7 +10,6 @@ from rooftally.plans.sales.timing import first_reports
 from rooftally.session import materialize
 
 # A forecast looks at a state's latest snapshots and ignores those far below their median.
-_RECENT_SNAPSHOTS = 7
 _HALF_LOADED_BELOW = 0.7
 
 # Weights of older snapshots in a state's level fall by this factor per week.
@@ -20,18 +19,21 @@ _WEEKLY_DECAY = 0.3
 _MATURE_FROM, _MATURE_THROUGH = 182, 546
 
 
-def forecast_inventory(listings: DataFrame, train_through: Day, weeks_ahead: int = 4) -> DataFrame:
+def forecast_inventory(
+    listings: DataFrame, train_through: Day, weeks_ahead: int = 4, look_back: int = 7
+) -> DataFrame:
     """Each state's forecast and actual listings for the weeks after ``train_through``.
 
     The forecast is the state's recent level, leaving out half-loaded snapshots, carried forward
     at the median weekly growth of all states together. The median passes over one-off drops such
-    as year-end expiries, and pooling keeps the noise of small states out of the trend.
+    as year-end expiries, and pooling keeps the noise of small states out of the trend. Level and
+    growth come from the last ``look_back`` snapshots up to ``train_through``.
     """
     origin = day_literal(train_through)
     counts = materialize(
         where_present(listings, "state").groupBy(F.upper("state").alias("state"), "date").count()
     )
-    sound = materialize(_sound_recent_counts(counts.where(F.col("date") <= origin)))
+    sound = materialize(_sound_recent_counts(counts.where(F.col("date") <= origin), look_back))
     growth = F.coalesce(_weekly_growth(sound).scalar(), F.lit(1.0))
 
     weeks_old = F.datediff(origin, "date") / WEEK_DAYS
@@ -90,9 +92,9 @@ def nowcast_sales(solds: DataFrame) -> DataFrame:
     )
 
 
-def _sound_recent_counts(counts: DataFrame) -> DataFrame:
+def _sound_recent_counts(counts: DataFrame, look_back: int) -> DataFrame:
     """Each state's counts on the latest dates, zeros included, without half-loaded snapshots."""
-    latest = F.slice(F.sort_array(F.collect_set("date"), asc=False), 1, _RECENT_SNAPSHOTS)
+    latest = F.slice(F.sort_array(F.collect_set("date"), asc=False), 1, look_back)
     grid = (
         counts.select("state")
         .distinct()

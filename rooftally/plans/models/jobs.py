@@ -49,11 +49,19 @@ def zip_market_segments(
 
 
 def inventory_forecast(
-    spark: SparkSession, data_dir: str, *, train_through: Day = "2026-01-30", weeks_ahead: int = 4
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    train_through: Day = "2026-01-30",
+    weeks_ahead: int = 4,
+    look_back: int = 7,
 ) -> DataFrame:
-    """Each state's forecast number of listings for the coming weeks, beside the actual number."""
+    """Each state's forecast number of listings for the coming weeks, beside the actual number.
+
+    It rests on the last ``look_back`` snapshots up to ``train_through``.
+    """
     listings = read_table(spark, data_dir, "listings")
-    return forecasts.forecast_inventory(listings, train_through, weeks_ahead)
+    return forecasts.forecast_inventory(listings, train_through, weeks_ahead, look_back)
 
 
 def sales_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,8 +55,8 @@ MISSING_PARCEL_COUNTS = f"""
 
 SIMULTANEOUS_LISTINGS = """
     SELECT date, property_id, count(*) AS listing_count,
-           min(price) FILTER (price > 0) AS lowest_price,
-           max(price) FILTER (price > 0) AS highest_price
+           min(price) FILTER (price > 1 AND price < 9999999999) AS lowest_price,
+           max(price) FILTER (price > 1 AND price < 9999999999) AS highest_price
     FROM listings WHERE property_id IS NOT NULL GROUP BY 1, 2 HAVING count(*) > 1
 """
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftally.functions.measures import positive
+from rooftally.functions.measures import real_price
 from rooftally.functions.text import repair_code
 from rooftally.operators.filters import where_blank, where_present
 from rooftally.operators.joins import stack_tables
@@ -55,8 +55,8 @@ def simultaneous_listings(listings: DataFrame) -> DataFrame:
         .groupBy("date", "property_id")
         .agg(
             F.count("*").alias("listing_count"),
-            F.min(positive("price")).alias("lowest_price"),
-            F.max(positive("price")).alias("highest_price"),
+            F.min(real_price("price")).alias("lowest_price"),
+            F.max(real_price("price")).alias("highest_price"),
         )
         .where(F.col("listing_count") > 1)
     )
