@@ -24,8 +24,8 @@ from rooftally.plans.quality import jobs as quality
 from rooftally.plans.repairs import jobs as repairs
 from rooftally.plans.sales import jobs as sales
 from rooftally.plans.withdrawals import jobs as withdrawals
-from rooftally.session import build_session
-from rooftally.sources.exports import write_csv
+from rooftally.session import build_session, materialize
+from rooftally.sources.exports import write_csv, write_csv_file
 from rooftally.streaming import jobs as streams
 from rooftally.streaming.runner import Pace
 
@@ -67,8 +67,13 @@ def build_parser() -> argparse.ArgumentParser:
         for option in options:
             _add_option(command, option)
         if typing.get_type_hints(job)["return"] is DataFrame:
-            command.add_argument("--save", metavar="DIR", help="write the result to a new folder")
-            command.add_argument("--save-as", choices=["csv", "parquet"], default="csv")
+            command.add_argument("--save", metavar="PATH", help="write the whole result there")
+            command.add_argument(
+                "--save-as",
+                choices=["csv", "csv-file", "parquet"],
+                default="csv",
+                help="a new folder of parts, or for a summary one CSV file",
+            )
     return parser
 
 
@@ -89,12 +94,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
-    elif not isinstance(result, DataFrame):
-        print(*(result if isinstance(result, list) else [result]), sep="\n")
     elif not save:
         result.show(50, truncate=40)
     elif save_as == "csv":
         write_csv(result, save)
+    elif save_as == "csv-file":
+        write_csv_file(materialize(result), save)
     else:
         result.write.parquet(save)
 

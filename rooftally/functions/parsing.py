@@ -4,18 +4,27 @@ Surrounding white space is ignored. Whatever does not have the expected form bec
 bad field never stops a load and is never guessed at.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, IntegralType, StructField
 
-from rooftally.functions.text import SPACE_PATTERN, as_column, empty_to_null, repair_code
+from rooftally.functions.text import (
+    SPACE_PATTERN,
+    as_column,
+    clean_text,
+    empty_to_null,
+    repair_code,
+)
 
 LOCATION_CODES = ("zip", "county_fips_code")
 
-_YEAR = "(?!0000)[0-9]{4}"
-_ISO_DAY = _YEAR + "-[0-9]{2}-[0-9]{2}"
-_US_DAY = "[0-9]{2}/[0-9]{2}/" + _YEAR
-_TIME_OF_DAY = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+# The other ways in which the supplier writes a day, as Spark patterns.
+SUPPLIER_DATE_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss", "MM/dd/yyyy")
+
+_ISO_DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _DECIMAL = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
@@ -26,16 +35,24 @@ def _matching(text: Column | str, form: str, ignored_ending: str = "") -> Column
     return empty_to_null(F.regexp_extract(text, whole, 1))
 
 
-def parse_date(text: Column | str) -> Column:
-    """A real ``YYYY-MM-DD`` day."""
-    return _matching(text, _ISO_DAY).try_cast("date")
+def parse_date(text: Column | str, formats: Sequence[str] = ()) -> Column:
+    """A real day, written as ``YYYY-MM-DD`` or by one of some further Spark date patterns."""
+    plain = _matching(text, _ISO_DAY).try_cast("date")
+    return F.coalesce(plain, *[_day_in_format(clean_text(text), pattern) for pattern in formats])
+
+
+def _day_in_format(text: Column, pattern: str) -> Column:
+    """Spark's parser alone would ignore the case of quoted letters, and allow any year."""
+    day = F.try_to_date(text, pattern)
+    exact = F.year(day).between(1, 9999)
+    for letters in re.findall("'(.*?)'", pattern):
+        exact &= text.contains(letters)
+    return F.when(exact, day)
 
 
 def parse_supplier_date(text: Column | str) -> Column:
     """A day as ``YYYY-MM-DD``, the same with a valid time of day, or ``MM/DD/YYYY``."""
-    iso = _matching(text, _ISO_DAY, f"[ T]{_TIME_OF_DAY}")
-    american = F.regexp_replace(_matching(text, _US_DAY), "(..)/(..)/(....)", "$3-$1-$2")
-    return F.coalesce(iso, american).try_cast("date")
+    return parse_date(text, SUPPLIER_DATE_FORMATS)
 
 
 def snapshot_day(text: Column | str) -> Column:
@@ -44,12 +61,12 @@ def snapshot_day(text: Column | str) -> Column:
 
 
 def parse_integer(text: Column | str, data_type: DataType | str = "bigint") -> Column:
-    """A whole number such as ``-7`` or ``3.0`` that fits the type.
+    """A whole number such as ``-7``, ``3.`` or ``3.0`` that fits the type.
 
     It never passes through a double, so 64-bit ids stay exact, and ids that were already damaged
     that way (``6.25e+17``) are refused.
     """
-    return _matching(text, "[+-]?[0-9]++", r"\.0++").try_cast(data_type)
+    return _matching(text, "[+-]?[0-9]++", r"\.0*+").try_cast(data_type)
 
 
 def parse_double(text: Column | str) -> Column:
@@ -58,10 +75,12 @@ def parse_double(text: Column | str) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
-def parse_field(text: Column | str, declared: StructField) -> Column:
+def parse_field(
+    text: Column | str, declared: StructField, date_formats: Sequence[str] = ()
+) -> Column:
     """A delivered field as its column stores it; free text stays verbatim."""
     if isinstance(declared.dataType, DateType):
-        return parse_date(text)
+        return parse_date(text, date_formats)
     if isinstance(declared.dataType, IntegralType):
         return parse_integer(text, declared.dataType)
     if isinstance(declared.dataType, DoubleType):

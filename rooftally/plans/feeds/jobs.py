@@ -8,14 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.operators.filters import where_present
-from rooftally.operators.joins import stack_tables
+from rooftally.operators.joins import broadcast_if_small, stack_tables
 from rooftally.operators.ranking import number_in_group
 from rooftally.plans.feeds import audits
 from rooftally.schemas import FACT_TABLES, SCHEMAS, TableSpec, choose_table
+from rooftally.scratch import Scratch
 from rooftally.session import materialize, run_side_by_side
 from rooftally.sources import csv_lines
 from rooftally.sources.exports import export_report, output_folder, write_reports
-from rooftally.sources.feeds import scan_text, split_rejects, with_reject_reason
+from rooftally.sources.feeds import (
+    Paths,
+    read_feed,
+    scan_text,
+    split_rejects,
+    whole_records,
+    with_reject_reason,
+)
 from rooftally.sources.store import read_table, read_tables
 from rooftally.sources.tables import Table
 
@@ -28,17 +36,18 @@ def receive_delivery(spark: SparkSession, store_dir: str, *, table: str, path: s
     spec = choose_table(table, FACT_TABLES)
 
     def waiting(name: str) -> Table:
-        return Table.create(spark, f"{store_dir}/{name}", SCHEMAS[name])
+        return Table.create(spark, store_dir, name, SCHEMAS[name])
 
-    lines = csv_lines.join_broken_records(csv_lines.number_lines(scan_text(spark.read, path)))
-    waiting(f"{table}_csv_lines").replace(lines.withColumn("file_name", F.col("file.path")))
+    with Scratch(spark) as scratch:
+        lines = whole_records(scan_text(spark.read, path), spec, scratch.store)
+        waiting(f"{table}_csv_lines").overwrite(lines.withColumn("file_name", F.col("file.path")))
 
     _, records = _named_records(spark, store_dir, spec)
     readable, _ = split_rejects(records)
     numbered = number_in_group(readable, [], ["file_name", "line_no"], "feed_seq")
     supplier_names = dict(zip(spec.delivered_columns, spec.supplier_header))
     feeds = {name: waiting(f"{name}_feed") for name in FACT_TABLES}
-    feeds[table].replace(numbered.withColumnsRenamed(supplier_names))
+    feeds[table].overwrite(numbered.withColumnsRenamed(supplier_names))
     return csv_header_check(spark, store_dir, table=table)
 
 
@@ -70,6 +79,26 @@ def read_weekly_csv(
     return readable.drop("reason", "line_text")
 
 
+def salvage_damaged_csv(
+    spark: SparkSession, output_dir: str, *, table: str, files: Paths
+) -> DataFrame:
+    """Recover every intact record from CSV files in which some lines are cut off or misquoted.
+
+    Returns each record with its fields as delivered, and each ``damaged`` line without any. The
+    damaged lines are exported with their text and reason, beside the counts for each file.
+    """
+    spec = choose_table(table, FACT_TABLES)
+    records = read_feed(spark, files, spec).withColumn("damaged", F.isnotnull("reason"))
+    counts = records.groupBy("file_name").agg(
+        F.count("*").alias("records_read"),
+        F.count_if(~F.col("damaged")).alias("records_kept"),
+        F.count_if("damaged").alias("records_rejected"),
+    )
+    damaged = records.where("damaged").select("file_name", "line_no", "line_text", "reason")
+    write_reports(spark, output_dir, {"damaged_lines": damaged, "records_per_file": counts})
+    return records.select("file_name", "line_no", "damaged", "feed_seq", *spec.delivered_columns)
+
+
 def ingest_rejects(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
@@ -140,5 +169,7 @@ def _named_records(
 ) -> tuple[DataFrame, DataFrame]:
     """The waiting files' checked headers, and their records bound to those headers."""
     headers = materialize(_headers(spark, data_dir, spec))
-    records = csv_lines.bind_fields(_lines(spark, data_dir, spec), headers, spec.delivered_columns)
+    layouts = broadcast_if_small(headers.select("file", *csv_lines.LAYOUT))
+    lines = _lines(spark, data_dir, spec).join(layouts, "file")
+    records = csv_lines.bind_fields(lines, spec.delivered_columns)
     return headers, records.withColumnRenamed("file", "file_name")

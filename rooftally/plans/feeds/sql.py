@@ -3,7 +3,7 @@
 from rooftally.plans.sql_fragments import day, double, integer, month, parsed_feed, trimmed
 from rooftally.schemas import LISTINGS, PENDINGS
 
-_FIELD = '("([^"]|"")*"|[^",]*)'
+_FIELD = '("([^"]|"")*"|[^",][^,]*|)'
 
 _FILES = f"""
     lines AS (

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rooftally.functions.text import blank_to_null, clean_text, contains_like, is_blank, repair_code
 from rooftally.operators.filters import where_present
 from rooftally.operators.joins import lookup, stack_tables
-from rooftally.operators.markets import attach_metro
+from rooftally.operators.markets import attach_metro, market_name
 
 _ANCHOR_LENGTH = 3
 
@@ -53,7 +53,7 @@ def rule_matches(zip_map: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def sales_per_market(solds: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    """The sales of each market under two editions of the map; a blank display name is none."""
+    """The sales of each market under two editions of the map."""
     by_zip = solds.groupBy("zip").count()
     editions = {"sales_before": before, "sales_after": after}
     under_each = {name: attach_metro(by_zip, zip_map) for name, zip_map in editions.items()}
@@ -62,8 +62,7 @@ def sales_per_market(solds: DataFrame, before: DataFrame, after: DataFrame) -> D
         F.sum(F.when(F.col("edition") == name, F.col("count")).otherwise(0)).alias(name)
         for name in editions
     ]
-    market = F.coalesce(blank_to_null("display_name"), "metro")
-    return placed.groupBy(market.alias("market_name")).agg(*sums)
+    return placed.groupBy(market_name().alias("market_name")).agg(*sums)
 
 
 def _usable(rules: DataFrame) -> DataFrame:

@@ -1,18 +1,20 @@
 """Jobs that change or check the stored ZIP-to-metro map.
 
 A map file has the columns ``market_area`` (or ``metro``) and ``zipcode``. A rule file has
-``MSA name`` and ``display name``; later lines override earlier ones.
+``MSA name`` and ``display name``; its other columns are ignored, and later lines override earlier
+ones.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.operators.ranking import number_in_group
-from rooftally.plans.markets import editions
+from rooftally.plans.markets import editions, weekly_report
 from rooftally.schemas import DISPLAY_RULES, ZIP_TO_METRO, TableSpec
 from rooftally.session import materialize
+from rooftally.sources.exports import publish_report
 from rooftally.sources.feeds import RefusedFileError, read_feed, split_rejects
-from rooftally.sources.store import read_table, read_tables, write_table
+from rooftally.sources.store import open_table, read_facts, read_table, write_table
 
 
 def import_zip_map(spark: SparkSession, store_dir: str, *, map_file: str) -> DataFrame:
@@ -26,7 +28,8 @@ def update_metro_display(spark: SparkSession, store_dir: str, *, rules_file: str
 
     The column is added if the stored map lacks it.
     """
-    zip_map = read_table(spark, store_dir, ZIP_TO_METRO.name)
+    table = open_table(spark, store_dir, ZIP_TO_METRO.name)
+    zip_map = table.add_column_if_missing(ZIP_TO_METRO.schema["display_name"]).read()
     return _store(editions.apply_display_names(zip_map, _read_rules(spark, rules_file)), store_dir)
 
 
@@ -34,7 +37,8 @@ def market_map_refresh(
     spark: SparkSession, store_dir: str, *, map_file: str, rules_file: str
 ) -> DataFrame:
     """Switch to a new map and its display names at once; returns sales per market under both."""
-    solds, old_map = read_tables(spark, store_dir, "solds", ZIP_TO_METRO.name)
+    solds = read_table(spark, store_dir, "solds")
+    old_map = materialize(open_table(spark, store_dir, ZIP_TO_METRO.name).read())
     unnamed = editions.clean_map(_read_intact(spark, map_file, ZIP_TO_METRO))
     named = editions.apply_display_names(unnamed, _read_rules(spark, rules_file))
     return editions.sales_per_market(solds, old_map, _store(named, store_dir))
@@ -55,9 +59,29 @@ def display_rule_matches(
     return editions.rule_matches(read_table(spark, data_dir, ZIP_TO_METRO.name), rules)
 
 
+def weekly_market_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rules_file: str | None = None,
+    single_family: bool = True,
+    report_file: str | None = None,
+) -> DataFrame:
+    """Publish listings, contracts, closings and withdrawals per week and named market as one file.
+
+    A rule file names the markets for this report only; the stored map stays as it is.
+    """
+    zip_map = read_table(spark, data_dir, ZIP_TO_METRO.name)
+    if rules_file:
+        zip_map = materialize(editions.apply_display_names(zip_map, _read_rules(spark, rules_file)))
+    facts = read_facts(spark, data_dir)
+    report = weekly_report.market_weeks(**facts, zip_map=zip_map, single_family=single_family)
+    return publish_report(report, report_file, weekly_report.KEYS)
+
+
 def _read_intact(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """A file's records. An unreadable line refuses the file, as skipping it would move a market."""
-    records, unreadable = split_rejects(materialize(read_feed(spark, path, spec)))
+    records, unreadable = split_rejects(read_feed(spark, path, spec, materialize))
     fault = unreadable.first()
     if fault:
         raise RefusedFileError(f"{fault.file_name}, line {fault.line_no}: {fault.reason}")

@@ -5,35 +5,62 @@ that they read repairs it in place.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rooftally.plans.repairs import backfills, rewrites
-from rooftally.schemas import FACT_TABLES, SOLDS, TableSpec
+from rooftally.operators.joins import stack_tables
+from rooftally.plans.repairs import backfills, gaps, rewrites
+from rooftally.schemas import FACT_TABLES, SNAPSHOT_TABLES, SOLDS, TableSpec
 from rooftally.session import materialize, run_side_by_side
 from rooftally.sources.exports import output_folder
-from rooftally.sources.store import is_stored, read_as_stored, read_facts, read_table, write_table
+from rooftally.sources.store import read_as_stored, read_facts, read_table, write_table
+from rooftally.sources.tables import Table
 
 
 def repair_location_codes(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Rewrite the fact tables with repaired ZIP and county codes; returns what changed."""
-    store_dir = output_folder(spark, output_dir)
+    store_dir = _target_store(spark, output_dir)
     damaged = {name: read_as_stored(spark, data_dir, name) for name in FACT_TABLES}
+    changes = materialize(rewrites.code_changes(damaged))
 
     def repair(spec: TableSpec) -> None:
         repaired = rewrites.repair_location_codes(damaged[spec.name])
-        write_table(repaired, store_dir, spec, rebalance=not is_stored(spark, data_dir, spec.name))
+        by_week_already = Table.exists(spark, data_dir, spec.name)
+        write_table(repaired, store_dir, spec, rebalance=not by_week_already)
 
     run_side_by_side(spark, repair, FACT_TABLES.values())
-    return rewrites.code_changes(damaged)
+    return changes
+
+
+def restore_missing_snapshots(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, max_missing_weeks: int = 2
+) -> DataFrame:
+    """Rewrite listings and pendings with the rows that skip a week or two carried across the gap.
+
+    Missing and half-loaded weeks would otherwise pass for withdrawals. Returns the main columns of
+    both repaired tables; ``restored_from`` is the date of the row that a restored one copies.
+    """
+    store_dir = _target_store(spark, output_dir)
+
+    def restore(spec: TableSpec) -> DataFrame:
+        rows = read_as_stored(spark, data_dir, spec.name)
+        rows = gaps.restore_gaps(rows, spec.row_id, max_missing_weeks)
+        table = write_table(rows, store_dir, spec)
+        shown = ["property_id", "state", "price", "load_date", "restored_from"]
+        return table.read().select("date", F.col(spec.row_id).alias("row_id"), *shown)
+
+    restored = run_side_by_side(spark, restore, SNAPSHOT_TABLES.values())
+    return stack_tables(dict(zip(SNAPSHOT_TABLES, restored)))
 
 
 def solds_deduplicate(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Rewrite solds with one row per sale; returns the kept reports and how many each replaced."""
+    store_dir = _target_store(spark, output_dir)
     sales = materialize(rewrites.one_row_per_sale(read_table(spark, data_dir, "solds")))
-    write_table(sales.select(SOLDS.columns), output_folder(spark, output_dir), SOLDS)
+    write_table(sales.select(SOLDS.columns), store_dir, SOLDS)
     kept = ["property_id", "sold_date", "date", "load_date", "sold_price"]
     return sales.select(*kept, "first_reported", "report_count")
 
@@ -53,3 +80,12 @@ def backfill_sale_milestones(
 def recover_property_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Property ids for the listings and contracts that came without one, found by address."""
     return backfills.recover_property_ids(read_facts(spark, data_dir))
+
+
+def _target_store(spark: SparkSession, output_dir: str | None) -> str:
+    """The store to write. An earlier repair in place that died is finished before any reading."""
+    store_dir = output_folder(spark, output_dir)
+    for name in FACT_TABLES:
+        if Table.exists(spark, store_dir, name):
+            Table.open(spark, store_dir, name).recovered()
+    return store_dir

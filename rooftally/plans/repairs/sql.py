@@ -76,3 +76,21 @@ RECOVERED_PROPERTY_IDS = f"""
            if(count(property_id) = 1, min(property_id), NULL) AS recovered_property_id
     FROM gaps LEFT JOIN known USING (zip, address) GROUP BY 1, 2, 3
 """
+
+RESTORED_SNAPSHOTS = """
+    WITH given AS (
+        SELECT 'listings' AS table_name, date, listing_id AS row_id, property_id, state, price,
+               load_date
+        FROM listings
+        UNION ALL
+        SELECT 'pendings', date, pending_id, property_id, state, price, load_date FROM pendings
+    ),
+    gaps AS (
+        SELECT *, lead(date) OVER (PARTITION BY table_name, row_id ORDER BY date) - date AS days
+        FROM given
+    )
+    SELECT *, NULL::DATE AS restored_from FROM given
+    UNION ALL
+    SELECT table_name, date + later, row_id, property_id, state, price, NULL, date
+    FROM gaps JOIN (VALUES (14, 7), (21, 7), (21, 14)) filled(days, later) USING (days)
+"""

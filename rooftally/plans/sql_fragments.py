@@ -30,7 +30,7 @@ def day(text: str) -> str:
 
 def integer(text: str, sql_type: str = "BIGINT") -> str:
     """The text as a whole number that fits the type, else null."""
-    return rf"try_cast(regexp_extract({trimmed(text)}, '^([+-]?\d+)(\.0+)?$', 1) AS {sql_type})"
+    return rf"try_cast(regexp_extract({trimmed(text)}, '^([+-]?\d+)(\.0*)?$', 1) AS {sql_type})"
 
 
 def double(text: str) -> str:

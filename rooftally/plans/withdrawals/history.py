@@ -25,14 +25,14 @@ def rates_by_week_and_state(
     listings: DataFrame, pendings: DataFrame, single_family: bool = True
 ) -> DataFrame:
     """Withdrawal rates per target week (``date``) and state as stored; null is a state."""
-    return rates(_weekly_counts(listings, pendings, "state", single_family), "date", "state")
+    return rates(weekly_counts(listings, pendings, "state", single_family), "date", "state")
 
 
 def rates_by_week_and_metro(
     listings: DataFrame, pendings: DataFrame, zip_map: DataFrame, single_family: bool = True
 ) -> DataFrame:
     """Withdrawal rates per target week and metro. Only counts per ZIP meet the map."""
-    by_zip = _weekly_counts(listings, pendings, "zip", single_family)
+    by_zip = weekly_counts(listings, pendings, "zip", single_family)
     return rates(attach_metro(by_zip, zip_map), "date", "metro")
 
 
@@ -77,7 +77,7 @@ def outcomes(listings: DataFrame, pendings: DataFrame, solds: DataFrame) -> Data
     )
 
 
-def _weekly_counts(
+def weekly_counts(
     listings: DataFrame, pendings: DataFrame, place: str, single_family: bool
 ) -> DataFrame:
     """Prior-week and withdrawn listings per target week and ``place``.

@@ -47,7 +47,8 @@ class TableSpec:
     """What a table holds and which headers its CSV files may have.
 
     ``required`` columns are never null and must be in every file. ``row_id`` identifies a row
-    within its week. ``aliases`` maps the supplier's header names to column names.
+    within its week. ``aliases`` maps the supplier's header names to column names. A file with any
+    other name in its header is refused, unless the table ``ignores_other_columns``.
     """
 
     name: str
@@ -55,6 +56,7 @@ class TableSpec:
     required: tuple[str, ...]
     row_id: str | None = None
     aliases: Mapping[str, str] = field(default_factory=dict)
+    ignores_other_columns: bool = False
 
     @property
     def schema(self) -> StructType:
@@ -133,6 +135,7 @@ DISPLAY_RULES = TableSpec(
     columns=["rule_no", "msa_name", "display_name"],
     required=("msa_name", "display_name"),
     aliases={"MSA name": "msa_name", "display name": "display_name"},
+    ignores_other_columns=True,
 )
 
 FACT_TABLES = {spec.name: spec for spec in (LISTINGS, PENDINGS, SOLDS)}

@@ -1,17 +1,28 @@
 """Intermediate tables that last only as long as the job step that needs them."""
 
 import itertools
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rooftally.session import fresh_folder
-from rooftally.sources.files import literal_path
+from rooftally.session import fresh_folder, shared_folder
+from rooftally.sources.files import Location, literal_path
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+class OwnFolder(Location):
+    """A new folder with a unique name: the only kind of path that the library itself removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+
+
 class Scratch:
     """A new folder within the shared folder, which is removed when the ``with`` block ends.
 
@@ -21,19 +32,18 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder = fresh_folder(spark, "scratch")
+        self._folder = OwnFolder(spark, f"{shared_folder(spark)}/rooftally", "scratch")
         self._numbers = itertools.count()
 
     def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *failure) -> None:
-        own_folder = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._folder)
-        own_folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(own_folder, True)
+        self._folder.remove()
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once, for use within the block."""
-        return self._write(rows, f"{self._folder}/{next(self._numbers)}")
+        return self._write(rows, f"{self._folder.path}/{next(self._numbers)}")
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` into a folder of their own, for use after the block."""

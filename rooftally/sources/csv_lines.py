@@ -2,12 +2,12 @@
 
 Spark's CSV reader binds every file to one header, and reads a file that may hold quoted line
 breaks in a single task. Deliveries have a header each, and one of them may be most of a week. So
-files are scanned as text in ordinary splits, the few records that span lines are put together by a
-join, and another join brings each record its own file's header.
+files are scanned as text in ordinary splits, one join brings each line its number and its file's
+header, and the few records that span lines are put together by another.
 
 Frames in this module have the columns ``file`` (any value that identifies it), ``line_no`` (1 is
-the header) and ``line_text``. Fields follow RFC 4180: a quoted field may hold commas, line breaks
-and doubled quotes, and backslashes are plain.
+the header) and ``line_text``. A field that starts with a quote may hold commas, line breaks and
+doubled quotes, and its closing quote must end it. Other quotes, and backslashes, are plain text.
 """
 
 from collections.abc import Sequence
@@ -19,68 +19,81 @@ from rooftally.functions.text import empty_to_null, text_array, translate_words
 from rooftally.operators.filters import computed_once
 from rooftally.operators.joins import broadcast_if_small
 from rooftally.schemas import TableSpec
-from rooftally.session import materialize
+
+BLOCK = ["file", "block_start"]
+LAYOUT = ["problem", "width", "places"]
 
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
-_FIELD = f'(?:"{_QUOTED_TEXT}"|[^",]*+)'
+_FIELD = f'(?:"{_QUOTED_TEXT}"|(?!")[^,]*+)'
 _WHOLE_RECORD = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 _LEAVES_QUOTE_OPEN = rf'^(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
-_CLOSES_OPEN_QUOTE = rf'^{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?\z'
-
-# Quotes further apart than this are two strays: both their lines are rejected, and the records
-# between them are read as usual instead of vanishing into one enormous field.
-_MOST_LINE_BREAKS = 100_000
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
-    """Add ``line_no`` to a text scan that has ``file``, ``block_start`` and ``line_text``.
+def describe_lines(scanned: DataFrame) -> DataFrame:
+    """Add to an unshuffled text scan each line's ``place`` and what it could mean to a record.
 
-    ``odd`` flags a line with an odd number of quotes, and ``odd_before`` counts such lines in the
-    file's earlier blocks. The scan must not have been shuffled. It is stored first, because places
-    within a partition are only stable as long as the files are not split anew.
+    If a line starts a record, it may leave a quote open after ``opens`` separators. If it starts
+    inside a quote, it either ``stops`` the record or leaves a quote open again. It ``adds`` some
+    separators in both cases, unless it cannot be read that way at all.
     """
-    quotes = F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit('"')))
-    lines = materialize(
-        scanned.withColumns({"place": F.monotonically_increasing_id(), "odd": quotes % 2 == 1})
+    text = F.col("line_text")
+    quoted, resumed = text.contains('"'), F.concat(F.lit('"'), text)
+    stays_open, finished = resumed.rlike(_LEAVES_QUOTE_OPEN), without_carriage_return(resumed)
+    adds = (
+        F.when(~quoted, 0)
+        .when(stays_open, _separators(F.concat(resumed, F.lit('"'))))
+        .when(finished.rlike(_WHOLE_RECORD), _separators(finished))
+    )
+    opens = F.when(quoted & text.rlike(_LEAVES_QUOTE_OPEN), _separators(F.concat(text, F.lit('"'))))
+    place = F.monotonically_increasing_id()
+    return scanned.withColumns(
+        {"place": place, "opens": opens, "stops": quoted & ~stays_open, "adds": adds}
     )
-    block = ["file", "block_start"]
+
+
+def describe_blocks(lines: DataFrame) -> DataFrame:
+    """For each block of ``describe_lines``, its file's ``header`` and what lies before it.
+
+    A line's number is its ``place`` plus the block's ``line_shift``.
+    """
     so_far = Window.partitionBy("file").orderBy("block_start")
-    offsets = lines.groupBy(*block).agg(
+    stops, separators = F.count_if("stops"), F.sum(F.coalesce("adds", F.lit(0)))
+    header = F.first(F.min_by("line_text", "place")).over(so_far)
+    return lines.groupBy(*BLOCK).agg(
+        without_carriage_return(header).alias("header"),
         (F.sum(F.count("*")).over(so_far) - F.max("place")).alias("line_shift"),
-        (F.sum(F.count_if("odd")).over(so_far) - F.count_if("odd")).alias("odd_before"),
+        (F.sum(stops).over(so_far) - stops).alias("stops_before"),
+        (F.sum(separators).over(so_far) - separators).alias("separators_before"),
+        F.count("opens").alias("open_lines"),
     )
-    shifted = lines.join(broadcast_if_small(offsets), block)
-    return shifted.withColumn("line_no", F.col("place") + F.col("line_shift"))
 
 
 def join_broken_records(lines: DataFrame) -> DataFrame:
-    """One row per record of ``number_lines``, under the number of its first line.
+    """One row per record, under the number of its first line and with its file's layout.
 
-    A record spans lines from one that leaves a quote open to the next line with an odd number of
-    quotes, if that closes it. A stray quote thus spoils only its own line.
+    ``lines`` are joined to their blocks and have their header's ``width``. Any number of lines are
+    one record if together they are well quoted and have exactly that many fields. Otherwise the
+    line that left the quote open stands alone, and the lines after it are read as usual.
     """
-    records = lines.select("file", "line_no", "line_text")
-    odd_lines = lines.where("odd")
-    if odd_lines.isEmpty():
-        return without_carriage_return(records)
-
-    spanned = broadcast_if_small(_spanned_lines(odd_lines))
+    records = lines.select("file", "line_no", "line_text", *LAYOUT)
+    spanned = broadcast_if_small(
+        _without_overlaps(_possible_spans(lines)).select(
+            "file", "start", F.explode(F.sequence("start", "end")).alias("line_no")
+        )
+    )
     pieces = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
     joined = (
         records.join(spanned, ["file", "line_no"])
-        .groupBy("file", "start")
+        .groupBy("start", "file", *LAYOUT)
         .agg(F.array_join(pieces["line_text"], "\n").alias("line_text"))
         .withColumnRenamed("start", "line_no")
     )
-    single = records.join(spanned, ["file", "line_no"], "left_anti")
-    return without_carriage_return(single.unionByName(joined))
+    return records.join(spanned, ["file", "line_no"], "left_anti").unionByName(joined)
 
 
-def without_carriage_return(lines: DataFrame) -> DataFrame:
+def without_carriage_return(text: Column) -> Column:
     """Drop what remains of a Windows line ending."""
-    text = F.col("line_text")
-    shortened = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return lines.withColumn("line_text", shortened)
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
 def list_files(lines: DataFrame) -> DataFrame:
@@ -95,42 +108,47 @@ def list_files(lines: DataFrame) -> DataFrame:
 
 
 def check_headers(files: DataFrame, spec: TableSpec, optional: Sequence[str] = ()) -> DataFrame:
-    """Add each ``header``'s ``names``, ``unknown`` and ``omitted`` columns, and ``problem``.
+    """Replace each ``header`` by its ``unknown`` and ``omitted`` columns and by its layout.
 
-    The problem says why the file must be refused, or is null. Names compare exactly, after the
-    table's aliases are applied; ``optional`` names are known besides the table's columns.
+    The layout is the ``problem`` for which the file must be refused, or null; its ``width``; and
+    the ``places`` of the ``optional`` and the delivered columns. Names compare exactly, after the
+    table's aliases are applied.
     """
     readable = (F.col("header") != "") & F.col("header").rlike(_WHOLE_RECORD)
     names = F.transform(_fields("header"), lambda name: translate_words(name, spec.aliases))
-    differences = {
+    wanted = text_array([*optional, *spec.delivered_columns])
+    places = F.transform(wanted, lambda name: F.array_position("names", name) - 1)
+    found = {
         "unknown": F.array_sort(F.array_except("names", text_array([*spec.columns, *optional]))),
         "omitted": F.array_sort(F.array_except(text_array(spec.delivered_columns), "names")),
+        "width": F.size("names"),
+        "places": places.cast("array<int>"),
     }
+    heeded = F.col("names")
+    if spec.ignores_other_columns:
+        heeded = F.filter("names", lambda name: ~F.array_contains("unknown", name))
     problem = (
         F.when(empty_to_null("header").isNull(), "missing_header")
         .when(~readable, "badly_quoted_header")
-        .when(F.size(F.array_distinct("names")) < F.size("names"), "repeated_column")
-        .when(F.size("unknown") > 0, "unknown_column")
+        .when(F.size(F.array_distinct(heeded)) < F.size(heeded), "repeated_column")
+        .when(F.arrays_overlap("unknown", heeded), "unknown_column")
         .when(F.arrays_overlap("omitted", text_array(spec.required)), "missing_column")
     )
     return (
         files.withColumn("names", F.when(readable, names).otherwise(text_array([])))
-        .withColumns(differences)
+        .withColumns(found)
         .withColumn("problem", problem)
         .drop("header")
     )
 
 
-def bind_fields(records: DataFrame, headers: DataFrame, columns: Sequence[str]) -> DataFrame:
+def bind_fields(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each non-empty record after the header, with the named fields as unquoted, untrimmed text.
 
-    Empty, omitted and missing trailing fields are null. ``reason`` says why a record cannot be
-    read, its file's problem included; such a record has no fields but keeps its ``line_text``.
+    The records carry their file's layout. Empty, omitted and missing trailing fields are null.
+    ``reason`` says why a record cannot be read, its file's problem included; such a record has no
+    fields but keeps its ``line_text``.
     """
-    places = F.transform(text_array(columns), lambda name: F.array_position("names", name) - 1)
-    layouts = headers.select(
-        "file", "problem", F.size("names").alias("width"), places.cast("array<int>").alias("places")
-    )
     text = F.col("line_text")
     reason = F.coalesce(
         "problem",
@@ -142,35 +160,83 @@ def bind_fields(records: DataFrame, headers: DataFrame, columns: Sequence[str])
     named = [f"get(ordered, {position}) AS {name}" for position, name in enumerate(columns)]
     return (
         records.where((F.col("line_no") != 1) & (text != ""))
-        .join(broadcast_if_small(layouts), "file")
         .withColumn("fields", computed_once(_fields("line_text")))
         .withColumn("reason", reason)
-        .withColumns({"ordered": F.when(readable, ordered), "line_text": F.when(~readable, text)})
+        .withColumn("ordered", computed_once(F.when(readable, ordered)))
+        .withColumn("line_text", F.when(~readable, text))
         .selectExpr("file", "line_no", *named, "reason", "line_text")
     )
 
 
-def _spanned_lines(odd_lines: DataFrame) -> DataFrame:
-    """Every line of a record that spans several, with the number of the line at its ``start``."""
-    in_block = Window.partitionBy("file", "block_start").orderBy("line_no")
-    can_open = F.col("line_text").rlike(_LEAVES_QUOTE_OPEN)
-    can_close = F.col("line_text").rlike(_CLOSES_OPEN_QUOTE)
-    # A line that could do either opens if the quotes before it are balanced.
-    opens = can_open & (~can_close | (F.col("odd_no") % 2 == 1))
+def _possible_spans(lines: DataFrame) -> DataFrame:
+    """Each line that could ``end`` a broken record, with the ``first`` that could start it.
+
+    A record that starts at some line runs to the next stop. With running counts of stops and of
+    separators, finding that stop and checking the record's width are one equality join.
+    """
+    in_block = Window.partitionBy(*BLOCK).orderBy("line_no")
+    counted = lines.where("opens IS NOT NULL OR stops OR adds > 0").withColumns(
+        {
+            "stop": F.col("stops_before") + F.count_if("stops").over(in_block),
+            "separators": F.col("separators_before") + F.sum(F.zeroifnull("adds")).over(in_block),
+        }
+    )
+    starts = counted.where("opens IS NOT NULL AND line_no > 1").selectExpr(
+        "file",
+        "stop + 1 AS stop",
+        "separators + width - 1 - opens AS separators",
+        "line_no",
+        "stops",
+    )
+    ends = counted.where("stops AND adds IS NOT NULL").selectExpr(
+        "file", "stop", "separators", "line_no AS end"
+    )
+    return (
+        starts.join(ends, ["stop", "separators", "file"])
+        .groupBy("stop", "file", "end")
+        .agg(
+            F.min("line_no").alias("first"),
+            F.min(F.when(~F.col("stops"), F.col("line_no"))).alias("first_after_stop"),
+        )
+    )
+
+
+def _without_overlaps(spans: DataFrame) -> DataFrame:
+    """Where one line could end a record and start the next, it ends the earlier record.
+
+    The later span then falls back on another start or is given up, which frees its own last line
+    in turn. Only spans that touch in this way are lined up by file.
+    """
+    shares_a_line = F.count("*").over(Window.partitionBy("line_no", "file")) > 1
+    flagged = (
+        spans.withColumn("line_no", F.explode(F.array("first", "end")))
+        .withColumn("touches", shares_a_line)
+        .groupBy(spans.columns)
+        .agg(F.when(~F.bool_or("touches"), F.col("stop")).alias("loner"))
+    )
+    in_order = Window.partitionBy("loner", "file").orderBy("stop")
+    contested = F.lag("end").over(in_order).eqNullSafe(F.col("first"))
+    certain = F.when(~F.col("contested") | F.isnotnull("first_after_stop"), F.col("stop"))
+    displaced = F.col("contested") & F.lag("taken").over(in_order)
     return (
-        odd_lines.withColumn("odd_no", F.col("odd_before") + F.row_number().over(in_block))
-        .where(can_open | can_close)
-        .groupBy("file", F.when(opens, F.col("odd_no")).otherwise(F.col("odd_no") - 1))
-        .agg(F.min("line_no").alias("start"), F.max("line_no").alias("end"))
-        .where((F.col("end") - F.col("start")).between(1, _MOST_LINE_BREAKS))
-        .select("file", "start", F.explode(F.sequence("start", "end")).alias("line_no"))
+        flagged.withColumn("contested", contested)
+        .withColumn("taken", (F.col("stop") - F.max(certain).over(in_order)) % 2 == 0)
+        .withColumn("start", F.when(displaced, F.col("first_after_stop")).otherwise(F.col("first")))
+        .where("taken")
     )
 
 
+def _raw_fields(record: Column | str) -> Column:
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+
+
+def _separators(record: Column) -> Column:
+    return F.size(_raw_fields(record)) - 1
+
+
 def _fields(text: str) -> Column:
     """The unquoted fields of a well-quoted record."""
-    with_quotes = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    unquoted = F.transform(with_quotes, _unquote)
+    unquoted = F.transform(_raw_fields(text), _unquote)
     return F.when(F.col(text).contains('"'), unquoted).otherwise(F.split(text, ","))
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StructType
 
 from rooftally.functions.parsing import plain_number
-from rooftally.session import fresh_folder, materialize, run_side_by_side
-from rooftally.sources.files import literal_path
+from rooftally.scratch import OwnFolder
+from rooftally.session import fresh_folder, materialize, run_side_by_side, shared_folder
+from rooftally.sources.files import Location, literal_path
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +36,28 @@ def write_csv(rows: DataFrame, path: str) -> None:
     log.info("Exported %s", path)
 
 
+def write_csv_file(rows: DataFrame, path: str) -> None:
+    """Write the rows, in their order, as one file with one header, replacing an earlier edition.
+
+    One task writes them all, so this is for summaries and not for extracts of whole rows.
+    """
+    parts = OwnFolder(rows.sparkSession, shared_folder(rows.sparkSession), "report")
+    try:
+        write_csv(rows.coalesce(1), parts.path)
+        [part] = [name for name in parts.names() if name.startswith("part-")]
+        (parts / part).copy_to(Location(rows.sparkSession, path))
+    finally:
+        parts.remove()
+    log.info("Published %s", path)
+
+
+def publish_report(report: DataFrame, path: str | None, order: Sequence[str]) -> DataFrame:
+    """Compute a summary once, write it as one sorted file and return the written rows."""
+    rows = materialize(report.orderBy(*order))
+    write_csv_file(rows, path or f"{fresh_folder(report.sparkSession, 'output')}/report.csv")
+    return rows
+
+
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what ``write_csv`` wrote, one task per part file, failing on any damage."""
     strict = {"multiLine": True, "lineSep": "\n", "enforceSchema": False, "mode": "FAILFAST"}

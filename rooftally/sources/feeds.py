@@ -1,7 +1,7 @@
 """Delivered CSV files: reading them, deciding which records can be stored, and typing those."""
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +12,18 @@ from rooftally.functions.text import is_blank
 from rooftally.operators.filters import where_present
 from rooftally.operators.joins import stack
 from rooftally.schemas import PROVENANCE, TableSpec
-from rooftally.session import materialize
+from rooftally.session import materialize, materialize_as_table
 from rooftally.sources import csv_lines
 from rooftally.sources.files import Location, literal_path
 
 # A file, a folder of files, or several of either in their order of arrival.
 Paths = str | Sequence[str]
 
+Store = Callable[[DataFrame], DataFrame]
+
+# The most blocks of files, at under a kilobyte each, whose layouts are broadcast.
+FEW_BLOCKS = 50_000
+
 _REFUSALS_SHOWN = 10
 
 
@@ -39,7 +44,11 @@ def scan_text(reader: DataFrameReader | DataStreamReader, paths: Paths, rank: in
     """The lines of all files at or below the paths. Files sort by ``rank``, then by path."""
     literal = literal_path(paths) if isinstance(paths, str) else list(map(literal_path, paths))
     lines = reader.text(literal, lineSep="\n", recursiveFileLookup=True)
-    file = F.struct(F.lit(rank).alias("rank"), F.col("_metadata.file_path").alias("path"))
+    file = F.struct(
+        F.lit(rank).alias("rank"),
+        F.col("_metadata.file_path").alias("path"),
+        F.unix_millis("_metadata.file_modification_time").alias("modified"),
+    )
     return lines.select(
         file.alias("file"),
         F.col("_metadata.file_block_start").alias("block_start"),
@@ -47,28 +56,52 @@ def scan_text(reader: DataFrameReader | DataStreamReader, paths: Paths, rank: in
     )
 
 
-def read_feed(spark: SparkSession, paths: Paths, spec: TableSpec) -> DataFrame:
+def read_feed(
+    spark: SparkSession, paths: Paths, spec: TableSpec, store: Store = materialize_as_table
+) -> DataFrame:
     """The records of CSV files, as ``feed_records`` gives them; a bad header raises an error."""
     in_order = enumerate(existing_paths(spark, paths))
     scans = [scan_text(spark.read, path, rank) for rank, path in in_order]
-    return feed_records(stack(scans), spec, refuse_loudly=True)
+    return feed_records(stack(scans), spec, store, refuse_loudly=True)
+
 
+def whole_records(
+    scanned: DataFrame, spec: TableSpec, store: Store, refuse_loudly: bool = False
+) -> DataFrame:
+    """The unparsed records of a text scan, headers included, each with its file's layout.
 
-def feed_records(scanned: DataFrame, spec: TableSpec, refuse_loudly: bool = False) -> DataFrame:
+    The lines are stored once, because their places within a partition are only stable as long as
+    the files are not split anew. One pass over them then finds the line numbers, the headers, and
+    whether any record may span lines.
+    """
+    lines = store(csv_lines.describe_lines(scanned))
+    blocks = csv_lines.check_headers(csv_lines.describe_blocks(lines), spec, PROVENANCE)
+    blocks = materialize(blocks)
+    count, refused, open_lines = blocks.agg(
+        F.count("*"), F.count("problem"), F.sum("open_lines")
+    ).first()
+    if refused and refuse_loudly:
+        raise _refusal(blocks, spec)
+    layouts = blocks.drop("names", "unknown", "omitted")
+    lines = lines.join(F.broadcast(layouts) if count <= FEW_BLOCKS else layouts, csv_lines.BLOCK)
+    records = lines.withColumn("line_no", F.col("place") + F.col("line_shift"))
+    if open_lines:
+        records = csv_lines.join_broken_records(records)
+    text = csv_lines.without_carriage_return(F.col("line_text"))
+    return records.select("file", "line_no", text.alias("line_text"), *csv_lines.LAYOUT)
+
+
+def feed_records(
+    scanned: DataFrame, spec: TableSpec, store: Store, refuse_loudly: bool = False
+) -> DataFrame:
     """One row per delivered record, with the table's columns as text, bound by header name.
 
     ``arrival`` sorts the records by file and line. A file may also carry ``feed_seq``, its records'
     positions over the whole feed, and ``file_name``, if it was repacked from other files. Records
     that cannot be read have a ``reason`` and keep their ``line_text``.
     """
-    lines = csv_lines.number_lines(scanned)
-    first_lines = csv_lines.without_carriage_return(lines.where(F.col("line_no") == 1))
-    files = first_lines.select("file", F.col("line_text").alias("header"))
-    headers = materialize(csv_lines.check_headers(files, spec, PROVENANCE))
-    if refuse_loudly:
-        _require_accepted(headers, spec)
     records = csv_lines.bind_fields(
-        csv_lines.join_broken_records(lines), headers, [*PROVENANCE, *spec.delivered_columns]
+        whole_records(scanned, spec, store, refuse_loudly), [*PROVENANCE, *spec.delivered_columns]
     )
     return records.withColumns(
         {
@@ -79,21 +112,22 @@ def feed_records(scanned: DataFrame, spec: TableSpec, refuse_loudly: bool = Fals
     ).drop("file")
 
 
-def reject_reason(spec: TableSpec) -> Column:
+def reject_reason(spec: TableSpec, date_formats: Sequence[str] = ()) -> Column:
     """Why a record cannot be stored, or null. Only its week and its row id are essential."""
-    reason = F.when(
-        parse_date("date").isNull(), F.when(is_blank("date"), "missing_date").otherwise("bad_date")
-    )
+    date_fault = F.when(is_blank("date"), "missing_date").otherwise("bad_date")
+    reason = F.when(parse_date("date", date_formats).isNull(), date_fault)
     if spec.row_id:
         id_fault = F.when(is_blank(spec.row_id), "missing_id").otherwise("bad_id")
         reason = reason.when(parse_integer(spec.row_id).isNull(), id_fault)
     return reason
 
 
-def with_reject_reason(records: DataFrame, spec: TableSpec) -> DataFrame:
+def with_reject_reason(
+    records: DataFrame, spec: TableSpec, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """Add ``reason``; one that the reader has already given comes first."""
     earlier = [F.col("reason")] if "reason" in records.columns else []
-    return records.withColumn("reason", F.coalesce(*earlier, reject_reason(spec)))
+    return records.withColumn("reason", F.coalesce(*earlier, reject_reason(spec, date_formats)))
 
 
 def split_rejects(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -101,20 +135,20 @@ def split_rejects(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
     return judged.where(F.col("reason").isNull()), where_present(judged, "reason")
 
 
-def parse_records(records: DataFrame, spec: TableSpec) -> DataFrame:
+def parse_records(
+    records: DataFrame, spec: TableSpec, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """Give the delivered columns their stored names and types; other columns pass through."""
     delivered = [column for column in spec.schema if column.name in spec.delivered_columns]
     return records.withColumnsRenamed(dict(spec.aliases)).withColumns(
-        {column.name: parse_field(column.name, column) for column in delivered}
+        {column.name: parse_field(column.name, column, date_formats) for column in delivered}
     )
 
 
-def _require_accepted(headers: DataFrame, spec: TableSpec) -> None:
-    refused = where_present(headers, "problem").take(_REFUSALS_SHOWN)
-    if refused:
-        details = "; ".join(
-            f"{row.file.path}: {row.problem} "
-            f"{row.unknown + [name for name in row.omitted if name in spec.required]}"
-            for row in refused
-        )
-        raise RefusedFileError(f"Files do not fit the table {spec.name}: {details}")
+def _refusal(blocks: DataFrame, spec: TableSpec) -> RefusedFileError:
+    details = "; ".join(
+        f"{row.file.path}: {row.problem} "
+        f"{row.unknown + [name for name in row.omitted if name in spec.required]}"
+        for row in where_present(blocks, "problem").where("block_start = 0").take(_REFUSALS_SHOWN)
+    )
+    return RefusedFileError(f"Files do not fit the table {spec.name}: {details}")

@@ -1,12 +1,9 @@
 """Small metadata operations on any file system that the session can reach."""
 
 import re
-import uuid
 
-from pyspark.sql import SparkSession
-
-# Spark skips names that start with a dot or an underscore, other than partition folders.
-_HIDDEN = re.compile(r"/(\.|_[^/=]*(/|$))")
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def literal_path(path: str) -> str:
@@ -14,6 +11,12 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The absolute ``path`` and ``size`` of each file that Spark would read at or below a path."""
+    files = spark.read.format("binaryFile").load(literal_path(path), recursiveFileLookup=True)
+    return files.select("path", F.col("length").alias("size"))
+
+
 class Location:
     """A file or folder, reached through Hadoop so that HDFS and object stores work alike."""
 
@@ -29,23 +32,15 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def data_files(self) -> dict[str, int]:
-        """The absolute path and size of each file that Spark would read at or below this path."""
-        root = self._system.makeQualified(self._path).toString()
-        entries, sizes = self._system.listFiles(self._path, True), {}
-        while entries.hasNext():
-            entry = entries.next()
-            path = entry.getPath().toString()
-            if not _HIDDEN.search(path.removeprefix(root)):
-                sizes[path] = entry.getLen()
-        return sizes
-
     def names(self) -> list[str]:
         """The folder's entries in order; none if there is no such folder."""
         if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
@@ -53,13 +48,15 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Make a new file appear whole or not at all; an existing file is never replaced."""
-        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+    def write_text(self, text: str) -> None:
+        stream = self._system.create(self._path)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._system.rename(draft, self._path):
-            raise FileExistsError(self.path)
+
+    def copy_to(self, target: "Location") -> None:
+        """Make this file's bytes the content of another file; a folder there is an error."""
+        streams = getattr(self.spark._jvm, "org.apache.hadoop.io.IOUtils")
+        output = target._system.create(target._path)
+        streams.copyBytes(self._system.open(self._path), output, self._system.getConf(), True)

@@ -5,26 +5,32 @@ A data folder is either a store, with one folder per table, or a plain export th
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from rooftally.schemas import FACT_TABLES, SCHEMAS, STORED_TABLES, TableSpec
+from rooftally.schemas import FACT_TABLES, SCHEMAS, STORED_TABLES, TableSpec, typed_schema
 from rooftally.sources.files import literal_path
-from rooftally.sources.tables import Table
+from rooftally.sources.tables import LOAD_ID, Table
 
-
-def is_stored(spark: SparkSession, data_dir: str, name: str) -> bool:
-    """Whether the folder is a store that has this table."""
-    return Table.exists(spark, f"{data_dir}/{name}")
+# Side tables of a fact table: the files loaded into it, and their rows that are not merged yet.
+LOADED_FILES, RECEIVED_ROWS = "loaded_files", "received_rows"
 
 
 def open_table(spark: SparkSession, store_dir: str, name: str) -> Table:
-    """An existing table of the store."""
-    return Table(spark, f"{store_dir}/{name}")
+    """An existing table of the store, for a job that may write to it."""
+    return Table.open(spark, store_dir, name).recovered()
 
 
 def create_table(spark: SparkSession, store_dir: str, spec: TableSpec) -> Table:
-    """A declared table, created if it is missing. Fact tables are partitioned by week."""
-    partition_by = "date" if spec.name in FACT_TABLES else None
-    return Table.create(spark, f"{store_dir}/{spec.name}", spec.schema, partition_by)
+    """A declared table, created if it is missing.
+
+    Snapshots are partitioned by week, and remember each loaded row's ``feed_seq`` to rank it
+    against late arrivals. Sales are partitioned by week and load.
+    """
+    if spec.row_id:
+        schema, partition_by = typed_schema([*spec.columns, "feed_seq"]), ["date"]
+    else:
+        schema, partition_by = spec.schema, ["date", LOAD_ID] if spec.name in FACT_TABLES else []
+    return Table.create(spark, store_dir, spec.name, schema, partition_by)
 
 
 def create_tables(spark: SparkSession, store_dir: str, *, reset: bool = False) -> None:
@@ -32,21 +38,36 @@ def create_tables(spark: SparkSession, store_dir: str, *, reset: bool = False) -
     for spec in STORED_TABLES.values():
         table = create_table(spark, store_dir, spec)
         if reset:
-            table.reset()
+            forget_loads(table)
+            table.clear()
+
+
+def loaded_files(table: Table) -> Table:
+    """The ledger of the files that have been loaded exactly once, by their ``turn``."""
+    schema = StructType.fromDDL("path string, size bigint, turn int")
+    return Table.create(table.spark, table.side_path, LOADED_FILES, schema, ["turn"])
+
+
+def forget_loads(table: Table) -> None:
+    """Let every file be loaded again."""
+    for name in (LOADED_FILES, RECEIVED_ROWS):
+        if Table.exists(table.spark, table.side_path, name):
+            open_table(table.spark, table.side_path, name).clear()
 
 
-def write_table(rows: DataFrame, store_dir: str, spec: TableSpec, rebalance: bool = True) -> None:
-    """Make ``rows``, with all their columns, the whole content of a declared table in one step."""
+def write_table(rows: DataFrame, store_dir: str, spec: TableSpec, rebalance: bool = True) -> Table:
+    """Make ``rows``, with all their columns, the whole content of a declared table."""
     table = create_table(rows.sparkSession, store_dir, spec)
-    for column in rows.schema.toNullable():
-        table.add_column_if_missing(column)
+    for column in rows.schema:
+        table = table.add_column_if_missing(column)
     table.replace(rows, rebalance=rebalance)
+    return table
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with every column that is stored, including the bookkeeping of loads."""
-    if is_stored(spark, data_dir, name):
-        return open_table(spark, data_dir, name).read()
+    if Table.exists(spark, data_dir, name):
+        return Table.open(spark, data_dir, name).read()
     return spark.read.schema(SCHEMAS[name]).parquet(literal_path(f"{data_dir}/{name}.parquet"))
 
 

@@ -1,207 +1,204 @@
-"""Partitioned Parquet tables that change by writing first and publishing afterwards.
+"""The tables of a store: plain partitioned Parquet folders that any reader can open::
 
-Overwriting a Parquet partition in place loses the week if the job dies between Spark's delete and
-its rename. So Spark writes every change to a new folder, and then one small JSON file names the
-folders that make up the table::
+    listings/date=2026-02-27/part-....parquet
+    solds/date=2026-02-27/load_id=3f2a.../part-....parquet
 
-    listings/write=v1-3f2a.../date=2026-02-27/part-....parquet
-    listings/write=v2-9c1e.../date=2026-02-27/part-....parquet
-    listings/_versions/0000000002.json
-
-A stopped job leaves the previous version whole, readers never see half a load, and no stored file
-is ever removed. A table takes one writer at a time.
+They change through Spark's partition overwrite. Added rows get a ``load_id`` partition of their
+own, so repeating a load replaces its rows instead of doubling them. An overwrite that dies halfway
+can lose a partition, so rows that stem from the table itself are first staged in the table's side
+folder ``_<name>``, from where the next writer finishes the work. A table has one writer at a time.
 """
 
-import bisect
-import dataclasses
 import json
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from rooftally.sources.files import Location, literal_path
+from rooftally.scratch import OwnFolder
+from rooftally.sources.files import Location, list_files, literal_path
 from rooftally.sources.literals import no_rows
 
-Marks = Mapping[str, int]
-
-_WHOLE_TABLE = ""
+LOAD_ID = "load_id"
 
+_DECLARATION = "declaration.json"
+_STAGED, _READY, _FINISHED = "staged", "ready", "finished"
 
-@dataclasses.dataclass(frozen=True)
-class Version:
-    """One published state of a table.
 
-    ``folders`` lists the folders of each partition value. ``marks`` record how far each source
-    has been applied; they are published with the rows, so the two cannot disagree.
-    """
-
-    number: int
-    schema: dict
-    partition_by: str | None
-    folders: dict[str, list[str]]
-    marks: dict[str, int]
+class UnfinishedOverwriteError(OSError):
+    """A table is being overwritten, or the job that did so has died."""
 
 
+@dataclass(frozen=True)
 class Table:
-    """A stored table, as of the version that was the newest when it was opened or last written."""
+    """A table's name and declaration. Its "partitions" are the values of the first such column."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.location = Location(spark, path)
-        count = _count_versions(self.location)
-        if not count:
-            raise FileNotFoundError(f"There is no table at {path}")
-        self.version = self._read_version(count - 1)
+    spark: SparkSession
+    store_dir: str
+    name: str
+    schema: StructType
+    partition_by: Sequence[str] = ()
 
     @staticmethod
-    def exists(spark: SparkSession, path: str) -> bool:
-        return _version_file(Location(spark, path), 0).exists()
+    def exists(spark: SparkSession, store_dir: str, name: str) -> bool:
+        return Location(spark, f"{store_dir}/_{name}/{_DECLARATION}").exists()
+
+    @classmethod
+    def open(cls, spark: SparkSession, store_dir: str, name: str) -> "Table":
+        if not cls.exists(spark, store_dir, name):
+            raise FileNotFoundError(f"There is no table {name} in {store_dir}")
+        declared = json.loads(Location(spark, f"{store_dir}/_{name}/{_DECLARATION}").read_text())
+        schema = StructType.fromJson(declared["schema"])
+        return cls(spark, store_dir, name, schema, declared["partition_by"])
 
     @classmethod
     def create(
-        cls, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None
+        cls,
+        spark: SparkSession,
+        store_dir: str,
+        name: str,
+        schema: StructType,
+        partition_by: Sequence[str] = (),
     ) -> "Table":
-        """Open the table, creating it empty if it does not exist."""
-        if not cls.exists(spark, path):
-            empty = Version(0, schema.toNullable().jsonValue(), partition_by, {}, {})
-            _write_version(Location(spark, path), empty)
-        return cls(spark, path)
+        """Open a table for writing, creating it if need be, but never over someone else's files."""
+        if cls.exists(spark, store_dir, name):
+            return cls.open(spark, store_dir, name).recovered()
+        if LOAD_ID in partition_by and LOAD_ID not in schema.names:
+            schema = StructType([*schema, StructField(LOAD_ID, StringType())])
+        table = cls(spark, store_dir, name, schema.toNullable(), partition_by)
+        if table._folder.names():
+            raise FileExistsError(f"{table.path} holds files but is no table of the store")
+        table._folder.make_folder()
+        return table._declared()
+
+    @property
+    def path(self) -> str:
+        return f"{self.store_dir}/{self.name}"
 
     @property
-    def schema(self) -> StructType:
-        return StructType.fromJson(self.version.schema)
+    def side_path(self) -> str:
+        """The folder for the table's declaration, staged rows and ledgers."""
+        return f"{self.store_dir}/_{self.name}"
 
     @property
     def partitions(self) -> set[str]:
-        """The partition values that are stored, as text."""
-        return set(self.version.folders)
+        return set(_partition_folders(self._folder))
+
+    def files(self) -> DataFrame:
+        """The ``path`` and ``size`` of each data file. A rewritten partition has new paths."""
+        return list_files(self.spark, self.path)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions without listing any other folder."""
-        wanted = self.partitions if partitions is None else self.partitions & set(partitions)
-        return self._scan([folder for value in wanted for folder in self.version.folders[value]])
+        if self._unfinished():
+            raise UnfinishedOverwriteError(
+                f"{self.path} is being overwritten; if that job has died, run it again"
+            )
+        return self._scan(self._folder, partitions).select(self.schema.names)
 
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        """Add rows beside the stored ones."""
-        folders = dict(self.version.folders)
-        for value, written in self._write(rows, rebalance=True).items():
-            folders[value] = [*folders.get(value, []), *written]
-        self._publish(folders=folders, marks={**self.version.marks, **(marks or {})})
+    def overwrite(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Replace the innermost partitions that ``rows`` fall in, with rows that can be made again.
+
+        Omitted columns become null. Turn ``rebalance`` off to save a shuffle where each task holds
+        rows of only few partitions.
+        """
+        self._write(rows, self.path, "dynamic", rebalance)
 
     def replace(
-        self,
-        rows: DataFrame,
-        partitions: Collection[str] | None = None,
-        marks: Marks | None = None,
-        rebalance: bool = True,
+        self, rows: DataFrame, partitions: Collection[str] | None = None, rebalance: bool = True
     ) -> None:
-        """Make ``rows`` the content of the given partitions, or of the whole table.
-
-        Turn ``rebalance`` off to save a shuffle where each task holds rows of only few partitions.
-        """
-        written = self._write(rows, rebalance)
-        if partitions is not None and not set(written) <= set(partitions):
-            strays = sorted(set(written) - set(partitions))
-            raise ValueError(f"Rows lie outside the partitions to replace: {strays}")
-        kept = {} if partitions is None else self._folders_outside(partitions)
-        self._publish(folders=kept | written, marks={**self.version.marks, **(marks or {})})
+        """Make ``rows`` the content of some partitions, or of the table, through a staged copy."""
+        staged = OwnFolder(self.spark, self.side_path, _STAGED)
+        self._write(rows, (staged / "rows").path, "static", rebalance)
+        if partitions is not None:
+            if strays := sorted(_partition_folders(staged / "rows").keys() - set(partitions)):
+                staged.remove()
+                raise ValueError(f"Rows lie outside the partitions to replace: {strays}")
+            partitions = sorted(partitions)
+        (staged / "partitions.json").write_text(json.dumps(partitions))
+        (staged / _READY).write_text("")
+        self._publish(staged)
+        staged.remove()
+
+    def recovered(self) -> "Table":
+        """The table, after finishing an overwrite that an earlier writer left undone."""
+        for staged in self._unfinished():
+            self._publish(staged)
+        return self
 
     def drop(self, partitions: Collection[str]) -> None:
-        """Take whole partitions out of the table."""
-        self._publish(folders=self._folders_outside(partitions))
-
-    def reset(self) -> None:
-        """Empty the table and forget what was loaded into it."""
-        self._publish(folders={}, marks={})
-
-    def add_column_if_missing(self, column: StructField) -> None:
-        """Add a column, which is null in the stored rows, without rewriting them."""
-        if column.name not in self.schema.names:
-            self._publish(schema=self.schema.add(column).jsonValue())
-
-    def has_applied(self, marks: Marks) -> bool:
-        """Whether a write with these marks has been published."""
-        return bool(marks) and marks.items() <= self.version.marks.items()
-
-    def changed_since(self, number: int) -> set[str]:
-        """The partitions that were written or dropped after version ``number``."""
-        then, now = self._read_version(number).folders, self.version.folders
-        return {value for value in then.keys() | now.keys() if then.get(value) != now.get(value)}
-
-    def appended_since(self, number: int) -> DataFrame | None:
-        """The rows added after version ``number``; None if any were also replaced or dropped."""
-        then, now = _all_folders(self._read_version(number)), _all_folders(self.version)
-        return self._scan(now - then) if then <= now else None
-
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced, dropped or never published rows, for the owner to archive."""
-        folders = [name for name in self.location.names() if name.startswith("write=")]
-        if self.version.partition_by:
-            folders = [part for name in folders for part in self._partition_folders(name).values()]
-        unused = set(folders) - _all_folders(self.version)
-        return [f"{self.location.path}/{folder}" for folder in sorted(unused)]
-
-    def _scan(self, folders: Collection[str]) -> DataFrame:
-        if not folders:
+        """Empty whole partitions, by overwriting each with no rows."""
+        stored = sorted(self.partitions & set(partitions))
+        if not stored:
+            return
+        view, (column, *inner) = f"table_{uuid.uuid4().hex}", self.partition_by
+        target = ", ".join([f"{column} = {{value}}", *inner])
+        statement = f"INSERT OVERWRITE {view} PARTITION ({target}) SELECT * FROM {{nothing}}"
+        nothing = no_rows(self.spark, self.schema).drop(column)
+        self._scan(self._folder).createTempView(view)
+        try:
+            for value in stored:
+                self.spark.sql(statement, value=value, nothing=nothing)
+        finally:
+            self.spark.catalog.dropTempView(view)
+
+    def clear(self) -> None:
+        """Empty the table."""
+        self._write(no_rows(self.spark, self.schema), self.path, "static", rebalance=False)
+
+    def add_column_if_missing(self, column: StructField) -> "Table":
+        """The table with one more column, which reads as null from the files already stored."""
+        if column.name in self.schema.names:
+            return self
+        return replace(self, schema=StructType([*self.schema, column]).toNullable())._declared()
+
+    @property
+    def _folder(self) -> Location:
+        return Location(self.spark, self.path)
+
+    def _declared(self) -> "Table":
+        declaration = {"schema": self.schema.jsonValue(), "partition_by": self.partition_by}
+        Location(self.spark, f"{self.side_path}/{_DECLARATION}").write_text(json.dumps(declaration))
+        return self
+
+    def _scan(self, folder: Location, partitions: Collection[str] | None = None) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("partitionOverwriteMode", "static")
+        if partitions is None:
+            return reader.parquet(literal_path(folder.path))
+        stored = _partition_folders(folder)
+        paths = [literal_path(stored[value]) for value in sorted(stored.keys() & set(partitions))]
+        if not paths:
             return no_rows(self.spark, self.schema)
-        paths = [literal_path(f"{self.location.path}/{folder}") for folder in sorted(folders)]
-        reader = self.spark.read.schema(self.schema).option("basePath", self.location.path)
-        return reader.parquet(*paths).select(self.schema.names)
-
-    def _write(self, rows: DataFrame, rebalance: bool) -> dict[str, list[str]]:
-        """Write rows to a new folder that no reader knows yet; omitted columns become null."""
-        folder = f"write=v{self.version.number + 1}-{uuid.uuid4().hex}"
-        columns = [self.version.partition_by] if self.version.partition_by else []
+        return reader.option("basePath", folder.path).parquet(*paths)
+
+    def _write(self, rows: DataFrame, path: str, mode: str, rebalance: bool) -> None:
+        if LOAD_ID in self.partition_by and LOAD_ID not in rows.columns:
+            rows = rows.withColumn(LOAD_ID, F.lit("history"))
         rows = rows.to(self.schema)
         if rebalance:
             # This splits a large week over many tasks and keeps a small one in a single file.
-            rows = rows.hint("rebalance", *columns)
-        rows.write.partitionBy(columns).parquet(f"{self.location.path}/{folder}")
-        if not columns:
-            return {_WHOLE_TABLE: [folder]}
-        return {value: [part] for value, part in self._partition_folders(folder).items()}
-
-    def _partition_folders(self, folder: str) -> dict[str, str]:
-        prefix = f"{self.version.partition_by}="
-        names = [name for name in (self.location / folder).names() if name.startswith(prefix)]
-        return {unquote(name.removeprefix(prefix)): f"{folder}/{name}" for name in names}
-
-    def _folders_outside(self, partitions: Collection[str]) -> dict[str, list[str]]:
-        return {value: self.version.folders[value] for value in self.partitions - set(partitions)}
-
-    def _read_version(self, number: int) -> Version:
-        return Version(**json.loads(_version_file(self.location, number).read_text()))
-
-    def _publish(self, **changes) -> None:
-        version = dataclasses.replace(self.version, number=self.version.number + 1, **changes)
-        _write_version(self.location, version)
-        self.version = version
-
-
-def _all_folders(version: Version) -> set[str]:
-    return {folder for folders in version.folders.values() for folder in folders}
-
-
-def _version_file(table: Location, number: int) -> Location:
-    return table / f"_versions/{number:010d}.json"
-
-
-def _count_versions(table: Location) -> int:
-    """Versions are numbered without gaps, so a few probes replace listing them all."""
-
-    def is_missing(number: int) -> bool:
-        return not _version_file(table, number).exists()
-
-    bound = 4
-    while not is_missing(bound):
-        bound *= 4
-    return bisect.bisect(range(bound), False, key=is_missing)
-
-
-def _write_version(table: Location, version: Version) -> None:
-    """Fails if another writer has published this number since the table was opened."""
-    text = json.dumps(dataclasses.asdict(version), sort_keys=True)
-    _version_file(table, version.number).create_text(text)
+            rows = rows.hint("rebalance", *self.partition_by)
+        writer = rows.write.option("partitionOverwriteMode", mode)
+        writer.parquet(path, "overwrite", list(self.partition_by))
+
+    def _unfinished(self) -> list[Location]:
+        side = Location(self.spark, self.side_path)
+        copies = [side / name for name in side.names() if name.startswith(_STAGED)]
+        return [c for c in copies if (c / _READY).exists() and not (c / _FINISHED).exists()]
+
+    def _publish(self, staged: Location) -> None:
+        partitions = json.loads((staged / "partitions.json").read_text())
+        mode = "static" if partitions is None else "dynamic"
+        self._write(self._scan(staged / "rows"), self.path, mode, rebalance=False)
+        if partitions:
+            self.drop(set(partitions) - _partition_folders(staged / "rows").keys())
+        (staged / _FINISHED).write_text("")
+
+
+def _partition_folders(folder: Location) -> dict[str, str]:
+    names = [name for name in folder.names() if "=" in name]
+    return {unquote(name.partition("=")[2]): f"{folder.path}/{name}" for name in names}

@@ -12,7 +12,6 @@ from rooftally.functions.text import is_blank, repair_code
 from rooftally.operators.filters import where_present
 from rooftally.operators.joins import stack
 from rooftally.operators.markets import attach_metro
-from rooftally.operators.ranking import latest_per_key
 from rooftally.schemas import SINGLE_FAMILY
 
 # Each table's status and price column, from the earliest stage to the latest.
@@ -92,9 +91,3 @@ def property_status(facts: Mapping[str, DataFrame]) -> DataFrame:
         F.min("date").alias("first_seen"),
         F.count("*").alias("sighting_count"),
     )
-
-
-def newest_statuses(changes: DataFrame) -> DataFrame:
-    """Of each property's successive statuses, the one that has seen the most sightings."""
-    ranked = changes.withColumn("precedence", F.col("sighting_count"))
-    return latest_per_key(ranked, ["property_id"], "precedence")

@@ -4,10 +4,13 @@ Both sides are filed under the months in which they can take part in a closing.
 touches at most two months, however much history there is.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.functions.dates import month_label
+from rooftally.operators.calendars import distinct_days
 from rooftally.operators.filters import where_present
 from rooftally.operators.joins import lookup
 from rooftally.sources.tables import Table
@@ -58,13 +61,14 @@ def closings(contracts: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
-def refresh_closings(path: str, contracts: Table, reports: Table) -> None:
-    """Recompute the months of the stored closings in which either side has new rows."""
-    schema = closings(contracts.read([]), reports.read([])).schema
-    table = Table.create(contracts.spark, path, schema, "sold_month")
-    changed = contracts.changed_since(table.version.marks.get("contracts", 0))
-    changed |= reports.changed_since(table.version.marks.get("reports", 0))
-    months = changed & contracts.partitions & reports.partitions
+def refresh_months(
+    result: Table,
+    contracts: Table,
+    reports: Table,
+    new_rows: DataFrame,
+    match: Callable[[DataFrame, DataFrame], DataFrame],
+) -> None:
+    """Recompute the months in which either side has new rows. A closing is never taken back."""
+    months = distinct_days(new_rows, "sold_month") & contracts.partitions & reports.partitions
     if months:
-        current = {"contracts": contracts.version.number, "reports": reports.version.number}
-        table.replace(closings(contracts.read(months), reports.read(months)), months, current)
+        result.overwrite(match(contracts.read(months), reports.read(months)))

@@ -4,19 +4,20 @@ The load and the monitor take the supplier's CSV files. The other streams take P
 the stored tables' columns.
 """
 
-import functools
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rooftally.functions.dates import Day
-from rooftally.plans.loading.ingest import load_records
-from rooftally.plans.loading.refresh import refresh_week_over_week
+from rooftally.plans.loading.ingest import Loader
+from rooftally.plans.loading.refresh import refresh_weeks
 from rooftally.plans.withdrawals.history import withdrawn_in_any_week
 from rooftally.schemas import FACT_TABLES, LISTINGS, choose_table
+from rooftally.scratch import Scratch
 from rooftally.sources.feeds import feed_records
-from rooftally.sources.store import open_table, read_table
-from rooftally.sources.tables import Marks
+from rooftally.sources.store import read_table
+from rooftally.sources.tables import Table
 from rooftally.streaming import aggregates, closings
 from rooftally.streaming.runner import Pace, Stream
 
@@ -28,6 +29,7 @@ def stream_load(
     inbox: str,
     table: str,
     load_date: Day | None = None,
+    date_formats: Sequence[str] = (),
     pace: Pace = Pace(),
 ) -> StreamingQuery:
     """Load a table's CSV files as they land: upsert listings or pendings, or append solds once.
@@ -36,10 +38,12 @@ def stream_load(
     file whose header does not fit must not block the stream, so its records become rejects.
     """
     spec, stream = choose_table(table, FACT_TABLES), Stream(spark, store_dir, inbox, table, pace)
+    loader = Loader(spark, store_dir, spec, load_date, date_formats)
 
-    def load(lines: DataFrame, marks: Marks) -> None:
-        if not open_table(spark, store_dir, table).has_applied(marks):
-            load_records(feed_records(lines, spec), store_dir, spec, load_date, marks)
+    def load(lines: DataFrame, number: int, scratch: Scratch) -> None:
+        # The id lasts as long as the checkpoint, so a new stream cannot replace an old one's sales.
+        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        loader.load(feed_records(lines, spec, scratch.store), f"{stream_id}-{number}")
 
     return stream.for_each_batch(stream.csv_lines(table), load)
 
@@ -50,8 +54,8 @@ def stream_snapshot_monitor(
     """Keep the table ``snapshot_monitor``: size and quality counts per listings file and day."""
     stream = Stream(spark, store_dir, inbox, "snapshot_monitor", pace)
 
-    def counts(lines: DataFrame) -> DataFrame:
-        return aggregates.snapshot_counts(feed_records(lines, LISTINGS))
+    def counts(lines: DataFrame, scratch: Scratch) -> DataFrame:
+        return aggregates.snapshot_counts(feed_records(lines, LISTINGS, scratch.store))
 
     return stream.add_up(stream.csv_lines(LISTINGS.name), counts, ["file_name", "day"])
 
@@ -74,8 +78,7 @@ def stream_withdrawals(
     def withdrawals(listings: DataFrame, pendings: DataFrame) -> DataFrame:
         return withdrawn_in_any_week(listings, pendings).select(shown)
 
-    refresh = functools.partial(refresh_week_over_week, compare_weeks=withdrawals)
-    return stream.accumulate(inputs, "date", refresh)
+    return stream.accumulate(inputs, "date", withdrawals, refresh_weeks)
 
 
 def stream_contract_closings(
@@ -87,7 +90,7 @@ def stream_contract_closings(
         "contracts": closings.contracts_by_month(stream.parquet_rows("pendings")),
         "reports": closings.reports_by_month(stream.parquet_rows("solds")),
     }
-    return stream.accumulate(inputs, "sold_month", closings.refresh_closings)
+    return stream.accumulate(inputs, "sold_month", closings.closings, closings.refresh_months)
 
 
 def stream_monthly_sales(
@@ -100,24 +103,26 @@ def stream_monthly_sales(
     stream = Stream(spark, store_dir, inbox, "monthly_sales", pace)
     zip_map = read_table(spark, store_dir, "zip_to_metro")
     sales = aggregates.new_sales(stream.parquet_rows("solds"))
-    sums = functools.partial(aggregates.monthly_sums, zip_map=zip_map)
+
+    def sums(batch: DataFrame, _: Scratch) -> DataFrame:
+        return aggregates.monthly_sums(batch, zip_map)
+
     return stream.add_up(sales, sums, ["sold_month", "metro"], **aggregates.monthly_means())
 
 
 def stream_property_status(
-    spark: SparkSession,
-    store_dir: str,
-    *,
-    inbox: str,
-    condense_every: int = 20,
-    pace: Pace = Pace(),
+    spark: SparkSession, store_dir: str, *, inbox: str, buckets: int = 32, pace: Pace = Pace()
 ) -> StreamingQuery:
-    """Keep each property's last known stage and price current, for ``property_status`` to read."""
-    stream = Stream(spark, store_dir, inbox, "property_status_changes", pace)
+    """Keep the table ``property_status``: one row per property with its last stage and price.
+
+    A hash of the id partitions the table into ``buckets``, a number that cannot change later.
+    """
+    stream = Stream(spark, store_dir, inbox, "property_status", pace)
     report = aggregates.property_status({name: stream.parquet_rows(name) for name in FACT_TABLES})
-    return stream.log_changes(report, aggregates.newest_statuses, condense_every)
+    return stream.keep_current(report, "property_id", buckets)
 
 
 def property_status(spark: SparkSession, store_dir: str) -> DataFrame:
     """One row per property with its stage and price, as of the status stream's last batch."""
-    return aggregates.newest_statuses(read_table(spark, store_dir, "property_status_changes"))
+    table = Table.open(spark, store_dir, "property_status")
+    return table.read().drop(*table.partition_by)

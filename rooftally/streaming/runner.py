@@ -1,18 +1,24 @@
-"""Watching folders, and the ways in which a stream's batches reach stored tables."""
+"""Watching folders, and the ways in which a stream's batches reach stored tables.
 
-from collections.abc import Callable, Mapping
+After a stop, Spark repeats the unfinished batch under the same number. Every write here gives the
+same table when it is repeated, so a restart neither loses nor doubles rows.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.types import StructType
 
 from rooftally.operators.joins import stack, stack_tables
 from rooftally.schemas import SCHEMAS
-from rooftally.session import materialize, run_side_by_side
+from rooftally.scratch import Scratch
+from rooftally.session import run_side_by_side
 from rooftally.sources.feeds import scan_text
 from rooftally.sources.files import literal_path
-from rooftally.sources.tables import Marks, Table
+from rooftally.sources.tables import LOAD_ID, Table
 
 
 @dataclass(frozen=True)
@@ -37,10 +43,6 @@ class Stream:
     name: str
     pace: Pace
 
-    @property
-    def result_path(self) -> str:
-        return f"{self.store_dir}/{self.name}"
-
     def csv_lines(self, table: str) -> DataFrame:
         """The lines of a table's arriving CSV files, for ``feed_records``."""
         return scan_text(self._reader(), f"{self.inbox}/{table}")
@@ -50,83 +52,100 @@ class Stream:
         reader = self._reader().schema(SCHEMAS[table])
         return reader.parquet(literal_path(f"{self.inbox}/{table}"), recursiveFileLookup=True)
 
+    def result(self, schema: StructType, partition_by: Sequence[str] = ()) -> Table:
+        """The store's table that has the stream's name."""
+        return Table.create(self.spark, self.store_dir, self.name, schema, partition_by)
+
     def for_each_batch(
-        self, rows: DataFrame, action: Callable[[DataFrame, Marks], None]
+        self, rows: DataFrame, action: Callable[[DataFrame, int, Scratch], None]
     ) -> StreamingQuery:
-        """Run ``action`` on the new or updated rows of each batch.
+        """Run ``action`` on each batch's new or updated rows, its number and its scratch tables."""
+
+        def run(batch: DataFrame, number: int) -> None:
+            with Scratch(self.spark) as scratch:
+                action(batch, number, scratch)
 
-        After a stop, Spark repeats the unfinished batch. Its marks are the same again, so a write
-        that is not idempotent can tell whether it has already been published. If the stream has
-        state, even a repeated batch must be computed, or Spark would not save that state.
-        """
         interval = self.pace.interval
         return (
             rows.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.store_dir}/_streams/{self.name}")
+            .option("checkpointLocation", f"{self._own_dir}/checkpoint")
             .trigger(**{"processingTime": interval} if interval else {"availableNow": True})
-            .foreachBatch(lambda batch, number: action(batch, {f"stream {self.name}": number}))
+            .foreachBatch(run)
             .start()
         )
 
     def add_up(
         self,
         rows: DataFrame,
-        tally: Callable[[DataFrame], DataFrame],
+        tally: Callable[[DataFrame, Scratch], DataFrame],
         keys: list[str],
         **derived: Column,
     ) -> StreamingQuery:
-        """Add each batch's ``tally`` to a small table of sums, and renew its derived columns."""
+        """Add each batch's ``tally`` to a small table of sums, and renew its derived columns.
 
-        def store(batch: DataFrame, marks: Marks) -> None:
-            added = materialize(tally(batch))
-            table = Table.create(self.spark, self.result_path, added.withColumns(derived).schema)
-            if not table.has_applied(marks):
-                sums = [F.sum(name).alias(name) for name in added.columns if name not in keys]
-                totals = stack([table.read(), added]).groupBy(keys).agg(*sums)
-                table.replace(totals.withColumns(derived), marks=marks)
+        Even and odd batches keep their sums apart, so a repeated batch finds its start intact.
+        """
 
-        return self.for_each_batch(rows, store)
+        def store(batch: DataFrame, number: int, scratch: Scratch) -> None:
+            added = tally(batch, scratch)
+            earlier, current = (
+                Table.create(self.spark, self._own_dir, f"sums_{turn % 2}", added.schema)
+                for turn in (number - 1, number)
+            )
+            sums = [F.sum(name).alias(name) for name in added.columns if name not in keys]
+            both = stack([added, earlier.read()])
+            current.overwrite(both.groupBy(keys).agg(*sums), rebalance=False)
+            totals = current.read().withColumns(derived)
+            self.result(totals.schema).overwrite(totals, rebalance=False)
 
-    def log_changes(
-        self, aggregate: DataFrame, condense: Callable[[DataFrame], DataFrame], condense_every: int
-    ) -> StreamingQuery:
-        """Append the changed rows of a large aggregate, so a batch costs only what it changes.
+        return self.for_each_batch(rows, store)
 
-        ``condense`` turns the log into current rows; every so many batches they replace the log.
-        """
-        Table.create(self.spark, self.result_path, aggregate.schema)
+    def keep_current(self, aggregate: DataFrame, key: str, buckets: int) -> StreamingQuery:
+        """Store one row per ``key`` of a large aggregate, rewriting only touched hash buckets."""
+        bucket = f"bucket_of_{buckets}"
+        bucketed = aggregate.withColumn(bucket, F.pmod(F.xxhash64(key), F.lit(buckets)))
+        table = self.result(bucketed.schema, [bucket])
+        if bucket not in table.partition_by:
+            raise ValueError(f"{self.name} is already partitioned by {table.partition_by[0]}")
 
-        def store(changed: DataFrame, marks: Marks) -> None:
-            table, changed = Table(self.spark, self.result_path), materialize(changed)
-            if table.has_applied(marks):
-                return
-            if (table.version.number + 1) % condense_every:
-                table.append(changed, marks)
-            else:
-                table.replace(condense(table.read().unionByName(changed)), marks=marks)
+        def store(batch: DataFrame, _: int, scratch: Scratch) -> None:
+            changed = scratch.store(batch)
+            touched = {str(value) for (value,) in changed.select(bucket).distinct().collect()}
+            unchanged = table.read(touched).join(changed, key, "left_anti")
+            table.replace(unchanged.unionByName(changed), touched)
 
-        return self.for_each_batch(aggregate, store)
+        return self.for_each_batch(bucketed, store)
 
     def accumulate(
-        self, inputs: Mapping[str, DataFrame], partition_by: str, refresh: Callable[..., object]
+        self,
+        inputs: Mapping[str, DataFrame],
+        partition_by: str,
+        compute: Callable[..., DataFrame],
+        refresh: Callable[..., None],
     ) -> StreamingQuery:
-        """Append each input to a table of its own, then call ``refresh(result_path, *tables)``."""
+        """Add each input to a table of its own, then ``refresh(result, *tables, batch, compute)``.
 
-        def seen(name: str) -> Table:
-            path = f"{self.store_dir}/_streams/{self.name}_{name}"
-            return Table.create(self.spark, path, inputs[name].schema, partition_by)
+        ``compute`` gives the result's rows from rows of the inputs.
+        """
+        tables = [
+            Table.create(self.spark, self._own_dir, name, rows.schema, [partition_by, LOAD_ID])
+            for name, rows in inputs.items()
+        ]
+        result = self.result(compute(*[table.read([]) for table in tables]).schema, [partition_by])
+
+        def store(batch: DataFrame, number: int, _: Scratch) -> None:
+            def add(table: Table) -> None:
+                own = batch.where(F.col("table_name") == table.name)
+                table.overwrite(own.withColumn(LOAD_ID, F.lit(f"batch-{number}")))
 
-        def store(batch: DataFrame, marks: Marks) -> None:
-            def append(name: str) -> Table:
-                table = seen(name)
-                if not table.has_applied(marks):
-                    table.append(batch.where(F.col("input") == name), marks)
-                return table
+            run_side_by_side(self.spark, add, tables)
+            refresh(result, *tables, batch, compute)
 
-            refresh(self.result_path, *run_side_by_side(self.spark, append, inputs))
+        return self.for_each_batch(stack_tables(inputs), store)
 
-        refresh(self.result_path, *map(seen, inputs))
-        return self.for_each_batch(stack_tables(inputs, "input"), store)
+    @property
+    def _own_dir(self) -> str:
+        return f"{self.store_dir}/_streams/{self.name}"
 
     def _reader(self) -> DataStreamReader:
         # By default Spark ignores a file whose timestamp is a week older than the newest one seen.

@@ -3,15 +3,14 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
-from rooftally.schemas import STORED_TABLES
 from rooftally.session import build_session
-from rooftally.sources.store import create_tables, read_table, write_table
+from rooftally.sources.store import create_tables, open_table, read_table
 from tests.awkward_data import awkward_tables
+from tests.comparison import plan_of
 from tests.tables import write_tables
 
-pytest.register_assert_rewrite("tests.comparison")
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -36,9 +35,24 @@ def settings(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def plans(monkeypatch) -> list[str]:
+    """Collects the plans of the intermediate results that a job stores."""
+    seen, checkpoint = [], DataFrame.checkpoint
+
+    def recording(frame: DataFrame) -> DataFrame:
+        seen.append(plan_of(frame))
+        return checkpoint(frame)
+
+    monkeypatch.setattr(DataFrame, "checkpoint", recording)
+    return seen
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A few tens of thousands of realistic rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -60,7 +74,7 @@ def store(spark, data, tmp_path):
         folder, source = str(tmp_path / "store"), data(**tables)
         create_tables(spark, folder)
         for name in tables:
-            write_table(read_table(spark, source, name), folder, STORED_TABLES[name])
+            open_table(spark, folder, name).overwrite(read_table(spark, source, name))
         return folder
 
     return make

@@ -4,7 +4,7 @@ import contextlib
 
 import pytest
 
-from rooftally.sources.files import Location
+from rooftally.sources.tables import Table
 
 
 class Crash(Exception):
@@ -12,17 +12,26 @@ class Crash(Exception):
 
 
 @contextlib.contextmanager
-def crash_when_publishing(table: str, containing: str = "", after: bool = False):
-    """Expect a crash just before, or just after, a version with the given text is published."""
-    create_text = Location.create_text
-
-    def crashing(location: Location, text: str) -> None:
-        is_target = f"/{table}/_versions/" in location.path and containing in text
-        if after or not is_target:
-            create_text(location, text)
-        if is_target:
-            raise Crash("planned crash")
+def crash_when_writing(name: str, moment: str = "before", skip: int = 0):
+    """Expect a crash at a write to a table's own folder, after ``skip`` such writes have passed.
+
+    The moment is ``before`` or ``after`` the write, ``midway`` when Spark has deleted the old
+    files but not yet put the new ones in place, or while still ``staging`` a copy of the rows.
+    """
+    write, passed = Table._write, []
+
+    def crashing(table: Table, rows, path: str, mode: str, rebalance: bool) -> None:
+        if table.name != name or (path == table.path) == (moment == "staging"):
+            return write(table, rows, path, mode, rebalance)
+        if len(passed) < skip:
+            passed.append(path)
+            return write(table, rows, path, mode, rebalance)
+        if moment == "midway" and table.partition_by:
+            table.drop({str(value) for (value,) in rows.select(table.partition_by[0]).collect()})
+        elif moment != "before":
+            write(table, rows.limit(0) if moment == "midway" else rows, path, mode, rebalance)
+        raise Crash("planned crash")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="planned crash"):
-        patch.setattr(Location, "create_text", crashing)
+        patch.setattr(Table, "_write", crashing)
         yield

@@ -51,6 +51,11 @@ def exported_lines(folder: Path) -> list[str]:
     return [parts[0][0], *[line for lines in parts for line in lines[1:]]]
 
 
+def data_files(folder: str, pattern: str = "*") -> set[Path]:
+    """The Parquet files below some entries of a folder. Rewritten files have new names."""
+    return {file for entry in Path(folder).glob(pattern) for file in entry.rglob("*.parquet")}
+
+
 def listing(date: str, listing_id: int, property_id: int | None, **others) -> dict:
     row = {"date": date, "listing_id": listing_id, "property_id": property_id}
     return {**row, "type": "single_family", **others}

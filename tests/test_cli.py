@@ -27,9 +27,8 @@ def test_from_an_empty_store_to_a_report(spark, tmp_path, capsys):
 
     cli.main(["delete-weeks", store, "--table", "listings", "--weeks", "2026-02-27"])
     assert "|2026-02-27|1|1|0|" in capsys.readouterr().out.replace(" ", "")
-    cli.main(["unused-folders", store, "--table", "listings"])
-    [folder] = capsys.readouterr().out.splitlines()
-    assert folder.endswith("date=2026-02-27")
+    cli.main(["table-daily-counts", store, "--save", f"{tmp_path}/n.csv", "--save-as", "csv-file"])
+    assert (tmp_path / "n.csv").read_text().splitlines()[1:] == ["listings,2026-02-20,1,0"]
 
 
 def test_a_bad_argument_ends_with_a_message(spark, store):

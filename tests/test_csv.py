@@ -9,7 +9,7 @@ import pytest
 from rooftally.plans.feeds import jobs as feed_jobs
 from rooftally.plans.quality import jobs as quality_jobs
 from rooftally.schemas import LISTINGS, PENDINGS, SOLDS, STORED_TABLES
-from rooftally.sources.exports import write_csv
+from rooftally.sources.exports import write_csv, write_csv_file
 from rooftally.sources.feeds import RefusedFileError, read_feed
 from rooftally.sources.literals import few_rows
 from tests.comparison import rows_of
@@ -44,7 +44,7 @@ def test_a_damaged_record_spoils_only_itself(spark, tmp_path):
     path = write_file(tmp_path / "listings.csv", "listing_id,date,city", *lines)
     records = read_feed(spark, path, LISTINGS)
     assert in_arrival_order(records, "line_no", "listing_id", "city", "reason", "line_text") == [
-        (2, None, None, "badly_quoted", lines[0]),
+        (2, "1", '6" pipe', None, None),
         (3, None, None, "badly_quoted", lines[1]),
         (4, "3", "two\nlines", None, None),
         (7, None, None, "too_many_fields", "4,d,a,b"),
@@ -53,6 +53,56 @@ def test_a_damaged_record_spoils_only_itself(spark, tmp_path):
     ]
 
 
+def read_line_by_line(lines: list[str], width: int) -> list[tuple]:
+    """Each record's first line and fields, by Python's reader; a damaged line has no fields."""
+    records, start = [], 0
+    while start < len(lines):
+        reader = csv.reader((f"{line}\n" for line in lines[start:]), strict=True)
+        try:
+            fields, used = next(reader), reader.line_num
+        except csv.Error:
+            fields, used = [], 1
+        if len(fields) > width or (used > 1 and len(fields) < width):
+            fields, used = [], 1
+        if lines[start]:
+            fields += [""] * (width - len(fields))
+            records.append((start + 2, *[field or None for field in fields]))
+        start += used
+    return records
+
+
+def test_a_jumble_of_quotes_is_framed_as_a_sequential_reader_would(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"})
+    chance = random.Random(1)
+    lines = ["".join(chance.choices('a,"', [1, 2, 2], k=chance.randint(0, 5))) for _ in range(6000)]
+    lines += ['",a', '"'] * 20 + ['a,"'] * 5 + ['"', '",'] * 20
+    records = read_feed(spark, write_file(tmp_path / "solds.csv", "date,city", *lines), SOLDS)
+    assert in_arrival_order(records, "line_no", "date", "city") == read_line_by_line(lines, 2)
+
+
+def test_a_field_may_span_any_number_of_lines_that_look_like_records(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "300k"})
+    city = "first\n" + "7,2026-02-27,Tarn\n" * 200_000 + "last"
+    path = write_file(tmp_path / "a.csv", "listing_id,date,city", f'1,d,"{city}"', "2,d,x")
+    records = read_feed(spark, path, LISTINGS)
+    assert in_arrival_order(records, "line_no", "city") == [(2, city), (200_004, "x")]
+
+
+def test_salvage_keeps_the_records_after_a_cut_and_reports_the_cut(spark, tmp_path):
+    lines = ['1,"cut', "2,d,Tarn,VE", '3,d,pipe 12",VE', '4,d,"a', 'b",']
+    path = write_file(tmp_path / "pendings.csv", "pending_id,date,city,state", *lines)
+    records = feed_jobs.salvage_damaged_csv(spark, f"{tmp_path}/out", table="pendings", files=path)
+    assert rows_of(records, "line_no", "damaged", "city") == [
+        (2, True, None),
+        (3, False, "Tarn"),
+        (4, False, 'pipe 12"'),
+        (5, False, "a\nb"),
+    ]
+    [damaged] = csv.reader(exported_lines(tmp_path / "out" / "damaged_lines")[1:])
+    assert damaged == [f"file:{path}", "2", '1,"cut', "badly_quoted"]
+    assert exported_lines(tmp_path / "out" / "records_per_file")[1:] == [f"file:{path},4,3,1"]
+
+
 def test_each_file_binds_by_its_own_header_in_the_order_given(spark, tmp_path):
     first = write_file(tmp_path / "z [1] 100%.csv", "listed_price,date,pending_price", "1,a,2")
     write_file(tmp_path / "more" / "b.csv", "date,list_price_final", "c,4")
@@ -103,6 +153,8 @@ def test_an_export_never_replaces_an_existing_folder(spark, tmp_path):
     write_file(tmp_path / "keep.txt", "precious")
     with pytest.raises(Exception, match="already exists"):
         write_csv(spark.range(1), str(tmp_path))
+    with pytest.raises(Exception, match="directory"):
+        write_csv_file(spark.range(1), str(tmp_path))
     assert (tmp_path / "keep.txt").exists()
 
 

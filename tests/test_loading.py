@@ -6,10 +6,11 @@ from rooftally.plans.loading import ingest, jobs, refresh
 from rooftally.plans.markets.jobs import import_zip_map
 from rooftally.plans.repairs import jobs as repairs
 from rooftally.sources.feeds import RefusedFileError
-from rooftally.sources.store import open_table, read_table
+from rooftally.sources.store import read_table
+from rooftally.sources.tables import Table
 from tests.comparison import rows_of
-from tests.faults import crash_when_publishing
-from tests.tables import day, exported_lines, listing, pending, place, sale, write_file
+from tests.faults import crash_when_writing
+from tests.tables import data_files, day, exported_lines, listing, pending, place, sale, write_file
 
 WEEK_1, WEEK_2, WEEK_3, WEEK_4 = "2026-02-06", "2026-02-13", "2026-02-20", "2026-02-27"
 LOADED = "2026-03-14"
@@ -26,7 +27,7 @@ def test_the_last_record_replaces_the_whole_row_and_bad_ones_are_set_aside(
     monkeypatch.setattr(ingest, "FEW_CORRECTIONS", few_corrections)
     old = [listing(week, n, 5, price=100, zip="3811") for week in (WEEK_1, WEEK_2) for n in (1, 2)]
     folder = store(listings=old)
-    untouched = open_table(spark, folder, "listings").version.folders[WEEK_1]
+    untouched = data_files(folder, f"listings/date={WEEK_1}")
     file = write_file(
         tmp_path / "listings.csv",
         "price,date,listing_id,zip,load_date",
@@ -48,14 +49,83 @@ def test_the_last_record_replaces_the_whole_row_and_bad_ones_are_set_aside(
     report = jobs.weekly_ingest(spark, folder, listings=file, load_date=LOADED)
     assert rows_of(report) == [("listings", 5, 2, 3, 4, 5)]
     assert stored(spark, folder, "listings", *columns) == expected
-    assert open_table(spark, folder, "listings").version.folders[WEEK_1] == untouched
+    assert data_files(folder, f"listings/date={WEEK_1}") == untouched
     assert stored(spark, folder, "listings_rejects", "line_no", "reason", "date") == [
         (3, "missing_id", WEEK_2),
         (4, "bad_date", "2026-02-30"),
     ]
 
     jobs.weekly_ingest(spark, folder, listings=file, load_date=LOADED)
-    assert stored(spark, folder, "listings", *columns) == expected
+    assert rows_of(spark.read.parquet(f"{folder}/listings"), *columns) == expected
+    assert len(stored(spark, folder, "listings_rejects")) == 2
+
+
+def test_contracts_load_with_their_own_columns_even_after_a_week_was_torn(spark, store, tmp_path):
+    folder = store(pendings=[pending(WEEK_1, 1, 1), pending(WEEK_1, 2, 2, agent_office="Ash")])
+    header = "pending_id,agent_office,days_in_contract,date"
+    file = write_file(tmp_path / "pendings.csv", header, '1,"Elm, ""Oak""', f'& Co",3.,{WEEK_1}')
+    with crash_when_writing("pendings", "midway"):
+        jobs.weekly_ingest(spark, folder, pendings=file)
+    report = jobs.weekly_ingest(spark, folder, pendings=file)
+    assert rows_of(report) == [("pendings", 1, 0, 1, 2, 2)]
+    assert stored(spark, folder, "pendings", "pending_id", "agent_office", "days_in_contract") == [
+        (1, 'Elm, "Oak"\n& Co', 3),
+        (2, "Ash", None),
+    ]
+
+
+def test_valid_rows_between_two_stray_quotes_all_load(spark, store, tmp_path):
+    valid = [f'{n},{WEEK_1},"Tarn, VE"' for n in range(2, 1002)]
+    lines = [f'1,{WEEK_1},"open', *valid, f'2000,{WEEK_1},"pipe" 12"', f'2001,{WEEK_1},pipe 12"']
+    file = write_file(tmp_path / "listings.csv", "listing_id,date,city", *lines)
+    report = jobs.weekly_ingest(spark, store(), listings=file)
+    assert rows_of(report) == [("listings", 1003, 2, 1001, 0, 1001)]
+
+
+def test_a_correction_that_loses_to_a_stored_number_is_reported(spark, store, tmp_path):
+    folder, header = store(), "feed_seq,date,listing_id,price"
+    for number, price in [(9, 100), (1, 200)]:
+        file = write_file(tmp_path / f"{price}.csv", header, f"{number},{WEEK_1},1,{price}")
+        jobs.weekly_ingest(spark, folder, listings=file)
+    assert stored(spark, folder, "listings", "price") == [(100,)]
+    assert stored(spark, folder, "listings_outranked", "price", "stored_feed_seq") == [(200, 9)]
+
+
+def test_a_restatement_shows_what_other_date_formats_add(spark, store, tmp_path):
+    folder = store(solds=[sale("2026-01-05", 1, 100, state="VE"), sale("2025-01-05", 2, 1)])
+    lines = [
+        f"{WEEK_4},01/31/2026,VE,200",
+        f"{WEEK_4},2026-01-02,VE,600",
+        f"{WEEK_4}T23:59:59,2026-02-01,,",
+        f"{WEEK_4}t23:59:59,2026-02-01,,",
+        f"{WEEK_4},02/30/2026,VE,1",
+    ]
+    file = write_file(tmp_path / "solds.csv", "date,sold_date,state,sold_price", *lines)
+    jobs.sales_restatement(spark, folder, solds=file, report_file=f"{tmp_path}/revised.csv")
+    assert (tmp_path / "revised.csv").read_text().splitlines() == [
+        "sold_month,state,count_before,count_after,median_before,median_after,rescued_count",
+        "2026-01,VE,1,3,100.0,200.0,1",
+        "2026-02,,0,1,,,1",
+    ]
+    assert stored(spark, folder, "solds_rejects", "line_no", "reason") == [(5, "bad_date")]
+
+
+def test_many_files_of_one_week_rewrite_it_once_and_in_order(spark, store, tmp_path, monkeypatch):
+    folder, header = store(listings=[listing(WEEK_1, 9, 9)]), "date,listing_id,price"
+    files = [write_file(tmp_path / f"{n}.csv", header, f"{WEEK_1},1,{n}") for n in (3, 2, 1)]
+    rewritten, replace = [], Table.replace
+
+    def recording(table: Table, *arguments, **options) -> None:
+        rewritten.append(table.name)
+        replace(table, *arguments, **options)
+
+    monkeypatch.setattr(Table, "replace", recording)
+    with crash_when_writing("loaded_files", skip=2):
+        jobs.load_new_files(spark, folder, table="listings", files=files)
+    for _ in range(2):
+        jobs.load_new_files(spark, folder, table="listings", files=files)
+    assert stored(spark, folder, "listings", "listing_id", "price") == [(1, 1), (9, None)]
+    assert rewritten.count("listings") == 1
 
 
 def test_sales_are_appended_each_time_they_are_loaded(spark, store, tmp_path):
@@ -85,9 +155,11 @@ def test_a_restart_finishes_a_stopped_load_without_doubling_anything(spark, stor
         write_file(tmp_path / f"sales-{n}.csv", "date,sold_price", f"{WEEK_1},{n}", f"junk,{n}")
         for n in (1, 2)
     ]
-    with crash_when_publishing("solds", containing="sales-2.csv"):
+    with crash_when_writing("solds", skip=1):
         jobs.load_new_files(spark, folder, table="solds", files=files)
     assert stored(spark, folder, "solds", "sold_price") == [(1,)]
+    with crash_when_writing("loaded_files"):
+        jobs.load_new_files(spark, folder, table="solds", files=files)
 
     for skipped in ([True, False], [True, True]):
         report = jobs.load_new_files(spark, folder, table="solds", files=files)
@@ -115,6 +187,7 @@ def test_a_deleted_week_stays_gone(spark, store):
         report = jobs.delete_weeks(spark, folder, table="pendings", weeks=[WEEK_1])
         assert rows_of(report) == [(day(WEEK_1), count, count, 0), (day(WEEK_2), 1, 0, 1)]
     assert stored(spark, folder, "pendings", "date") == [(day(WEEK_2),)]
+    assert spark.read.parquet(f"{folder}/pendings").count() == 1
 
 
 @pytest.mark.parametrize("table, week", [("solds", WEEK_1), ("listings", "2026-02-30")])
@@ -141,10 +214,11 @@ def test_the_weekly_close_catches_up_after_a_stop_and_rewrites_few_weeks(spark,
     folder = store(listings=[*always, listing(WEEK_1, 2, 2)])
     before = refresh.refresh_withdrawal_history(spark, folder)
     assert rows_of(before.read(), "date", "withdrawn_count")[0] == (day(WEEK_2), 1)
+    files = data_files(before.path)
 
     header = "date,listing_id,property_id,type"
     late = write_file(tmp_path / "late.csv", header, f"{WEEK_2},2,2,single_family")
-    with crash_when_publishing("withdrawal_history"):
+    with crash_when_writing("withdrawal_history"):
         jobs.weekly_close(spark, folder, listings=late)
     jobs.weekly_close(spark, folder, output_dir=str(tmp_path / "out"))
 
@@ -153,8 +227,7 @@ def test_the_weekly_close_catches_up_after_a_stop_and_rewrites_few_weeks(spark,
         f"{WEEK_3},,2,1,50.0",
         f"{WEEK_4},,1,0,0.0",
     ]
-    after = open_table(spark, folder, "withdrawal_history")
-    assert after.changed_since(before.version.number) == {WEEK_2, WEEK_3}
+    assert {file.parent.name for file in files & data_files(before.path)} == {f"date={WEEK_4}"}
 
     jobs.delete_weeks(spark, folder, table="listings", weeks=[WEEK_2])
     remaining = refresh.refresh_withdrawal_history(spark, folder).read()
@@ -164,7 +237,7 @@ def test_the_weekly_close_catches_up_after_a_stop_and_rewrites_few_weeks(spark,
 def test_the_sales_summary_follows_new_sales_and_a_new_map(spark, store, tmp_path):
     old = [sale("2025-12-31", 1, 100, zip="501"), sale("2026-01-31", 2, 100, zip="501")]
     folder = store(solds=old, zip_to_metro=[place("00501", "Tarn")])
-    before = refresh.refresh_sales_summary(spark, folder).version.number
+    before = data_files(refresh.refresh_sales_summary(spark, folder).path)
     header = "date,sold_date,sold_price,zip,type"
     file = write_file(tmp_path / "solds.csv", header, f"{WEEK_4},2026-01-01,201,501,single_family")
 
@@ -173,7 +246,8 @@ def test_the_sales_summary_follows_new_sales_and_a_new_map(spark, store, tmp_pat
             ("2025-12", "Tarn", "single_family", 100.0, 1),
             ("2026-01", "Tarn", "single_family", 150.5, 2),
         ]
-    assert open_table(spark, folder, "solds_summary").changed_since(before) == {"2026-01"}
+    rewritten = data_files(folder, "solds_summary") - before
+    assert {file.parent.name for file in rewritten} == {"sold_month=2026-01"}
 
     new_map = write_file(tmp_path / "map.csv", "metro,zipcode", "Mill,501")
     import_zip_map(spark, folder, map_file=new_map)

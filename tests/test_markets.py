@@ -6,8 +6,8 @@ from rooftally.sources.literals import few_rows
 from rooftally.sources.store import read_table
 from rooftally.sources.tables import Table
 from tests.comparison import rows_of
-from tests.faults import crash_when_publishing
-from tests.tables import place, sale, write_file
+from tests.faults import crash_when_writing
+from tests.tables import listing, pending, place, sale, write_file
 
 RULES_HEADER = "MSA name,display name"
 
@@ -44,10 +44,10 @@ def test_the_last_matching_rule_names_or_clears_a_metro(spark, store, tmp_path):
 
 def test_display_names_are_added_to_a_map_without_that_column(spark, tmp_path):
     unnamed = few_rows(spark, [("Tarn", "501")], "metro string, zipcode string")
-    Table.create(spark, f"{tmp_path}/zip_to_metro", unnamed.schema).append(unnamed)
+    Table.create(spark, str(tmp_path), "zip_to_metro", unnamed.schema).overwrite(unnamed)
     file = write_file(tmp_path / "rules.csv", RULES_HEADER, "tarn,Greater Tarn")
     jobs.update_metro_display(spark, str(tmp_path), rules_file=file)
-    assert rows_of(Table(spark, f"{tmp_path}/zip_to_metro").read()) == [
+    assert rows_of(spark.read.parquet(f"{tmp_path}/zip_to_metro")) == [
         ("Tarn", "501", "Greater Tarn")
     ]
 
@@ -59,10 +59,38 @@ def test_a_map_and_its_names_change_together_or_not_at_all(spark, store, tmp_pat
         "map_file": write_file(tmp_path / "map.csv", "zipcode,metro", "2,Tarn"),
         "rules_file": write_file(tmp_path / "rules.csv", RULES_HEADER, "tarn,New Tarn"),
     }
-    with crash_when_publishing("zip_to_metro"):
+    with crash_when_writing("zip_to_metro", "staging"):
         jobs.market_map_refresh(spark, folder, **files)
     assert rows_of(read_table(spark, folder, "zip_to_metro")) == [("Tarn", "1", "Old Tarn")]
+    no_rules = write_file(tmp_path / "none.csv", RULES_HEADER)
+    with crash_when_writing("zip_to_metro", "midway"):
+        jobs.update_metro_display(spark, folder, rules_file=no_rules)
 
     moves = jobs.market_map_refresh(spark, folder, **files)
     assert rows_of(moves) == [("New Tarn", 0, 1), ("Old Tarn", 2, 0), ("UNKNOWN", 1, 2)]
     assert rows_of(read_table(spark, folder, "zip_to_metro")) == [("Tarn", "00002", "New Tarn")]
+
+
+def test_the_weekly_report_is_one_file_that_a_rerun_replaces(spark, data, tmp_path):
+    first, second = "2026-02-20", "2026-02-27"
+    listed = [(first, 1), (first, 2), (first, 3), (second, 1)]
+    types = {2: "single_family", 3: "land_lot"}
+    folder = data(
+        listings=[listing(week, n, n, zip="1") for week, n in listed],
+        pendings=[pending(second, n, n, zip="1.0", type=kind) for n, kind in types.items()],
+        solds=[sale(day, 9, 1, zip="1") for day in (first, "2026-02-21", second, "2026-02-28")],
+        zip_to_metro=[place("1", "Tarn"), place("2", "Mill", "Quiet"), place("1", "Unnamed", " ")],
+    )
+    rules = write_file(tmp_path / "rules.csv", "rank,MSA name,,display name,", "1,tarn,a,Busy,b")
+    report = tmp_path / "out" / "markets.csv"
+    for single_family, last_counts in [(True, "1,1,2,1"), (False, "1,2,2,0")]:
+        jobs.weekly_market_report(
+            spark, folder, rules_file=rules, single_family=single_family, report_file=str(report)
+        )
+        assert report.read_text().splitlines() == [
+            "date,market_name,listing_count,pending_count,sold_count,withdrawn_count",
+            f"{first},Busy,3,,1,",
+            f"{first},Quiet,0,,0,",
+            f"{second},Busy,{last_counts}",
+            f"{second},Quiet,0,0,0,0",
+        ]

@@ -7,8 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from rooftally import session
+from rooftally.operators import medians
 from rooftally.operators.joins import lookup, outer_join
 from rooftally.operators.ranking import top_per_group
+from rooftally.plans.inventory import jobs as inventory
+from rooftally.plans.properties import jobs as properties
+from rooftally.plans.sales import jobs as sales
 from rooftally.plans.sales.prices import market_sales
 from rooftally.plans.withdrawals.history import rates_by_week_and_state
 from rooftally.plans.withdrawals.single_week import withdrawn_listings
@@ -71,6 +75,25 @@ def test_withdrawal_history_shuffles_no_join_and_reads_narrow_columns(spark, sam
     assert "EqualTo(type,single_family)" in plan
 
 
+@pytest.mark.parametrize(
+    "job, most_scans",
+    [
+        (inventory.weekly_market_inventory, {"listings": 2}),
+        (sales.sales_rollup, {"solds": 1}),
+        (properties.common_properties, {"listings": 1, "pendings": 1, "solds": 1}),
+        (properties.comparable_sales, {"listings": 1, "solds": 1}),
+    ],
+)
+def test_sources_are_scanned_sparingly(
+    spark, sample_dir, settings, monkeypatch, plans, job, most_scans
+):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    monkeypatch.setattr(medians, "GATHER_LIMIT", 2)
+    plans.append(plan_of(job(spark, sample_dir)))
+    scans = {name: "".join(plans).count(f"/{name}.parquet") for name in most_scans}
+    assert scans == most_scans
+
+
 def test_the_zip_map_is_broadcast_only_within_the_threshold(spark, sample_dir, settings):
     def plan() -> str:
         tables = read_tables(spark, sample_dir, "solds", "zip_to_metro")

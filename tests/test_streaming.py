@@ -1,6 +1,7 @@
 """Streams fed by hand, delivery by delivery, with crashes at the worst moments."""
 
 import itertools
+import re
 from pathlib import Path
 
 import pytest
@@ -9,8 +10,8 @@ from rooftally.sources.store import read_table
 from rooftally.streaming import jobs
 from rooftally.streaming.runner import Pace
 from tests.comparison import rows_of
-from tests.faults import crash_when_publishing
-from tests.tables import day, listing, pending, place, sale, write_file
+from tests.faults import crash_when_writing
+from tests.tables import data_files, day, listing, pending, place, sale, write_file
 
 WEEK_1, WEEK_2 = "2026-01-23", "2026-01-30"
 
@@ -56,13 +57,15 @@ def test_the_highest_sequence_number_wins_even_if_it_arrives_first(run, inbox):
     assert prices == [(1, 900), (2, 600)]
 
 
-@pytest.mark.parametrize("after_publishing", [False, True])
-def test_a_repeated_batch_appends_its_sales_and_rejects_once(run, inbox, after_publishing):
+@pytest.mark.parametrize("moment", ["before", "after"])
+def test_a_repeated_batch_appends_its_sales_and_rejects_once(run, inbox, moment):
     write_file(inbox / "solds" / "a.csv", "date,sold_price", f"{WEEK_1},5", f"{WEEK_1},5", "x,6")
     write_file(inbox / "solds" / "b.csv", "date,hoa_fee", f"{WEEK_1},7")
-    with crash_when_publishing("solds", after=after_publishing):
+    with crash_when_writing("solds", moment):
         run(jobs.stream_load, "solds", table="solds")
     assert run(jobs.stream_load, "solds", "sold_price", table="solds") == [(5,), (5,)]
+    [load] = {file.parent.name for file in data_files(inbox.parent, "store/solds")}
+    assert re.fullmatch("load_id=[0-9a-f-]{36}-0", load)
     reasons = run(jobs.stream_load, "solds_rejects", "reason", table="solds")
     assert reasons == [("bad_date",), ("unknown_column",)]
 
@@ -72,7 +75,7 @@ def test_the_monitor_adds_up_a_file_that_arrives_in_parts(run, inbox):
     write_file(inbox / "listings" / "1.csv", header, f"a,{WEEK_1} 09:30,single_family,P", "a,?,,P")
     write_file(inbox / "listings" / "2.csv", header, f"a,{WEEK_1},land_lot, ")
     one_by_one = Pace(files_per_batch=1)
-    with crash_when_publishing("snapshot_monitor", containing="stream", after=True):
+    with crash_when_writing("snapshot_monitor", "after"):
         run(jobs.stream_snapshot_monitor, "snapshot_monitor", pace=one_by_one)
     assert run(jobs.stream_snapshot_monitor, "snapshot_monitor", pace=one_by_one) == [
         ("a", None, 1, 0, 0),
@@ -90,7 +93,7 @@ def test_late_rows_take_withdrawals_back(run, deliver):
     assert withdrawn() == [(day(WEEK_2), n) for n in (1, 2, 3)]
     late = [listing(WEEK_2, 1, 1), listing(WEEK_1, 4, 4)]
     deliver(listings=late, pendings=[pending(WEEK_2, 2, 2)])
-    with crash_when_publishing("withdrawals"):
+    with crash_when_writing("withdrawals"):
         withdrawn()
     assert withdrawn() == [(day(WEEK_2), 3), (day(WEEK_2), 4)]
 
@@ -109,8 +112,8 @@ def test_contracts_and_closings_match_in_either_order(run, deliver):
     ]
 
 
-@pytest.mark.parametrize("after_publishing", [False, True])
-def test_a_sale_reported_again_after_a_restart_counts_once(run, deliver, after_publishing):
+@pytest.mark.parametrize("moment", ["before", "after"])
+def test_a_sale_reported_again_after_a_restart_counts_once(run, deliver, moment):
     def summary() -> list[tuple]:
         means = ["average_sold_price", "average_sale_to_list_ratio"]
         columns = ["sold_month", "metro", "sold_count", *means]
@@ -120,19 +123,14 @@ def test_a_sale_reported_again_after_a_restart_counts_once(run, deliver, after_p
     deliver(solds=[report])
     assert summary() == [("2026-01", "Tarn", 1, 100.0, 1.0)]
     deliver(solds=[report | {"zip": "00501.0"}, report | {"sold_price": 300}])
-    with crash_when_publishing("monthly_sales", after=after_publishing):
+    with crash_when_writing("monthly_sales", moment):
         summary()
     assert summary() == [("2026-01", "Tarn", 2, 200.0, 1.0)]
 
 
-@pytest.mark.parametrize("condense_every, logged", [(20, 2), (2, 1)])
-def test_an_old_sighting_does_not_undo_a_status(
-    spark, store, inbox, deliver, condense_every, logged
-):
+def test_an_old_sighting_does_not_undo_a_status(spark, store, inbox, deliver):
     folder = store()
-    stream = jobs.stream_property_status(
-        spark, folder, inbox=str(inbox), condense_every=condense_every, pace=Pace("1 second")
-    )
+    stream = jobs.stream_property_status(spark, folder, inbox=str(inbox), pace=Pace("1 second"))
     try:
         deliver(solds=[sale(None, 1, None, date=WEEK_2)])
         stream.processAllAvailable()
@@ -143,4 +141,19 @@ def test_an_old_sighting_does_not_undo_a_status(
         stream.stop()
     status = rows_of(jobs.property_status(spark, folder))
     assert status == [(1, "sold", day(WEEK_2), None, day(WEEK_1), 3)]
-    assert read_table(spark, folder, "property_status_changes").count() == logged
+
+
+@pytest.mark.parametrize("moment", ["midway", "after"])
+def test_each_property_has_one_stored_status_even_after_a_crash(run, deliver, tmp_path, moment):
+    def statuses() -> list[tuple]:
+        columns = ["property_id", "status", "sighting_count"]
+        return run(jobs.stream_property_status, "property_status", *columns, buckets=3)
+
+    deliver(listings=[listing(WEEK_1, n, n) for n in range(20)])
+    assert statuses() == [(n, "listed", 1) for n in range(20)]
+    files = data_files(tmp_path, "store/property_status")
+    deliver(pendings=[pending(WEEK_2, 1, 0)])
+    with crash_when_writing("property_status", moment):
+        statuses()
+    assert statuses() == [(0, "pending", 2), *[(n, "listed", 1) for n in range(1, 20)]]
+    assert len({file.parent for file in files - data_files(tmp_path, "store/property_status")}) == 1

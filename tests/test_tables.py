@@ -1,16 +1,17 @@
-from pathlib import Path
-
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from rooftally.plans.loading import jobs
 from rooftally.schemas import STORED_TABLES
+from rooftally.scratch import Scratch
+from rooftally.sources.files import Location, literal_path
 from rooftally.sources.literals import few_rows
-from rooftally.sources.store import read_table, register_views
-from rooftally.sources.tables import Table
+from rooftally.sources.store import open_table, read_table, register_views
+from rooftally.sources.tables import LOAD_ID, Table, UnfinishedOverwriteError
 from tests.comparison import assert_matches_sql, rows_of
-from tests.faults import crash_when_publishing
-from tests.tables import listing
+from tests.faults import crash_when_writing
+from tests.tables import data_files, listing, write_file
 
 
 def rows(spark, *values):
@@ -19,22 +20,33 @@ def rows(spark, *values):
 
 @pytest.fixture
 def table(spark, tmp_path) -> Table:
-    table = Table.create(spark, f"{tmp_path}/odd [1] name/numbers", rows(spark).schema, "month")
-    table.append(rows(spark, ("2026-01", 1), ("2026-02", 2)))
+    table = Table.create(spark, f"{tmp_path}/odd [1]", "numbers", rows(spark).schema, ["month"])
+    table.overwrite(rows(spark, ("2026-01", 1), ("2026-02", 2)))
     return table
 
 
 def stored(table: Table) -> list[tuple]:
-    return rows_of(Table(table.spark.newSession(), table.location.path).read())
+    """The rows as a new session finds them, with or without the library."""
+    later = table.spark.newSession()
+    found = read_table(later, table.store_dir, table.name)
+    plain = later.read.parquet(literal_path(table.path))
+    assert rows_of(plain, "month", "value") == rows_of(found, "month", "value")
+    return rows_of(found)
+
+
+def test_replacing_a_partition_leaves_the_others_alone_and_no_old_copy_behind(spark, table):
+    untouched = data_files(table.path, "month=2026-01")
+    for _ in range(2):
+        table.replace(table.read(["2026-02"]).withColumn("value", F.col("value") * 10), ["2026-02"])
+    assert stored(table) == [("2026-01", 1), ("2026-02", 200)]
+    assert untouched < data_files(table.store_dir) and len(data_files(table.store_dir)) == 2
 
 
-def test_replacing_a_partition_leaves_other_partitions_and_earlier_readers_alone(spark, table):
-    earlier, version = table.read(), table.version.number
-    table.replace(rows(spark, ("2026-02", 20)), ["2026-02"])
-    assert stored(table) == [("2026-01", 1), ("2026-02", 20)]
-    assert rows_of(earlier) == [("2026-01", 1), ("2026-02", 2)]
-    assert table.changed_since(version) == {"2026-02"}
-    assert table.appended_since(version) is None
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_a_partition_without_rows_is_emptied_in_any_session(spark, table, settings, mode):
+    settings({"spark.sql.sources.partitionOverwriteMode": mode})
+    table.replace(rows(spark, ("2026-03", 3)), ["2026-02", "2026-03"])
+    assert stored(table) == [("2026-01", 1), ("2026-03", 3)]
 
 
 def test_rows_outside_the_replaced_partitions_are_refused(spark, table):
@@ -43,47 +55,48 @@ def test_rows_outside_the_replaced_partitions_are_refused(spark, table):
     assert stored(table) == [("2026-01", 1), ("2026-02", 2)]
 
 
-def test_appended_rows_can_be_read_apart_from_the_older_ones(spark, table):
-    version = table.version.number
-    table.append(rows(spark, ("2026-02", 20)))
-    assert stored(table) == [("2026-01", 1), ("2026-02", 2), ("2026-02", 20)]
-    assert rows_of(table.appended_since(version)) == [("2026-02", 20)]
+def test_a_repeated_load_replaces_only_its_own_rows(spark, tmp_path):
+    table = Table.create(spark, str(tmp_path), "added", rows(spark).schema, ["month", LOAD_ID])
+    for load_id in "aba":
+        table.overwrite(rows(spark, ("m", 1), ("n", 2)).withColumn(LOAD_ID, F.lit(load_id)))
+    table.drop(["n"])
+    assert stored(table) == [("m", 1, "a"), ("m", 1, "b")]
 
 
-def test_a_stopped_write_is_invisible(spark, table):
-    with crash_when_publishing("numbers"):
-        table.append(rows(spark, ("2026-03", 3)), {"source": 1})
-    assert stored(table) == [("2026-01", 1), ("2026-02", 2)]
-    assert not table.has_applied({"source": 1})
-    assert [Path(folder).name for folder in table.unused_folders()] == ["month=2026-03"]
+def test_a_write_that_stops_while_staging_is_invisible(spark, table):
+    with crash_when_writing("numbers", "staging"):
+        table.replace(rows(spark, ("2026-03", 3)))
+    assert stored(table.recovered()) == [("2026-01", 1), ("2026-02", 2)]
 
 
-def test_a_second_writer_cannot_overwrite_the_first(spark, table):
-    rival = Table(spark, table.location.path)
-    table.drop(["2026-01"])
-    with pytest.raises(FileExistsError):
-        rival.drop(["2026-02"])
-    assert stored(table) == [("2026-02", 2)]
+@pytest.mark.parametrize("moment", ["before", "midway", "after"])
+def test_a_stopped_overwrite_is_never_read_and_the_next_writer_finishes_it(spark, table, moment):
+    with crash_when_writing("numbers", moment):
+        table.replace(table.read().withColumn("value", F.col("value") + 10), table.partitions)
+    with pytest.raises(UnfinishedOverwriteError):
+        table.read()
+    open_table(spark, table.store_dir, table.name).drop(["2026-01"])
+    assert stored(table.recovered()) == [("2026-02", 12)]
 
 
-def test_the_newest_of_many_versions_is_opened(spark, table):
-    for _ in range(20):
-        table.drop([])
-        assert Table(spark, table.location.path).version == table.version
+def test_a_folder_of_other_files_never_becomes_a_table(spark, tmp_path):
+    write_file(tmp_path / "listings" / "keep.txt", "precious")
+    with pytest.raises(FileExistsError):
+        jobs.create_store(spark, str(tmp_path), reset=True)
+    assert (tmp_path / "listings" / "keep.txt").exists()
 
 
-def test_no_change_removes_a_file(spark, table):
-    files = set(Path(table.location.path).rglob("*"))
-    table.replace(rows(spark, ("2026-02", 20)))
-    table.reset()
-    assert stored(table) == []
-    assert files <= set(Path(table.location.path).rglob("*"))
-    assert len(table.unused_folders()) == 3
+def test_scratch_tables_go_and_kept_ones_stay(spark):
+    with Scratch(spark) as scratch:
+        passing = scratch.store(spark.range(3))
+        kept = scratch.keep(passing)
+    assert kept.count() == 3
+    assert not any(Location(spark, file).exists() for file in passing.inputFiles())
 
 
 def test_adding_a_column_twice_adds_it_once(table):
     for _ in range(2):
-        table.add_column_if_missing(StructField("note", StringType()))
+        table = table.add_column_if_missing(StructField("note", StringType()))
     assert stored(table) == [("2026-01", 1, None), ("2026-02", 2, None)]
 
 
