@@ -125,7 +125,8 @@ def _postings(batches: Iterable[pa.RecordBatch], vocabulary: pa.Array) -> Iterat
         terms = pc.index_in(words.strings(), vocabulary).fill_null(-1).to_numpy().astype(np.int64)
         pairs = np.sort((terms << 32 | words.owners)[terms >= 0])
         firsts = run_starts(pairs)
-        columns = pairs[firsts] >> 32, pairs[firsts] & 0xFFFFFFFF, np.diff(firsts, append=len(pairs))
+        frequencies = np.diff(firsts, append=len(pairs))
+        columns = pairs[firsts] >> 32, pairs[firsts] & 0xFFFFFFFF, frequencies
         keys = batch["key"].to_numpy().copy()
         yield _Postings(keys, words.counts, *[column.astype(np.int32) for column in columns])
 
@@ -172,7 +173,8 @@ class _Shard:
         short = np.flatnonzero(~in_long)
         short = short[np.argsort(terms[short], kind="stable")]
         self._sizes = np.where(is_long, 0, sizes)
-        self._starts, self._docs, self._weights = offsets_of(self._sizes), docs[short], weights[short]
+        self._starts = offsets_of(self._sizes)
+        self._docs, self._weights = docs[short], weights[short]
 
     def contenders(self, terms: np.ndarray, k: int, threshold: float) -> tuple[np.ndarray, ...]:
         """Keys and scores of documents that include all of the top ``k`` from ``threshold`` up."""

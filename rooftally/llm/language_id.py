@@ -138,8 +138,8 @@ def _calibrated(model: LanguageModel, labelled: DataFrame) -> LanguageModel:
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            texts = batch["text"]
-            yield pa.record_batch({"length": _log_lengths(texts), "cosine": model.nearest(texts)[1]})
+            _, cosines = model.nearest(batch["text"])
+            yield pa.record_batch({"length": _log_lengths(batch["text"]), "cosine": cosines})
 
     measured = labelled.select("text").mapInArrow(measure, "length double, cosine double")
     bands = measured.groupBy(F.floor("length")).avg("length", "cosine").collect()

@@ -33,10 +33,10 @@ def deduplicate_lines(docs: DataFrame, max_edits: int = 3, min_chars: int = 30)
     an empty one. Of repeated rows one keeps its lines; rows with a null id come last.
     """
     if not 0 <= max_edits < min_chars:
-        raise ValueError("Expected fewer edits than a compared line has characters, and not under 0")
+        raise ValueError("Expected max_edits from 0 to below min_chars")
     with Scratch(docs.sparkSession) as scratch:
         rows = identified(docs.select("doc_id", "text"), scratch.store)
-        rows = rows.select(F.col("key").alias("doc"), "doc_id", F.split("text", "\n").alias("lines"))
+        rows = rows.select("key", "doc_id", F.split("text", "\n")).toDF("doc", "doc_id", "lines")
         distinct = scratch.store(_distinct_lines(rows))
         near = _near_repeats(distinct, max_edits, min_chars, scratch)
         firsts = (
@@ -98,8 +98,9 @@ def _near_repeats(lines: DataFrame, max_edits: int, min_chars: int, scratch: Scr
     shared = scratch.store(shared.drop("first"))
     buckets = (
         shared.groupBy("segment")
-        .agg(F.min("key").alias("group"), F.max("key").alias("last"), F.max("indexed").alias("held"))
-        .where("group < last AND held = 1")
+        .agg(F.min("key"), F.max("key"), F.max("indexed"))
+        .toDF("segment", "group", "last", "indexed")
+        .where("group < last AND indexed = 1")
     )
     members = lookup(shared, buckets, ["segment"], "inner").select("group", "key", "bytes")
     members = scratch.store(members.distinct())

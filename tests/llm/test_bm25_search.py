@@ -36,7 +36,7 @@ def brute_force(texts: list, queries: list, k: int) -> dict[tuple, float]:
 
 
 @pytest.mark.parametrize("k, shard_postings, block_bytes", [(10, 10**6, 2**24), (3, 500, 10**5)])
-def test_pruning_and_sharding_lose_no_hit(spark, settings, monkeypatch, k, shard_postings, block_bytes):
+def test_pruned_shards_lose_no_hit(spark, settings, monkeypatch, k, shard_postings, block_bytes):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
     monkeypatch.setattr(bm25_search, "SHARD_POSTINGS", shard_postings)
     chance = random.Random(k)

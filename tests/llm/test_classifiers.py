@@ -22,7 +22,8 @@ SYLLABLES = [
 
 
 def speech(chance: random.Random, syllables: list[str], words: int) -> str:
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 3))) for _ in range(words))
+    lengths = (chance.randint(1, 3) for _ in range(words))
+    return " ".join("".join(chance.choices(syllables, k=length)) for length in lengths)
 
 
 def predictions(spark, model, texts: list) -> list[tuple]:

@@ -1,6 +1,6 @@
-import hashlib
 import random
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ def test_the_index_groups_like_a_dictionary_even_if_hashes_collide(spark, bucket
 
     found = exact_duplicates(documents(spark, list(enumerate(texts))), bucket_bytes, hash_bits)
     assert rows_of(found) == [
-        (n, keepers[text], sizes[text], keepers[text] == n, hashlib.sha256(text.encode()).hexdigest())
+        (n, keepers[text], sizes[text], keepers[text] == n, sha256(text.encode()).hexdigest())
         for n, text in enumerate(bare)
     ]
 

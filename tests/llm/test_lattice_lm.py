@@ -27,7 +27,8 @@ def segmentations(token: bytes, chances: dict) -> Iterator[tuple[list[bytes], fl
 
 def brute_force(rows: list, passes: int) -> list[tuple]:
     def tokens(text: str | None) -> list[bytes]:
-        return [*[(WORD_START + word).encode() for word in words_of(text, lower=True)], END.encode()]
+        words = [WORD_START + word for word in words_of(text, lower=True)]
+        return [token.encode() for token in [*words, END]]
 
     def marginal(token: bytes) -> float:
         return sum(chance for _, chance in segmentations(token, chances))

@@ -57,8 +57,8 @@ def test_lines_go_as_they_would_by_comparing_all_pairs(spark, monkeypatch, limit
 
     def mistyped(line: str) -> str:
         for _ in range(chance.randint(0, 5)):
-            at = chance.randint(0, len(line))
-            line = line[:at] + chance.choice(["", "x", "語", "🙂"]) + line[at + chance.randint(0, 1) :]
+            at, slip = chance.randint(0, len(line)), chance.choice(["", "x", "語", "🙂"])
+            line = line[:at] + slip + line[at + chance.randint(0, 1) :]
         return line
 
     bases = ["".join(chance.choices("abcdé ", k=chance.randint(5, 18))) for _ in range(60)]

@@ -49,9 +49,10 @@ def test_a_symbol_is_formed_wherever_its_context_recurs():
 
     def symbols(before: int, passage: np.ndarray) -> set[tuple]:
         words = np.concatenate([chance.integers(0, 4, before), passage, chance.integers(0, 4, 9)])
+        levels = recompress(mix(words.astype(np.uint64)), [0, len(words)])
         return {
             (height, name, start - before)
-            for height, level in enumerate(recompress(mix(words.astype(np.uint64)), [0, len(words)]))
+            for height, level in enumerate(levels)
             for name, start, low, high in zip(
                 level.names, level.cuts, level.context_starts, level.context_ends
             )
