@@ -7,7 +7,8 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -44,21 +45,27 @@ _JOB_MODULES = [
     streams,
 ]
 
-JOBS: dict[str, Callable] = {
-    name.replace("_", "-"): job
-    for module in _JOB_MODULES
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def jobs_of(*modules: ModuleType) -> dict[str, Callable]:
+    """The public functions that some modules define, by their command names."""
+    return {
+        name.replace("_", "-"): job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
+JOBS = jobs_of(*_JOB_MODULES)
 
 # The functions' defaults for these are only examples, which a scheduled run must not fall back on.
 _ALWAYS_REQUIRED = "week text markets first_day last_day train_before train_through".split()
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("rooftally", description="Housing-market jobs on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -77,10 +84,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run one job, then save its result or show the first rows of it."""
-    options = vars(build_parser().parse_args(arguments))
-    job, folder = JOBS[options.pop("job")], options.pop("folder")
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, folder = jobs[options.pop("job")], options.pop("folder")
     save, save_as = options.pop("save", None), options.pop("save_as", None)
     if "interval" in options:
         options["pace"] = Pace(options.pop("interval"), options.pop("files_per_batch"))
