@@ -20,6 +20,8 @@ from rooftally.llm.tfidf import TfIdf, text_scorer, unit_rows
 
 _WORD_FEATURES, _SHAPE_FEATURES = 256, 766
 _FEATURES = _WORD_FEATURES + _SHAPE_FEATURES + 2
+# The two kinds of repetition stand against hundreds of features, so each case counts this often.
+_REPETITION_WEIGHT = 8
 
 # In a word's shape, punctuation stands for itself and every other byte for its kind.
 _SHAPES = np.arange(256, dtype=np.uint64)
@@ -35,7 +37,7 @@ class QualityModel:
     tfidf: TfIdf
     examples: Broadcast
 
-    def score(self, column: str = "text", neighbours: int = 15) -> Column:
+    def score(self, column: str = "text", neighbours: int = 5) -> Column:
         """For each text, the mean label of its nearest examples, weighted by cosine.
 
         Examples that tie with the last neighbour vote too. A text that resembles no example,
@@ -116,7 +118,9 @@ def _count_terms(texts: pa.Array) -> np.ndarray:
         rows[_repeated_phrases(words, hashes)] + _FEATURES - 1,
     ]
     counts = np.bincount(np.concatenate(cells), minlength=len(texts) * _FEATURES)
-    return counts.reshape(len(texts), _FEATURES)
+    counts = counts.reshape(len(texts), _FEATURES)
+    counts[:, -2:] *= _REPETITION_WEIGHT
+    return counts
 
 
 def _stutters(words: Words, hashes: np.ndarray) -> np.ndarray:
