@@ -45,9 +45,10 @@ class LanguageModel:
         """A struct ``lang, score, rejected`` for each text of the column.
 
         ``score`` is the cosine to the nearest centroid, and of tied languages the first by name
-        wins. A text is ``rejected`` if its cosine is under ``reject_below`` times the usual one;
-        it still names the nearest language. A null text or one without a letter is ``und`` with
-        score 0 and is rejected, as is every text if the model had nothing to learn from.
+        wins. A text is ``rejected`` if its cosine is under ``reject_below`` times the square of the
+        usual one, which is lenient to short texts as they scatter more; it still names the nearest
+        language. A null text or one without a letter is ``und`` with score 0 and is rejected, as
+        is every text if the model had nothing to learn from.
         """
         names = pa.array([*self.languages, UNDETERMINED])
 
@@ -58,7 +59,7 @@ class LanguageModel:
             return {
                 "lang": names.take(np.where(lettered, nearest, len(self.languages))),
                 "score": cosines * lettered,
-                "rejected": ~lettered | (cosines < reject_below * usual),
+                "rejected": ~lettered | (cosines < reject_below * usual**2),
             }
 
         return text_scorer(score, "lang string, score double, rejected boolean", column)
