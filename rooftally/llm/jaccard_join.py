@@ -130,7 +130,7 @@ def _equal_sets(rows: DataFrame, similarity: Similarity, scratch: Scratch) -> Da
 
 
 def _parity_blocks(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[Entries]:
-    """Each occupied block, with the number of its sketch's blocks that the join can spare.
+    """Each occupied block, with how many its sketch has and how many of those the join can spare.
 
     Two similar sets can agree in empty blocks alone only if neither has any to spare. Such sets
     get one more block, the empty one.
@@ -144,23 +144,23 @@ def _parity_blocks(batches: Iterable[pa.RecordBatch], similarity: Similarity) ->
                 spare = len(blocks) - similarity.most_differences(len(hashes), band) - 1
                 if spare < 0:
                     blocks, spare = np.append(blocks, np.uint64(0)), 0
-                yield mix(blocks + np.uint64(band)), key, band, spare
+                yield mix(blocks + np.uint64(band)), key, band, len(blocks), spare
 
 
 def _bucket_members(
     leaders: DataFrame, similarity: Similarity, shingles: int, scratch: Scratch
 ) -> DataFrame:
-    """The pigeonhole join, as ``band, pivot, key``: linked documents share a band and a pivot.
+    """The pigeonhole join, as ``key, band, group``: linked documents share a group.
 
     A bucket's pivot is the member whose blocks are the most common, and buckets with the same
-    pivot are merged. Blocks that nobody shares are the rarest, so a document that shares no more
+    pivot form a group. Blocks that nobody shares are the rarest, so a document that shares no more
     blocks than it can spare has no partner.
     """
     shared = repeated_entries(
         leaders,
         functools.partial(_parity_blocks, similarity=similarity),
         hashes=["block"],
-        payload=["key", "band", "spare"],
+        payload=["key", "band", "blocks", "spare"],
         expected=shingles // 2,
     ).drop("first")
     sketch = Window.partitionBy("key", "band")
@@ -170,17 +170,16 @@ def _bucket_members(
     counted = lookup(shared, shared.groupBy("block").count(), ["block"], "inner").withColumns(
         {
             "place": F.row_number().over(sketch.orderBy(F.desc("count"), "block")),
-            "oddness": -F.sum("count").over(sketch),
+            "oddness": -F.sum("count").over(sketch) / F.col("blocks"),
         }
     )
     rarest = scratch.store(
         counted.where("place > spare AND count > 1").select("block", "band", "oddness", "key")
     )
-    buckets = rarest.groupBy("block").agg(
-        F.min(F.struct("oddness", "key")).alias("pivot"), F.count("*").alias("size")
-    )
+    group = F.min(F.struct("oddness", F.col("key").alias("pivot"), "band"))
+    buckets = rarest.groupBy("block").agg(group.alias("group"), F.count("*").alias("size"))
     members = lookup(rarest, buckets.where("size > 1"), ["block"], "inner")
-    return scratch.store(members.select("key", "band", "pivot").distinct())
+    return scratch.store(members.select("key", "band", "group").distinct())
 
 
 def _components(
@@ -193,46 +192,44 @@ def _components(
         functools.partial(_bit_sketches, similarity=similarity),
         "key long, band long, size long, sketch binary",
     )
-    tried = members.groupBy("key").agg(F.min("pivot")["key"].alias("other")).where("key != other")
-    links = classes = scratch.store(_verified(tried, texts, similarity))
-    tried, quota = _unordered(tried), FIRST_QUOTA
+    tried = members.groupBy("key").agg(F.min("group")["pivot"].alias("other")).where("key != other")
+    classes = scratch.store(_verified(tried, texts, similarity))
+    tried, seekers, quota = _unordered(tried), _outsiders(members, classes), FIRST_QUOTA
     while True:
-        found = scratch.store(
-            search_groups(
-                _outsiders_seek(members, classes),
-                sketches,
-                functools.partial(_closest_sketches, similarity=similarity, quota=quota),
-                "key long, other long, more boolean",
-            )
+        roles = _labelled(members, classes).join(seekers, ["key", "group"], "left")
+        found = search_groups(
+            scratch.store(roles.fillna({"seeks": False}).withColumn("bytes", F.pow(2, "band"))),
+            sketches,
+            functools.partial(_closest_sketches, similarity=similarity, quota=quota),
+            "key long, other long, more boolean",
         )
+        found = scratch.store(found.distinct())
         fresh = _unordered(found).distinct().join(tried, ["key", "other"], "left_anti")
-        links = classes = connected_components(links.union(_verified(fresh, texts, similarity)))
-        if found.where("more").isEmpty():
+        classes = connected_components(classes.union(_verified(fresh, texts, similarity)))
+        unfinished = members.join(found.where("more"), "key", "left_semi")
+        seekers = scratch.store(_outsiders(unfinished, classes))
+        if seekers.isEmpty():
             return classes
-        tried, quota = tried.union(_unordered(found)), quota * max(FIRST_QUOTA, 2)
+        tried, quota = tried.union(_unordered(found)), quota * FIRST_QUOTA
 
 
 def _unordered(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("key", "other"), F.greatest("key", "other")).toDF("key", "other")
 
 
-def _outsiders_seek(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """Members with their class so far. Those of a group's largest class need not seek."""
-    labelled = members.join(classes.toDF("key", "label"), "key", "left").select(
-        F.struct(F.col("pivot.key"), "band").alias("group"),
-        "key",
-        "band",
-        F.coalesce("label", "key").alias("label"),
-        F.pow(2, "band").alias("bytes"),
-    )
-    largest = (
-        labelled.groupBy("group", "label")
-        .count()
-        .groupBy("group")
-        .agg(F.max(F.struct("count", "label"))["label"].alias("largest"))
-    )
-    return lookup(labelled, largest, ["group"], "inner").select(
-        *labelled.columns, F.expr("label != largest").alias("seeks")
+def _labelled(members: DataFrame, classes: DataFrame) -> DataFrame:
+    labelled = members.join(classes.toDF("key", "label"), "key", "left")
+    return labelled.withColumn("label", F.coalesce("label", "key"))
+
+
+def _outsiders(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members outside their pivot's class. Any pair that could join two classes holds one."""
+    pivots = classes.toDF("pivot", "pivot_label")
+    return (
+        _labelled(members, classes)
+        .join(pivots, F.col("group.pivot") == F.col("pivot"), "left")
+        .where(F.col("label") != F.coalesce("pivot_label", "group.pivot"))
+        .select("key", "group", F.lit(True).alias("seeks"))
     )
 
 
