@@ -7,6 +7,7 @@ between the stitches are encoded independently. The ids equal those of encoding
 """
 
 import base64
+import functools
 import itertools
 import os
 from collections.abc import Iterable, Iterator
@@ -16,12 +17,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import regex
-import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftally.llm.arrays import from_raw_bytes, offsets_of, raw_bytes, slices
 from rooftally.llm.corpus import identified, shuffle_partitions, whole_text
+from rooftally.llm.merges import Merges
 from rooftally.operators.joins import stack
 from rooftally.scratch import Scratch
 
@@ -45,9 +46,17 @@ class Vocabulary:
         lines = Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes().splitlines()
         return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
+    def split(self, text: str) -> list[str]:
+        """The pre-tokens of a text."""
+        return regex.findall(self.pattern, text, concurrent=False)
+
+    @functools.cached_property
+    def merges(self) -> Merges:
+        return Merges(self.ranks)
+
 
 def encode(
-    docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 2**16, overlap_chars: int = 256
+    docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 2**15, overlap_chars: int = 256
 ) -> DataFrame:
     """For every row, repeated ones and those with a null id too, ``doc_id, token_ids``.
 
@@ -96,21 +105,16 @@ def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
 
 def _encode_stretches(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Replace ``text``, which starts and ends at pre-token boundaries, by its ``token_ids``."""
+    merges = vocabulary.merges
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merges = None
-        for batch in slices(batches):
-            merges = merges or tiktoken.Encoding(
-                "bytes",
-                pat_str=vocabulary.pattern,
-                mergeable_ranks=vocabulary.ranks,
-                special_tokens={},
-            )
+        for batch in slices(batches, 2**22, 2**14):
             texts = batch["text"].to_pylist()
-            ids = [merges.encode_to_numpy(text, disallowed_special=()) for text in texts]
-            offsets = offsets_of(list(map(len, ids))).astype(np.int32)
-            lists = pa.ListArray.from_arrays(offsets, np.concatenate(ids).astype(np.int32))
-            yield batch.drop_columns("text").append_column("token_ids", lists)
+            pieces = [pa.array(vocabulary.split(text), pa.string()) for text in texts]
+            ids = merges.encode(pa.concat_arrays(pieces))
+            bounds = ids.offsets.take(offsets_of(list(map(len, pieces))))
+            token_ids = pa.ListArray.from_arrays(bounds, ids.values)
+            yield batch.drop_columns("text").append_column("token_ids", token_ids)
 
     return rows.mapInArrow(run, f"{rows.drop('text').schema.toDDL()}, token_ids array<int>")
 
@@ -119,7 +123,6 @@ def _scanned_chunks(
     rows: DataFrame, vocabulary: Vocabulary, chunk_chars: int, overlap_chars: int
 ) -> DataFrame:
     """Chunks with the boundaries that they find in their ``head`` and ``tail`` overlaps."""
-    pattern = regex.compile(vocabulary.pattern)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -132,7 +135,7 @@ def _scanned_chunks(
 
     def boundaries(text: str) -> dict[str, list[int]]:
         """A boundary after white space is of no use, as the pattern looks past white space."""
-        ends = np.fromiter(itertools.accumulate(map(len, pattern.findall(text))), np.int64)
+        ends = np.fromiter(itertools.accumulate(map(len, vocabulary.split(text))), np.int64)
         return {
             side: [
                 end - start

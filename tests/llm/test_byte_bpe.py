@@ -15,7 +15,7 @@ def vocabulary() -> Vocabulary:
     return Vocabulary.load(BYTE_VOCABULARY)
 
 
-@pytest.mark.parametrize("chunk_chars, overlap_chars", [(2**16, 256), (40, 16)])
+@pytest.mark.parametrize("chunk_chars, overlap_chars", [(2**15, 256), (40, 16)])
 def test_chunks_encode_like_the_whole_text_and_decode_to_it(
     spark, vocabulary, chunk_chars, overlap_chars
 ):
@@ -23,6 +23,7 @@ def test_chunks_encode_like_the_whole_text_and_decode_to_it(
     pieces = [*"al's 1.\n\té語🙂\xa0\x1c\x85", "  ", "'ll", "'re", " word", "<|endoftext|>"]
     texts = ["".join(chance.choices(pieces, k=chance.randint(1, 400))) for _ in range(300)]
     texts += [text and text[: 100 * chunk_chars] for text in odd_texts(chance)] + [" " * 300 + "a"]
+    texts += ["".join(chance.choices("aehnrsté語", k=length)) for length in range(80, 140, 5)]
     rows = [*enumerate(texts), (0, texts[0]), (0, texts[1]), (None, texts[2])]
     whole = tiktoken.Encoding(
         "whole", pat_str=PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={}
