@@ -54,21 +54,34 @@ class Vocabulary:
     def merges(self) -> Merges:
         return Merges(self.ranks)
 
+    @functools.cached_property
+    def by_id(self) -> pa.Array:
+        """The bytes of each id; null for one that is not in use."""
+        tokens = {rank: token for token, rank in self.ranks.items()}
+        return pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
+
 
 def encode(
-    docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 2**15, overlap_chars: int = 256
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    chunk_chars: int = 2**15,
+    overlap_chars: int = 256,
+    round_trip: bool = False,
 ) -> DataFrame:
     """For every row, repeated ones and those with a null id too, ``doc_id, token_ids``.
 
     There are no special tokens, and a null or empty text has no ids. A text that fits one chunk
     is encoded where it is read. If some overlap of a text holds no common boundary, as within a
     huge word, the text is cut again into larger chunks with larger overlaps.
+
+    ``round_trip`` adds ``decoded``, the bytes that the ids decode to. That equals ``decode``, but
+    spares each task a second Python process.
     """
     if not 0 < overlap_chars <= chunk_chars:
         raise ValueError("Expected an overlap between one character and a whole chunk")
     rows = docs.select(F.col("doc_id").cast("long"), whole_text())
     fits = F.char_length("text") <= chunk_chars + overlap_chars
-    encoded = [_encode_stretches(rows.where(fits), vocabulary)]
+    encoded = [_encode_stretches(rows.where(fits), vocabulary, round_trip)]
     with Scratch(docs.sparkSession) as scratch:
         waiting = identified(scratch.store(rows.where(~fits)), scratch.store).drop("row")
         while not waiting.isEmpty():
@@ -76,7 +89,10 @@ def encode(
             stitches = scratch.store(_stitches(chunks, chunk_chars))
             unsynced = stitches.where("start IS NULL").select("key")
             stitched = chunks.join(stitches.join(unsynced, "key", "left_anti"), ["key", "number"])
-            encoded.append(scratch.keep(_encode_stitched(stitched, vocabulary)))
+            whole = scratch.keep(_encode_stitched(stitched, vocabulary))
+            if round_trip:
+                whole = whole.withColumn("decoded", decode("token_ids", vocabulary))
+            encoded.append(whole)
             waiting = scratch.store(waiting.join(unsynced, "key", "left_semi"))
             chunk_chars, overlap_chars = 8 * chunk_chars, 8 * overlap_chars
     return stack(encoded)
@@ -84,39 +100,43 @@ def encode(
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The raw bytes of an array of ids; empty for null. An unknown id is an error."""
-    tokens = {rank: token for token, rank in vocabulary.ranks.items()}
-    by_id = pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
-
-    def concatenated(ids: pa.Array) -> pa.Array:
-        pieces = by_id.take(ids.flatten())
-        if pieces.null_count:
-            raise ValueError("A token id is not in the vocabulary")
-        data, offsets = raw_bytes(pieces)
-        counts = ids.value_lengths().fill_null(0).to_numpy()
-        return from_raw_bytes(data, offsets[offsets_of(counts)], pa.binary())
+    by_id = vocabulary.by_id
 
     @F.arrow_udf("binary")
     def decoded(ids: pa.Array) -> pa.Array:
-        parts = [concatenated(ids.slice(start, 512)) for start in range(0, len(ids), 512)]
+        parts = [_concatenated(ids.slice(start, 512), by_id) for start in range(0, len(ids), 512)]
         return pa.chunked_array(parts, pa.binary()).combine_chunks()
 
     return decoded(token_ids)
 
 
-def _encode_stretches(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def _concatenated(ids: pa.ListArray, by_id: pa.Array) -> pa.Array:
+    pieces = by_id.take(ids.flatten())
+    if pieces.null_count:
+        raise ValueError("A token id is not in the vocabulary")
+    data, offsets = raw_bytes(pieces)
+    counts = ids.value_lengths().fill_null(0).to_numpy()
+    return from_raw_bytes(data, offsets[offsets_of(counts)], pa.binary())
+
+
+def _encode_stretches(
+    rows: DataFrame, vocabulary: Vocabulary, round_trip: bool = False
+) -> DataFrame:
     """Replace ``text``, which starts and ends at pre-token boundaries, by its ``token_ids``."""
-    merges = vocabulary.merges
+    merges, by_id = vocabulary.merges, vocabulary.by_id
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 2**22, 2**14):
+        for batch in slices(batches, 2**21, 2**14):
             texts = batch["text"].to_pylist()
             pieces = [pa.array(vocabulary.split(text), pa.string()) for text in texts]
             ids = merges.encode(pa.concat_arrays(pieces))
             bounds = ids.offsets.take(offsets_of(list(map(len, pieces))))
-            token_ids = pa.ListArray.from_arrays(bounds, ids.values)
-            yield batch.drop_columns("text").append_column("token_ids", token_ids)
+            ids = pa.ListArray.from_arrays(bounds, ids.values)
+            batch = batch.drop_columns("text").append_column("token_ids", ids)
+            yield batch.append_column("decoded", _concatenated(ids, by_id)) if round_trip else batch
 
-    return rows.mapInArrow(run, f"{rows.drop('text').schema.toDDL()}, token_ids array<int>")
+    columns = f"{rows.drop('text').schema.toDDL()}, token_ids array<int>"
+    return rows.mapInArrow(run, f"{columns}, decoded binary" if round_trip else columns)
 
 
 def _scanned_chunks(

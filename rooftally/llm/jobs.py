@@ -52,11 +52,11 @@ def token_digests(
     """Each document's token count, with digests of its ids and of the bytes that they decode to."""
     vocabulary = byte_bpe.Vocabulary.load(BYTE_VOCABULARY, tokenizer_dir)
     ids = F.col("token_ids")
-    return byte_bpe.encode(read_corpus(spark, data_dir), vocabulary).select(
+    return byte_bpe.encode(read_corpus(spark, data_dir), vocabulary, round_trip=True).select(
         "doc_id",
         F.array_size(ids).cast("long").alias("n_tokens"),
         F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode(ids, vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -29,8 +29,9 @@ def test_chunks_encode_like_the_whole_text_and_decode_to_it(
         "whole", pat_str=PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={}
     )
 
-    encoded = encode(documents(spark, rows), vocabulary, chunk_chars, overlap_chars)
-    assert rows_of(encoded.select("*", decode("token_ids", vocabulary))) == in_order(
+    docs = documents(spark, rows)
+    encoded = encode(docs, vocabulary, chunk_chars, overlap_chars, round_trip=True)
+    assert rows_of(encoded) == in_order(
         (doc_id, whole.encode_ordinary(text or ""), (text or "").encode()) for doc_id, text in rows
     )
 
