@@ -47,11 +47,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For each row ``doc_id, n_tokens, token_ids`` and a digest of the bytes they decode to."""
     vocabulary = byte_bpe.Vocabulary.load(BYTE_VOCABULARY)
-    return byte_bpe.encode(docs, vocabulary).select(
+    return byte_bpe.encode(docs, vocabulary, round_trip=True).select(
         "doc_id",
         F.array_size("token_ids").cast("long").alias("n_tokens"),
         "token_ids",
-        F.sha2(byte_bpe.decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
