@@ -111,9 +111,16 @@ class Table:
     def replace(
         self, rows: DataFrame, partitions: Collection[str] | None = None, rebalance: bool = True
     ) -> None:
-        """Make ``rows`` the content of some partitions, or of the table, through a staged copy."""
+        """Make ``rows`` the content of some partitions, or of the table, through a staged copy.
+
+        A new table is written directly, and what is staged is the empty state to fall back on.
+        """
         staged = OwnFolder(self.spark, self.side_path, _STAGED)
-        self._write(rows, (staged / "rows").path, "static", rebalance)
+        directly = partitions is None and not self._folder.names()
+        if directly:
+            (staged / "rows").make_folder()
+        else:
+            self._write(rows, (staged / "rows").path, "static", rebalance)
         if partitions is not None:
             if strays := sorted(_partition_folders(staged / "rows").keys() - set(partitions)):
                 staged.remove()
@@ -121,7 +128,10 @@ class Table:
             partitions = sorted(partitions)
         (staged / "partitions.json").write_text(json.dumps(partitions))
         (staged / _READY).write_text("")
-        self._publish(staged)
+        if directly:
+            self._write(rows, self.path, "static", rebalance)
+        else:
+            self._publish(staged)
         staged.remove()
 
     def recovered(self) -> "Table":

@@ -109,6 +109,15 @@ def test_a_new_session_finds_exactly_the_initial_values(spark, awkward_dir, tmp_
         assert_matches_sql(later.table(name), awkward_dir, f"SELECT * FROM {name}")
 
 
+def test_a_first_fill_that_stopped_is_taken_back_and_repeated(spark, data, tmp_path):
+    folder, store_dir = data(listings=[listing("2026-02-27", 1, 1)]), f"{tmp_path}/store"
+    with crash_when_writing("listings", "after"):
+        jobs.initialize_tables(spark, folder, store_dir=store_dir)
+    assert open_table(spark, store_dir, "listings").read().isEmpty()
+    contents = jobs.initialize_tables(spark, folder, store_dir=store_dir)
+    assert rows_of(contents, "table_name", "row_count")[0] == ("listings", 1)
+
+
 def test_an_export_can_become_a_store_in_place(spark, data):
     folder = data(listings=[listing("2026-02-27", 1, 1)])
     contents = jobs.initialize_tables(spark, folder, store_dir=folder)
