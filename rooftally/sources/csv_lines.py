@@ -156,13 +156,12 @@ def bind_fields(records: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.when(F.size("fields") > F.col("width"), "too_many_fields"),
     )
     readable = F.col("reason").isNull()
-    ordered = F.transform("places", lambda place: empty_to_null(F.get("fields", place)))
-    named = [f"get(ordered, {position}) AS {name}" for position, name in enumerate(columns)]
+    named = [f"nullif(get(fields, places[{n}]), '') AS {name}" for n, name in enumerate(columns)]
     return (
         records.where((F.col("line_no") != 1) & (text != ""))
         .withColumn("fields", computed_once(_fields("line_text")))
         .withColumn("reason", reason)
-        .withColumn("ordered", computed_once(F.when(readable, ordered)))
+        .withColumn("fields", F.when(readable, F.col("fields")))
         .withColumn("line_text", F.when(~readable, text))
         .selectExpr("file", "line_no", *named, "reason", "line_text")
     )
