@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftally.llm.arrays import raw_bytes, slices
@@ -89,12 +89,7 @@ def fit_language_model(
         return pa.table({"lang": texts["lang"][: len(centroids)], "centroid": list(centroids)})
 
     with Scratch(docs.sparkSession) as scratch:
-        hashed = labelled.withColumn("pick", F.xxhash64("text"))
-        picks = top_per_group(
-            hashed.select("lang", "pick").distinct(), ["lang"], ["pick"], sample_per_language, "n"
-        )
-        sample = hashed.join(broadcast_if_few(scratch.store(picks)), ["pick", "lang"], "left_semi")
-        by_language = sample.distinct().groupBy("lang")
+        by_language = _sample(labelled, sample_per_language, scratch).groupBy("lang")
         found = by_language.applyInArrow(cluster, "lang string, centroid array<double>").collect()
     if not found:
         return LanguageModel(tfidf, [UNDETERMINED], np.zeros((1, 2**_FEATURE_BITS)))
@@ -102,6 +97,22 @@ def fit_language_model(
     return _calibrated(LanguageModel(tfidf, list(languages), np.array(centroids)), labelled)
 
 
+def _sample(labelled: DataFrame, size: int, scratch: Scratch) -> DataFrame:
+    """Each language's distinct texts with the lowest hashes.
+
+    Counts by a hash's order of magnitude first leave little more than ``size`` to be ranked.
+    """
+    hashed = labelled.withColumn("pick", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    picks = hashed.select("lang", "pick", F.floor(F.log1p("pick") * 2).alias("magnitude"))
+    picks = scratch.store(picks.distinct())
+    lower = F.sum("count").over(Window.partitionBy("lang").orderBy("magnitude")) - F.col("count")
+    magnitudes = picks.groupBy("lang", "magnitude").count().withColumn("lower", lower)
+    needed = broadcast_if_few(scratch.store(magnitudes.where(F.col("lower") < size)))
+    lowest = picks.join(needed, ["lang", "magnitude"], "left_semi")
+    chosen = scratch.store(top_per_group(lowest, ["lang"], ["pick"], size, "rank"))
+    return hashed.join(broadcast_if_few(chosen), ["pick", "lang"], "left_semi").distinct()
+
+
 def _count_ngrams(texts: pa.Array) -> np.ndarray:
     """Counts of hashed byte pairs and triples. A space may open or close one, but not both."""
     data, offsets = raw_bytes(pc.binary_join_element_wise(" ", pc.utf8_lower(texts), " ", ""))
