@@ -17,7 +17,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftally.llm.arrays import Words, ranges, raw_bytes, slices
@@ -161,7 +161,7 @@ def score_documents(
     ``passes`` steps of adaptation. ``base_score`` is that of a smoothed word unigram model, and
     ``n_known`` counts the tokens seen in training.
 
-    The ``frequent_words`` most frequent words are broadcast and the rest are joined, so no hot
+    Up to ``frequent_words`` of the commonest words are broadcast and the rest are joined, so no hot
     word reaches a shuffle. The number does not change the result.
     """
     flagged = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
@@ -214,7 +214,7 @@ def _token_counts(rows: DataFrame) -> DataFrame:
 
 
 def _adapted(current: Pieces, prior: Pieces, trie: _Trie, known: DataFrame) -> Pieces:
-    """One step of expectation-maximisation; the driver receives one sum for each piece."""
+    """One step of expectation-maximisation; only one sum for each piece is collected."""
     log_probs = current.log_probs
 
     def expect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -249,10 +249,18 @@ def _scored_tokens(counts: DataFrame, pieces: Pieces, trie: _Trie) -> DataFrame:
     )
 
 
+def _most_frequent(scored: DataFrame, most: int) -> DataFrame:
+    """Up to ``most`` tokens, by a cutoff; n tokens have under sqrt(2n) different frequencies."""
+    as_frequent = F.sum(F.count("*")).over(Window.orderBy(F.desc("seen")))
+    frequencies = scored.groupBy("seen").agg(as_frequent.alias("tokens"))
+    cutoff = frequencies.where(F.col("tokens") > most).agg(F.max("seen")).first()[0]
+    return scored.where(F.col("seen") > (cutoff or 0))
+
+
 def _document_sums(rows: DataFrame, scored: DataFrame, frequent_words: int) -> DataFrame:
     """Each document's ``n_tokens`` and the sums of its tokens' measures."""
     measures = scored.drop("text", "seen").columns
-    frequent = scored.orderBy(F.desc("seen"), "text").limit(frequent_words).drop("seen").toArrow()
+    frequent = _most_frequent(scored, frequent_words).drop("seen").toArrow()
     parts = rows.mapInArrow(
         functools.partial(_sum_frequent, frequent=frequent.combine_chunks()),
         "key long, n_tokens long, rare array<string>, "
