@@ -63,7 +63,7 @@ _ALWAYS_REQUIRED = "week text markets first_day last_day train_before train_thro
 
 
 def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("rooftally", description="Housing-market jobs on Spark.")
+    parser = argparse.ArgumentParser("rooftally", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs.items():
         description = inspect.getdoc(job)
