@@ -105,6 +105,18 @@ def from_raw_bytes(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType) ->
     return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
 
 
+def compressed(numbers: np.ndarray) -> bytes:
+    """A matrix of 64-bit numbers, packed by byte significance so that small ones take no room."""
+    planes = np.ascontiguousarray(numbers).reshape(-1).view(np.uint8).reshape(-1, 8).T
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def expanded(data: bytes, rows: int, columns: int) -> np.ndarray:
+    """The reverse of ``compressed``."""
+    planes = np.frombuffer(pa.decompress(data, 8 * rows * columns, "zstd"), np.uint8)
+    return planes.reshape(8, -1).T.copy().view(np.int64).reshape(rows, columns)
+
+
 class Words:
     """The words of some texts: the stretches between ASCII white space, all in one row.
 

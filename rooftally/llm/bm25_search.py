@@ -1,9 +1,9 @@
 """Exact top-k BM25 search with block-max WAND pruning, shard by shard.
 
-Queries are taken in blocks of bounded size. For each block the document frequencies of its terms
-are counted over the whole corpus, so a document scores the same in any shard. Each task indexes
-its documents a shard at a time and keeps every query's best hits, whose lowest score is the
-threshold that later documents must reach. The tasks' hits are then merged.
+The corpus is indexed once, and weights come from the statistics of the whole index, so a document
+scores the same in any shard. Queries are taken in blocks of bounded size. Each task gathers its
+segments into shards and keeps every query's best hits, whose lowest score is the threshold that
+later documents must reach. The tasks' hits are then merged.
 
 WAND's two tests, the pivot by list maxima and the check by block maxima, are applied to all of a
 shard's documents at once with array operations, in place of moving a cursor for each list.
@@ -11,6 +11,7 @@ shard's documents at once with array operations, in place of moving a cursor for
 
 import functools
 import itertools
+import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -20,8 +21,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftally.llm.arrays import Words, gathered, offsets_of, ranges, run_starts, slices
-from rooftally.llm.corpus import identified, text_bytes
+from rooftally.llm.arrays import gathered, offsets_of, ranges
+from rooftally.llm.corpus import WORD, identified, running_total
+from rooftally.llm.inverted_index import InvertedIndex, Postings, build_index, read_postings
 from rooftally.operators.joins import stack
 from rooftally.operators.ranking import top_per_group
 from rooftally.scratch import Scratch
@@ -33,6 +35,7 @@ LONG_LIST_SHARE = 1 / 8
 
 # Weights are multiples of this, so their sums are exact in any order and ties are true ties.
 _GRAIN = 2.0**-30
+_HIT_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -45,17 +48,6 @@ class _QueryBlock:
     vocabulary: pa.Array
 
 
-@dataclass(frozen=True)
-class _Postings:
-    """Some documents' keys and lengths, and how often each of them has each term."""
-
-    keys: np.ndarray
-    lengths: np.ndarray
-    terms: np.ndarray
-    docs: np.ndarray
-    frequencies: np.ndarray
-
-
 @dataclass(frozen=True)
 class _Bm25:
     """The ranking function, with the statistics of the whole corpus."""
@@ -65,14 +57,25 @@ class _Bm25:
     k1: float
     b: float
 
-    def weights(self, postings: _Postings) -> np.ndarray:
+    @classmethod
+    def over(cls, index: InvertedIndex, holders: np.ndarray, k1: float, b: float) -> "_Bm25":
+        idf = np.log1p((index.documents - holders + 0.5) / (holders + 0.5))
+        return cls(idf, index.words / index.documents if index.words else 1.0, k1, b)
+
+    def weights(self, postings: Postings) -> np.ndarray:
         damping = self.k1 * (1 - self.b + self.b * postings.lengths / self.mean_length)
         saturated = postings.frequencies / (postings.frequencies + damping[postings.docs])
         return np.ceil(self.idf[postings.terms] * saturated * ((self.k1 + 1) / _GRAIN)) * _GRAIN
 
 
-def search(
-    docs: DataFrame,
+def search(docs: DataFrame, queries: DataFrame, **options) -> DataFrame:
+    """``search_index`` over an index of ``docs`` that is built for this search alone."""
+    with Scratch(docs.sparkSession) as scratch:
+        return search_index(build_index(docs, scratch.store), queries, **options)
+
+
+def search_index(
+    index: InvertedIndex,
     queries: DataFrame,
     k: int = 10,
     k1: float = 1.2,
@@ -84,75 +87,57 @@ def search(
     ``queries`` has ``query_id`` and ``text``. Terms are words with A-Z lower-cased, a query counts
     each once, and the idf is ``ln(1 + (N - df + 0.5) / (df + 0.5))``. Only documents that share a
     term are hits, so a null or blank query has none. Ties go to the smaller id, nulls last.
-    Repeated rows are separate documents, or separate queries. The corpus is read twice for every
-    ``block_bytes`` of query text, which bounds what is broadcast.
+    Repeated rows are separate documents, or separate queries.
+
+    The index is read once for each block of queries. A block's terms and hits take at most
+    ``block_bytes`` and one more query, which bounds what is broadcast and what a task keeps.
     """
-    if k < 1:
-        raise ValueError("Expected k of at least 1")
-    with Scratch(docs.sparkSession) as scratch:
-        rows = identified(docs.select("doc_id", "text"), scratch.store)
-        asked = identified(queries.select(F.col("query_id").alias("doc_id"), "text"), scratch.store)
-        asked = scratch.store(asked.drop("row"))
-        blocks, found = text_bytes(asked) // block_bytes + 1, []
-        for number in range(blocks):
-            block = _query_block(asked.where(F.pmod(F.xxhash64("key"), F.lit(blocks)) == number))
-            bm25 = _corpus_statistics(rows, block.vocabulary, k1, b)
-            hits = rows.select("key", "text").mapInArrow(
+    if k < 1 or block_bytes < 1:
+        raise ValueError("Expected k and block_bytes of at least 1")
+    with Scratch(queries.sparkSession) as scratch:
+        asked = scratch.store(_in_blocks(queries, k, block_bytes, scratch))
+        wanted = asked.select("block", F.explode("terms").alias("term")).distinct()
+        known = scratch.store(wanted.join(index.terms, "term"))
+        found = []
+        for number in [row.block for row in asked.select("block").distinct().collect()] or [0]:
+            in_block = F.col("block") == number
+            vocabulary = known.where(in_block).toArrow()
+            block = _query_block(asked.where(in_block), vocabulary["term"].combine_chunks())
+            bm25 = _Bm25.over(index, vocabulary["holders"].to_numpy(), k1, b)
+            hits = index.segments.drop("doc_ids").mapInArrow(
                 functools.partial(_search_shards, block=block, bm25=bm25, k=k),
                 "query long, key long, score double",
             )
             best = top_per_group(hits, ["query"], [F.desc("score"), "key"], k, "rank")
             found.append(scratch.store(best))
-        named = stack(found).join(rows.select("key", "doc_id"), "key")
+        named = stack(found).join(index.ids(), "key")
         named = named.join(asked.select("key", "doc_id").toDF("query", "query_id"), "query")
         return scratch.keep(named.select("query_id", "rank", "doc_id", "score"))
 
 
-def _query_block(queries: DataFrame) -> _QueryBlock:
-    table = queries.select("key", "text").toArrow()
-    words = Words(table["text"].combine_chunks(), lower=True)
-    coded = words.strings().dictionary_encode()
-    pairs = np.unique(words.owners << 32 | coded.indices.to_numpy())
-    bounds = np.searchsorted(pairs >> 32, np.arange(len(table) + 1))
-    terms = (pairs & 0xFFFFFFFF).astype(np.int32)
-    return _QueryBlock(table["key"].to_numpy(), bounds, terms, coded.dictionary)
-
-
-def _postings(batches: Iterable[pa.RecordBatch], vocabulary: pa.Array) -> Iterator[_Postings]:
-    """The postings of the vocabulary's terms, sorted by term, for each slice of documents."""
-    for batch in slices(batches, 2**22, 2**14):
-        words = Words(batch["text"], lower=True)
-        terms = pc.index_in(words.strings(), vocabulary).fill_null(-1).to_numpy().astype(np.int64)
-        pairs = np.sort((terms << 32 | words.owners)[terms >= 0])
-        firsts = run_starts(pairs)
-        frequencies = np.diff(firsts, append=len(pairs))
-        columns = pairs[firsts] >> 32, pairs[firsts] & 0xFFFFFFFF, frequencies
-        keys = batch["key"].to_numpy().copy()
-        yield _Postings(keys, words.counts, *[column.astype(np.int32) for column in columns])
-
-
-def _corpus_statistics(rows: DataFrame, vocabulary: pa.Array, k1: float, b: float) -> _Bm25:
-    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each term's document frequency, followed by the numbers of documents and words."""
-        counts = np.zeros(len(vocabulary) + 2, np.int64)
-        for postings in _postings(batches, vocabulary):
-            counts[:-2] += np.bincount(postings.terms, minlength=len(vocabulary))
-            counts[-2:] += len(postings.keys), postings.lengths.sum()
-        yield pa.record_batch({"place": np.flatnonzero(counts), "count": counts[counts != 0]})
-
-    tallies = rows.select("key", "text").mapInArrow(tally, "place long, count long")
-    totals = tallies.groupBy("place").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros(len(vocabulary) + 2)
-    counts[totals["place"].to_numpy()] = totals["count"].to_numpy()
-    holders, (documents, words) = counts[:-2], counts[-2:]
-    idf = np.log1p((documents - holders + 0.5) / (holders + 0.5))
-    return _Bm25(idf, words / documents if words else 1.0, k1, b)
+def _in_blocks(queries: DataFrame, k: int, block_bytes: int, scratch: Scratch) -> DataFrame:
+    """Each query's ``key``, its id as ``doc_id``, its distinct ``terms`` and its ``block``."""
+    asked = identified(queries.select(F.col("query_id").alias("doc_id"), "text"), scratch.store)
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    terms = F.array_distinct(F.regexp_extract_all(lowered, F.lit(WORD), 0)).alias("terms")
+    size = F.octet_length(F.array_join("terms", " ")) + k * _HIT_BYTES
+    sized = scratch.store(asked.select("key", "doc_id", terms).withColumn("size", size))
+    block = F.expr(f"(total - size) div {block_bytes}").alias("block")
+    return running_total(sized, ["key"], scratch).select("key", "doc_id", "terms", block)
+
+
+def _query_block(queries: DataFrame, vocabulary: pa.Array) -> _QueryBlock:
+    """The queries without the terms that no document has."""
+    table = queries.select("key", "terms").toArrow()
+    terms = pc.index_in(pc.list_flatten(table["terms"]), vocabulary).fill_null(-1).to_numpy()
+    bounds = offsets_of(terms >= 0)[offsets_of(pc.list_value_length(table["terms"]).to_numpy())]
+    return _QueryBlock(table["key"].to_numpy(), bounds, terms[terms >= 0], vocabulary)
 
 
 class _Shard:
-    """An inverted index. Documents are numbered by length, which keeps block maxima tight."""
+    """Merged segments. Documents are numbered by length, which keeps block maxima tight."""
 
-    def __init__(self, parts: list[_Postings], bm25: _Bm25):
+    def __init__(self, parts: list[Postings], bm25: _Bm25):
         by_length = np.argsort(np.concatenate([part.lengths for part in parts]))
         self.keys = np.concatenate([part.keys for part in parts])[by_length]
         numbers = np.split(np.argsort(by_length), np.cumsum([len(part.keys) for part in parts]))
@@ -215,7 +200,7 @@ def _search_shards(
 ) -> Iterator[pa.RecordBatch]:
     best_keys = np.zeros((len(block.keys), k), np.int64)
     best_scores = np.zeros((len(block.keys), k))
-    postings = _postings(batches, block.vocabulary)
+    postings = read_postings(batches, block.vocabulary)
     for parts in gathered(postings, lambda part: len(part.docs) + len(part.keys), SHARD_POSTINGS):
         shard = _Shard(parts, bm25)
         for query, (start, end) in enumerate(itertools.pairwise(block.bounds)):

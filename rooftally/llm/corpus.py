@@ -1,10 +1,11 @@
 """Reading a corpus, telling its rows apart, and joining per-document results back to it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rooftally.scratch import Scratch
 from rooftally.sources.files import literal_path
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -55,3 +56,20 @@ def text_bytes(rows: DataFrame) -> int:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The parallelism that the session asks for."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def running_total(rows: DataFrame, order: Sequence[Column | str], scratch: Scratch) -> DataFrame:
+    """Add ``total``, the sum of ``size`` up to each row in a total order, by a range sort.
+
+    The ranges are stored, so a lost executor cannot make them disagree with their sums.
+    """
+    ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
+    ranged = scratch.store(ranged.withColumn("range", F.spark_partition_id()))
+    sums = ranged.groupBy("range").agg(F.sum("size").alias("size"))
+    before = F.sum("size").over(Window.orderBy("range")) - F.col("size")
+    offsets = F.broadcast(sums.select("range", before.alias("before")))
+    within = F.sum("size").over(Window.partitionBy("range").orderBy(*order))
+    totals = ranged.repartitionById(shuffle_partitions(rows.sparkSession), "range")
+    return totals.join(offsets, "range").select(
+        *rows.columns, (F.col("before") + within).alias("total")
+    )

@@ -8,10 +8,10 @@ the budget is spent. A source that runs dry drops out, which leaves its share to
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rooftally.llm.corpus import WORD, broadcast_if_few, identified, shuffle_partitions
+from rooftally.llm.corpus import WORD, broadcast_if_few, identified, running_total
 from rooftally.operators.joins import null_safe_join
 from rooftally.operators.ranking import number_in_group
 from rooftally.scratch import Scratch
@@ -54,7 +54,7 @@ def mix_sources(
         sources = broadcast_if_few(scratch.store(_targets(sized, weights, budget, max_epochs)))
         queued = null_safe_join(sized, sources, ["source"]).where("size > 0 AND weight > 0")
         timed = _finish_times(queued, max_epochs, seed, scratch)
-        stream = _running_total(timed, ["finish", "key"], scratch).where(F.col("total") <= budget)
+        stream = running_total(timed, ["finish", "key"], scratch).where(F.col("total") <= budget)
         copies = stream.groupBy("key").agg(
             F.sort_array(F.collect_list(F.col("total") - F.col("size"))).alias("offsets")
         )
@@ -94,26 +94,9 @@ def _finish_times(queued: DataFrame, max_epochs: int, seed: int, scratch: Scratc
     epoch = F.explode(F.sequence(F.lit(1), F.lit(max_epochs))).alias("epoch")
     copies = queued.select("key", "source", "size", "weight", epoch)
     shuffled = F.xxhash64("key", "epoch", F.lit(seed))
-    lined_up = scratch.store(_running_total(copies, ["source", "epoch", shuffled, "key"], scratch))
+    lined_up = scratch.store(running_total(copies, ["source", "epoch", shuffled, "key"], scratch))
     starts = lined_up.groupBy("source").agg(F.min(F.col("total") - F.col("size")).alias("start"))
     finish = (F.col("total") - F.col("start")) / F.col("weight")
     return null_safe_join(lined_up, starts, ["source"]).select(
         "key", "size", finish.alias("finish")
     )
-
-
-def _running_total(rows: DataFrame, order: Sequence[Column | str], scratch: Scratch) -> DataFrame:
-    """Add ``total``, the sum of ``size`` up to each row in a total order, by a range sort.
-
-    The ranges are stored, so a lost executor cannot make them disagree with their sums.
-    """
-    ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
-    ranged = scratch.store(ranged.withColumn("range", F.spark_partition_id()))
-    sums = ranged.groupBy("range").agg(F.sum("size").alias("size"))
-    before = F.sum("size").over(Window.orderBy("range")) - F.col("size")
-    offsets = F.broadcast(sums.select("range", before.alias("before")))
-    within = F.sum("size").over(Window.partitionBy("range").orderBy(*order))
-    totals = ranged.repartitionById(shuffle_partitions(rows.sparkSession), "range")
-    return totals.join(offsets, "range").select(
-        *rows.columns, (F.col("before") + within).alias("total")
-    )

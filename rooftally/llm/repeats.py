@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rooftally.llm.arrays import gathered
+from rooftally.llm.arrays import compressed, expanded, gathered
 from rooftally.llm.corpus import shuffle_partitions
 
 CHUNK_ENTRIES = 400_000
@@ -84,7 +84,7 @@ def _packs(entries: np.ndarray, owners: int) -> pa.RecordBatch:
     by_hash = np.searchsorted(((open_ones[0] >> 32) + 2**31) * owners >> 32, steps)
     evenly = steps * settled_ones.shape[1] // owners
     packs = [
-        (owner, settled, end - start, _compressed(part[:, start:end]))
+        (owner, settled, end - start, compressed(part[:, start:end]))
         for settled, part, cuts in ((False, open_ones, by_hash), (True, settled_ones, evenly))
         for owner, (start, end) in enumerate(itertools.pairwise(cuts))
         if start < end
@@ -93,17 +93,6 @@ def _packs(entries: np.ndarray, owners: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(packs, pa.struct(kinds)))
 
 
-def _compressed(entries: np.ndarray) -> bytes:
-    """Bytes of equal significance are put together, so that small numbers take little room."""
-    planes = np.ascontiguousarray(entries).view(np.uint8).reshape(-1, 8).T
-    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
-
-
-def _expanded(data: bytes, fields: int, count: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(data, 8 * fields * count, "zstd"), np.uint8)
-    return planes.reshape(8, -1).T.copy().view(np.int64).reshape(fields, count)
-
-
 def _receive(
     batches: Iterable[pa.RecordBatch], names: Sequence[str], width: int, with_first: bool
 ) -> Iterator[pa.RecordBatch]:
@@ -113,7 +102,7 @@ def _receive(
     open_packs = []
     for batch in batches:
         for pack in batch.to_pylist():
-            entries = _expanded(pack["data"], len(names) + 1, pack["count"])
+            entries = expanded(pack["data"], len(names) + 1, pack["count"])
             if pack["settled"]:
                 yield as_rows(entries)
             else:

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from rooftally.llm import bm25_search
+from rooftally.llm.inverted_index import build_index
 from tests.comparison import rows_of
 from tests.llm.corpora import documents, odd_texts, prose, words_of
 from tests.tables import frame
@@ -50,12 +51,42 @@ def test_pruned_shards_lose_no_hit(spark, settings, monkeypatch, k, shard_postin
     assert hits == pytest.approx(brute_force(texts, queries, k), rel=1e-6)
 
 
+def test_one_index_serves_many_searches_without_the_texts(spark, tmp_path):
+    chance, path = random.Random(1), str(tmp_path / "documents")
+    texts = [prose(chance, chance.randint(1, 60)) for _ in range(200)] + odd_texts(chance)
+    documents(spark, [*enumerate(texts)]).write.parquet(path)
+    index = build_index(spark.read.parquet(path))
+    documents(spark, []).write.parquet(path, mode="overwrite")
+
+    bags = [words_of(text, lower=True) for text in texts]
+    assert dict(index.terms.collect()) == Counter(term for bag in bags for term in set(bag))
+    assert (index.documents, index.words) == (len(bags), sum(map(len, bags)))
+    for queries in (texts[:5], ["É", "ONE unheard-of"]):
+        asked = frame(spark, [*enumerate(queries)], "query_id long, text string")
+        hits = {row[:3]: row[3] for row in rows_of(bm25_search.search_index(index, asked))}
+        assert hits == pytest.approx(brute_force(texts, queries, 10), rel=1e-6)
+
+
+def test_a_block_exceeds_its_size_by_one_query_at_most(spark, monkeypatch):
+    sizes, query_block = [], bm25_search._query_block
+
+    def recording(queries, vocabulary):
+        sizes.append(queries.count())
+        return query_block(queries, vocabulary)
+
+    monkeypatch.setattr(bm25_search, "_query_block", recording)
+    found = search(spark, [(1, "word")], [(n, "word") for n in range(25)], k=1, block_bytes=200)
+    assert found.count() == 25 and sorted(sizes) == [5, 10, 10]
+
+
 def test_repeated_rows_and_null_ids_are_documents_and_queries_too(spark):
     found = search(spark, [(None, "a"), (7, "a"), (7, "a"), (8, "b")], [(None, "a"), (1, "b")] * 2)
     expected = [(None, 1, 7), (None, 2, 7), (None, 3, None), (1, 1, 8)]
     assert rows_of(found.drop("score")) == [hit for hit in expected for _ in range(2)]
 
 
-@pytest.mark.parametrize("rows, queries", [([], [(1, "a")]), ([(1, "a")], [])])
+@pytest.mark.parametrize(
+    "rows, queries", [([], [(1, "a")]), ([(1, "a")], []), ([(1, None), (2, " ")], [(1, "a")])]
+)
 def test_an_empty_side_gives_no_hits(spark, rows, queries):
     assert rows_of(search(spark, rows, queries)) == []
