@@ -8,7 +8,7 @@ the budget is spent. A source that runs dry drops out, which leaves its share to
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.llm.corpus import WORD, broadcast_if_few, identified, running_total
@@ -51,7 +51,7 @@ def mix_sources(
         size = F.regexp_count("text", F.lit(WORD)).cast("long").alias("size")
         sized = scratch.store(rows.select("key", "doc_id", "row.source", size))
         budget = budget_share * (sized.agg(F.sum("size")).first()[0] or 0)
-        sources = broadcast_if_few(scratch.store(_targets(sized, weights, budget, max_epochs)))
+        sources = broadcast_if_few(_targets(sized, weights, budget, max_epochs, scratch))
         queued = null_safe_join(sized, sources, ["source"]).where("size > 0 AND weight > 0")
         timed = _finish_times(queued, max_epochs, seed, scratch)
         stream = running_total(timed, ["finish", "key"], scratch).where(F.col("total") <= budget)
@@ -71,22 +71,28 @@ def mix_sources(
         )
 
 
-def _targets(sized: DataFrame, weights: DataFrame, budget: float, max_epochs: int) -> DataFrame:
-    """Each source's share of the budget; these windows see one row for each source.
+def _targets(
+    sized: DataFrame, weights: DataFrame, budget: float, max_epochs: int, scratch: Scratch
+) -> DataFrame:
+    """Each source's share: what it has sent by the virtual time at which the budget is spent.
 
-    Sources run dry in the order of supply over weight. Supposing that all before some source do,
-    the rest spend the budget at a certain virtual time. The latest such time is the true one.
+    Newton's method approaches that time from below. Each step lets the sources that have not run
+    dry share what the others leave of the budget, and is exact once no further source runs dry.
     """
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    sources = null_safe_join(sizes, weights.select("source", "weight"), ["source"], "left")
+    weighted = null_safe_join(sizes, weights.select("source", "weight"), ["source"], "left")
+    sources = scratch.store(weighted)
     weight = F.when(F.col("weight") > 0, F.col("weight").cast("double"))
     supply = F.when(F.col("weight") > 0, F.col("source_size") * max_epochs)
-    order = Window.orderBy(supply / weight, "source")
-    left_over = budget - F.sum(supply).over(order) + supply
-    sharing = F.sum(weight).over(Window.partitionBy()) - F.sum(weight).over(order) + weight
-    timed = sources.withColumn("time", F.try_divide(left_over, sharing))
-    target = F.least(supply, weight * F.max("time").over(Window.partitionBy()))
-    return timed.select(*sources.columns, F.coalesce(target, F.lit(0.0)).alias("target"))
+    time, accounted = 0.0, -1
+    while True:
+        dry = supply <= weight * time
+        given = F.coalesce(F.sum(F.when(dry, supply)), F.lit(0))
+        spent, sharing = sources.agg(given, F.sum(F.when(~dry, weight))).first()
+        if sharing is None or spent <= accounted:
+            break
+        time, accounted = (budget - spent) / sharing, spent
+    return sources.withColumn("target", F.coalesce(F.least(supply, weight * time), F.lit(0.0)))
 
 
 def _finish_times(queued: DataFrame, max_epochs: int, seed: int, scratch: Scratch) -> DataFrame:

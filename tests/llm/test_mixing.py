@@ -42,6 +42,21 @@ def test_sources_share_every_stretch_of_the_stream_by_weight_until_they_run_dry(
     assert max(copies) - min(copies) <= 1
 
 
+def test_the_excess_of_sources_that_run_dry_in_turn_is_shared_again(spark):
+    sizes = {f"s{n:03}": int(1.02**n) for n in range(400)}
+    rows = [(n, "w " * size, name) for n, (name, size) in enumerate(sizes.items())]
+    docs = documents(spark, rows, "source string")
+    found = dict(rows_of(mix_sources(docs, cyclic_weights(docs), 2.5), "doc_id", "target"))
+
+    sharing = {n: (n % 3 + 1, 3 * size) for n, size in enumerate(sizes.values())}
+    expected, left_over = {}, 2.5 * sum(sizes.values())
+    for n, (weight, supply) in sorted(sharing.items(), key=lambda item: item[1][1] / item[1][0]):
+        expected[n] = min(supply, left_over * weight / sum(each for each, _ in sharing.values()))
+        left_over -= expected[n]
+        del sharing[n]
+    assert found == pytest.approx(expected)
+
+
 def test_a_source_without_weight_gives_nothing_even_if_the_budget_stays_unspent(spark):
     rows = [(1, "long " * 50_000, "unlisted"), (2, "x", "zero"), (3, "x y", "wanted")]
     weights = frame(spark, [("zero", 0), ("wanted", 1), ("absent", 5)], "source string, weight int")
