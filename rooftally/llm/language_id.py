@@ -12,13 +12,13 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.llm.arrays import raw_bytes, slices
 from rooftally.llm.corpus import broadcast_if_few, whole_text
+from rooftally.llm.sampling import lowest_picks, pick_by
 from rooftally.llm.tfidf import TfIdf, text_scorer, unit_rows
-from rooftally.operators.ranking import top_per_group
 from rooftally.scratch import Scratch
 
 UNDETERMINED = "und"
@@ -98,18 +98,9 @@ def fit_language_model(
 
 
 def _sample(labelled: DataFrame, size: int, scratch: Scratch) -> DataFrame:
-    """Each language's distinct texts with the lowest hashes.
-
-    Counts by a hash's order of magnitude first leave little more than ``size`` to be ranked.
-    """
-    hashed = labelled.withColumn("pick", F.shiftrightunsigned(F.xxhash64("text"), 1))
-    picks = hashed.select("lang", "pick", F.floor(F.log1p("pick") * 2).alias("magnitude"))
-    picks = scratch.store(picks.distinct())
-    lower = F.sum("count").over(Window.partitionBy("lang").orderBy("magnitude")) - F.col("count")
-    magnitudes = picks.groupBy("lang", "magnitude").count().withColumn("lower", lower)
-    needed = broadcast_if_few(scratch.store(magnitudes.where(F.col("lower") < size)))
-    lowest = picks.join(needed, ["lang", "magnitude"], "left_semi")
-    chosen = scratch.store(top_per_group(lowest, ["lang"], ["pick"], size, "rank"))
+    """Each language's distinct texts with the lowest hashes."""
+    hashed = labelled.select("*", pick_by("text"))
+    chosen = lowest_picks(hashed.select("lang", "pick").distinct(), ["lang"], size, scratch)
     return hashed.join(broadcast_if_few(chosen), ["pick", "lang"], "left_semi").distinct()
 
 

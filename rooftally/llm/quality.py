@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from rooftally.llm.arrays import Words, combine, mix, slices, span_hasher
 from rooftally.llm.corpus import whole_text
+from rooftally.llm.sampling import lowest_picks, pick_by
 from rooftally.llm.tfidf import TfIdf, text_scorer, unit_rows
+from rooftally.scratch import Scratch
 
 _WORD_FEATURES, _SHAPE_FEATURES = 256, 766
 _FEATURES = _WORD_FEATURES + _SHAPE_FEATURES + 2
@@ -74,28 +76,29 @@ def fit_quality_model(
     """
     rows = docs.select("doc_id", whole_text())
     tfidf = TfIdf.fit(rows, _count_terms, _FEATURES)
-    picked = (
-        labels.groupBy("doc_id")
-        .agg(F.avg("label").alias("label"))
-        .dropna()
-        .join(rows.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
-    )
-    examples = rows.join(F.broadcast(picked), "doc_id").groupBy("doc_id", "label")
-    examples = examples.agg(F.max("text").alias("text"))
+    sample = _examples(rows, labels, tfidf, max_examples)
+    terms = sample["terms"].combine_chunks().flatten().to_numpy().reshape(-1, _FEATURES)
+    axes = _latent_axes(terms, dimensions)
+    fitted = axes, unit_rows(terms @ axes), sample["label"].to_numpy()
+    return QualityModel(tfidf, docs.sparkSession.sparkContext.broadcast(fitted))
+
+
+def _examples(rows: DataFrame, labels: DataFrame, tfidf: TfIdf, most: int) -> pa.Table:
+    """The ``label`` and the TF-IDF vector ``terms`` of up to ``most`` documents."""
 
     def vectorize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             vectors = list(tfidf.vectors(batch["text"]))
             yield batch.drop_columns("text").append_column("terms", vectors)
 
-    schema = f"{examples.drop('text').schema.toDDL()}, terms array<float>"
-    sample = examples.mapInArrow(vectorize, schema).toArrow().sort_by("doc_id")
-    terms = sample["terms"].combine_chunks().flatten().to_numpy().reshape(-1, _FEATURES)
-    axes = _latent_axes(terms, dimensions)
-    fitted = axes, unit_rows(terms @ axes), sample["label"].to_numpy()
-    return QualityModel(tfidf, docs.sparkSession.sparkContext.broadcast(fitted))
+    usable = labels.groupBy("doc_id").agg(F.avg("label").alias("label")).dropna()
+    usable = usable.join(rows.select("doc_id"), "doc_id", "left_semi")
+    with Scratch(rows.sparkSession) as scratch:
+        picked = lowest_picks(usable.select("*", pick_by("doc_id")), [], most, scratch)
+        examples = rows.join(F.broadcast(picked), "doc_id").groupBy("doc_id", "label")
+        examples = examples.agg(F.max("text").alias("text"))
+        schema = f"{examples.drop('text').schema.toDDL()}, terms array<float>"
+        return examples.mapInArrow(vectorize, schema).toArrow().sort_by("doc_id")
 
 
 def _latent_axes(terms: np.ndarray, dimensions: int) -> np.ndarray:
