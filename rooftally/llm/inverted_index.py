@@ -68,7 +68,7 @@ def build_index(
 
 
 def read_postings(segments: Iterable[pa.RecordBatch], vocabulary: pa.Array) -> Iterator[Postings]:
-    """Each segment's postings of the vocabulary's terms, which are numbered by their place in it."""
+    """Each segment's postings of the vocabulary's terms, numbered by their place in it."""
     for batch in segments:
         for segment in batch.to_struct_array():
             keys, lengths, holders = (
