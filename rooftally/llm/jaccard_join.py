@@ -6,13 +6,14 @@ one size band differ in at most some ``k`` shingles; by the pigeonhole principle
 of their ``k + 1`` rarest blocks, on which they are joined. The Hamming distance of a compact bit
 form of the sketch then rules out most candidates, and the rest are verified on their words.
 
-Classes need only enough links to connect them. Each document first tries the most typical member
-of its buckets, which settles a large group of near copies in linear work. After that, only
-documents of different classes are still compared.
+``similar_pairs`` lists every link. Classes need only enough links to connect them: each document
+first tries the most typical member of its buckets, which settles a large group of near copies in
+linear work. After that, only documents of different classes are still compared.
 """
 
 import functools
 import math
+import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -42,6 +43,12 @@ class Similarity:
     words: int
     least: Fraction
 
+    @classmethod
+    def of(cls, words: int, least: float) -> "Similarity":
+        if words < 1 or not 0 < least <= 1:
+            raise ValueError("Expected at least one word per shingle and a similarity in (0, 1]")
+        return cls(words, Fraction(least).limit_denominator(10**6))
+
     def bands(self, size: int) -> range:
         """Two sets meet in the band of the smaller, which is the bit length of its size."""
         return range(math.ceil(size * self.least).bit_length(), size.bit_length() + 1)
@@ -60,6 +67,44 @@ class Similarity:
         return differences * (whole + share) <= total_size * (whole - share)
 
 
+@dataclass(frozen=True)
+class SimilarPairs:
+    """The result of the join, in which the first document with a set represents all that have it.
+
+    ``links`` has ``doc_id, other_id, jaccard`` for every two similar representatives, the earlier
+    one first. ``membership`` has ``doc_id, n_shingles, representative_id`` for every row.
+    """
+
+    links: DataFrame
+    membership: DataFrame
+
+
+def similar_pairs(
+    docs: DataFrame, shingle_words: int = 5, min_similarity: float = 0.8
+) -> SimilarPairs:
+    """Every link between two different shingle sets, with its exact similarity.
+
+    Sets and links are those of ``near_duplicate_classes``. A null or blank text represents only
+    itself, repeated rows share a representative, and rows with a null id come last. Copies are not
+    expanded into pairs, but n different texts that are all alike have n (n - 1) / 2 links, so use
+    the classes where those suffice.
+    """
+    similarity = Similarity.of(shingle_words, min_similarity)
+    with Scratch(docs.sparkSession) as scratch:
+        sets, members, texts = _candidates(docs, similarity, scratch)
+        roles = members.withColumns({"label": F.col("key"), "seeks": F.lit(True)})
+        found = _likely_partners(roles, texts, similarity, sys.maxsize, scratch)
+        pairs = found.where("key < other").select("key", "other").distinct()
+        links = scratch.store(_verified(scratch.store(pairs), texts, similarity))
+        ids = sets.select("key", "doc_id")
+        links = links.join(ids, "key").join(ids.toDF("other", "other_id"), "other")
+        membership = sets.join(ids.toDF("leader", "representative_id"), "leader")
+        return SimilarPairs(
+            scratch.keep(links.select("doc_id", "other_id", "jaccard")),
+            scratch.keep(membership.select("doc_id", "n_shingles", "representative_id")),
+        )
+
+
 def near_duplicate_classes(
     docs: DataFrame, shingle_words: int = 5, min_similarity: float = 0.8
 ) -> DataFrame:
@@ -71,17 +116,10 @@ def near_duplicate_classes(
     that document. A null or blank text has an empty set and links with nothing. Repeated rows
     link like any copies, and a row with a null id comes last in its class.
     """
-    if shingle_words < 1 or not 0 < min_similarity <= 1:
-        raise ValueError("Expected at least one word per shingle and a similarity in (0, 1]")
-    similarity = Similarity(shingle_words, Fraction(min_similarity).limit_denominator(10**6))
+    similarity = Similarity.of(shingle_words, min_similarity)
     with Scratch(docs.sparkSession) as scratch:
-        rows = identified(docs.select("doc_id", "text"), scratch.store).drop("row")
-        sets = _equal_sets(rows, similarity, scratch)
-        skipped = sets.where("key != leader OR n_shingles = 0").select("key")
-        leaders = rows.select("key", "text").join(broadcast_if_few(skipped), "key", "left_anti")
-        shingles = sets.agg(F.sum("n_shingles")).first()[0] or 0
-        members = _bucket_members(leaders, similarity, shingles, scratch)
-        roots = _components(rows, members, similarity, scratch).toDF("leader", "root")
+        sets, members, texts = _candidates(docs, similarity, scratch)
+        roots = _components(members, texts, similarity, scratch).toDF("leader", "root")
         rooted = sets.join(roots, "leader", "left").withColumn("root", F.coalesce("root", "leader"))
         names = sets.select("key", "doc_id").toDF("root", "component_id")
         return scratch.keep(
@@ -91,6 +129,20 @@ def near_duplicate_classes(
         )
 
 
+def _candidates(
+    docs: DataFrame, similarity: Similarity, scratch: Scratch
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every row's set, the groups of the leaders that may have a partner, and their texts."""
+    rows = identified(docs.select("doc_id", "text"), scratch.store).drop("row")
+    sets = _equal_sets(rows, similarity, scratch)
+    skipped = sets.where("key != leader OR n_shingles = 0").select("key")
+    leaders = rows.select("key", "text").join(broadcast_if_few(skipped), "key", "left_anti")
+    shingles = sets.agg(F.sum("n_shingles")).first()[0] or 0
+    members = _bucket_members(leaders, similarity, shingles, scratch)
+    keys = broadcast_if_few(members.select("key").distinct())
+    return sets, members, scratch.store(rows.select("key", "text").join(keys, "key", "left_semi"))
+
+
 def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """Each text's distinct shingle hashes, in order."""
     words = Words(texts, lower=True)
@@ -183,29 +235,19 @@ def _bucket_members(
 
 
 def _components(
-    rows: DataFrame, members: DataFrame, similarity: Similarity, scratch: Scratch
+    members: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
     """``node, root`` for every document that is linked to an earlier one, however indirectly."""
-    keys = broadcast_if_few(members.select("key").distinct())
-    texts = scratch.store(rows.select("key", "text").join(keys, "key", "left_semi"))
-    sketches = texts.mapInArrow(
-        functools.partial(_bit_sketches, similarity=similarity),
-        "key long, band long, size long, sketch binary",
-    )
     tried = members.groupBy("key").agg(F.min("group")["pivot"].alias("other")).where("key != other")
-    classes = scratch.store(_verified(tried, texts, similarity))
+    classes = scratch.store(_verified(tried, texts, similarity).drop("jaccard"))
     tried, seekers, quota = _unordered(tried), _outsiders(members, classes), FIRST_QUOTA
     while True:
         roles = _labelled(members, classes).join(seekers, ["key", "group"], "left")
-        found = search_groups(
-            scratch.store(roles.fillna({"seeks": False}).withColumn("bytes", F.pow(2, "band"))),
-            sketches,
-            functools.partial(_closest_sketches, similarity=similarity, quota=quota),
-            "key long, other long, more boolean",
-        )
+        found = _likely_partners(roles.fillna({"seeks": False}), texts, similarity, quota, scratch)
         found = scratch.store(found.distinct())
         fresh = _unordered(found).distinct().join(tried, ["key", "other"], "left_anti")
-        classes = connected_components(classes.union(_verified(fresh, texts, similarity)))
+        links = _verified(fresh, texts, similarity).drop("jaccard")
+        classes = connected_components(classes.union(links))
         unfinished = members.join(found.where("more"), "key", "left_semi")
         seekers = scratch.store(_outsiders(unfinished, classes))
         if seekers.isEmpty():
@@ -233,6 +275,22 @@ def _outsiders(members: DataFrame, classes: DataFrame) -> DataFrame:
     )
 
 
+def _likely_partners(
+    roles: DataFrame, texts: DataFrame, similarity: Similarity, quota: int, scratch: Scratch
+) -> DataFrame:
+    """``key, other, more``: up to ``quota`` partners in each tile for a member that ``seeks``."""
+    sketches = texts.mapInArrow(
+        functools.partial(_bit_sketches, similarity=similarity),
+        "key long, band long, size long, sketch binary",
+    )
+    return search_groups(
+        scratch.store(roles.withColumn("bytes", F.pow(2, "band"))),
+        sketches,
+        functools.partial(_closest_sketches, similarity=similarity, quota=quota),
+        "key long, other long, more boolean",
+    )
+
+
 def _bit_sketches(
     batches: Iterable[pa.RecordBatch], similarity: Similarity
 ) -> Iterator[pa.RecordBatch]:
@@ -265,21 +323,21 @@ def _closest_sketches(
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Those pairs ``key, other`` that are similar by their actual words."""
+    """Those pairs ``key, other`` that are similar by their actual words, with their ``jaccard``."""
 
     def shingles(text: pa.Scalar) -> set[tuple[bytes, ...]]:
         words = text.as_py().encode().lower().split()
         return set(zip(*(words[skip:] for skip in range(min(similarity.words, len(words))))))
 
-    def similar(text: pa.Scalar, other_text: pa.Scalar) -> bool:
+    def jaccard(text: pa.Scalar, other_text: pa.Scalar) -> float | None:
         ours, theirs = shingles(text), shingles(other_text)
-        total = len(ours) + len(theirs)
-        return similarity.allows(total - 2 * len(ours & theirs), total)
+        common, total = len(ours & theirs), len(ours) + len(theirs)
+        return common / (total - common) if similarity.allows(total - 2 * common, total) else None
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked = pa.array(map(similar, batch["text"], batch["other_text"]), pa.bool_())
-            yield batch.select(["key", "other"]).filter(linked)
+            found = pa.array(map(jaccard, batch["text"], batch["other_text"]), pa.float64())
+            yield batch.select(["key", "other"]).append_column("jaccard", found).drop_null()
 
     both = pairs.join(texts, "key").join(texts.toDF("other", "other_text"), "other")
-    return both.mapInArrow(verify, "key long, other long")
+    return both.mapInArrow(verify, "key long, other long, jaccard double")

@@ -5,30 +5,39 @@ from fractions import Fraction
 import pytest
 
 from rooftally.llm import jaccard_join, tiles
-from rooftally.llm.jaccard_join import near_duplicate_classes
+from rooftally.llm.jaccard_join import near_duplicate_classes, similar_pairs
 from tests.comparison import rows_of
 from tests.llm.corpora import documents, edited, odd_texts, prose, words_of
 
 
-def brute_force(texts: list, width: int, least: Fraction) -> list[tuple]:
+def shingle_sets(texts: list, width: int) -> list[set]:
     sets = []
     for words in (words_of(text, lower=True) for text in texts):
         starts = range(max(len(words) - width + 1, bool(words)))
         sets.append({tuple(words[start : start + width]) for start in starts})
-    classes = list(range(len(texts)))
+    return sets
+
+
+def all_links(sets: list[set], least: Fraction) -> list[tuple]:
+    links = []
     for (one, ours), (other, theirs) in itertools.combinations(enumerate(sets), 2):
         common = len(ours & theirs)
-        if common and common >= least * (len(ours) + len(theirs) - common):
-            low, high = sorted([classes[one], classes[other]])
-            classes = [low if known == high else known for known in classes]
+        either = len(ours) + len(theirs) - common
+        if common and common >= least * either:
+            links.append((one, other, common / either))
+    return links
+
+
+def brute_force(texts: list, width: int, least: Fraction) -> list[tuple]:
+    sets, classes = shingle_sets(texts, width), list(range(len(texts)))
+    for one, other, _ in all_links(sets, least):
+        low, high = sorted([classes[one], classes[other]])
+        classes = [low if known == high else known for known in classes]
     return [(n, len(sets[n]), classes[n], classes[n] == n) for n in range(len(texts))]
 
 
-@pytest.mark.parametrize("width, least", [(5, Fraction(4, 5)), (2, Fraction(1, 2))])
-def test_classes_equal_those_of_comparing_all_pairs(spark, monkeypatch, width, least):
-    monkeypatch.setattr(tiles, "SIDE_ROWS", 16)
-    monkeypatch.setattr(jaccard_join, "FIRST_QUOTA", 3)
-    chance = random.Random(width)
+def look_alikes(chance: random.Random) -> list[str | None]:
+    """Near copies of many lengths, a crowd of them, a shared passage and a drifting chain."""
     texts = odd_texts(chance)
     texts.append(edited(chance, texts[-1], 400))
     for length in [*range(1, 45), 60, 66, 70, 130, 140, 260, 300]:
@@ -41,11 +50,39 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, monkeypatch, width, l
     for _ in range(25):
         texts.append(edited(chance, texts[-1], 2))
     chance.shuffle(texts)
+    return texts
+
 
+@pytest.mark.parametrize("width, least", [(5, Fraction(4, 5)), (2, Fraction(1, 2))])
+def test_classes_equal_those_of_comparing_all_pairs(spark, monkeypatch, width, least):
+    monkeypatch.setattr(tiles, "SIDE_ROWS", 16)
+    monkeypatch.setattr(jaccard_join, "FIRST_QUOTA", 3)
+    texts = look_alikes(random.Random(width))
     found = near_duplicate_classes(documents(spark, list(enumerate(texts))), width, float(least))
     assert rows_of(found) == brute_force(texts, width, least)
 
 
+def test_pairs_are_all_links_between_different_sets(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "SIDE_ROWS", 16)
+    texts = look_alikes(random.Random(0))
+    sets = shingle_sets(texts, 5)
+    firsts = [sets.index(own) if own else n for n, own in enumerate(sets)]
+    links = [link for link in all_links(sets, Fraction(4, 5)) if {*link[:2]} <= {*firsts}]
+
+    found = similar_pairs(documents(spark, list(enumerate(texts))))
+    assert len(links) > 1000 and sorted(map(tuple, found.links.collect())) == links
+    assert rows_of(found.membership) == [(n, len(own), firsts[n]) for n, own in enumerate(sets)]
+
+
+def test_pairs_of_repeated_rows_and_null_ids(spark):
+    eight = "a b c d e f g h"
+    rows = [(2, eight), (2, eight), (None, f"{eight} i"), (3, None), (4, " ")]
+    found = similar_pairs(documents(spark, rows))
+    assert rows_of(found.links) == [(2, None, 0.8)]
+    members = [(None, 5, None), (2, 4, 2), (2, 4, 2), (3, 0, 3), (4, 0, 4)]
+    assert rows_of(found.membership) == members
+
+
 def test_the_threshold_itself_links_and_odd_ids_are_documents_too(spark):
     eight, other = "a b c d e f g h", "p q r s t u v"
     rows = [(2, eight), (2, eight), (None, f"{eight} i"), (2, other), (1, f"{other} w"), (3, None)]
@@ -59,5 +96,7 @@ def test_the_threshold_itself_links_and_odd_ids_are_documents_too(spark):
     ]
 
 
-def test_an_empty_table_has_no_classes(spark):
+def test_an_empty_table_has_no_classes_and_no_pairs(spark):
     assert rows_of(near_duplicate_classes(documents(spark, []))) == []
+    found = similar_pairs(documents(spark, []))
+    assert rows_of(found.links) == rows_of(found.membership) == []
