@@ -6,6 +6,7 @@ as empty. An empty table stays empty.
 """
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from rooftally.llm.jaccard_join import near_duplicate_classes
 from rooftally.llm.jobs import BYTE_VOCABULARY
 from rooftally.llm.language_id import fit_language_model
 from rooftally.llm.mixing import cyclic_weights, mix_sources
+from rooftally.scratch import Scratch
 from rooftally.session import materialize_as_table
 
 
@@ -65,11 +67,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents, storing each result in the shared folder."""
+    """Apply the stages to a folder's documents, storing each result in the shared folder.
+
+    A stage's Parquet table is removed as soon as the next one is written, so the shared folder
+    holds two of them at most, and in the end only the token ids.
+    """
     docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize_as_table(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with ExitStack() as current:
+        for stage in earlier:
+            with current.pop_all():
+                docs = current.enter_context(Scratch(spark)).store(stage(spark, docs, sf_dir))
+        return materialize_as_table(last(spark, docs, sf_dir))
 
 
 def _repeat_rows(
