@@ -2,6 +2,8 @@
 
 import hashlib
 import zlib
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 import tiktoken
@@ -85,6 +87,21 @@ def test_each_pipeline_stage_acts_on_what_the_one_before_kept(spark, sample_dir)
     )
 
 
+def test_a_stage_table_lasts_only_until_the_next_is_written(spark, sample_dir, monkeypatch):
+    inputs, present = [], []
+
+    def passing_on(spark, docs, sf_dir):
+        inputs.append(Path(urlsplit(docs.inputFiles()[0]).path))
+        present.append([path.exists() for path in inputs])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("passing_on", passing_on)] * 4)
+    result = corpus_pipeline.run(spark, sample_dir)
+    assert present[-1] == [True, False, False, True]
+    assert [path.exists() for path in inputs] == [True, False, False, False]
+    assert rows_of(result) == rows_of(read_corpus(spark, sample_dir))
+
+
 def test_the_pipeline_runs_on_an_empty_corpus(spark, sample_dir, tmp_path):
     read_corpus(spark, sample_dir).limit(0).write.parquet(f"{tmp_path}/documents.parquet")
     assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == []
