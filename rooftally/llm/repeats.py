@@ -3,24 +3,32 @@
 Entries cross the shuffle in compressed packs, as a Spark row for each would cost more than the
 entry itself. A task first settles the repeats within each chunk of its own entries and deals
 those out evenly, so the owner of a very frequent hash receives just one entry for each chunk.
+
+The owners grow in number with the corpus, and a pack for each would soon hold a single entry. So a
+chunk is cut about ``FAN_OUT`` ways at most. With more owners than that, a pack goes to any task in
+a span of owners, which settles what it has received and passes it on to narrower spans.
 """
 
 import functools
 import itertools
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rooftally.llm.arrays import compressed, expanded, gathered
+from rooftally.llm.arrays import compressed, expanded, gathered, run_starts
 from rooftally.llm.corpus import shuffle_partitions
 
 CHUNK_ENTRIES = 400_000
+FAN_OUT = 2048
 
 # What an entry's last field says about the other entries with its hash.
 _ALONE, _FIRST, _LATER = 0, 1, 2
 
+_PACK = "owner int, settled boolean, count long, data binary"
+
 Entries = Sequence[np.ndarray]
 
 
@@ -39,21 +47,37 @@ def repeated_entries(
     ``key``; they are taken in its order, so that a repeated task cuts the very same chunks.
     """
     owners = max(shuffle_partitions(rows.sparkSession), expected // (2 * CHUNK_ENTRIES))
-    names = [*hashes, *payload]
+    names, width = [*hashes, *payload], len(hashes)
+    widest, *narrower = _spans(owners)
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for parts in gathered(produce(batches), lambda part: len(part[0]), CHUNK_ENTRIES):
-            yield _packs(_marked(np.hstack([_matrix(part) for part in parts]), len(hashes)), owners)
-
-    packs = rows.sortWithinPartitions("key").mapInArrow(
-        send, "owner int, settled boolean, count long, data binary"
-    )
+            yield _packs(_marked(np.hstack(list(map(_matrix, parts))), width), owners, widest)
+
+    def relay(batches: Iterable[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:
+        open_packs = []
+        for batch in batches:
+            yield batch.filter(batch["settled"])
+            open_packs += _unpacked(batch, len(names), settled=False)
+        if open_packs:
+            yield _packs(_merged(open_packs, width), owners, span)
+
+    packs = rows.sortWithinPartitions("key").mapInArrow(send, _PACK)
+    for span in narrower:
+        received = packs.repartitionById(owners, "owner")
+        packs = received.mapInArrow(functools.partial(relay, span=span), _PACK)
     return packs.repartitionById(owners, "owner").mapInArrow(
-        functools.partial(_receive, names=names, width=len(hashes), with_first=with_first),
+        functools.partial(_receive, names=names, width=width, with_first=with_first),
         "".join(f"{name} long, " for name in names) + "first boolean",
     )
 
 
+def _spans(owners: int) -> list[int]:
+    """For each shuffle, how many neighbouring owners share a pack: in the last, just one."""
+    span = math.ceil(owners / FAN_OUT)
+    return [span, *_spans(span)] if span > 1 else [1]
+
+
 def _matrix(columns: Entries) -> np.ndarray:
     entries = np.full((len(columns) + 1, len(columns[0])), _ALONE, np.int64)
     for field, values in zip(entries, columns):
@@ -76,23 +100,39 @@ def _marked(entries: np.ndarray, width: int) -> np.ndarray:
     return entries
 
 
-def _packs(entries: np.ndarray, owners: int) -> pa.RecordBatch:
-    """Cut sorted entries into one open pack for each range of hashes, and even settled packs."""
+def _packs(entries: np.ndarray, owners: int, span: int) -> pa.RecordBatch:
+    """Cut sorted entries into one open pack for each span of owners, and even settled packs.
+
+    Within its span a pack goes where its content says, so a repeated task sends it the same way.
+    """
     later = entries[-1] == _LATER
     open_ones, settled_ones = entries.compress(~later, axis=1), entries.compress(later, axis=1)
-    steps = np.arange(owners + 1)
-    by_hash = np.searchsorted(((open_ones[0] >> 32) + 2**31) * owners >> 32, steps)
-    evenly = steps * settled_ones.shape[1] // owners
-    packs = [
-        (owner, settled, end - start, compressed(part[:, start:end]))
-        for settled, part, cuts in ((False, open_ones, by_hash), (True, settled_ones, evenly))
-        for owner, (start, end) in enumerate(itertools.pairwise(cuts))
-        if start < end
-    ]
+    by_hash = ((open_ones[0] >> 32) + 2**31) * owners >> 32
+    evenly = np.linspace(0, owners, later.sum(), endpoint=False, dtype=np.int64)
+    routes = (False, open_ones, by_hash, span), (True, settled_ones, evenly, _spans(owners)[0])
+    packs = []
+    for settled, part, targets, reach in routes:
+        firsts = targets - targets % reach
+        for start, end in itertools.pairwise([*run_starts(firsts), len(firsts)]):
+            pack, first = part[:, start:end], firsts[start]
+            owner = first + pack.sum() % min(reach, owners - first)
+            packs.append((owner, settled, end - start, compressed(pack)))
     kinds = {"owner": pa.int32(), "settled": pa.bool_(), "count": pa.int64(), "data": pa.binary()}
     return pa.RecordBatch.from_struct_array(pa.array(packs, pa.struct(kinds)))
 
 
+def _unpacked(packs: pa.RecordBatch, fields: int, settled: bool) -> Iterator[np.ndarray]:
+    for pack in packs.filter(np.asarray(packs["settled"]) == settled).to_pylist():
+        yield expanded(pack["data"], fields + 1, pack["count"])
+
+
+def _merged(open_packs: list[np.ndarray], width: int) -> np.ndarray:
+    """The marked entries of all the packs, which are given up to make room for the sort."""
+    entries = np.hstack(open_packs)
+    open_packs.clear()
+    return _marked(entries, width)
+
+
 def _receive(
     batches: Iterable[pa.RecordBatch], names: Sequence[str], width: int, with_first: bool
 ) -> Iterator[pa.RecordBatch]:
@@ -101,14 +141,8 @@ def _receive(
 
     open_packs = []
     for batch in batches:
-        for pack in batch.to_pylist():
-            entries = expanded(pack["data"], len(names) + 1, pack["count"])
-            if pack["settled"]:
-                yield as_rows(entries)
-            else:
-                open_packs.append(entries)
+        yield from map(as_rows, _unpacked(batch, len(names), settled=True))
+        open_packs += _unpacked(batch, len(names), settled=False)
     if open_packs:
-        entries = np.hstack(open_packs)
-        open_packs.clear()
-        entries = _marked(entries, width)
+        entries = _merged(open_packs, width)
         yield as_rows(entries.compress(entries[-1] >= (_FIRST if with_first else _LATER), axis=1))
