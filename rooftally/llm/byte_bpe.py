@@ -35,7 +35,11 @@ _LOOKAHEAD = 4
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The merge rank, which is also the id, of each token's bytes; and the split pattern."""
+    """The merge rank, which is also the id, of each token's bytes; and the split pattern.
+
+    Letters and digits are those of the installed ``regex``. A tokenizer with an older edition of
+    Unicode splits differently around the characters that have been added since.
+    """
 
     ranks: dict[bytes, int]
     pattern: str = PATTERN
