@@ -5,8 +5,10 @@ scores the same in any shard. Queries are taken in blocks of bounded size. Each
 segments into shards and keeps every query's best hits, whose lowest score is the threshold that
 later documents must reach. The tasks' hits are then merged.
 
-WAND's two tests, the pivot by list maxima and the check by block maxima, are applied to all of a
-shard's documents at once with array operations, in place of moving a cursor for each list.
+WAND's two tests, by list maxima and by block maxima, are applied to many queries and all of a
+shard's documents at once with array operations, in place of moving a cursor for each list. Where
+they pass, one matrix product adds up the long lists as impacts: slightly raised weights in single
+precision. Only the documents whose impacts reach the threshold are scored exactly.
 """
 
 import functools
@@ -21,21 +23,29 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftally.llm.arrays import gathered, offsets_of, ranges
+from rooftally.llm.arrays import gathered, offsets_of, ranges, run_starts
 from rooftally.llm.corpus import WORD, identified, running_total
 from rooftally.llm.inverted_index import InvertedIndex, Postings, build_index, read_postings
 from rooftally.operators.joins import stack
 from rooftally.operators.ranking import top_per_group
 from rooftally.scratch import Scratch
 
-SHARD_POSTINGS = 2_000_000
+SHARD_POSTINGS = 4_000_000
 BLOCK_DOCS = 16
 # Lists that hold this share of a shard's documents get block maxima; shorter ones are just read.
-LONG_LIST_SHARE = 1 / 8
+LONG_LIST_SHARE = 1 / 32
 
 # Weights are multiples of this, so their sums are exact in any order and ties are true ties.
 _GRAIN = 2.0**-30
 _HIT_BYTES = 16
+# Impacts are raised by twice the share that rounding can take from a sum over the most long lists.
+_MOST_LONG_LISTS, _RAISE = 2**11, 2.0**-12
+# The most impacts in a shard, and the most scores of the queries that are searched together.
+_MOST_IMPACTS, _MOST_SCORES = 2**24, 2**22
+# The documents of one matrix product.
+_TILE_DOCS = 256
+# Short lists are fetched in chunks of this many postings, the last filled up with zero weights.
+_CHUNK = 8
 
 
 @dataclass(frozen=True)
@@ -62,10 +72,12 @@ class _Bm25:
         idf = np.log1p((index.documents - holders + 0.5) / (holders + 0.5))
         return cls(idf, index.words / index.documents if index.words else 1.0, k1, b)
 
-    def weights(self, postings: Postings) -> np.ndarray:
-        damping = self.k1 * (1 - self.b + self.b * postings.lengths / self.mean_length)
-        saturated = postings.frequencies / (postings.frequencies + damping[postings.docs])
-        return np.ceil(self.idf[postings.terms] * saturated * ((self.k1 + 1) / _GRAIN)) * _GRAIN
+    def damping(self, lengths: np.ndarray) -> np.ndarray:
+        return self.k1 * (1 - self.b + self.b * lengths / self.mean_length)
+
+    def weights(self, terms: np.ndarray, counts: np.ndarray, damping: np.ndarray) -> np.ndarray:
+        saturated = counts / (np.maximum(counts, 1) + damping)
+        return np.ceil(self.idf[terms] * saturated * ((self.k1 + 1) / _GRAIN)) * _GRAIN
 
 
 def search(docs: DataFrame, queries: DataFrame, **options) -> DataFrame:
@@ -135,59 +147,130 @@ def _query_block(queries: DataFrame, vocabulary: pa.Array) -> _QueryBlock:
 
 
 class _Shard:
-    """Merged segments. Documents are numbered by length, which keeps block maxima tight."""
+    """Merged segments. Numbering documents by main term and length keeps block maxima tight."""
 
     def __init__(self, parts: list[Postings], bm25: _Bm25):
-        by_length = np.argsort(np.concatenate([part.lengths for part in parts]))
-        self.keys = np.concatenate([part.keys for part in parts])[by_length]
-        numbers = np.split(np.argsort(by_length), np.cumsum([len(part.keys) for part in parts]))
-        docs = np.concatenate([own[part.docs] for own, part in zip(numbers, parts)])
-        terms = np.concatenate([part.terms for part in parts])
-        weights = np.concatenate([bm25.weights(part) for part in parts])
-
-        blocks = -(-len(self.keys) // BLOCK_DOCS)
-        sizes = np.bincount(terms, minlength=len(bm25.idf))
-        is_long = sizes >= LONG_LIST_SHARE * blocks * BLOCK_DOCS
-        self._long_rows = np.where(is_long, np.cumsum(is_long) - 1, -1)
-        in_long = is_long[terms]
-        self._long = np.zeros((is_long.sum(), blocks * BLOCK_DOCS))
-        self._long[self._long_rows[terms[in_long]], docs[in_long]] = weights[in_long]
-        self._block_maxima = self._long.reshape(-1, blocks, BLOCK_DOCS).max(axis=2)
-        self._maxima = self._block_maxima.max(axis=1)
-
-        short = np.flatnonzero(~in_long)
-        short = short[np.argsort(terms[short], kind="stable")]
-        self._sizes = np.where(is_long, 0, sizes)
+        lengths = np.concatenate([part.lengths for part in parts])
+        width = -(-len(lengths) // _TILE_DOCS) * _TILE_DOCS
+        sizes = sum(np.bincount(part.terms, minlength=len(bm25.idf)) for part in parts)
+        long = np.flatnonzero(sizes >= LONG_LIST_SHARE * width)
+        room = min(_MOST_LONG_LISTS, _MOST_IMPACTS // width)
+        self._long_terms = long = long[np.argsort(-sizes[long])][:room]
+        self._long_rows = np.full(len(sizes), -1, np.int32)
+        self._long_rows[long] = np.arange(len(long))
+
+        order = np.lexsort((lengths, np.concatenate([self._main_terms(part) for part in parts])))
+        self.keys = np.concatenate([part.keys for part in parts])[order]
+        self._bm25, self._damping = bm25, bm25.damping(lengths[order])
+        numbers = np.split(np.argsort(order), np.cumsum([len(part.keys) for part in parts]))
+
+        self._impacts = np.zeros((width, len(long)), np.float32)
+        self._frequencies = np.zeros((width, len(long)), np.uint8)
+        short = map(self._fill_long_lists, parts, numbers)
+        self._fill_short_lists(*map(np.concatenate, zip(*short)))
+        blocks = self._impacts.reshape(width // BLOCK_DOCS, BLOCK_DOCS, len(long))
+        self._block_maxima = blocks.max(axis=1)
+        self._maxima = self._block_maxima.max(axis=0)
+        self.queries_at_once = max(_MOST_SCORES // max(width, len(long)), 1)
+        self._scores = np.empty((self.queries_at_once, width))
+
+    def _main_terms(self, part: Postings) -> np.ndarray:
+        """The long list of the term that each document repeats most, or -1."""
+        repeated = np.flatnonzero(part.frequencies > 1)
+        rows = self._long_rows[part.terms[repeated]]
+        ranked = part.frequencies[repeated].astype(np.int64) << 32 | rows + 1
+        best = np.zeros(len(part.keys), np.int64)
+        np.maximum.at(best, part.docs[repeated], ranked)
+        return (best & 0xFFFFFFFF) - 1
+
+    def _fill_long_lists(self, part: Postings, numbers: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Enter the postings that fit, and return the terms, documents and weights of the rest."""
+        docs, rows = numbers[part.docs], self._long_rows[part.terms]
+        weights = self._bm25.weights(part.terms, part.frequencies, self._damping[docs])
+        fits = (rows >= 0) & (part.frequencies <= 255)
+        long, short = np.flatnonzero(fits), np.flatnonzero(~fits)
+        places = docs[long] * len(self._long_terms) + rows[long]
+        self._impacts.put(places, (weights[long] * (1 + _RAISE)).astype(np.float32))
+        self._frequencies.put(places, part.frequencies[long].astype(np.uint8))
+        return part.terms[short], docs[short].astype(np.int32), weights[short]
+
+    def _fill_short_lists(self, terms: np.ndarray, docs: np.ndarray, weights: np.ndarray) -> None:
+        counts = np.bincount(terms, minlength=len(self._long_rows))
+        self._sizes = -(-counts // _CHUNK)
         self._starts = offsets_of(self._sizes)
-        self._docs, self._weights = docs[short], weights[short]
-
-    def contenders(self, terms: np.ndarray, k: int, threshold: float) -> tuple[np.ndarray, ...]:
-        """Keys and scores of documents that include all of the top ``k`` from ``threshold`` up."""
-        places = ranges(self._starts[terms], self._sizes[terms])
-        scores = np.zeros(self._long.shape[1])
-        np.add.at(scores, self._docs[places], self._weights[places])
-        lists = self._long_rows[terms]
-        lists = lists[lists >= 0]
-        lists = lists[np.argsort(self._maxima[lists])]
-
-        promising = np.argpartition(scores, -min(2 * k, len(scores)))[-2 * k :]
-        threshold = max(threshold, _kth_best(self._finished(scores, lists, promising), k))
-
-        # The lists before the pivot cannot lift a document to the threshold by themselves.
-        pivot = np.searchsorted(np.cumsum(self._maxima[lists]), threshold)
-        for row in lists[pivot:]:
-            scores += self._long[row]
-        skipped = lists[:pivot]
-        needed = threshold - self._block_maxima[skipped].sum(axis=0)
-        survivors = np.flatnonzero(scores.reshape(-1, BLOCK_DOCS) >= needed[:, None])
-        finished = self._finished(scores, skipped, survivors)
-        reached = finished >= threshold
-        return self.keys[survivors[reached]], finished[reached]
+        self._docs = np.zeros((self._starts[-1], _CHUNK), np.int32)
+        self._weights = np.zeros(self._docs.shape)
+        by_term = np.sort(terms.astype(np.int64) << 32 | np.arange(len(terms))).astype(np.uint32)
+        places = ranges(self._starts[:-1] * _CHUNK, counts)
+        self._docs.put(places, docs[by_term])
+        self._weights.put(places, weights[by_term])
+
+    def contenders(
+        self, queries: list[np.ndarray], k: int, thresholds: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """A query's place, and keys and scores that include its top ``k`` from its threshold up."""
+        scores, thresholds = self._scores[: len(queries)], thresholds.copy()
+        asked = np.zeros((len(queries), len(self._long_terms)), np.float32)
+        best = np.empty((len(queries), len(self._block_maxima)))
+        lists = [rows[rows >= 0] for rows in map(self._long_rows.take, queries)]
+        for query, (terms, own) in enumerate(zip(queries, scores)):
+            chunks = ranges(self._starts.take(terms), self._sizes.take(terms))
+            docs, weights = self._docs.take(chunks, axis=0), self._weights.take(chunks, axis=0)
+            own.fill(0)
+            np.add.at(own, docs.ravel(), weights.ravel())
+            asked[query, lists[query]], best[query] = 1, _block_maxima(own)
+            if not thresholds[query]:
+                promising = np.flatnonzero(own >= _kth_best(best[query], k))[:k]
+                thresholds[query] = _kth_best(self._finished(own, lists[query], promising), k)
+
+        for query, docs, bounds in self._survivors(asked, scores, best, thresholds):
+            threshold = thresholds[query]
+            if len(docs) > k:
+                docs = docs[bounds >= _kth_best(bounds, k) * (1 - 2 * _RAISE)]
+            finished = self._finished(scores[query], lists[query], docs)
+            yield query, self.keys[docs[finished >= threshold]], finished[finished >= threshold]
+
+    def _survivors(
+        self, asked: np.ndarray, scores: np.ndarray, best: np.ndarray, thresholds: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Per query, the documents whose bounds reach its threshold, and those bounds.
+
+        ``asked`` marks each query's long lists. The short lists gave ``scores``, and the ``best``
+        of these in each block.
+        """
+        live = np.flatnonzero(best.max(axis=1) + asked @ self._maxima >= thresholds)
+        by_block = best[live] + asked[live] @ self._block_maxima.T
+        tiles = np.arange(0, scores.shape[1], _TILE_DOCS)
+        passed = np.logical_or.reduceat(by_block >= thresholds[live, None], tiles // BLOCK_DOCS, 1)
+        found = []
+        for first, opened in zip(tiles, passed.T):
+            tile, queries = slice(first, first + _TILE_DOCS), live[opened]
+            bounds = scores[queries, tile]
+            bounds += asked[queries] @ self._impacts[tile].T
+            places = np.flatnonzero(bounds >= thresholds[queries, None])
+            rows, docs = np.divmod(places, _TILE_DOCS)
+            found.append((queries[rows], first + docs, bounds.take(places)))
+        queries, docs, bounds = map(np.concatenate, zip(*found))
+        order = np.argsort(queries, kind="stable")
+        for own in np.split(order, run_starts(queries[order]))[1:]:
+            yield queries[own[0]], docs[own], bounds[own]
 
     def _finished(self, scores: np.ndarray, lists: np.ndarray, docs: np.ndarray) -> np.ndarray:
-        """The full scores of a few documents, by looking them up in the unread lists."""
-        places = lists[:, None] * self._long.shape[1] + docs
-        return scores[docs] + self._long.take(places).sum(axis=0)
+        """The exact scores of some documents, by looking up their frequencies in the long lists."""
+        finished = scores[docs]
+        for first in range(0, len(docs), _TILE_DOCS):
+            some = docs[first : first + _TILE_DOCS, None]
+            counts = self._frequencies.take(some * len(self._long_terms) + lists)
+            weights = self._bm25.weights(self._long_terms[lists], counts, self._damping[some])
+            finished[first : first + _TILE_DOCS] += weights.sum(axis=1)
+        return finished
+
+
+def _block_maxima(scores: np.ndarray) -> np.ndarray:
+    """The best score in each block, by halving, which is faster than reducing short rows."""
+    for _ in range(BLOCK_DOCS.bit_length() - 1):
+        scores = np.maximum(scores[::2], scores[1::2])
+    return scores
 
 
 def _kth_best(scores: np.ndarray, k: int) -> float:
@@ -200,15 +283,20 @@ def _search_shards(
 ) -> Iterator[pa.RecordBatch]:
     best_keys = np.zeros((len(block.keys), k), np.int64)
     best_scores = np.zeros((len(block.keys), k))
+    queries = [block.terms[start:end] for start, end in itertools.pairwise(block.bounds)]
     postings = read_postings(batches, block.vocabulary)
     for parts in gathered(postings, lambda part: len(part.docs) + len(part.keys), SHARD_POSTINGS):
         shard = _Shard(parts, bm25)
-        for query, (start, end) in enumerate(itertools.pairwise(block.bounds)):
-            keys, scores = shard.contenders(block.terms[start:end], k, best_scores[query, -1])
-            keys = np.concatenate([best_keys[query], keys])
-            scores = np.concatenate([best_scores[query], scores])
-            top = np.lexsort((keys, -scores))[:k]
-            best_keys[query], best_scores[query] = keys[top], scores[top]
+        parts.clear()
+        for first in range(0, len(queries), shard.queries_at_once):
+            some = slice(first, first + shard.queries_at_once)
+            for place, keys, scores in shard.contenders(queries[some], k, best_scores[some, -1]):
+                query = first + place
+                keys = np.concatenate([best_keys[query], keys])
+                scores = np.concatenate([best_scores[query], scores])
+                top = np.lexsort((keys, -scores))[:k]
+                best_keys[query], best_scores[query] = keys[top], scores[top]
+        del shard
     hits = np.nonzero(best_scores)
     yield pa.record_batch(
         {"query": block.keys[hits[0]], "key": best_keys[hits], "score": best_scores[hits]}

@@ -14,11 +14,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftally.llm.arrays import Words, compressed, expanded, run_starts, slices
+from rooftally.llm.arrays import Words, compressed, gathered, run_starts, slices
 from rooftally.llm.corpus import identified
 from rooftally.session import materialize_as_table
 
 _SEGMENT_BYTES, _SEGMENT_DOCS = 2**22, 2**14
+_LOOKUP_TERMS = 2**20
 _SEGMENT = (
     "keys array<long>, doc_ids array<long>, lengths array<long>, "
     "terms array<string>, holders array<long>, postings binary"
@@ -68,18 +69,30 @@ def build_index(
 
 
 def read_postings(segments: Iterable[pa.RecordBatch], vocabulary: pa.Array) -> Iterator[Postings]:
-    """Each segment's postings of the vocabulary's terms, numbered by their place in it."""
-    for batch in segments:
-        for segment in batch.to_struct_array():
+    """Each segment's postings of the vocabulary's terms, numbered by their place in it.
+
+    A lookup hashes the whole vocabulary, so one serves several segments.
+    """
+    rows = (segment for batch in segments for segment in batch.to_struct_array())
+    for group in gathered(rows, lambda row: len(row["terms"]) + len(row["keys"]), _LOOKUP_TERMS):
+        named = pa.chunked_array([segment["terms"].values for segment in group])
+        found = pc.index_in(named, vocabulary).fill_null(-1).to_numpy()
+        ends = np.cumsum([len(segment["terms"]) for segment in group])
+        for segment, places in zip(group, np.split(found, ends)):
             keys, lengths, holders = (
                 np.array(segment[name].values) for name in ("keys", "lengths", "holders")
             )
-            places = pc.index_in(segment["terms"].values, vocabulary).fill_null(-1).to_numpy()
             terms = np.repeat(places, holders)
-            postings = expanded(segment["postings"].as_py(), 2, len(terms)).astype(np.int32)
+            postings = _unpacked(segment["postings"].as_py(), len(terms))
             yield Postings(keys, lengths, terms[terms >= 0], *postings.compress(terms >= 0, axis=1))
 
 
+def _unpacked(postings: bytes, count: int) -> np.ndarray:
+    """The two rows of 32-bit numbers, from the four lowest byte planes of ``compressed``."""
+    planes = np.frombuffer(pa.decompress(postings, 16 * count, "zstd"), np.uint8)
+    return np.stack(planes.reshape(8, 2, count)[:4], axis=2).view(np.int32).reshape(2, count)
+
+
 def _segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``postings`` holds the document numbers and frequencies of one term after another."""
     for batch in slices(batches, _SEGMENT_BYTES, _SEGMENT_DOCS):

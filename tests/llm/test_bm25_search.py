@@ -1,10 +1,12 @@
 import math
 import random
 from collections import Counter
+from unittest import mock
 
+import pyarrow as pa
 import pytest
 
-from rooftally.llm import bm25_search
+from rooftally.llm import bm25_search, inverted_index
 from rooftally.llm.inverted_index import build_index
 from tests.comparison import rows_of
 from tests.llm.corpora import documents, odd_texts, prose, words_of
@@ -90,3 +92,28 @@ def test_repeated_rows_and_null_ids_are_documents_and_queries_too(spark):
 )
 def test_an_empty_side_gives_no_hits(spark, rows, queries):
     assert rows_of(search(spark, rows, queries)) == []
+
+
+def test_long_queries_need_one_vocabulary_lookup_and_few_exact_scores(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
+    chance = random.Random(2)
+    texts = [prose(chance, chance.randint(100, 300)) for _ in range(1000)] + ["w1 w2 " * 300]
+    queries = [*texts[:19], "w1 w2"]
+    index = build_index(documents(spark, [*enumerate(texts)]))
+    known, segments = index.terms.toArrow(), index.segments.toArrow().to_batches()
+    asked = [(n, sorted(set(words_of(query, lower=True)))) for n, query in enumerate(queries)]
+    asked = frame(spark, asked, "key long, terms array<string>")
+    block = bm25_search._query_block(asked, known["term"].combine_chunks())
+    bm25 = bm25_search._Bm25.over(index, known["holders"].to_numpy(), 1.2, 0.75)
+
+    shard, compute = bm25_search._Shard, inverted_index.pc
+    with (
+        mock.patch.object(compute, "index_in", wraps=compute.index_in) as lookups,
+        mock.patch.object(shard, "_finished", autospec=True, side_effect=shard._finished) as exact,
+    ):
+        (found,) = bm25_search._search_shards(segments, block, bm25, 5)
+    hits = {(hit["query"], hit["key"]): hit["score"] for hit in found.to_pylist()}
+    best = {(n, doc): score for (n, _, doc), score in brute_force(texts, queries, 5).items()}
+    assert hits == pytest.approx(best, rel=1e-6)
+    assert lookups.call_count == 1
+    assert sum(len(call.args[-1]) for call in exact.call_args_list) <= 12 * len(queries)
