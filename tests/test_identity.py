@@ -10,7 +10,7 @@ from rooftally.plans.identity import jobs
 from rooftally.plans.identity.linkage import link_records
 from rooftally.plans.identity.postal import standardize
 from rooftally.sources.store import read_facts
-from tests.comparison import query, rows_of
+from tests.comparison import plan_of, query, rows_of
 from tests.tables import frame, listing, pending, sale
 
 WEEK = "2026-02-27"
@@ -168,6 +168,16 @@ def test_tiles_give_every_pair_of_a_hot_block(spark, monkeypatch):
     assert rows_of(found) == sorted(expected)
 
 
+def test_members_cross_one_shuffle_for_both_sides_of_their_pairs(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    members = spark.range(1500).selectExpr("id AS node", "least(id div 2, 100) AS block")
+    found = pairs.pairs_within(members, "node", "block", with_itself=False).groupBy().count()
+    assert found.collect() == [(100 + 1300 * 1299 // 2,)]
+    steps = plan_of(found).split("== Initial Plan ==")[0].splitlines()
+    by_block = [step for step in steps if "Exchange hashpartitioning(block" in step]
+    assert sorted("ReusedExchange" in step for step in by_block) == [False, True]
+
+
 def test_linkage_recovers_hidden_ids_of_realistic_records(spark, sample_dir):
     blind = {
         name: rows.withColumn("property_id", F.lit(None).cast("bigint"))
