@@ -1,14 +1,15 @@
 """Exact nearest neighbours on the globe, looking less far where candidates are denser.
 
-Candidates are counted in cubes of ever smaller size. A fixed grid would compare everything within
-a city with everything else there; instead each subject takes three steps:
+Space is cut into cubes of ever smaller size. A fixed grid would compare everything within a city
+with everything else there; instead each subject takes three steps:
 
-1. The smallest cube around it that holds enough candidates proves how far it needs to look.
+1. The candidates next to it along a space-filling curve prove how far it needs to look.
 2. It lists the cubes of about that size which reach into that distance.
 3. A listed cube that is still crowded is replaced by those of its parts that are in reach.
 
-Only the candidates of the remaining cubes are measured, and they are placed only in cubes of the
-sizes that are visited. Cubes are three-dimensional, so poles and date line need no special case.
+Only the candidates of the remaining cubes are measured, and only those within reach are ranked,
+which are about as many at any density. Cubes are three-dimensional, so poles and date line need no
+special case.
 """
 
 import functools
@@ -20,10 +21,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rooftally.functions.geo import cartesian_m, great_circle_m
-from rooftally.operators.joins import broadcast_if_small, stack
+from rooftally.functions.geo import EARTH_RADIUS_M, cartesian_m, great_circle_m
+from rooftally.operators.joins import broadcast_if_small, stack, task_count
 from rooftally.operators.ranking import top_per_group
-from rooftally.session import materialize
+from rooftally.session import materialize, materialize_as_table
 
 _AXES = "xyz"
 _CUBE = ["_cube_x", "_cube_y", "_cube_z", "_level"]
@@ -31,6 +32,15 @@ _CUBE = ["_cube_x", "_cube_y", "_cube_z", "_level"]
 # Distances are ranked in whole metres, so a candidate up to a metre further away may still tie.
 _TIE_MARGIN_M = 1.01
 
+# Shifts and masks that in turn move the 21 bits of a number to every third place.
+_SPREADING = [
+    (32, 0x001F00000000FFFF),
+    (16, 0x001F0000FF0000FF),
+    (8, 0x100F00F00F00F00F),
+    (4, 0x10C30C30C30C30C3),
+    (2, 0x1249249249249249),
+]
+
 
 @dataclass(frozen=True)
 class NeighbourSearch:
@@ -52,23 +62,24 @@ class NeighbourSearch:
 
     def run(self, subjects: DataFrame, candidates: DataFrame) -> DataFrame:
         """The subject's id, the candidate's columns, ``distance_m`` and ``rank`` from 1."""
-        contenders = materialize(self._contenders(candidates).withColumns(_position("_at")))
+        contenders = materialize(self._contenders(candidates))
         subjects = subjects.select(
             self.subject_id,
             self.subject_owner,
             self.same,
             F.col("geo_lat").alias("_lat"),
             F.col("geo_long").alias("_long"),
-            *[value.alias(name) for name, value in _position("_from").items()],
         )
         visited = self._visit(self._with_reach(materialize(subjects), contenders), contenders)
 
-        straight = _length([F.col(f"_from_{a}") - F.col(f"_at_{a}") for a in _AXES])
-        distance = F.round(great_circle_m("_lat", "_long", "geo_lat", "geo_long")).cast("int")
+        # The difference in latitude alone rules out most candidates, without any trigonometry.
+        northwards = EARTH_RADIUS_M * F.radians(F.abs(F.col("geo_lat") - F.col("_lat")))
+        distance = great_circle_m("_lat", "_long", "geo_lat", "geo_long")
         pairs = (
-            visited.where(straight <= F.col("_reach"))
+            visited.where((northwards <= F.col("_reach")) & (distance <= F.col("_reach")))
             .where(~F.col(self.subject_owner).eqNullSafe(F.col(self.candidate_owner)))
-            .select(self.subject_id, *candidates.columns, distance.alias("distance_m"))
+            .withColumn("distance_m", F.round(distance).cast("int"))
+            .select(self.subject_id, *candidates.columns, "distance_m")
         )
         order = ["distance_m", *self.tie_order]
         nearest = top_per_group(pairs, [self.subject_id], order, self.count, "rank")
@@ -97,11 +108,11 @@ class NeighbourSearch:
         best = top_per_group(candidates, owner, self.tie_order, self.count, "_rank")
         return top_per_group(best, position, self.tie_order, 2 * self.count, "_rank").drop("_rank")
 
-    def _placed(self, rows: DataFrame, prefix: str, levels: Sequence[int]) -> DataFrame:
-        """Each row once for each level, with its cube there."""
-        cube = {f"_cube_{a}": F.floor(F.col(f"{prefix}_{a}") / self._side()) for a in _AXES}
-        each_level = F.explode(F.lit(list(levels)).cast("array<int>"))
-        return rows.withColumn("_level", each_level).withColumns(cube)
+    def _placed(self, candidates: DataFrame, level: Column) -> DataFrame:
+        """The candidates with their ``_level`` and their cube there."""
+        cube = {f"_cube_{a}": F.floor(F.col(f"_at_{a}") / self._side()) for a in _AXES}
+        located = candidates.withColumns(_position("_at", "geo_lat", "geo_long"))
+        return located.withColumn("_level", level).withColumns(cube)
 
     def _describe_cubes(self, placed: DataFrame) -> DataFrame:
         """Each cube's size, the box around its candidates, and whether it can satisfy a subject.
@@ -124,56 +135,105 @@ class NeighbourSearch:
         )
 
     def _with_reach(self, subjects: DataFrame, candidates: DataFrame) -> DataFrame:
-        """Add ``_reach``: a straight distance within which all of the subject's results lie.
+        """Add ``_reach``: a distance within which all of the subject's results lie.
 
-        Any cube with enough candidates is a proof. Only the wider levels are tried here; where
-        candidates lie denser still, the search of crowded cubes shortens the reach.
+        Any ``count`` fitting candidates are a proof, and near ones give a short reach. So the curve
+        is cut into runs of a few candidates, twice, with each cut in the middle of the other's run.
         """
-        levels = range(self._deepest_level // 2 + 1)
-        cubes = self._describe_cubes(self._placed(candidates, "_at", levels)).where("_enough")
-        proven = (
-            self._placed(subjects, "_from", levels)
-            .join(broadcast_if_small(cubes), [*_CUBE, self.same])
-            .groupBy(self.subject_id)
-            .agg(F.min(_to_far_corner() + _TIE_MARGIN_M).alias("_reach"))
-        )
-        reach = F.least("_reach", F.lit(self._widest_reach))
-        subjects = subjects.join(proven, self.subject_id, "left")
-        return materialize(subjects.withColumn("_reach", reach))
+        fields = {"owner": self.candidate_owner, **{a: f"_at_{a}" for a in _AXES}}
+        offer = F.struct(*[F.col(column).alias(name) for name, column in fields.items()])
+        asking = subjects.withColumnsRenamed({"_lat": "geo_lat", "_long": "geo_long"})
+        offered = candidates.select(self.same, self.candidate_owner, "geo_lat", "geo_long")
+        rows = stack([asking.withColumn("_asks", F.lit(True)), offered])
+        rows = _along_curve(rows, self.same).withColumn("_offer", F.when(F.isnull("_asks"), offer))
+
+        stretch, run = ["_stretch", self.same], 4 * (self.count + 1)
+        so_far = Window.partitionBy(*stretch).orderBy("_curve", "geo_lat", "geo_long")
+        so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        rows = rows.withColumn("_passed", F.count("_offer").over(so_far))
+
+        def metres(offer: Column) -> Column:
+            straight = _length([offer[a] - F.col(f"_at_{a}") for a in _AXES])
+            own = offer["owner"].eqNullSafe(F.col(self.subject_owner))
+            return F.coalesce(F.when(~own, straight), F.lit(math.inf))
+
+        proofs = []
+        for shift in (0, run // 2):
+            in_run = Window.partitionBy(*stretch, F.floor((F.col("_passed") + shift) / run))
+            rows = rows.withColumn("_run", F.collect_list("_offer").over(in_run))
+            proof = F.get(F.sort_array(F.transform("_run", metres)), self.count - 1)
+            rows = rows.withColumn(f"_proof_{shift}", F.when(F.col("_asks"), proof)).drop("_run")
+            proofs.append(_reach_for(F.col(f"_proof_{shift}")))
+        rows = rows.where("_asks").withColumnsRenamed({"geo_lat": "_lat", "geo_long": "_long"})
+        reach = F.least(*proofs, F.lit(self._widest_reach)).alias("_reach")
+        return materialize_as_table(rows.select(*subjects.columns, reach))
 
     def _visit(self, subjects: DataFrame, candidates: DataFrame) -> DataFrame:
-        """Each subject with the candidates of all the cubes that it has to measure."""
+        """Each subject with the candidates of all the cubes that it has to measure.
+
+        Subjects start at every other level only, as all candidates are placed at each such level.
+        Further down, only those of the crowded cubes are.
+        """
         fitting_level = F.floor(F.log2(2 * self._widest_reach / F.col("_reach")) - 0.5).cast("int")
-        wanted = subjects.withColumn("_level", F.least(fitting_level, F.lit(self._deepest_level)))
-        levels = _levels(wanted)
+        level = F.least(fitting_level, F.lit(self._deepest_level)).bitwiseAND(-2)
+        origin = _position("_from", "_lat", "_long")
+        wanted = subjects.withColumn("_level", level).withColumns(origin)
+        placed = self._placed(candidates, F.explode(F.lit(_levels(wanted)).cast("array<int>")))
         for axis in _AXES:
             centre, reach = F.col(f"_from_{axis}"), F.col("_reach")
             first, last = (F.floor(end / self._side()) for end in (centre - reach, centre + reach))
             wanted = wanted.withColumn(f"_cube_{axis}", F.explode(F.sequence(first, last)))
 
-        crowded = (F.col("_size") > self.crowd) & (F.col("_level") < self._deepest_level)
         cube, visits = [*_CUBE, self.same], []
-        while levels or not visits:
-            placed = self._placed(candidates, "_at", levels)
-            found = wanted.join(broadcast_if_small(self._describe_cubes(placed)), cube)
-            if visits:
-                found = self._with_closer_reach(found)
-            found = found.where(_to_near_corner() <= F.col("_reach"))
-            found = materialize(found.select(*subjects.columns, *_CUBE, "_size"))
-            visits.append(found.where(~crowded).join(placed, cube))
-            wanted = _parts(found.where(crowded).drop("_size"))
-            levels = _levels(wanted)
-        return stack(visits)
+        while True:
+            sizes = placed.where(F.col("_level") < self._deepest_level).groupBy(cube).count()
+            crowded = broadcast_if_small(sizes.where(F.col("count") > self.crowd).select(cube))
+            visitors, hosts = (rows.join(crowded, cube, "anti") for rows in (wanted, placed))
+            visits.append(visitors.join(hosts, cube))
+            postponed = wanted.join(crowded, cube, "semi").select(*subjects.columns, *_CUBE)
+            postponed = materialize_as_table(postponed)
+            if postponed.isEmpty():
+                return stack(visits)
+            entered = broadcast_if_small(postponed.select(cube).distinct())
+            inside = placed.join(entered, cube, "semi").select(*candidates.columns, "_level")
+            placed = self._placed(materialize_as_table(inside), F.col("_level") + 1)
+            found = _parts(postponed).join(self._describe_cubes(placed), cube).withColumns(origin)
+            found = self._with_closer_reach(found).where(_to_near_corner() <= F.col("_reach"))
+            wanted = materialize_as_table(found.select(postponed.columns))
 
     def _with_closer_reach(self, found: DataFrame) -> DataFrame:
         """Shorten the reach where a part of a crowded cube satisfies the subject by itself."""
-        proof = F.when(F.col("_enough"), _to_far_corner() + _TIE_MARGIN_M)
+        proof = F.when(F.col("_enough"), _reach_for(_to_far_corner()))
         proven = F.min(proof).over(Window.partitionBy(self.subject_id))
         return found.withColumn("_reach", F.least("_reach", proven))
 
 
-def _position(prefix: str) -> dict[str, Column]:
-    return dict(zip((f"{prefix}_{a}" for a in _AXES), cartesian_m("geo_lat", "geo_long")))
+def _position(prefix: str, latitude: str, longitude: str) -> dict[str, Column]:
+    return dict(zip((f"{prefix}_{a}" for a in _AXES), cartesian_m(latitude, longitude)))
+
+
+def _reach_for(straight: Column) -> Column:
+    """How far to look over the surface for all that can tie with a straight distance."""
+    return 2 * EARTH_RADIUS_M * F.asin(straight / (2 * EARTH_RADIUS_M)) + _TIE_MARGIN_M
+
+
+def _along_curve(rows: DataFrame, same: str) -> DataFrame:
+    """One ``_stretch`` of the curve in each task. Rows at one position may fill several."""
+    tasks = task_count(rows, rows.count())
+    ranged = _on_curve(rows).repartitionByRange(tasks, same, "_curve", F.hash(*rows.columns))
+    stretches = ranged.select(*rows.columns, F.spark_partition_id().alias("_stretch"))
+    return _on_curve(stretches.repartitionById(tasks, "_stretch"))
+
+
+def _on_curve(rows: DataFrame) -> DataFrame:
+    """Add the position in space, and ``_curve``: the place in Z-order of its six-metre cube."""
+    rows = rows.withColumns(_position("_at", "geo_lat", "geo_long"))
+    bits = {f"_bits_{a}": F.floor((F.col(f"_at_{a}") / EARTH_RADIUS_M + 1) * 2**20) for a in _AXES}
+    rows = rows.withColumns(bits)
+    for shift, mask in _SPREADING:
+        rows = rows.withColumns({n: F.expr(f"({n} | ({n} << {shift})) & {mask}") for n in bits})
+    curve = F.expr("_bits_x | shiftleft(_bits_y, 1) | shiftleft(_bits_z, 2)")
+    return rows.withColumn("_curve", curve).drop(*bits)
 
 
 def _levels(rows: DataFrame) -> list[int]:

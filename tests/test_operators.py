@@ -13,7 +13,7 @@ from rooftally.operators import joins, medians
 from rooftally.operators.components import connected_components
 from rooftally.operators.edits import one_edit_pairs
 from rooftally.operators.nearest import NeighbourSearch
-from rooftally.operators.ranking import number_in_group
+from rooftally.operators.ranking import number_in_group, top_per_group
 from tests.awkward_data import HOUSE_SIGN
 from tests.comparison import assert_same_rows, in_order, plan_of, rows_of
 from tests.tables import frame
@@ -160,3 +160,24 @@ def test_nearest_neighbours_in_dense_and_sparse_places(spark, crowd):
         frame(spark, candidates, f"sale long, seller long, {place}"),
     )
     assert_same_rows(rows_of(found, "id", "rank", "distance_m", "sale"), expected)
+
+
+@pytest.mark.parametrize("sales", [400, 4000])
+def test_few_neighbours_are_ranked_however_dense_the_candidates(spark, monkeypatch, sales):
+    chance, ranked = random.Random(1), []
+
+    def recording(rows, keys, *others):
+        if keys == ["id"]:
+            ranked.append(rows.count())
+        return top_per_group(rows, keys, *others)
+
+    def in_one_street(count: int, ids: str):
+        places = [(40 + chance.random() / 1000, chance.random() / 1000) for _ in range(count)]
+        rows = [(n, n, "a", *place) for n, place in enumerate(places)]
+        return frame(spark, rows, f"{ids}, kind string, geo_lat double, geo_long double")
+
+    monkeypatch.setattr("rooftally.operators.nearest.top_per_group", recording)
+    search = NeighbourSearch("id", "owner", "seller", "kind", [F.asc("sale")], 3, 5000)
+    subjects = in_one_street(100, "id long, owner long")
+    search.run(subjects, in_one_street(sales, "sale long, seller long"))
+    assert 3 * 100 <= ranked[0] <= 20 * 100
