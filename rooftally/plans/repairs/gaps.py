@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftally.functions.dates import WEEK_DAYS
+from rooftally.operators.joins import spread
+from rooftally.operators.sieve import sieve
+from rooftally.session import materialize_as_table
 
 
 def restore_gaps(rows: DataFrame, row_id: str, max_missing_weeks: int = 2) -> DataFrame:
@@ -11,18 +14,23 @@ def restore_gaps(rows: DataFrame, row_id: str, max_missing_weeks: int = 2) -> Da
 
     A gap is filled if it is a whole number of weeks, at most ``max_missing_weeks``. The copy is of
     the row before the gap, whose date becomes ``restored_from``, and it has no ``load_date``. Only
-    ids and dates are sorted to find the gaps, and an id has at most one row for each date.
+    ids and dates are sorted to find the gaps, and an id has at most one row for each date. Whole
+    rows are shuffled only if they may precede a gap.
     """
     if "restored_from" not in rows.columns:
         rows = rows.withColumn("restored_from", F.lit(None).cast("date"))
     next_date = F.lead("date").over(Window.partitionBy(row_id).orderBy("date"))
-    steps = rows.select(row_id, "date", F.datediff(next_date, "date").alias("days"))
+    key = [row_id, "date"]
+    sightings = spread(rows.select(key), rows.count(), row_id)
+    steps = sightings.withColumn("days", F.datediff(next_date, "date"))
     gaps = steps.where(F.col("days").isin([WEEK_DAYS * (n + 2) for n in range(max_missing_weeks)]))
+    gaps = materialize_as_table(gaps)
+    before_gaps, _ = sieve(rows, gaps, key)
     skipped = F.explode(F.sequence(F.lit(WEEK_DAYS), F.col("days") - 1, F.lit(WEEK_DAYS)))
     restored = {
         "restored_from": F.col("date"),
         "date": F.date_add("date", "later"),
         "load_date": F.lit(None).cast("date"),
     }
-    copies = rows.join(gaps, [row_id, "date"]).withColumn("later", skipped).withColumns(restored)
+    copies = before_gaps.join(gaps, key).withColumn("later", skipped).withColumns(restored)
     return rows.unionByName(copies.select(rows.columns))

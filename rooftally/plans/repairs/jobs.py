@@ -46,7 +46,7 @@ def restore_missing_snapshots(
     def restore(spec: TableSpec) -> DataFrame:
         rows = read_as_stored(spark, data_dir, spec.name)
         rows = gaps.restore_gaps(rows, spec.row_id, max_missing_weeks)
-        table = write_table(rows, store_dir, spec)
+        table = write_table(rows, store_dir, spec, rebalance=False)
         shown = ["property_id", "state", "price", "load_date", "restored_from"]
         return table.read().select("date", F.col(spec.row_id).alias("row_id"), *shown)
 
