@@ -1,11 +1,13 @@
 """Loads into a store. The deliveries are made up, some of their values damaged on purpose."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from rooftally.plans.loading import ingest, jobs, refresh
 from rooftally.plans.markets.jobs import import_zip_map
 from rooftally.plans.repairs import jobs as repairs
-from rooftally.sources.feeds import RefusedFileError
+from rooftally.schemas import LISTINGS
+from rooftally.sources.feeds import RefusedFileError, read_feed
 from rooftally.sources.store import read_table
 from rooftally.sources.tables import Table
 from tests.comparison import rows_of
@@ -60,6 +62,24 @@ def test_the_last_record_replaces_the_whole_row_and_bad_ones_are_set_aside(
     assert len(stored(spark, folder, "listings_rejects")) == 2
 
 
+def test_many_corrections_are_parsed_once(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "FEW_CORRECTIONS", 0)
+    folder, header = store(listings=[listing(WEEK_1, 3, 3)]), "feed_seq,date,listing_id,price"
+    first = write_file(tmp_path / "first.csv", header, f"5,{WEEK_1},1,50", f"6,{WEEK_1},2,60")
+    jobs.weekly_ingest(spark, folder, listings=first)
+    lines = [f"1,{WEEK_1},1,10", f"2,{WEEK_1},1,20", f"7,{WEEK_1},2,70", f"8,{WEEK_2},1,80", "9,,1"]
+    records = read_feed(spark, write_file(tmp_path / "late.csv", header, *lines), LISTINGS)
+    readings = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: readings.add(1) or text).asNondeterministic()
+
+    ingest.Loader(spark, folder, LISTINGS).load(records.withColumn("date", counted("date")), "late")
+    assert readings.value == len(lines)
+    kept = stored(spark, folder, "listings", "listing_id", "price")
+    assert kept == [(1, 50), (1, 80), (2, 70), (3, None)]
+    assert stored(spark, folder, "listings_outranked", "feed_seq", "stored_feed_seq") == [(2, 5)]
+    assert stored(spark, folder, "listings_rejects", "feed_seq", "reason") == [(9, "missing_date")]
+
+
 def test_contracts_load_with_their_own_columns_even_after_a_week_was_torn(spark, store, tmp_path):
     folder = store(pendings=[pending(WEEK_1, 1, 1), pending(WEEK_1, 2, 2, agent_office="Ash")])
     header = "pending_id,agent_office,days_in_contract,date"
