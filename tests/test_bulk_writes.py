@@ -1,15 +1,19 @@
 """Rewriting large tables without sending their whole rows through a shuffle."""
 
+import itertools
 from unittest import mock
 
 import pytest
 
 from rooftally.operators import sieve
+from rooftally.plans.loading import ingest
+from rooftally.plans.loading.jobs import weekly_ingest
 from rooftally.plans.repairs.jobs import restore_missing_snapshots
 from rooftally.session import default_setting
+from rooftally.sources.store import read_table
 from rooftally.sources.tables import OPEN_FILES, Table
 from tests.comparison import plan_of, rows_of
-from tests.tables import listing, pending
+from tests.tables import day, listing, pending, write_file
 
 
 @pytest.mark.parametrize("words, most_passed", [(1, 3000), (sieve.FILTER_WORDS, 305)])
@@ -39,6 +43,53 @@ def test_a_gap_repair_shuffles_only_rows_that_may_precede_a_gap(spark, data, set
         assert not rebalance and "LeftSemi, BuildRight" in plan_of(rows)
 
 
+@pytest.mark.parametrize("few_corrections", [0, 1000])
+def test_a_load_ranks_whole_rows_only_for_repeated_keys(
+    spark, store, tmp_path, monkeypatch, few_corrections
+):
+    monkeypatch.setattr(ingest, "FEW_CORRECTIONS", few_corrections)
+    resent, new = "2026-01-02", "2026-01-09"
+    folder = store(listings=[listing(resent, n, n, price=1) for n in range(101)])
+    records = [(week, n, 2) for week in (resent, new) for n in range(100)]
+    records += [(resent, 7, 3), (new, 8, 3)]
+    lines = [",".join(map(str, record)) for record in records]
+    file = write_file(tmp_path / "listings.csv", "date,listing_id,price", *lines)
+    ranked, latest_per_key = [], ingest.latest_per_key
+
+    def recording(rows, *arguments):
+        ranked.extend(rows_of(rows, "listing_id"))
+        return latest_per_key(rows, *arguments)
+
+    monkeypatch.setattr(ingest, "latest_per_key", recording)
+    weekly_ingest(spark, folder, listings=file)
+    prices = {(day(week), n): price for week, n, price in [(resent, 100, 1), *records]}
+    kept = rows_of(read_table(spark, folder, "listings"), "date", "listing_id", "price")
+    assert sorted(kept) == sorted((*key, price) for key, price in prices.items())
+    assert sorted(ranked) == [(7,)] * 3 + [(8,)] * 2
+
+
+@pytest.mark.parametrize("words", [1, 4, sieve.FILTER_WORDS])
+def test_an_upsert_finds_every_winner_however_full_its_filter_is(spark, monkeypatch, words):
+    monkeypatch.setattr(sieve, "FILTER_WORDS", words)
+    numberings = [n for size in range(3) for n in itertools.product([None, 1, 2], repeat=size)]
+    cases = [case for case in itertools.product(numberings[:4], numberings) if any(case)]
+    stored, delivered, expected = [], [], {}
+    for key, (old, new) in zip([None, *range(len(cases))], cases):
+        stored += [(key, number, 0) for number in old]
+        delivered += [(key, number, line, line) for line, number in enumerate(new, 1)]
+        ranks = [(number or 0, 0) for number in old]
+        ranks += [(number or 3, line) for line, number in enumerate(new, 1)]
+        expected[key] = max(ranks)[1]
+    schema = "id bigint, feed_seq bigint, line int"
+    merged = ingest.upsert_snapshot(
+        spark.createDataFrame(stored, schema),
+        spark.createDataFrame(delivered, f"{schema}, arrival int"),
+        ["id"],
+    )
+    winners = rows_of(merged, "id", "line")
+    assert dict(winners) == expected and len(winners) == len(expected)
+
+
 def test_a_default_setting_lasts_for_its_users_and_yields_to_the_session(spark):
     session, (name, value) = spark.newSession(), OPEN_FILES
     with default_setting(session, name, value):
